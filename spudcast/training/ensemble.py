@@ -1,0 +1,166 @@
+"""Random forests and boosted trees from Spark ML behind one interface.
+
+Spark's forest keeps the bookkeeping of all its trees in one thread and pays for it at every
+level, which dominates the time for hundreds of deep trees. The trees of a forest are independent,
+so it is grown here as small groves side by side, each on all the wells, and their mean is taken.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spudcast.columns import LABEL, WELL
+from spudcast.config import RANDOM_FOREST, ModelSpec
+from spudcast.evaluation.metrics import PREDICTED
+from spudcast.operators.joins import broadcast_portions
+from spudcast.session import run_side_by_side
+from spudcast.sources.files import child
+from spudcast.sources.scratch import enable_checkpoints, stage
+from spudcast.sources.tables import small_table, write_table
+
+_VECTOR = "features"
+_GROVE_TREES = 25
+_BYTES_PER_NODE = 150
+_MANIFEST = "algorithm string, members int, features array<string>, log_target boolean"
+
+# Every level of every tree is a Spark job, so small sets get few partitions and large ones enough.
+_MIN_PARTITION_WELLS = 25_000
+_MAX_PARTITION_WELLS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Feature vectors and labels, laid out once for any number of fits."""
+
+    vectors: DataFrame
+    wells: int
+    features: Sequence[str]
+    log_target: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], log_target: bool) -> "Examples":
+        """Checkpoint the rows in an order fixed by their wells, so that seeded fits repeat."""
+        spark = rows.sparkSession
+        wells = rows.count()
+        if wells == 0:
+            raise ValueError("There are no wells to train on")
+        busy = min(spark.sparkContext.defaultParallelism, math.ceil(wells / _MIN_PARTITION_WELLS))
+        partitions = max(busy, math.ceil(wells / _MAX_PARTITION_WELLS))
+        arranged = rows.repartition(partitions, WELL).sortWithinPartitions(WELL)
+        enable_checkpoints(spark)
+        vectors = with_vectors(arranged, features).select(_VECTOR, LABEL).checkpoint()
+        return cls(vectors, wells, tuple(features), log_target)
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """A fitted model: the groves of a forest, or a single sequence of boosted trees."""
+
+    algorithm: str
+    members: Sequence[RandomForestRegressionModel | GBTRegressionModel]
+    features: Sequence[str]
+    log_target: bool
+
+    # The tag of the runs that saved such a model as an artifact.
+    SAVED_TAG = "model_format"
+
+    @classmethod
+    def fit(cls, spec: ModelSpec, examples: Examples) -> "Ensemble":
+        """Train the specified model."""
+        fits = [partial(learner.fit, examples.vectors) for learner in _learners(spec)]
+        members = run_side_by_side(examples.vectors.sparkSession, fits)
+        return cls(spec.algorithm, members, examples.features, examples.log_target)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Ensemble":
+        """Read a model that ``save`` wrote."""
+        manifest = spark.read.schema(_MANIFEST).parquet(child(path, "manifest"))
+        algorithm, members, features, log_target = manifest.first()
+        kind = RandomForestRegressionModel if algorithm == RANDOM_FOREST else GBTRegressionModel
+        loads = [partial(kind.load, child(path, f"member-{place}")) for place in range(members)]
+        return cls(algorithm, run_side_by_side(spark, loads), tuple(features), log_target)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the members in Spark ML's own format, and last a manifest that lists them."""
+        saves = [
+            partial(member.save, child(path, f"member-{place}"))
+            for place, member in enumerate(self.members)
+        ]
+        run_side_by_side(spark, saves)
+        manifest = [(self.algorithm, len(self.members), list(self.features), self.log_target)]
+        write_table(small_table(spark, manifest, _MANIFEST), child(path, "manifest"))
+
+    @cached_property
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the reduction in squared error; all 0 if no tree splits."""
+        gains = sum(
+            weight * member.featureImportances.toArray()
+            for weight, member in zip(self._weights, self.members)
+        )
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
+
+    def predict(self, rows: DataFrame, name: str = PREDICTED) -> DataFrame:
+        """Add the forecast in barrels to rows that hold the scaled and encoded features.
+
+        Spark ML sends a model to every executor, so a large forest is applied a few groves a pass.
+        """
+        sizes = [member.totalNumNodes * _BYTES_PER_NODE for member in self.members]
+        portions = broadcast_portions(rows.sparkSession, sizes)
+        scored = with_vectors(rows, self.features).withColumn(name, F.lit(0.0))
+        for portion in portions:
+            for place in portion:
+                output = F.col(name) + self._weights[place] * F.col("prediction")
+                scored = self.members[place].transform(scored)
+                scored = scored.withColumn(name, output).drop("prediction")
+            if len(portions) > 1:
+                scored = stage(scored)
+        barrels = F.expm1(name) if self.log_target else F.col(name)
+        return scored.withColumn(name, barrels).drop(_VECTOR)
+
+    @cached_property
+    def _weights(self) -> list[float]:
+        trees = [member.getNumTrees for member in self.members]
+        return [count / sum(trees) for count in trees]
+
+
+def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add Spark ML's feature vector. A feature that no well had is null, and enters as 0."""
+    inputs = {f"_{name}_input": F.coalesce(name, F.lit(0.0)) for name in features}
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR)
+    return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
+
+
+def _learners(spec: ModelSpec) -> list[RandomForestRegressor | GBTRegressor]:
+    shared = {
+        "maxDepth": spec.depth,
+        "minInstancesPerNode": spec.min_leaf,
+        "subsamplingRate": spec.row_share,
+        # Spark would read "1" as a single feature.
+        "featureSubsetStrategy": "all" if spec.feature_share == 1 else str(spec.feature_share),
+        "maxBins": spec.bins,
+    }
+    if spec.algorithm != RANDOM_FOREST:
+        rounds = {"maxIter": spec.trees, "stepSize": spec.learning_rate, "lossType": "squared"}
+        return [GBTRegressor(seed=spec.seed, **rounds, **shared)]
+    groves = math.ceil(spec.trees / _GROVE_TREES)
+    return [
+        RandomForestRegressor(
+            numTrees=len(range(grove, spec.trees, groves)),
+            # Spark adds the partition number to the seed, so neighbouring seeds would overlap.
+            seed=spec.seed + grove * 1_000_003,
+            cacheNodeIds=True,
+            **shared,
+        )
+        for grove in range(groves)
+    ]
