@@ -22,6 +22,10 @@ class ModelSpec:
     ``feature_share`` is the part of the features tried at each split, or ``"sqrt"``; ``row_share``
     is the part of the wells that each tree sees. Spark's boosting has no L1 or L2 penalty, so
     regularized boosting is held back by these two shares and by ``min_leaf`` alone.
+
+    With ``trees_per_round`` above 1, boosting fits so many trees to the same residuals, each on its
+    own sample. That divides the passes over the data by the same number, and costs no accuracy
+    while a round's total step, ``trees_per_round * learning_rate``, stays well below 1.
     """
 
     name: str
@@ -32,6 +36,7 @@ class ModelSpec:
     learning_rate: float | None = None
     row_share: float = 1.0
     feature_share: float | str = 1.0
+    trees_per_round: int = 1
     bins: int = 32
     seed: int = 42
 
@@ -40,12 +45,14 @@ class ModelSpec:
             raise ValueError(f"Unknown algorithm {self.algorithm!r}; choose from {ALGORITHMS}")
         if (self.learning_rate is None) != (self.algorithm == RANDOM_FOREST):
             raise ValueError(f"{self.name}: boosting needs a learning_rate, and a forest has none")
-        if self.trees < 1:
-            raise ValueError(f"{self.name}: a model needs at least one tree")
+        if not 1 <= self.trees_per_round <= self.trees:
+            raise ValueError(f"{self.name}: a model needs at least one tree, and one full round")
+        if self.learning_rate is not None and not 0 < self.learning_rate * self.trees_per_round <= 1:
+            raise ValueError(f"{self.name}: the total step of a round must lie in (0, 1]")
 
 
-# The standard models: name, algorithm, trees, depth, smallest leaf, learning rate, row share and
-# feature share.
+# The standard models: name, algorithm, trees, depth, smallest leaf, learning rate, row share,
+# feature share and trees per round.
 BASELINE_FOREST = ModelSpec("random_forest_baseline", RANDOM_FOREST, 200, 12, 4, None, 1.0, "sqrt")
 CONSERVATIVE_BOOSTING = ModelSpec(
     "gradient_boosting_conservative", GRADIENT_BOOSTING, 300, 4, 10, 0.05, 0.8
@@ -54,9 +61,9 @@ MODEL_GRID = (
     BASELINE_FOREST,
     ModelSpec("random_forest_deep", RANDOM_FOREST, 500, 20, 2, None, 1.0, 0.6),
     CONSERVATIVE_BOOSTING,
-    ModelSpec("gradient_boosting_aggressive", GRADIENT_BOOSTING, 500, 6, 5, 0.1, 0.9),
-    ModelSpec("regularized_boosting_tuned", REGULARIZED_BOOSTING, 600, 6, 5, 0.05, 0.8, 0.7),
-    ModelSpec("regularized_boosting_deep", REGULARIZED_BOOSTING, 800, 8, 3, 0.03, 0.85, 0.8),
+    ModelSpec("gradient_boosting_aggressive", GRADIENT_BOOSTING, 500, 6, 5, 0.1, 0.9, 1.0, 5),
+    ModelSpec("regularized_boosting_tuned", REGULARIZED_BOOSTING, 600, 6, 5, 0.05, 0.8, 0.7, 10),
+    ModelSpec("regularized_boosting_deep", REGULARIZED_BOOSTING, 800, 8, 3, 0.03, 0.85, 0.8, 10),
 )
 
 
@@ -83,6 +90,16 @@ class ReleaseGate:
     max_rmse_share: float = 0.4
 
 
+@dataclass(frozen=True)
+class Benchmarks:
+    """Percentiles of a field's first-year oil in barrels, against which a forecast is judged."""
+
+    p25: float = 41_500.0
+    p50: float = 83_000.0
+    p75: float = 144_900.0
+    p90: float = 200_000.0
+
+
 @dataclass(frozen=True)
 class FeaturePaths:
     """Where preprocessing writes. The quarantine is used only when the input is CSV."""
@@ -109,6 +126,7 @@ class Config:
     known_reservoirs: Sequence[str] = ()
     data: DataSettings = DataSettings()
     gate: ReleaseGate = ReleaseGate()
+    benchmarks: Benchmarks = Benchmarks()
     models: Sequence[ModelSpec] = MODEL_GRID
 
 
@@ -119,6 +137,7 @@ def load_config(path: str) -> Config:
     try:
         settings["data"] = DataSettings(**settings.get("data", {}))
         settings["gate"] = ReleaseGate(**settings.get("gate", {}))
+        settings["benchmarks"] = Benchmarks(**settings.get("benchmarks", {}))
         if "models" in settings:
             settings["models"] = tuple(ModelSpec(**model) for model in settings["models"])
         return Config(**settings)

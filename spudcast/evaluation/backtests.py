@@ -14,9 +14,16 @@ from spudcast.operators.sampling import TEST
 _AXIS_HEADROOM = 1.05
 
 
+def in_barrels(predictions: DataFrame) -> DataFrame:
+    """The finite predictions with their actual and predicted barrels. Works on a stream too."""
+    usable = finite("actual_log").isNotNull() & finite("predicted_log").isNotNull()
+    barrels = {ACTUAL: F.expm1("actual_log"), PREDICTED: F.expm1("predicted_log")}
+    return predictions.where(usable).withColumns(barrels)
+
+
 def usable_predictions(predictions: DataFrame) -> DataFrame:
-    """Each finite prediction once, in barrels. Works on a stream as well."""
-    return _in_barrels(predictions).dropDuplicates(["prediction_id"])
+    """Each finite prediction once, in barrels."""
+    return in_barrels(predictions).dropDuplicates(["prediction_id"])
 
 
 def regression_metrics(predictions: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def residual_table(predictions: DataFrame) -> DataFrame:
     chart = ["run_id", SPLIT]
     # Repeats cannot change a maximum, so the limits skip the shuffle that removes them.
     limit = _AXIS_HEADROOM * (F.max(F.greatest(ACTUAL, PREDICTED)) / 1000)
-    limits = _in_barrels(predictions).groupBy(*chart).agg(limit.alias("axis_limit_kbbl"))
+    limits = in_barrels(predictions).groupBy(*chart).agg(limit.alias("axis_limit_kbbl"))
     points = usable_predictions(predictions).select(
         "prediction_id",
         *chart,
@@ -53,9 +60,3 @@ def residual_table(predictions: DataFrame) -> DataFrame:
         (residual() / 1000).alias("residual_kbbl"),
     )
     return lookup(points, limits, chart)
-
-
-def _in_barrels(predictions: DataFrame) -> DataFrame:
-    usable = finite("actual_log").isNotNull() & finite("predicted_log").isNotNull()
-    barrels = {ACTUAL: F.expm1("actual_log"), PREDICTED: F.expm1("predicted_log")}
-    return predictions.where(usable).withColumns(barrels)

@@ -1,27 +1,28 @@
 """Loading a run's model with its transformers, and scoring current wells with it."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import TARGET, WELL
+from spudcast.config import Config
 from spudcast.evaluation import runs
 from spudcast.evaluation.metrics import ACTUAL, PREDICTED, error_metrics, residual
-from spudcast.evaluation.tree_table import TreeTableModel
+from spudcast.evaluation.tree_table import TreeTable
 from spudcast.features.transformers import Transformers
 from spudcast.session import run_side_by_side
 from spudcast.sources import files
-from spudcast.sources.run_store import RunStore
+from spudcast.sources.run_store import MODEL_TAG, RunStore
 from spudcast.sources.scratch import stage
 from spudcast.sources.tables import small_table, table_path
-from spudcast.training.ensemble import Ensemble
 
-SCORES = "api_uwi string, run_id string, actual_bbl double, predicted_bbl double, residual_bbl double"
+log = logging.getLogger(__name__)
 
-type Model = Ensemble | TreeTableModel
+SCORES = "api_uwi string, run_id string, actual_bbl double, predicted_bbl double, residual_bbl double"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Forecaster:
     """A run's model together with the transformers that its inputs must pass through."""
 
     run_id: str
-    model: Model
+    model: TreeTable
     transformers: Transformers
 
     @classmethod
@@ -42,11 +43,17 @@ class Forecaster:
         return cls(run_id, *run_side_by_side(store.spark, loads))
 
     @classmethod
-    def best_or_none(cls, store: RunStore, experiment: str) -> "Forecaster | None":
-        """The forecaster of the experiment's best finished run, if there is one."""
+    def chosen(
+        cls, spark: SparkSession, config: Config, run_id: str | None = None
+    ) -> "Forecaster | None":
+        """The forecaster of the given run, or else of the experiment's best one, if there is any."""
+        store = RunStore(spark, config.run_store)
+        if run_id:
+            return cls.load(store, run_id)
         try:
-            return cls.load(store, runs.best_run_id(store, experiment))
-        except runs.NoModelError:
+            return cls.load(store, runs.best_run_id(store, config.experiment))
+        except runs.NoModelError as reason:
+            log.warning("Nothing will be forecast. %s", reason)
             return None
 
     def score_wells(self, wells: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def compare_algorithms(wells: DataFrame, store: RunStore, experiment: str) -> Da
     leaders, wells = run_side_by_side(
         store.spark, [_leading_runs(store, experiment).collect, partial(stage, wells)]
     )
-    families: dict[tuple[str, str], dict[str, Model]] = {}
+    families: dict[tuple[str, str], dict[str, TreeTable]] = {}
     for _, run_id, _ in leaders:
         family = families.setdefault(_transformer_paths(store, run_id), {})
         family[run_id] = _load_model(store, run_id)
@@ -89,7 +96,7 @@ def compare_algorithms(wells: DataFrame, store: RunStore, experiment: str) -> Da
 def _leading_runs(store: RunStore, experiment: str) -> DataFrame:
     """One row per algorithm: its best finished run among those that saved a model."""
     in_table = store.table("saved_models").select("run_id", F.lit(True).alias("in_table"))
-    has_artifact = F.array_contains("run_tags.tag_name", Ensemble.SAVED_TAG)
+    has_artifact = F.array_contains("run_tags.tag_name", MODEL_TAG)
     candidates = (
         runs.experiment_runs(store, experiment)
         .join(in_table, "run_id", "left")
@@ -99,7 +106,7 @@ def _leading_runs(store: RunStore, experiment: str) -> DataFrame:
     return best.select("algorithm_name", "run_id", runs.DECIDING_METRIC)
 
 
-def _score_with_each(inputs: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def _score_with_each(inputs: DataFrame, models: Mapping[str, TreeTable]) -> DataFrame:
     forecasts = []
     for place, (run_id, model) in enumerate(models.items()):
         inputs = model.predict(inputs, f"forecast_{place}")
@@ -108,10 +115,10 @@ def _score_with_each(inputs: DataFrame, models: Mapping[str, Model]) -> DataFram
     return inputs.select(F.col(TARGET).alias(ACTUAL), F.inline(F.array(*forecasts)))
 
 
-def _load_model(store: RunStore, run_id: str) -> Model:
+def _load_model(store: RunStore, run_id: str) -> TreeTable:
     if _has_artifact(store, run_id):
-        return Ensemble.load(store.spark, store.artifact(run_id, "model"))
-    model = TreeTableModel.find(store.table("saved_models"), run_id)
+        return TreeTable.load(store.spark, store.artifact(run_id, "model"))
+    model = TreeTable.find(store.table("saved_models"), run_id)
     if model is None:
         raise runs.NoModelError(f"Run {run_id} has no saved model in {store.folder}")
     return model

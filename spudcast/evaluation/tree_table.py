@@ -1,86 +1,72 @@
-"""Scoring with an ensemble that is stored as lists of nodes in the ``saved_models`` table.
+"""A tree ensemble stored as a table of nodes, and scoring with it.
 
 Thousands of nested CASE branches would outgrow what the JVM compiles, so the nodes are broadcast
 as flat arrays and each Arrow batch of rows descends a tree together in NumPy. Rows never shuffle.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import FEATURES
 from spudcast.evaluation.metrics import PREDICTED
 from spudcast.operators.joins import broadcast_portions
+from spudcast.sources.files import child
 from spudcast.sources.scratch import stage
-
-# Executors receive these functions with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from spudcast.sources.tables import small_table, write_table
+
+_NODES = """
+    tree_no int, node_no int, feature_name string, threshold double, left_node int, right_node int,
+    leaf_value double"""
+_SUMMARY = """
+    features array<string>, base_value double, tree_sizes array<int>,
+    importances map<string, double>, log_target boolean"""
 _BYTES_PER_NODE = 40
 
 
 @dataclass(frozen=True)
-class Nodes:
-    """The nodes of several trees as parallel arrays. A leaf has feature -1 and leads to itself."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def of_table(cls, nodes: pd.DataFrame) -> "Nodes":
-        """From one row per node, tree after tree, with each node's ``place`` in its own tree."""
-        own = np.arange(len(nodes))
-        root = own - nodes["place"].to_numpy()
-        feature = pd.Index(FEATURES).get_indexer(nodes["feature_name"])
-        left, right = (
-            np.where(feature < 0, own, root + nodes[side].fillna(0).to_numpy(dtype=int))
-            for side in ("left_node", "right_node")
-        )
-        threshold, value = (nodes[name].to_numpy(float) for name in ("threshold", "leaf_value"))
-        return cls(np.unique(root), feature, threshold, left, right, value)
-
-    def leaf_sum(self, inputs: np.ndarray) -> np.ndarray:
-        """Add up the leaf that each row reaches in every tree; a missing input goes right."""
-        rows = np.arange(len(inputs))
-        total = np.zeros(len(inputs))
-        for root in self.roots:
-            node = np.full(len(inputs), root)
-            while ((feature := self.feature[node]) >= 0).any():
-                goes_left = inputs[rows, feature] <= self.threshold[node]
-                node = np.where(goes_left, self.left[node], self.right[node])
-            total += self.value[node]
-        return total
+class TreeTable:
+    """A model whose output is ``base_value`` plus one leaf from every tree.
 
+    The nodes stay in their table until rows are scored, and then leave it in bounded portions.
+    """
 
-@dataclass(frozen=True)
-class TreeTableModel:
-    """One row of ``saved_models``. Its nodes stay in the table until rows are scored."""
-
-    saved: DataFrame
+    nodes: DataFrame
+    features: Sequence[str]
     base_value: float
     tree_sizes: Sequence[int]
     importances: Mapping[str, float]
+    log_target: bool = True
 
     @classmethod
-    def find(cls, saved_models: DataFrame, run_id: str) -> "TreeTableModel | None":
-        """The run's model, or None if the table has no row for it."""
+    def find(cls, saved_models: DataFrame, run_id: str) -> "TreeTable | None":
+        """The run's row of the ``saved_models`` table as a model, or None if it has none."""
         saved = saved_models.where(F.col("run_id") == run_id)
         sizes = F.transform("trees", lambda nodes: F.size(nodes))
         found = saved.select("base_value", sizes, F.map_from_entries("importances")).collect()
-        return cls(saved, *found[0]) if found else None
+        trees = saved.select(F.posexplode("trees").alias("tree_no", "nodes"))
+        nodes = trees.select("tree_no", F.posexplode("nodes").alias("node_no", "node"))
+        return cls(nodes.select("tree_no", "node_no", "node.*"), FEATURES, *found[0]) if found else None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeTable":
+        """Read a model that ``save`` wrote."""
+        [summary] = spark.read.schema(_SUMMARY).parquet(child(path, "summary")).collect()
+        return cls(spark.read.schema(_NODES).parquet(child(path, "nodes")), *summary)
+
+    def save(self, path: str) -> None:
+        """Write the nodes, and last the one-row summary without which they are not a model."""
+        write_table(self.nodes, child(path, "nodes"))
+        summary = (self.features, self.base_value, self.tree_sizes, self.importances, self.log_target)
+        write_table(small_table(self.nodes.sparkSession, [summary], _SUMMARY), child(path, "summary"))
 
     def predict(self, rows: DataFrame, name: str = PREDICTED) -> DataFrame:
-        """Add the forecast in barrels to rows that hold the 18 scaled and encoded features.
+        """Add the forecast in barrels to rows that hold the scaled and encoded features.
 
         A model too large to broadcast whole is applied in several passes over the rows.
         """
@@ -88,23 +74,43 @@ class TreeTableModel:
         sizes = [size * _BYTES_PER_NODE for size in self.tree_sizes]
         portions = broadcast_portions(rows.sparkSession, sizes)
         for trees in portions:
-            nodes = rows.sparkSession.sparkContext.broadcast(self._nodes(trees))
-            scored = scored.withColumn(name, F.col(name) + _leaf_sum(nodes))
+            arrays = rows.sparkSession.sparkContext.broadcast(self._arrays(trees))
+            scored = scored.withColumn(name, F.col(name) + _leaf_sum(arrays, self.features))
             if len(portions) > 1:
                 scored = stage(scored)
-                nodes.destroy()
-        return scored.withColumn(name, F.expm1(name))
+                arrays.unpersist()
+        return scored.withColumn(name, F.expm1(name)) if self.log_target else scored
 
-    def _nodes(self, trees: range) -> Nodes:
-        chosen = F.posexplode(F.slice("trees", trees.start + 1, len(trees))).alias("tree", "nodes")
-        nodes = self.saved.select(chosen).select("tree", F.posexplode("nodes").alias("place", "is"))
-        table = nodes.select("tree", "place", "is.*").toArrow().to_pandas()
-        return Nodes.of_table(table.sort_values(["tree", "place"]))
+    def _arrays(self, trees: range) -> tuple[np.ndarray, ...]:
+        """The roots of some trees, then each node's feature, threshold, two children and value.
 
+        A leaf has feature -1 and is its own child.
+        """
+        chosen = self.nodes.where(F.col("tree_no").between(trees.start, trees.stop - 1))
+        nodes = chosen.toArrow().to_pandas().sort_values(["tree_no", "node_no"])
+        own = np.arange(len(nodes))
+        root = own - nodes["node_no"].to_numpy()
+        feature = pd.Index(self.features).get_indexer(nodes["feature_name"])
+        offsets = nodes[["right_node", "left_node"]].fillna(0).to_numpy(dtype=int)
+        children = np.where((feature < 0)[:, None], own[:, None], root[:, None] + offsets)
+        threshold, value = (nodes[name].to_numpy(float) for name in ("threshold", "leaf_value"))
+        return np.unique(root), feature, threshold, children.ravel(), value
 
-def _leaf_sum(nodes: Broadcast) -> Column:
-    @F.pandas_udf("double")
-    def leaf_sum(inputs: pd.DataFrame) -> pd.Series:
-        return pd.Series(nodes.value.leaf_sum(inputs.to_numpy(dtype=float)))
 
-    return leaf_sum(F.struct(*FEATURES))
+def _leaf_sum(arrays: Broadcast, features: Sequence[str]) -> Column:
+    """The sum of the leaves that a row reaches. A value up to the threshold goes left, null right."""
+
+    @F.pandas_udf("double")
+    def leaf_sum(batch: pd.DataFrame) -> pd.Series:
+        roots, feature, threshold, children, value = arrays.value
+        inputs, rows = batch.to_numpy(dtype=float), np.arange(len(batch))
+        total = np.zeros(len(batch))
+        for root in roots:
+            node = np.full(len(batch), root)
+            while ((asked := feature[node]) >= 0).any():
+                goes_left = inputs[rows, asked] <= threshold[node]
+                node = children[2 * node + goes_left]
+            total += value[node]
+        return pd.Series(total)
+
+    return leaf_sum(F.struct(*features))

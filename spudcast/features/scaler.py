@@ -69,12 +69,12 @@ class Scaler:
         found = {name: self.scalings[name]._replace(median=medians[name]) for name in medians}
         return Scaler({**self.scalings, **found})
 
-    def transform(self, rows: DataFrame, missing: float | None = None) -> DataFrame:
-        """Standardise the features that ``rows`` has. Nulls become ``missing``, or the median."""
+    def transform(self, rows: DataFrame, without_median: float | None = None) -> DataFrame:
+        """Standardise the features that ``rows`` has, after filling their nulls with the median."""
         scaled = {}
         for name in [name for name in rows.columns if name in self.scalings]:
             _, median, mean, scale = self.scalings[name]
-            filled = F.coalesce(name, F.lit(median if missing is None else missing))
+            filled = F.coalesce(name, F.lit(without_median if median is None else median))
             scaled[name] = (filled - F.lit(mean)) / F.lit(scale)
         return rows.withColumns(scaled)
 

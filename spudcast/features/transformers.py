@@ -35,9 +35,9 @@ class Transformers:
         write_table(classes, encoders_path)
         write_table(self.scaler.to_table(classes.sparkSession), scaler_path)
 
-    def transform(self, rows: DataFrame, missing: float | None = None) -> DataFrame:
+    def transform(self, rows: DataFrame, without_median: float | None = None) -> DataFrame:
         """Impute, scale and encode the features of ``rows``; other columns pass through."""
-        return self.encoder.transform(self.scaler.transform(rows, missing))
+        return self.encoder.transform(self.scaler.transform(rows, without_median))
 
     def prepare_wells(self, wells: DataFrame) -> DataFrame:
         """Model inputs for the wells with oil in a stored well table.

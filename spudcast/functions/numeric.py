@@ -26,6 +26,11 @@ def sum_of_present(columns: Sequence[str]) -> Column:
     return F.when(F.coalesce(*columns).isNotNull(), total)
 
 
+def count_present(columns: Sequence[str]) -> Column:
+    """How many of a row's columns are not null."""
+    return reduce(operator.add, [F.isnotnull(name).cast("int") for name in columns])
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole``, or null if the whole is 0."""
     return F.try_divide(100.0 * part, whole)

@@ -1,5 +1,7 @@
 """Tidying text, and reading numbers and dates out of it without ever raising."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def category_label(text: Column | str) -> Column:
     return or_unknown(normalise(text))
 
 
+def look_up(table: Mapping[str, object], key: Column, default: object = None) -> Column:
+    """The value that a fixed table holds for a text, or the default."""
+    entries = F.create_map(*[F.lit(part) for entry in table.items() for part in entry])
+    return F.coalesce(entries[key], F.lit(default))
+
+
 def to_number(text: Column) -> Column:
     """A finite decimal, else null. A plain cast would also accept ``5d``, ``nan`` and ``0x1p3``."""
     return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))

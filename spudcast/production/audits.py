@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.columns import MONTH, OPERATOR, RECORD, VOLUMES, WELL
+from spudcast.columns import MEASURES, MONTH, OPERATOR, RECORD, VOLUMES, WELL
 from spudcast.functions.numeric import any_of, finite, percent
 from spudcast.functions.text import or_unknown
 from spudcast.operators.ranking import top_rows, with_rank
 from spudcast.operators.reshape import VALUE, aggregate_each, melt
+from spudcast.operators.summaries import describe
 from spudcast.production import cleaning
 from spudcast.sources.schemas import REPORT_COLUMNS, REPORT_TYPES
 
@@ -63,6 +64,11 @@ def duplicate_audit(reports: DataFrame) -> DataFrame:
     )
 
 
+def describe_measures(reports: DataFrame) -> DataFrame:
+    """Summary statistics of every numeric column, impossible values included."""
+    return describe(reports, MEASURES)
+
+
 def negative_volumes(reports: DataFrame) -> DataFrame:
     """For each of the four volumes, the reports in which it is negative."""
 

@@ -22,7 +22,7 @@ from spudcast.columns import (
     TARGET,
     WELL,
 )
-from spudcast.functions.numeric import clip, sum_of_present
+from spudcast.functions.numeric import clip, count_present, sum_of_present
 from spudcast.production import cleaning
 
 FIRST_YEAR = range(1, FIRST_YEAR_MONTHS + 1)
@@ -88,6 +88,20 @@ def well_table_of_ledger(ledger: DataFrame) -> DataFrame:
     return wells.select(WELL, *numbers, *CATEGORICAL_FEATURES, TARGET, OPERATOR)
 
 
+def first_year_totals(clean: DataFrame) -> DataFrame:
+    """Every well's first year so far, and whether it is ``ready`` to train on. Works on a stream."""
+    wells = _fold(clean.where(F.col(WELL).isNotNull()), by_month("oil"))
+    totals = wells.select(
+        WELL,
+        count_present(OIL_MONTHS).alias("months_reported"),
+        "last_month",
+        sum_of_present(OIL_MONTHS).alias(TARGET),
+        F.greatest(*OIL_MONTHS).alias("peak_monthly_oil"),
+    )
+    ready = cleaning.is_long_lived() & (F.col(TARGET) > 0)
+    return totals.where(F.col("months_reported") > 0).withColumn("ready", ready)
+
+
 def with_oil(wells: DataFrame) -> DataFrame:
     """The wells that made oil in their first year; only they can be learned from or scored."""
     return wells.where(F.col(TARGET) > 0)

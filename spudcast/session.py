@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,7 +24,7 @@ def build_session(name: str = "spudcast", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
-def run_side_by_side[T](
+def run_side_by_side(
     spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:
     """Run functions that each submit Spark jobs concurrently; return their results in order.

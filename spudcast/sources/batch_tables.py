@@ -47,9 +47,13 @@ class AppendTable:
             if (found := re.search(_FOLDER, marker))
         ]
 
+    def names(self) -> list[str]:
+        """The names of the batches that have been applied, oldest first."""
+        return [batch.name for batch in self.batches() if not batch.name.startswith(_SNAPSHOT)]
+
     def has(self, name: str) -> bool:
         """Whether the batch of this name has been applied."""
-        return any(batch.name == name for batch in self.batches())
+        return name in self.names()
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as the next batch, unless one of this name is there already."""

@@ -38,14 +38,19 @@ class Layout:
     """
 
     titles: Sequence[str] = tuple(REPORT_TITLES.values())
+    header_start: str = f"{REPORT_TITLES[WELL]},"
+
+    @classmethod
+    def of_header(cls, line: str) -> "Layout":
+        """The layout that a header line announces."""
+        return cls(tuple(next(csv.reader([line]))), line[: line.index(",", 1) + 1])
 
     def line_kind(self) -> Column:
         """Whether ``csv_line`` is a header, a well-formed report or malformed."""
         line = F.col("csv_line")
         record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.titles) - 1}}}\z"
-        all_quoted = ",".join(f'"{title}"' for title in self.titles)
         return (
-            F.when(line.startswith(f"{self.titles[0]},") | (line == all_quoted), HEADER)
+            F.when(line.startswith(self.header_start), HEADER)
             .when(line.rlike(record), REPORT)
             .otherwise(MALFORMED)
         )
@@ -88,35 +93,46 @@ class Export:
         """The lines that are neither a header nor a well-formed report."""
         return self.lines.where(self.layout.line_kind() == MALFORMED).select(*LINE_COLUMNS)
 
+    def fingerprint(self) -> str:
+        """A name that the same lines always get, and other lines all but never."""
+        lines, mixed = self.lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*LINE_COLUMNS))).first()
+        return f"{lines}_{(mixed or 0) % 2**64:016x}"
+
 
 def open_export(spark: SparkSession, path: str) -> Export:
     """Open CSV files that share a header, or a Parquet table that holds one line per row."""
     if tables.is_parquet(spark, path):
         return Export(tables.read_as(spark, path, "production_files"))
     text = spark.read.text(path)
-    return Export(_number_lines(text), _announced_layout(text))
+    return Export(number_lines(file_lines(text)), _announced_layout(text))
 
 
 def _announced_layout(text: DataFrame) -> Layout:
     """The layout that a header line announces, or the standard one if no file has a header."""
     well, month = (F.col("value").contains(REPORT_TITLES[name]) for name in (WELL, MONTH))
     header = text.where(well & month).first()
-    return Layout(tuple(next(csv.reader([header.value])))) if header else STANDARD_LAYOUT
+    return Layout.of_header(header.value) if header else STANDARD_LAYOUT
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number lines by file path, then by place in the file, without shuffling them.
-
-    One task reads a split of a file from start to end, so counting the lines of every split is
-    enough to know where each begins.
-    """
-    lines = text.select(
+def file_lines(text: DataFrame) -> DataFrame:
+    """The lines of text files, each with the file and the split of it that it was read from."""
+    # The name comes escaped as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return text.select(
         F.col("value").alias("csv_line"),
         F.col("_metadata.file_path").alias("path"),
-        file_name().alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_no"),
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number ``file_lines`` by file path, then by place in the file, without shuffling them.
+
+    One task reads a split of a file from start to end, so counting the lines of every split is
+    enough to know where each begins.
+    """
+    lines = lines.withColumn("read_no", F.monotonically_increasing_id())
     splits = stage(
         lines.groupBy("path", "split").agg(F.min("read_no").alias("first"), F.count("*").alias("n"))
     )
@@ -126,8 +142,3 @@ def _number_lines(text: DataFrame) -> DataFrame:
     shifts = splits.join(numbered_files, "path").select("path", "split", shift.alias("shift"))
     placed = lookup(lines, shifts, ["path", "split"])
     return placed.withColumn("line_id", F.col("read_no") + F.col("shift")).select(*LINE_COLUMNS)
-
-
-def file_name() -> Column:
-    """The name of the file that a row was read from, without the escapes of its URI."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -18,6 +18,9 @@ from spudcast.sources.tables import read_table, small_table, table_path
 FINISHED, FAILED = "FINISHED", "FAILED"
 BEST_TAG = "best_model"
 
+# The tag of the runs that saved their model as an artifact.
+MODEL_TAG = "model_format"
+
 
 @dataclass
 class Run:

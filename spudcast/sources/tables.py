@@ -1,12 +1,14 @@
 """Reading tables under their declared schemas, and writing the outputs of jobs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spudcast.session import run_side_by_side
 from spudcast.sources import files
 from spudcast.sources.schemas import SCHEMAS
 
@@ -60,6 +62,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(
+    spark: SparkSession, makers: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Make and write independent tables side by side, each under its name in ``folder``."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(makers[name](), files.child(folder, name))
+
+    written = run_side_by_side(spark, [partial(write, name) for name in makers])
+    return dict(zip(makers, written, strict=True))
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header in place of an earlier output, and return the written table."""
     _writer(rows, path).options(**_CSV).csv(path)

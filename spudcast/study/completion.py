@@ -109,6 +109,12 @@ def proppant_scatter(wells: DataFrame, size: int = 3000, seed: int = 42) -> Data
     return bounded_sample(wells.select(WELL, "total_proppant", TARGET).dropna(), WELL, size, seed)
 
 
+def lateral_scatter(wells: DataFrame, size: int = 3000, seed: int = 42) -> DataFrame:
+    """The same for lateral length, among the wells where it is plausible."""
+    plausible = wells.select(WELL, "lateral_length", TARGET).where(_plausible_lateral().isNotNull())
+    return bounded_sample(plausible, WELL, size, seed)
+
+
 def _measures() -> dict[str, Column]:
     return {name: F.col(name) for name in COMPLETION}
 

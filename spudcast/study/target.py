@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spudcast.columns import TARGET, WELL
+from spudcast.config import Benchmarks
 from spudcast.functions import statistics
 from spudcast.functions.numeric import percent
 from spudcast.operators import summaries
@@ -68,14 +69,14 @@ def top_wells(wells: DataFrame, count: int = 10) -> DataFrame:
     return best.select("well_rank", WELL, TARGET)
 
 
-def benchmark_band(oil: Column, p25: Column, p50: Column, p75: Column, p90: Column) -> Column:
+def benchmark_band(oil: Column, benchmarks: Benchmarks) -> Column:
     """The band between benchmarks in which an amount of first-year oil lies; null for null."""
     return (
-        F.when(oil < p25, "below_p25")
-        .when(oil < p50, "p25_p50")
-        .when(oil < p75, "p50_p75")
-        .when(oil <= p90, "p75_p90")
-        .when(oil > p90, "top_10")
+        F.when(oil < benchmarks.p25, "below_p25")
+        .when(oil < benchmarks.p50, "p25_p50")
+        .when(oil < benchmarks.p75, "p50_p75")
+        .when(oil <= benchmarks.p90, "p75_p90")
+        .when(oil > benchmarks.p90, "top_10")
     )
 
 
@@ -85,7 +86,7 @@ def benchmark_bands(wells: DataFrame) -> DataFrame:
     ranked = with_rank(wells.select(WELL, TARGET), [TARGET, WELL], rank="rank", size="wells")
     smaller = ranked.groupBy(TARGET).agg((F.min("rank") - 1).alias("smaller"))
     share = F.coalesce(F.try_divide("smaller", F.col("wells") - 1), F.lit(0.0))
-    band = benchmark_band(F.col(TARGET), *map(F.col, BENCHMARKS))
+    band = benchmark_band(F.col(TARGET), Benchmarks(**benchmarks))
     return with_constants(lookup(ranked, smaller, [TARGET]), benchmarks).select(
         WELL, TARGET, band.alias("benchmark_band"), share.alias("share_below"), *BENCHMARKS
     )

@@ -18,8 +18,9 @@ from spudcast.columns import (
     TARGET,
     WELL,
 )
-from spudcast.functions.numeric import finite, sum_of_present
+from spudcast.functions.numeric import count_present, finite, sum_of_present
 from spudcast.functions.text import or_unknown
+from spudcast.operators.summaries import describe
 from spudcast.production import cleaning
 from spudcast.production.wells import OIL_MONTHS, by_month, first_known
 
@@ -43,6 +44,11 @@ def study_wells(reports: DataFrame, attributes: Sequence[str] = ()) -> DataFrame
     return wells.where(F.col(TARGET).isNotNull())
 
 
+def describe_wells(wells: DataFrame) -> DataFrame:
+    """Summary statistics of first-year oil and of the completion measures."""
+    return describe(wells, (TARGET, *COMPLETION))
+
+
 def compare_target_rules(reports: DataFrame) -> DataFrame:
     """Every well that training or the study uses, with both targets and whether they agree."""
     last_month, study_oil = F.max(MONTH).alias("last_month"), _study_target().alias("study_oil")
@@ -51,7 +57,7 @@ def compare_target_rules(reports: DataFrame) -> DataFrame:
         WELL,
         F.when(cleaning.is_long_lived(), sum_of_present(OIL_MONTHS)).alias("training_oil"),
         "study_oil",
-        F.size(F.array_compact(F.array(*OIL_MONTHS))).alias("distinct_months"),
+        count_present(OIL_MONTHS).alias("distinct_months"),
     )
     training, study = F.col("training_oil"), F.col("study_oil")
     agreement = (

@@ -14,7 +14,7 @@ from spudcast.operators.quantiles import overall_quantiles
 from spudcast.operators.sampling import TRAIN, draw
 from spudcast.sources.scratch import stage
 from spudcast.training.dataset import TrainingSet
-from spudcast.training.ensemble import Ensemble, Examples
+from spudcast.training.learners import fit
 
 INTERVAL_FOREST = ModelSpec("intervals", RANDOM_FOREST, 100, 8, min_leaf=4, feature_share=0.5)
 LEVELS = {"low_bbl": 0.1, "mid_bbl": 0.5, "high_bbl": 0.9}
@@ -26,8 +26,7 @@ _CALIBRATION_ONE_IN = 4
 def forecast_intervals(data: TrainingSet, spec: ModelSpec = INTERVAL_FOREST) -> DataFrame:
     """The 10th, 50th and 90th percentile of every well's first-year oil, beside the actual."""
     drawn = F.pmod(draw(WELL, data.settings.seed, "calibration"), F.lit(_CALIBRATION_ONE_IN)) == 0
-    learners = data.train_rows.where(~drawn)
-    model = Ensemble.fit(spec, Examples.of(learners, data.features, data.settings.log_target))
+    model = fit(spec, data.examples(among=~drawn))
 
     centre = F.log1p(F.greatest(PREDICTED, F.lit(0.0))).alias("centre")
     scored = stage(model.predict(data.rows).select(WELL, SPLIT, TARGET, centre))
