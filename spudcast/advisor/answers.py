@@ -8,7 +8,7 @@ from spudcast.columns import COMPLETION, EARLY_OIL
 from spudcast.config import Benchmarks
 from spudcast.evaluation.metrics import PREDICTED
 from spudcast.functions.numeric import any_of
-from spudcast.functions.text import look_up
+from spudcast.functions.text import mapped
 
 _INVITATION = (
     "Tell me a well's lateral length, proppant and reservoir, for example: "
@@ -68,7 +68,7 @@ def answer(benchmarks: Benchmarks) -> Column:
         F.when(F.col(PREDICTED).isNotNull(), _explained_forecast(benchmarks))
         .when(route == routing.PREDICT, _NO_MODEL)
         .when(route == routing.ASK_MISSING, F.concat(question, F.lit(" Could you add that?")))
-        .otherwise(look_up(_FIXED_ANSWERS, route))
+        .otherwise(mapped(route, _FIXED_ANSWERS))
     )
 
 
@@ -78,7 +78,7 @@ def _explained_forecast(benchmarks: Benchmarks) -> Column:
         "I forecast about %,.0f bbl (%.1fK bbl) of oil in the first year, which would rank %s.",
         barrels,
         barrels / 1000,
-        look_up(_BAND_PHRASES, F.col("benchmark_band")),
+        mapped(F.col("benchmark_band"), _BAND_PHRASES),
     )
     context = (
         f"For comparison, the median well makes {benchmarks.p50:,.0f} bbl, half of all wells make "
@@ -89,7 +89,7 @@ def _explained_forecast(benchmarks: Benchmarks) -> Column:
         F.when(F.col(name).isNotNull(), F.format_string(f"{_FEATURE_PHRASES[name]} {form}", name))
         for name, form in _VALUE_FORMATS.items()
     ]
-    leading = F.transform(F.split("top_features", ","), lambda name: look_up(_FEATURE_PHRASES, name))
+    leading = F.transform(F.split("top_features", ","), lambda name: mapped(name, _FEATURE_PHRASES))
     return F.concat_ws(
         "\n",
         headline,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spudcast.advisor import replies, routing
 from spudcast.functions.numeric import any_of, finite, percent
-from spudcast.functions.text import look_up
+from spudcast.functions.text import mapped
 from spudcast.operators.reshape import aggregate_each, computed_once
 
 _NUMBER = r"(?<![\w.])(?<!\d[,-])(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?+(?![-,]\d)"
@@ -36,7 +36,7 @@ class Dimension:
     def amount(self, quantity: Column) -> Column:
         """What a text that matches ``pattern`` comes to in the model's unit."""
         number, multiple, unit = (F.regexp_extract(quantity, self.pattern, n) for n in (1, 2, 3))
-        factor = look_up(self.multiples, multiple, 1.0) * look_up(self.units, unit, 1.0)
+        factor = mapped(multiple, self.multiples, 1.0) * mapped(unit, self.units, 1.0)
         return F.round(finite(F.replace(number, F.lit(",")).try_cast("double") * factor), 2)
 
 
@@ -92,21 +92,26 @@ def extract_parameters(requests: DataFrame, known_reservoirs: Sequence[str] = ()
 
     ``known_reservoirs`` are recognised wherever they stand; others need wording like "in the ...".
     """
-    found = F.col("extracted")
-    kind = (
-        F.when(routing.is_skipped(), routing.SKIPPED)
-        .when(any_of(found[name].isNotNull() for name in replies.PARAMETERS), replies.HAS_FEATURES)
-        .when(routing.plain_message().rlike(_GREETING), replies.GREETING)
-        .otherwise(replies.OFF_TOPIC)
-    )
-    extracted = _with_extracted(requests, known_reservoirs)
+    kind = F.when(routing.is_skipped(), routing.SKIPPED).otherwise(_message_kind())
+    extracted = _with_extracted(requests, F.col("user_message"), known_reservoirs)
     return extracted.select("request_id", kind.alias("message_kind"), "extracted.*").distinct()
 
 
+def with_fallback_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) -> DataFrame:
+    """Replace each missing or malformed ``parser_reply`` by one that is read from the message."""
+    unanswered = F.when(~replies.is_usable(), F.col("user_message"))
+    parameters = [F.col("extracted")[name].alias(key) for name, key in replies.REPLY_KEYS.items()]
+    flags = [(_message_kind() == flag).alias(flag) for flag in (replies.GREETING, replies.OFF_TOPIC)]
+    written = F.to_json(F.struct(*parameters, *flags))
+    reply = F.when(F.isnull("_message"), F.col("parser_reply")).otherwise(written)
+    extracted = _with_extracted(requests, unanswered, known_reservoirs)
+    return extracted.withColumn("parser_reply", reply).select(*requests.columns)
+
+
 def audit_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) -> DataFrame:
     """Per parameter, how often the language model's reply agrees with what the message says."""
     parsed = replies.with_parsed_reply(requests).where(F.col("reply_kind") == replies.HAS_FEATURES)
-    both = _with_extracted(parsed, known_reservoirs)
+    both = _with_extracted(parsed, F.col("user_message"), known_reservoirs)
 
     def figures(name: str) -> list[Column]:
         written, replied = F.col("extracted")[name], F.col(name)
@@ -123,16 +128,23 @@ def audit_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) ->
     return aggregate_each(once, "parameter_name", replies.PARAMETERS, figures)
 
 
-def _with_extracted(requests: DataFrame, known_reservoirs: Sequence[str]) -> DataFrame:
-    message, lowered = F.col("user_message"), F.col("_lowered")
+def _message_kind() -> Column:
+    found = any_of(F.col("extracted")[name].isNotNull() for name in replies.PARAMETERS)
+    greets = F.col("_lowered").rlike(_GREETING)
+    kind = F.when(found, replies.HAS_FEATURES).when(greets, replies.GREETING)
+    return kind.otherwise(replies.OFF_TOPIC)
+
+
+def _with_extracted(requests: DataFrame, text: Column, known_reservoirs: Sequence[str]) -> DataFrame:
+    message, lowered = F.col("_message"), F.col("_lowered")
     values = {name: _measure(lowered, *described) for name, described in _MEASURES.items()}
     for name, patterns in _NAME_PATTERNS.items():
         values[name] = _sole(F.transform(_matches(message, patterns), lambda text: F.upper(text)))
     if known_reservoirs:
         values["reservoir"] = F.coalesce(values["reservoir"], _known_name(message, known_reservoirs))
     extracted = F.struct(*[values[name].alias(name) for name in replies.PARAMETERS])
-    prepared = computed_once(requests, "_lowered", F.lower(message))
-    return computed_once(prepared, "extracted", extracted).drop("_lowered")
+    prepared = computed_once(computed_once(requests, "_message", text), "_lowered", F.lower(message))
+    return computed_once(prepared, "extracted", extracted)
 
 
 def _measure(lowered: Column, dimension: Dimension, called: str) -> Column:

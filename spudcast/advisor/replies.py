@@ -12,12 +12,14 @@ from spudcast.sources.schemas import REPORT_TITLES
 PARAMETERS = (*COMPLETION, *GEOLOGY, *EARLY_OIL)
 HAS_FEATURES, GREETING, OFF_TOPIC, PARSE_ERROR = "features", "greeting", "off_topic", "parse_error"
 
+# Replies name the design by its titles in the export, and monthly oil by its column.
+REPLY_KEYS = {name: REPORT_TITLES.get(name, name) for name in PARAMETERS}
+
 _CODE_FENCE = "```(?:json)?"
 
 
 def with_parsed_reply(requests: DataFrame) -> DataFrame:
     """Add ``reply_kind`` and the parameters, all null without a reply. Works on a stream too."""
-    text = strip(F.regexp_replace("parser_reply", _CODE_FENCE, ""))
     reply = F.col("_reply")
     kind = (
         F.when(F.col("parser_reply").isNull(), None)
@@ -26,7 +28,7 @@ def with_parsed_reply(requests: DataFrame) -> DataFrame:
         .when(strict_json.flag_member(reply, GREETING), GREETING)
         .otherwise(HAS_FEATURES)
     )
-    parsed = computed_once(requests, "_reply", strict_json.parse(text))
+    parsed = computed_once(requests, "_reply", _as_json())
     has_features = F.col("reply_kind") == HAS_FEATURES
     values = {name: F.when(has_features, _parameter(reply, name)) for name in PARAMETERS}
     return computed_once(parsed, "reply_kind", kind).withColumns(values).drop("_reply")
@@ -48,9 +50,16 @@ def unparsed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("raw_reply").isNotNull()).select("request_id", "raw_reply")
 
 
+def is_usable() -> Column:
+    """Whether there is a reply, and it is one JSON object."""
+    return strict_json.is_object(_as_json())
+
+
+def _as_json() -> Column:
+    return strict_json.parse(strip(F.regexp_replace("parser_reply", _CODE_FENCE, "")))
+
+
 def _parameter(reply: Column, name: str) -> Column:
-    """Replies name the design by its titles in the export, and monthly oil by its column."""
-    key = REPORT_TITLES.get(name, name)
     if name in GEOLOGY:
-        return normalise(strict_json.string_member(reply, key))
-    return strict_json.number_member(reply, key)
+        return normalise(strict_json.string_member(reply, REPLY_KEYS[name]))
+    return strict_json.number_member(reply, REPLY_KEYS[name])

@@ -123,6 +123,7 @@ class Config:
     feature_folder: str
     run_store: str
     experiment: str = DEFAULT_EXPERIMENT
+    read_messages: bool = False
     known_reservoirs: Sequence[str] = ()
     data: DataSettings = DataSettings()
     gate: ReleaseGate = ReleaseGate()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spudcast.columns import FEATURES
 from spudcast.evaluation.metrics import PREDICTED
-from spudcast.operators.joins import broadcast_portions
+from spudcast.operators.sizes import broadcast_portions
 from spudcast.sources.files import child
 from spudcast.sources.scratch import stage
 from spudcast.sources.tables import small_table, write_table

@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import CATEGORICAL_FEATURES
-from spudcast.functions.text import UNKNOWN, category_label
-from spudcast.operators.joins import attach, fits_broadcast
+from spudcast.functions.text import UNKNOWN, category_label, mapped
+from spudcast.operators.joins import lookup
 from spudcast.operators.ranking import with_rank
 from spudcast.operators.reshape import VALUE, melt
 from spudcast.sources.scratch import stage
 
+_CODES = ("feature_name", "class_label", "class_code")
+
+# Spark searches a map entry by entry, so beyond this many classes a join is faster.
+_MAX_INLINED_CLASSES = 256
+
 
 class Encoder:
     """Category dictionaries as a table of ``feature_name``, ``class_label`` and ``class_code``.
 
-    Dirty text can make a dictionary as long as the well table, so it stays in Spark and is
-    broadcast only once it has been measured.
+    Dirty text can make a dictionary as long as the well table. Short ones are written into the
+    query, and long ones stay in Spark and are joined.
     """
 
     def __init__(self, classes: DataFrame):
@@ -27,12 +32,11 @@ class Encoder:
     @classmethod
     def fit(cls, wells: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> "Encoder":
         """Number each feature's labels from 0 in code point order, and count their ``wells``."""
-        labels = melt(wells, {name: category_label(name) for name in features}, "feature_name")
-        counts = labels.groupBy("feature_name", F.col(VALUE).alias("class_label")).count()
+        label = category_label(VALUE).alias("class_label")
+        counts = melt(wells, features, "feature_name").groupBy("feature_name", label).count()
         ranked = with_rank(counts, ["class_label"], within=["feature_name"], rank="rank")
-        code = (F.col("rank") - 1).cast("int").alias("class_code")
-        classes = ranked.select("feature_name", "class_label", code, F.col("count").alias("wells"))
-        return cls(stage(classes))
+        coded = ranked.withColumn("class_code", (F.col("rank") - 1).cast("int"))
+        return cls(stage(coded.select(*_CODES, F.col("count").alias("wells"))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
@@ -45,23 +49,31 @@ class Encoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Encode the features that ``rows`` has. An unseen label counts as UNKNOWN, else as 0."""
-        columns = rows.columns
-        codes = {}
-        for name in [name for name in columns if name in self._fallback_codes]:
-            label, code = f"_{name}_label", f"_{name}_code"
-            dictionary = self.classes.where(F.col("feature_name") == name).select(
-                F.col("class_label").alias(label), F.col("class_code").alias(code)
-            )
-            labelled = rows.withColumn(label, category_label(name))
-            rows = attach(labelled, dictionary, [label], broadcast=self._is_small)
-            codes[name] = F.coalesce(code, F.lit(self._fallback_codes[name]))
-        return rows.withColumns(codes).select(*columns)
+        if self._inlined is None:
+            return self._join_codes(rows)
+        encoded = {
+            name: mapped(category_label(name), codes, default=codes.get(UNKNOWN, 0))
+            for name, codes in self._inlined.items()
+            if name in rows.columns
+        }
+        return rows.withColumns(encoded)
 
     @cached_property
-    def _fallback_codes(self) -> dict[str, int]:
-        unknown = F.when(F.col("class_label") == UNKNOWN, F.col("class_code")).otherwise(0)
-        return dict(self.classes.groupBy("feature_name").agg(F.max(unknown)).collect())
+    def _inlined(self) -> dict[str, dict[str, int]] | None:
+        listed = self.classes.select(*_CODES).take(_MAX_INLINED_CLASSES + 1)
+        if len(listed) > _MAX_INLINED_CLASSES:
+            return None
+        dictionaries = {name: {} for name in CATEGORICAL_FEATURES}
+        for name, label, code in listed:
+            dictionaries.setdefault(name, {})[label] = code
+        return dictionaries
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self.classes)
+    def _join_codes(self, rows: DataFrame) -> DataFrame:
+        unknown = F.when(F.col("class_label") == UNKNOWN, F.col("class_code")).otherwise(0)
+        for name, fallback in self.classes.groupBy("feature_name").agg(F.max(unknown)).collect():
+            if name in rows.columns:
+                codes = self.classes.where(F.col("feature_name") == name).select(*_CODES[1:])
+                labelled = rows.withColumn("class_label", category_label(name))
+                coded = lookup(labelled, codes, ["class_label"]).fillna({"class_code": fallback})
+                rows = coded.withColumn(name, F.col("class_code")).select(*rows.columns)
+        return rows

@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import NUMERIC_FEATURES
 from spudcast.functions.statistics import varies
+from spudcast.functions.text import mapped
 from spudcast.operators.quantiles import exact_quantiles
-from spudcast.operators.reshape import VALUE, aggregate_each, melt
+from spudcast.operators.reshape import VALUE, melt
 from spudcast.sources.schemas import SCHEMAS
 from spudcast.sources.tables import read_as, small_table
 
@@ -34,27 +35,22 @@ class Scaler:
     def fit(cls, wells: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> "Scaler":
         """Exact medians, then the mean and population deviation of the filled columns."""
         medians = _medians(wells, features)
-
-        def figures(name: str) -> list[Column]:
-            median = F.lit(medians.get(name)).cast("double")
-            filled = F.coalesce(name, median)
-            constant = ~varies(name)
-            return [
-                F.count_if(F.isnull(name)).alias("missing_wells"),
-                median.alias("median"),
-                F.when(constant, median).otherwise(F.avg(filled)).alias("mean"),
-                F.when(constant, 1.0).otherwise(F.stddev_pop(filled)).alias("scale"),
-            ]
-
-        return cls._of_rows(aggregate_each(wells, "feature_name", features, figures))
+        filled = F.coalesce(VALUE, mapped(F.col("feature_name"), medians))
+        constant = ~varies(VALUE)
+        row_per_feature = melt(wells, features, "feature_name").groupBy("feature_name").agg(
+            F.count_if(F.isnull(VALUE)),
+            F.when(constant, F.min(VALUE)).otherwise(F.avg(filled)),
+            F.when(constant, 1.0).otherwise(F.stddev_pop(filled)),
+        )
+        scalings = dict.fromkeys(features, Scaling(0, None, None, None))
+        for name, missing, mean, scale in row_per_feature.collect():
+            scalings[name] = Scaling(missing, medians.get(name), mean, scale)
+        return cls(scalings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
         """Read a saved scaler; one saved without medians has None for them."""
-        return cls._of_rows(read_as(spark, path, "saved_scaler"))
-
-    @classmethod
-    def _of_rows(cls, row_per_feature: DataFrame) -> "Scaler":
+        row_per_feature = read_as(spark, path, "saved_scaler")
         return cls({name: Scaling(*fitted) for name, *fitted in row_per_feature.collect()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -80,6 +76,6 @@ class Scaler:
 
 
 def _medians(wells: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    values = melt(wells, {name: F.col(name) for name in features}, "feature_name")
+    values = melt(wells, features, "feature_name")
     medians = exact_quantiles(values, ["feature_name"], VALUE, {"median": 0.5})
     return dict(medians.select("feature_name", "median").collect())

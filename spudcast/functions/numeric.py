@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 
 def finite(number: Column | str) -> Column:
-    """The double itself, or null for NaN and infinities, which Spark orders above all numbers."""
-    number = F.col(number) if isinstance(number, str) else number
+    """The number as a double, or null for NaN and infinities, which Spark orders above all others."""
+    if isinstance(number, str):
+        return F.expr(f"if(abs(double({number})) < double('inf'), double({number}), null)")
     return F.when(F.abs(number) < math.inf, number)
 
 
@@ -22,13 +23,13 @@ def clip(number: Column, low: float, high: float) -> Column:
 
 def sum_of_present(columns: Sequence[str]) -> Column:
     """Add a row's columns from left to right, skipping nulls; null if all of them are."""
-    total = reduce(operator.add, [F.coalesce(name, F.lit(0.0)) for name in columns])
-    return F.when(F.coalesce(*columns).isNotNull(), total)
+    total = " + ".join(f"coalesce({name}, 0)" for name in columns)
+    return F.expr(f"if(coalesce({', '.join(columns)}) IS NULL, null, {total})")
 
 
 def count_present(columns: Sequence[str]) -> Column:
     """How many of a row's columns are not null."""
-    return reduce(operator.add, [F.isnotnull(name).cast("int") for name in columns])
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in columns))
 
 
 def percent(part: Column, whole: Column) -> Column:

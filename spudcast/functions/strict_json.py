@@ -9,12 +9,12 @@ only if the text held a single value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spudcast.functions.numeric import finite
-from spudcast.functions.text import strip
+from spudcast.functions.text import to_number
 
 _TAG = "s"
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+_NUMBER = rf"\A{_TAG}?{_PADDING}(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?){_PADDING}\z"
 _UNSET = rf"\A(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|{_TAG}|\[\s*\]|\{{\s*\}})\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -44,8 +44,7 @@ def string_member(parsed: Column, key: str) -> Column:
 
 def number_member(parsed: Column, key: str) -> Column:
     """The key's value if it is a finite JSON number, or a string holding just one; else null."""
-    text = strip(F.regexp_replace(_member(parsed, key), rf"\A{_TAG}", ""))
-    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    return to_number(_member(parsed, key), _NUMBER)
 
 
 def _member(parsed: Column, key: str) -> Column:

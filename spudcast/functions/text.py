@@ -1,12 +1,11 @@
 """Tidying text, and reading numbers and dates out of it without ever raising."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spudcast.functions.numeric import finite
-
 UNKNOWN = "UNKNOWN"
 
 # Every character with Unicode's White_Space property.
@@ -16,7 +15,7 @@ WHITE_SPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_DECIMAL = r"\A *+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+) *+\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
@@ -40,21 +39,26 @@ def category_label(text: Column | str) -> Column:
     return or_unknown(normalise(text))
 
 
-def look_up(table: Mapping[str, object], key: Column, default: object = None) -> Column:
-    """The value that a fixed table holds for a text, or the default."""
+def mapped(text: Column, table: Mapping[str, object], default: object = None) -> Column:
+    """The value that a short, fixed table holds for a text, or the default."""
     entries = F.create_map(*[F.lit(part) for entry in table.items() for part in entry])
-    return F.coalesce(entries[key], F.lit(default))
+    return F.coalesce(entries[text], F.lit(default)) if table else F.lit(default)
+
 
+def to_number(text: Column, pattern: str = _DECIMAL) -> Column:
+    """The finite number that the pattern's group finds, by default a whole decimal; else null.
 
-def to_number(text: Column) -> Column:
-    """A finite decimal, else null. A plain cast would also accept ``5d``, ``nan`` and ``0x1p3``."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    A plain cast would also accept ``5d``, ``nan`` and ``0x1p3``.
+    """
+    number = F.regexp_extract(text, pattern, 1).try_cast("double")
+    # The remainder turns an infinity into NaN without mentioning, and so parsing, the text twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def to_whole_number(text: Column) -> Column:
     """A decimal without a fractional part that fits 32 bits, else null."""
     number = to_number(text)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    return F.when(number % 1 == 0, number.try_cast("int"))
 
 
 def to_iso_date(text: Column) -> Column:

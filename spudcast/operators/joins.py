@@ -1,18 +1,13 @@
 """Joining many rows to one row per key, where a single key may hold most of the rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spudcast.operators.sizes import fits_broadcast, is_small
 from spudcast.sources.scratch import stage
 
-BROADCAST_LIMIT_SETTING = "spark.spudcast.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-_BYTES_PER_FIELD = 16
-
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,44 +19,17 @@ def join_on(
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``table``, which has one row per key, in the way that its measured size allows."""
-    table = stage(table)
-    return attach(rows, table, keys, broadcast=fits_broadcast(table))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of numbers and text is small enough to copy to every executor."""
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    row_bytes = reduce(operator.add, lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
-
-
-def broadcast_portions(spark: SparkSession, sizes: Sequence[int]) -> list[range]:
-    """Cut a list of parts, given their bytes, into runs that each fit in one broadcast."""
-    limit = _broadcast_limit(spark)
-    portions, start, held = [], 0, 0
-    for place, size in enumerate(sizes):
-        if place > start and held + size > limit:
-            portions.append(range(start, place))
-            start, held = place, 0
-        held += size
-    return [*portions, range(start, len(sizes))]
+    """Left-join ``table``, which has one row per key, without sending a hot key to one task.
 
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-
-
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, broadcast: bool) -> DataFrame:
-    """Left-join a table whose size is known: by broadcast, or else by a salted shuffle.
-
-    The salt spreads each key's rows over all partitions. A key's table row is copied only to the
-    salts that occur with it, so rare keys cost nothing extra.
+    The table is measured and, if it fits, broadcast. Otherwise a salt spreads each key's rows over
+    all partitions, and a key's table row is copied only to the salts that occur with it.
     """
-    if broadcast:
+    if is_small(rows):
+        return join_on(rows, table, keys, "left")
+    table = stage(table)
+    if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, "left")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = stage(rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts))))
+    salted = stage(rows.withColumn("_salt", F.monotonically_increasing_id() % salts))
     copies = join_on(salted.select(*keys, "_salt").distinct(), table.hint("merge"), keys)
     return join_on(salted, copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

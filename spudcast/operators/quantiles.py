@@ -1,10 +1,11 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all of a group's values in one task's memory. Here they are only
-counted: first per coarse cell of the number line, which tells the cell that a quantile lies in,
-then per fine cell inside that one, then per value inside the fine cell. There are about a million
-coarse cells, four million fine cells in each and at most six million doubles in one of those, so
-no task has more than that to put in order, however many rows there are and however they cluster.
+Spark's ``percentile`` gathers all of a group's values in one task's memory, so it serves only for
+small inputs. Otherwise values are only counted: first per coarse cell of the number line, which
+tells the cell that a quantile lies in, then per fine cell inside that one, then per value inside
+the fine cell. There are about a million coarse cells, four million fine cells in each and at most
+six million doubles in one of those, so no task has more than that to put in order, however many
+rows there are and however they cluster.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,21 +15,16 @@ from pyspark.sql import functions as F
 
 from spudcast.operators.joins import join_on
 from spudcast.operators.reshape import VALUE, melt
+from spudcast.operators.sizes import is_small
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-FREQUENCY = "frequency"
 
+_FREQUENCY = "_frequency"
 _FINE_CELLS_PER_DOUBLING = 2.0**30
 _FINE_CELL_BITS = 22
 _BELOW_SMALLEST_EXPONENT = -1075
 
 
-def value_frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often each non-null value occurs in each group: ``keys``, ``value``, ``frequency``."""
-    present = rows.select(*keys, F.col(value).alias(VALUE)).where(F.col(VALUE).isNotNull())
-    return present.groupBy(*keys, VALUE).agg(F.count("*").alias(FREQUENCY))
-
-
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
@@ -37,32 +33,35 @@ def exact_quantiles(
     Returns one row per group that has values: ``keys``, ``value_count``, ``mean_value`` and one
     column for each name in ``levels``.
     """
-    return quantiles_of_frequencies(value_frequencies(rows, keys, value), keys, levels)
+    present = rows.select(*keys, F.col(value).alias(VALUE)).where(F.col(VALUE).isNotNull())
+    if not is_small(rows):
+        return _search_cells(present, keys, levels)
+    gathered = F.percentile(VALUE, list(levels.values()))
+    return present.groupBy(*keys).agg(
+        F.count("*").alias("value_count"),
+        F.avg(VALUE).alias("mean_value"),
+        *[gathered[place].alias(name) for place, name in enumerate(levels)],
+    )
 
 
 def overall_quantiles(
     rows: DataFrame, value: str, levels: Mapping[str, float]
 ) -> dict[str, float | None]:
     """The quantiles of a whole column as Python numbers; None if it has no values."""
-    series = melt(rows, {value: F.col(value)}, "series")
-    found = exact_quantiles(series, ["series"], VALUE, levels).select(*levels).collect()
-    return found[0].asDict() if found else dict.fromkeys(levels)
-
+    found = exact_quantiles(melt(rows, [value], "series"), ["series"], VALUE, levels).collect()
+    return {name: found[0][name] if found else None for name in levels}
 
-def quantiles_of_frequencies(
-    frequencies: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    """``exact_quantiles`` from the result of ``value_frequencies``.
 
-    All three steps read the same shuffle output, so the rows behind it are scanned once.
-    """
+def _search_cells(present: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """All three steps read the same shuffle output, so the rows behind it are scanned once."""
+    frequencies = present.groupBy(*keys, VALUE).agg(F.count("*").alias(_FREQUENCY))
     cells = frequencies.withColumn("_fine", _fine_cell(F.col(VALUE)))
     cells = cells.withColumn("_coarse", F.shiftright("_fine", _FINE_CELL_BITS))
     search = [*keys, "value_count", "mean_value", "_place"]
 
     found = _locate_coarse_cells(cells, keys, levels).select(*search, "_before", "_coarse")
     inside = join_on(cells, found, [*keys, "_coarse"])
-    inside = inside.groupBy(*search, "_before", "_fine").agg(F.sum(FREQUENCY).alias(FREQUENCY))
+    inside = inside.groupBy(*search, "_before", "_fine").agg(F.sum(_FREQUENCY).alias(_FREQUENCY))
     found = _narrow(inside, search, "_fine")
     found = _narrow(join_on(cells, found, [*keys, "_fine"]), search, VALUE)
 
@@ -83,7 +82,7 @@ def _position(level: float) -> Column:
 
 
 def _holds_place() -> Column:
-    return F.col("_place").between(F.col("_before"), F.col("_before") + F.col(FREQUENCY) - 1)
+    return F.col("_place").between(F.col("_before"), F.col("_before") + F.col(_FREQUENCY) - 1)
 
 
 def _locate_coarse_cells(
@@ -91,15 +90,15 @@ def _locate_coarse_cells(
 ) -> DataFrame:
     """For the sorted places next to each quantile: their cell, and the values before that cell."""
     histogram = cells.groupBy(*keys, "_coarse").agg(
-        F.sum(F.col(VALUE) * F.col(FREQUENCY)).alias("_sum"), F.sum(FREQUENCY).alias(FREQUENCY)
+        F.sum(F.col(VALUE) * F.col(_FREQUENCY)).alias("_sum"), F.sum(_FREQUENCY).alias(_FREQUENCY)
     )
     running = Window.partitionBy(*keys).orderBy("_coarse")
     group = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = histogram.withColumns(
         {
-            "_before": F.sum(FREQUENCY).over(running) - F.col(FREQUENCY),
-            "value_count": F.sum(FREQUENCY).over(group),
-            "mean_value": F.sum("_sum").over(group) / F.sum(FREQUENCY).over(group),
+            "_before": F.sum(_FREQUENCY).over(running) - F.col(_FREQUENCY),
+            "value_count": F.sum(_FREQUENCY).over(group),
+            "mean_value": F.sum("_sum").over(group) / F.sum(_FREQUENCY).over(group),
         }
     )
     places = [side(_position(level)) for level in levels.values() for side in (F.floor, F.ceil)]
@@ -109,8 +108,8 @@ def _locate_coarse_cells(
 
 def _narrow(inside: DataFrame, search: Sequence[str], part: str) -> DataFrame:
     """Among the parts of the cell found so far, keep the one that holds the sought place."""
-    running = F.sum(FREQUENCY).over(Window.partitionBy(*search).orderBy(part))
-    counted = inside.withColumn("_before", F.col("_before") + running - F.col(FREQUENCY))
+    running = F.sum(_FREQUENCY).over(Window.partitionBy(*search).orderBy(part))
+    counted = inside.withColumn("_before", F.col("_before") + running - F.col(_FREQUENCY))
     return counted.where(_holds_place()).select(*search, "_before", part)
 
 

@@ -26,12 +26,9 @@ def _one_per_key(
     return chosen.select(*keys, "_row.*").select(*rows.columns)
 
 
-def melt(
-    rows: DataFrame, series: Mapping[str, Column], name: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per input row and series: the series' name in ``name``, its value in ``value``."""
-    wide = rows.select(*keep, *[value.alias(label) for label, value in series.items()])
-    return wide.unpivot(list(keep), list(series), name, VALUE)
+def melt(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column: the column's name in ``name``, its value in ``value``."""
+    return rows.unpivot(list(keep), list(columns), name, VALUE)
 
 
 def aggregate_each(

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from spudcast.functions.numeric import finite
 from spudcast.functions.statistics import varies
 from spudcast.operators.joins import join_on, lookup
-from spudcast.operators.quantiles import (
-    FREQUENCY,
-    QUARTILES,
-    quantiles_of_frequencies,
-    value_frequencies,
-)
+from spudcast.operators.quantiles import QUARTILES, exact_quantiles
 from spudcast.operators.reshape import VALUE, aggregate_each, melt
-from spudcast.sources.tables import small_table
 
 PERCENTILE_BAND = {"p05": 0.05, **QUARTILES, "p95": 0.95}
 
@@ -27,31 +21,22 @@ _FENCE_REACH = 1.5
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    measures = _finite_values(rows, columns)
+
+    def figures(column: str) -> list[Column]:
+        return [
+            F.count(column).alias("value_count"),
+            F.stddev_samp(column).alias("std_value"),
+            F.min(column).alias("min_value"),
+            F.max(column).alias("max_value"),
+        ]
+
     name = "column_name"
-    series = melt(rows, {column: _measure(column) for column in columns}, name)
-    frequencies = value_frequencies(series, [name], VALUE)
-    per_column = quantiles_of_frequencies(frequencies, [name], QUARTILES)
-
-    squares = F.sum(F.col(FREQUENCY) * (F.col(VALUE) - F.col("mean_value")) ** 2)
-    variance = F.try_divide(F.when(varies(VALUE), squares).otherwise(0.0), F.col("value_count") - 1)
-    figures = (
-        join_on(frequencies, F.broadcast(per_column), [name])
-        .groupBy(*per_column.columns)
-        .agg(
-            F.sqrt(variance).alias("std_value"),
-            F.min(VALUE).alias("min_value"),
-            F.max(VALUE).alias("max_value"),
-        )
-    )
-    names = small_table(rows.sparkSession, [[column] for column in columns], f"{name} string")
-    return join_on(names, F.broadcast(figures), [name], "left").select(
-        name,
-        F.coalesce("value_count", F.lit(0)).alias("value_count"),
-        "mean_value",
-        "std_value",
-        "min_value",
-        *QUARTILES,
-        "max_value",
+    row_per_column = exact_quantiles(melt(measures, columns, name), [name], VALUE, QUARTILES)
+    return (
+        aggregate_each(measures, name, columns, figures)
+        .join(F.broadcast(row_per_column.drop("value_count")), name, "left")
+        .select(name, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
     )
 
 
@@ -59,15 +44,14 @@ def estimate_percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact count and extremes, and sketched percentiles, of each column in a single pass."""
 
     def figures(column: str) -> list[Column]:
-        value = _measure(column)
         return [
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            *estimated_quantiles(value, PERCENTILE_BAND),
-            F.max(value).alias("max_value"),
+            F.count(column).alias("value_count"),
+            F.min(column).alias("min_value"),
+            *estimated_quantiles(column, PERCENTILE_BAND),
+            F.max(column).alias("max_value"),
         ]
 
-    return aggregate_each(rows, "column_name", columns, figures)
+    return aggregate_each(_finite_values(rows, columns), "column_name", columns, figures)
 
 
 def estimated_quantiles(value: Column | str, levels: Mapping[str, float]) -> list[Column]:
@@ -77,27 +61,27 @@ def estimated_quantiles(value: Column | str, levels: Mapping[str, float]) -> lis
 
 
 def histograms(
-    rows: DataFrame, series: Mapping[str, Column], name: str, bins: int, *, count: str
+    rows: DataFrame, columns: Sequence[str], name: str, bins: int, *, count: str
 ) -> DataFrame:
-    """Count each series in equal-width bins between its extremes, empty bins included.
+    """Count each column in equal-width bins between its extremes, empty bins included.
 
-    The last bin is closed on the right, and a constant series is given a range of width 1.
+    The last bin is closed on the right, and a constant column is given a range of width 1.
     Returns ``name``, ``bin_no``, ``bin_low``, ``bin_high`` and the column named by ``count``.
     """
-    values = melt(rows, series, name).where(F.col(VALUE).isNotNull())
+    values = melt(rows, columns, name).where(F.col(VALUE).isNotNull())
     margin = F.when(varies(VALUE), 0.0).otherwise(0.5)
-    range_per_series = values.groupBy(name).agg(
+    range_per_column = values.groupBy(name).agg(
         (F.min(VALUE) - margin).alias("low"), (F.max(VALUE) + margin).alias("high")
     )
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(F.try_divide(bins * (F.col(VALUE) - low), width)), F.lit(bins - 1))
     count_per_bin = (
-        join_on(values, F.broadcast(range_per_series), [name])
+        join_on(values, F.broadcast(range_per_column), [name])
         .groupBy(name, bin_no.cast("int").alias("bin_no"))
         .count()
     )
     numbers = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
-    all_bins = range_per_series.withColumn("bin_no", numbers)
+    all_bins = range_per_column.withColumn("bin_no", numbers)
     return join_on(all_bins, F.broadcast(count_per_bin), [name, "bin_no"], "left").select(
         name,
         "bin_no",
@@ -125,20 +109,20 @@ def box_plots(
 
     ``rows`` is read twice, so it should be a stored table.
     """
-    frequencies = value_frequencies(rows, keys, value)
-    quantiles = quantiles_of_frequencies(frequencies, keys, levels).drop("mean_value")
-    inside = F.col(VALUE).between(*fences(F.col("p25"), F.col("p75")))
+    present = rows.select(*keys, value).dropna(subset=value)
+    quantiles = exact_quantiles(present, keys, value, levels).drop("mean_value")
+    inside = F.col(value).between(*fences(F.col("p25"), F.col("p75")))
     return (
-        lookup(frequencies, quantiles, keys)
+        lookup(present, quantiles, keys)
         .groupBy(*quantiles.columns)
         .agg(
-            F.min(F.when(inside, F.col(VALUE))).alias("whisker_low"),
-            F.max(F.when(inside, F.col(VALUE))).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col(FREQUENCY))).alias("outliers"),
+            F.min(F.when(inside, F.col(value))).alias("whisker_low"),
+            F.max(F.when(inside, F.col(value))).alias("whisker_high"),
+            F.count_if(~inside).alias("outliers"),
         )
         .withColumnRenamed("value_count", count)
     )
 
 
-def _measure(column: str) -> Column:
-    return finite(F.col(column).cast("double"))
+def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select([finite(column).alias(column) for column in columns])

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spudcast.advisor import answers, forecasts, replies, routing
+from spudcast.advisor import answers, extraction, forecasts, replies, routing
 from spudcast.config import Config
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.session import run_side_by_side
@@ -25,6 +25,8 @@ def advise(
     """
     require_apart(spark, source, folder)
     requests = read_as(spark, source, "advisor_requests")
+    if config.read_messages:
+        requests = extraction.with_fallback_replies(requests, config.known_reservoirs)
     forecaster, routed = run_side_by_side(
         spark,
         [

@@ -1,9 +1,11 @@
 """Audits of a raw export: its size, gaps, repeats, impossible values and categories."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.columns import MEASURES, MONTH, OPERATOR, RECORD, VOLUMES, WELL
+from spudcast.columns import GEOLOGY, MEASURES, MONTH, OPERATOR, RECORD, VOLUMES, WELL
 from spudcast.functions.numeric import any_of, finite, percent
 from spudcast.functions.text import or_unknown
 from spudcast.operators.ranking import top_rows, with_rank
@@ -99,7 +101,7 @@ def producing_days(reports: DataFrame) -> DataFrame:
 def categorical_summary(reports: DataFrame) -> DataFrame:
     """For each text column of the valid reports: its distinct values and how often it is null."""
     combinations = cleaning.valid_rows(reports).groupBy(*TEXT_COLUMNS).count()
-    values = _count_values(combinations, {name: F.col(name) for name in TEXT_COLUMNS})
+    values = _count_values(combinations, TEXT_COLUMNS)
 
     def figures(name: str) -> list[Column]:
         rows = F.when(F.col("column_name") == name, F.col("row_count"))
@@ -114,9 +116,8 @@ def categorical_summary(reports: DataFrame) -> DataFrame:
 
 def category_value_counts(reports: DataFrame, top_reservoirs: int = 15) -> DataFrame:
     """Valid reports per landing zone and for the most frequent reservoirs, ranked per column."""
-    combinations = cleaning.valid_rows(reports).groupBy("reservoir", "landing_zone").count()
-    series = {"reservoir": F.col("reservoir"), "landing_zone": or_unknown("landing_zone")}
-    values = _count_values(combinations, series).where(F.col(VALUE).isNotNull())
+    zoned = cleaning.valid_rows(reports).withColumn("landing_zone", or_unknown("landing_zone"))
+    values = _count_values(zoned.groupBy(*GEOLOGY).count(), GEOLOGY).dropna(subset=VALUE)
     ranked = with_rank(values, [F.desc("row_count"), VALUE], within=["column_name"], rank="rank")
     listed = (F.col("column_name") == "landing_zone") | (F.col("rank") <= top_reservoirs)
     return ranked.where(listed).select(
@@ -167,9 +168,9 @@ def estimate_wells_per_operator(reports: DataFrame) -> DataFrame:
     return levels.withColumn("wells_estimate", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
-def _count_values(combinations: DataFrame, series: dict[str, Column]) -> DataFrame:
+def _count_values(combinations: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per column and value. A well repeats its text, so counted combinations are few."""
-    values = melt(combinations, series, "column_name", keep=["count"])
+    values = melt(combinations, columns, "column_name", keep=["count"])
     return values.groupBy("column_name", VALUE).agg(F.sum("count").alias("row_count"))
 
 

@@ -1,7 +1,6 @@
 """The rules that a monthly report must pass, and the account of what each of them removes."""
 
 import logging
-import math
 import operator
 from functools import reduce
 
@@ -33,8 +32,8 @@ def _condition(rule: str) -> Column:
     if rule == "production_type":
         return _tidy_type().isin(*OIL_TYPES)
     if rule in VOLUMES:
-        return (F.col(rule) >= 0) & (F.col(rule) < math.inf)
-    return F.col(rule) > 0
+        return F.expr(f"{rule} >= 0 AND {rule} < double('inf')")
+    return F.expr(f"{rule} > 0")
 
 
 def passes(*rules: str) -> Column:
@@ -91,7 +90,7 @@ def log_removals(reports: DataFrame) -> dict[str, int]:
 def survivor_counts() -> list[Column]:
     """Aggregates over ``rules_passed``: a well's rows at the start and after each row rule."""
     return [
-        F.count_if(F.col(RULES_PASSED) >= done).alias(_rows_after(done))
+        F.expr(f"count_if({RULES_PASSED} >= {done})").alias(_rows_after(done))
         for done in range(len(ROW_RULES) + 1)
     ]
 

@@ -3,6 +3,9 @@
 Spark folds each well into one fixed-width row, and NumPy fits a whole batch of such rows at once.
 The fit is by least squares on the log scale, where the best rate follows directly from the other
 two parameters. Those are located on a grid and then polished by damped Gauss-Newton steps.
+
+A shape is the pair (1 / decline, b). Nearly equivalent curves lie on a straight line in these
+coordinates, which the steps can follow; in terms of the decline itself that valley is bent.
 """
 
 import sys
@@ -28,9 +31,9 @@ B_BOUNDS = (0.01, 2.0)
 
 _FIT = "initial_rate double, initial_decline double, b_factor double, squared_error double"
 _AGES = np.arange(len(FIT_MONTHS), dtype=float)
-_LOWER, _UPPER = np.array([DECLINE_BOUNDS, B_BOUNDS]).T
+_LOWER, _UPPER = np.sort([np.reciprocal(DECLINE_BOUNDS), B_BOUNDS]).T
 _GRID = np.array(
-    [(d, b) for d in np.geomspace(*DECLINE_BOUNDS, 64) for b in np.linspace(*B_BOUNDS, 9)]
+    [(1 / d, b) for d in np.geomspace(*DECLINE_BOUNDS, 64) for b in np.linspace(*B_BOUNDS, 9)]
 )
 _POLISHING_STEPS = 25
 
@@ -66,7 +69,7 @@ def fit_batch(monthly_oil: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "initial_rate": np.exp(log_rate),
-            "initial_decline": shape[:, 0],
+            "initial_decline": 1 / shape[:, 0],
             "b_factor": shape[:, 1],
             "squared_error": (residuals**2).sum(axis=1),
         }
@@ -74,9 +77,9 @@ def fit_batch(monthly_oil: pd.DataFrame) -> pd.DataFrame:
 
 
 def _log_drop(shape: np.ndarray) -> np.ndarray:
-    """``ln(rate / q(t))`` at every age, for each row of (decline, b)."""
-    decline, b = shape[:, :1], shape[:, 1:]
-    return np.log1p(b * decline * _AGES) / b
+    """``ln(rate / q(t))`` at every age, for each shape."""
+    loss_ratio, b = shape[:, :1], shape[:, 1:]
+    return np.log1p(b / loss_ratio * _AGES) / b
 
 
 def _centre(values: np.ndarray, is_point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +105,10 @@ def _step(
     shape: np.ndarray, residuals: np.ndarray, is_point: np.ndarray, damping: np.ndarray
 ) -> np.ndarray:
     """A Levenberg-Marquardt step that leaves out parameters pressing against their bounds."""
-    decline, b = shape[:, :1], shape[:, 1:]
-    by_decline = _AGES / (1 + b * decline * _AGES)
-    by_b = (decline * by_decline - _log_drop(shape)) / b
-    slopes = np.stack([_centre(slope, is_point)[0] for slope in (by_decline, by_b)], axis=1)
+    loss_ratio, b = shape[:, :1], shape[:, 1:]
+    aged = _AGES / (loss_ratio + b * _AGES)
+    by_loss_ratio, by_b = -aged / loss_ratio, (aged - _log_drop(shape)) / b
+    slopes = np.stack([_centre(slope, is_point)[0] for slope in (by_loss_ratio, by_b)], axis=1)
 
     gradient = (slopes @ residuals[:, :, None])[:, :, 0]
     free = ~(((shape <= _LOWER) & (gradient > 0)) | ((shape >= _UPPER) & (gradient < 0)))

@@ -35,7 +35,7 @@ _MAX_GAS_OIL_RATIO = 50_000.0
 
 def in_month(column: str, month: int) -> Column:
     """Aggregate: a well's value in one producing month. Of several reports, the first counts."""
-    return F.min_by(column, F.when(F.col(MONTH) == month, F.col(RECORD)))
+    return F.expr(f"min_by({column}, {RECORD}) FILTER (WHERE {MONTH} = {month})")
 
 
 def by_month(product: str, months: Iterable[int] = FIRST_YEAR) -> list[Column]:

@@ -1,5 +1,7 @@
 """Queries over the advisor's log of requests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,17 @@ from spudcast.sources.run_store import RunStore
 from spudcast.sources.scratch import scratch_path
 from spudcast.sources.tables import read_table, table_path, write_table
 
+_OUTCOME = ("request_id", "route", "missing_fields", *forecasts.FORECAST_COLUMNS)
+
 
 def advisor_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The advisor job: every request's route and, if it is complete, its forecast and band."""
-    answers = _answers(spark, folder)
-    return answers.select("request_id", "route", "missing_fields", *forecasts.FORECAST_COLUMNS)
+    return _answers(spark, folder).select(*_OUTCOME)
+
+
+def advisor_forecasts_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, reading the message itself where the language model timed out or wrote no JSON."""
+    return _answers(spark, folder, read_messages=True).select(*_OUTCOME)
 
 
 def write_forecast_explanations(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +80,7 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "advisor_requests")
 
 
-def _answers(spark: SparkSession, folder: str) -> DataFrame:
+def _answers(spark: SparkSession, folder: str, read_messages: bool = False) -> DataFrame:
+    config = replace(scoring_config(spark, folder), read_messages=read_messages)
     source = table_path(folder, "advisor_requests")
-    return advise(spark, scoring_config(spark, folder), source, scratch_path(spark, "advisor"))
+    return advise(spark, config, source, scratch_path(spark, "advisor"))

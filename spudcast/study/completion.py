@@ -20,12 +20,12 @@ _NEGLIGIBLE_P = 1e-9
 
 def histograms(wells: DataFrame, bins: int = 60) -> DataFrame:
     """A histogram of each completion measure."""
-    return summaries.histograms(wells, _measures(), "feature_name", bins, count="wells")
+    return summaries.histograms(wells, COMPLETION, "feature_name", bins, count="wells")
 
 
 def box_plots(wells: DataFrame) -> DataFrame:
     """Box-plot statistics and the 5th to 95th percentile band of each completion measure."""
-    values = melt(wells, _measures(), "feature_name")
+    values = melt(wells, COMPLETION, "feature_name")
     band = summaries.PERCENTILE_BAND
     return summaries.box_plots(values, ["feature_name"], VALUE, band, count="wells")
 
@@ -74,8 +74,8 @@ def proppant_uplift(wells: DataFrame) -> DataFrame:
 
 def trend_lines(wells: DataFrame, points: int = 100) -> DataFrame:
     """Least-squares lines of first-year oil on proppant and on lateral length, ready to draw."""
-    series = {"total_proppant": F.col("total_proppant"), "lateral_length": _plausible_lateral()}
-    pairs = melt(wells, series, "feature_name", keep=[TARGET]).where(F.col(VALUE).isNotNull())
+    plausible = wells.withColumn("lateral_length", _plausible_lateral())
+    pairs = melt(plausible, ["total_proppant", "lateral_length"], "feature_name", [TARGET]).dropna()
     slope, intercept = statistics.least_squares(VALUE, TARGET)
     lines = pairs.groupBy("feature_name").agg(
         F.count("*").alias("wells"),
@@ -115,9 +115,5 @@ def lateral_scatter(wells: DataFrame, size: int = 3000, seed: int = 42) -> DataF
     return bounded_sample(plausible, WELL, size, seed)
 
 
-def _measures() -> dict[str, Column]:
-    return {name: F.col(name) for name in COMPLETION}
-
-
 def _plausible_lateral() -> Column:
     return F.when(F.col("lateral_length").between(*PLAUSIBLE_LATERAL), F.col("lateral_length"))

@@ -18,8 +18,8 @@ BENCHMARKS = {**QUARTILES, "p90": 0.9}
 
 def histograms(wells: DataFrame, bins: int = 80) -> DataFrame:
     """Histograms of first-year oil as it is and on the log scale."""
-    scales = {"raw": F.col(TARGET), "log": F.log1p(TARGET)}
-    return summaries.histograms(wells, scales, "value_scale", bins, count="wells")
+    scales = wells.select(F.col(TARGET).alias("raw"), F.log1p(TARGET).alias("log"))
+    return summaries.histograms(scales, scales.columns, "value_scale", bins, count="wells")
 
 
 def skewness(wells: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ that is trained on all of them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.columns import COMPLETION, FEATURES, GEOLOGY, WELL
+from spudcast.columns import COMPLETION, FEATURES, GEOLOGY, NUMERIC_FEATURES, TARGET, WELL
 from spudcast.config import RANDOM_FOREST, ModelSpec
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.metrics import PREDICTED
+from spudcast.functions.statistics import pearson
+from spudcast.functions.text import mapped
 from spudcast.operators.ranking import with_rank
+from spudcast.operators.reshape import VALUE, melt
 from spudcast.sources.scratch import stage
 
 # The number of producing months after which each feature is known.
@@ -39,6 +42,18 @@ def features_known_after(months: int) -> tuple[str, ...]:
     return tuple(name for name in FEATURES if KNOWN_AFTER_MONTHS[name] <= months)
 
 
+def leakage_report(wells: DataFrame, months_known: int) -> DataFrame:
+    """Per numeric feature: when it is known, its correlation with the target, and if it ``leaks``."""
+    pairs = melt(wells, NUMERIC_FEATURES, "feature_name", keep=[TARGET]).dropna()
+    known_after = mapped(F.col("feature_name"), KNOWN_AFTER_MONTHS)
+    return pairs.groupBy("feature_name").agg(
+        known_after.alias("known_after_months"),
+        (known_after > months_known).alias("leaks"),
+        F.count("*").alias("wells"),
+        pearson(VALUE, TARGET).alias("pearson_r"),
+    )
+
+
 def screen_wells(planned: DataFrame, pre_drill: Forecaster) -> DataFrame:
     """Rank planned wells by the first-year oil that their design promises."""
     inputs = pre_drill.transformers.transform(planned.withColumn("lbs", F.col("total_proppant")))

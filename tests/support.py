@@ -2,19 +2,47 @@
 
 import math
 import os
-from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spudcast.sources.schemas import SCHEMAS
 
 
+def arrow_table(table: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+
+
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), StructType.fromDDL(SCHEMAS[table]))
+
+
+def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write a data folder with one Parquet file per table."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table, rows in tables.items():
+        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def r_squared(actual, predicted) -> float:
+    actual, predicted = np.asarray(actual), np.asarray(predicted)
+    return 1 - np.mean((predicted - actual) ** 2) / actual.var()
+
+
+def assert_near_quantile(estimate: float, values, level: float) -> None:
+    """The estimate's rank is off by at most a thousandth of the values, plus one."""
+    values = np.asarray(values)
+    assert (values < estimate).sum() <= (level + 0.001) * len(values) + 1
+    assert (values <= estimate).sum() >= (level - 0.001) * len(values) - 1
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
