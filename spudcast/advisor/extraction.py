@@ -73,8 +73,12 @@ _WORDS_BEFORE_NAME = "of|in|the|total|gross|oil|long"
 _WORDS_AFTER_NAME = "length|volume|oil|production|of|is|was|at|made|produced|about|around"
 _OTHER_UNIT_OR_RATE = rf"\s*+(?:/|(?:per|{'|'.join(_MULTIPLES)}|bopd|stages?)\b)"
 
-_PROPER_NAME = r"\p{Lu}[\p{L}\d-]*+(?: \p{Lu}[\p{L}\d-]*+)*+(?:, \p{Lu}(?=[,.]|$))?(?: \([^()]*+\))?"
-_LOOSE_NAME = r"\p{L}[\p{L}\d-]*+(?: (?!(?:and|with|at|in|of|for|using)\b)\p{L}++)*+(?: \d\b(?!,\d))?"
+# Capitalised words, as in "Lower Alder", "Alder A, B" or "Alder (North Pool)".
+_PROPER_WORD = r"\p{Lu}[\p{L}\d-]*+"
+_PROPER_NAME = rf"{_PROPER_WORD}(?: {_PROPER_WORD})*+(?:, \p{{Lu}}(?=[,.]|$))?(?: \([^()]*+\))?"
+# Words in any case up to a mark or a joining word, as in "upper bench 2".
+_FURTHER_WORD = r" (?!(?:and|with|at|in|of|for|using)\b)\p{L}++"
+_LOOSE_NAME = rf"\p{{L}}[\p{{L}}\d-]*+(?:{_FURTHER_WORD})*+(?: \d\b(?!,\d))?"
 _NAME_PATTERNS = {
     "reservoir": (
         rf"(?i:(?<!landed )(?<!landing )\b(?:in|targeting) the) ({_PROPER_NAME})",
@@ -86,6 +90,9 @@ _NAME_PATTERNS = {
 }
 _GREETING = r"\A\W*(?:hi|hello|hey|hola|howdy|thanks?|(?:good )?(?:morning|afternoon|evening))\b"
 
+# A reply that differs from the message by no more than this share has only rounded it.
+_ROUNDING = 0.001
+
 
 def extract_parameters(requests: DataFrame, known_reservoirs: Sequence[str] = ()) -> DataFrame:
     """One row per request: its ``message_kind`` and its parameters in feet, pounds and barrels.
@@ -101,7 +108,8 @@ def with_fallback_replies(requests: DataFrame, known_reservoirs: Sequence[str] =
     """Replace each missing or malformed ``parser_reply`` by one that is read from the message."""
     unanswered = F.when(~replies.is_usable(), F.col("user_message"))
     parameters = [F.col("extracted")[name].alias(key) for name, key in replies.REPLY_KEYS.items()]
-    flags = [(_message_kind() == flag).alias(flag) for flag in (replies.GREETING, replies.OFF_TOPIC)]
+    kind = _message_kind()
+    flags = [(kind == flag).alias(flag) for flag in (replies.GREETING, replies.OFF_TOPIC)]
     written = F.to_json(F.struct(*parameters, *flags))
     reply = F.when(F.isnull("_message"), F.col("parser_reply")).otherwise(written)
     extracted = _with_extracted(requests, unanswered, known_reservoirs)
@@ -115,7 +123,10 @@ def audit_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) ->
 
     def figures(name: str) -> list[Column]:
         written, replied = F.col("extracted")[name], F.col(name)
-        same = F.abs(written - replied) <= 0.001 * written if name in _MEASURES else written == replied
+        if name in _MEASURES:
+            same = F.abs(written - replied) <= _ROUNDING * written
+        else:
+            same = written == replied
         return [
             F.count_if(same).alias("agreed"),
             F.count_if(~same).alias("differed"),
@@ -135,16 +146,18 @@ def _message_kind() -> Column:
     return kind.otherwise(replies.OFF_TOPIC)
 
 
-def _with_extracted(requests: DataFrame, text: Column, known_reservoirs: Sequence[str]) -> DataFrame:
+def _with_extracted(requests: DataFrame, text: Column, reservoirs: Sequence[str]) -> DataFrame:
     message, lowered = F.col("_message"), F.col("_lowered")
     values = {name: _measure(lowered, *described) for name, described in _MEASURES.items()}
     for name, patterns in _NAME_PATTERNS.items():
         values[name] = _sole(F.transform(_matches(message, patterns), lambda text: F.upper(text)))
-    if known_reservoirs:
-        values["reservoir"] = F.coalesce(values["reservoir"], _known_name(message, known_reservoirs))
+    if reservoirs:
+        values["reservoir"] = F.coalesce(values["reservoir"], _known_name(message, reservoirs))
     extracted = F.struct(*[values[name].alias(name) for name in replies.PARAMETERS])
-    prepared = computed_once(computed_once(requests, "_message", text), "_lowered", F.lower(message))
-    return computed_once(prepared, "extracted", extracted)
+    steps = {"_message": text, "_lowered": F.lower(message), "extracted": extracted}
+    for name, step in steps.items():
+        requests = computed_once(requests, name, step)
+    return requests
 
 
 def _measure(lowered: Column, dimension: Dimension, called: str) -> Column:

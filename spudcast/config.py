@@ -24,8 +24,8 @@ class ModelSpec:
     regularized boosting is held back by these two shares and by ``min_leaf`` alone.
 
     With ``trees_per_round`` above 1, boosting fits so many trees to the same residuals, each on its
-    own sample. That divides the passes over the data by the same number, and costs no accuracy
-    while a round's total step, ``trees_per_round * learning_rate``, stays well below 1.
+    own sample. That divides the passes over the data by the same number, and stays close to
+    boosting tree by tree while a round's step, ``trees_per_round * learning_rate``, is at most 0.5.
     """
 
     name: str
@@ -43,13 +43,18 @@ class ModelSpec:
     def __post_init__(self):
         if self.algorithm not in ALGORITHMS:
             raise ValueError(f"Unknown algorithm {self.algorithm!r}; choose from {ALGORITHMS}")
-        if (self.learning_rate is None) != (self.algorithm == RANDOM_FOREST):
+        if self.is_boosted == (self.learning_rate is None):
             raise ValueError(f"{self.name}: boosting needs a learning_rate, and a forest has none")
         if not 1 <= self.trees_per_round <= self.trees:
             raise ValueError(f"{self.name}: a model needs at least one tree, and one full round")
-        if self.learning_rate is not None and not 0 < self.learning_rate * self.trees_per_round <= 1:
+        if self.is_boosted and not 0 < self.learning_rate * self.trees_per_round <= 1:
             raise ValueError(f"{self.name}: the total step of a round must lie in (0, 1]")
 
+    @property
+    def is_boosted(self) -> bool:
+        """Whether later trees correct earlier ones, rather than being averaged with them."""
+        return self.algorithm != RANDOM_FOREST
+
 
 # The standard models: name, algorithm, trees, depth, smallest leaf, learning rate, row share,
 # feature share and trees per round.
@@ -63,7 +68,7 @@ MODEL_GRID = (
     CONSERVATIVE_BOOSTING,
     ModelSpec("gradient_boosting_aggressive", GRADIENT_BOOSTING, 500, 6, 5, 0.1, 0.9, 1.0, 5),
     ModelSpec("regularized_boosting_tuned", REGULARIZED_BOOSTING, 600, 6, 5, 0.05, 0.8, 0.7, 10),
-    ModelSpec("regularized_boosting_deep", REGULARIZED_BOOSTING, 800, 8, 3, 0.03, 0.85, 0.8, 10),
+    ModelSpec("regularized_boosting_deep", REGULARIZED_BOOSTING, 800, 8, 3, 0.03, 0.85, 0.8, 16),
 )
 
 

@@ -22,7 +22,8 @@ from spudcast.sources.tables import small_table, table_path
 
 log = logging.getLogger(__name__)
 
-SCORES = "api_uwi string, run_id string, actual_bbl double, predicted_bbl double, residual_bbl double"
+SCORES = """
+    api_uwi string, run_id string, actual_bbl double, predicted_bbl double, residual_bbl double"""
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Forecaster:
     def chosen(
         cls, spark: SparkSession, config: Config, run_id: str | None = None
     ) -> "Forecaster | None":
-        """The forecaster of the given run, or else of the experiment's best one, if there is any."""
+        """That of the given run, or else of the experiment's best one, if there is any."""
         store = RunStore(spark, config.run_store)
         if run_id:
             return cls.load(store, run_id)

@@ -16,9 +16,7 @@ _UNSAFE, _SAFE = " /", "__"
 
 def rank_saved_importances(saved_models: DataFrame) -> DataFrame:
     """Every saved model's full ranking. Each list is sorted in its own row, so nothing shuffles."""
-    keyed = F.transform(
-        "importances", lambda one: F.struct(-one["importance"], one["feature_name"], one.alias("of"))
-    )
+    keyed = F.transform("importances", lambda one: F.struct(-one["importance"], one.alias("of")))
     ranked = saved_models.select("run_id", F.posexplode(F.sort_array(keyed)))
     safe_name = F.concat(F.lit(_METRIC_PREFIX), F.translate("col.of.feature_name", _UNSAFE, _SAFE))
     return ranked.select(

@@ -49,9 +49,11 @@ class TreeTable:
         saved = saved_models.where(F.col("run_id") == run_id)
         sizes = F.transform("trees", lambda nodes: F.size(nodes))
         found = saved.select("base_value", sizes, F.map_from_entries("importances")).collect()
+        if not found:
+            return None
         trees = saved.select(F.posexplode("trees").alias("tree_no", "nodes"))
         nodes = trees.select("tree_no", F.posexplode("nodes").alias("node_no", "node"))
-        return cls(nodes.select("tree_no", "node_no", "node.*"), FEATURES, *found[0]) if found else None
+        return cls(nodes.select("tree_no", "node_no", "node.*"), FEATURES, *found[0])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeTable":
@@ -62,8 +64,8 @@ class TreeTable:
     def save(self, path: str) -> None:
         """Write the nodes, and last the one-row summary without which they are not a model."""
         write_table(self.nodes, child(path, "nodes"))
-        summary = (self.features, self.base_value, self.tree_sizes, self.importances, self.log_target)
-        write_table(small_table(self.nodes.sparkSession, [summary], _SUMMARY), child(path, "summary"))
+        row = (self.features, self.base_value, self.tree_sizes, self.importances, self.log_target)
+        write_table(small_table(self.nodes.sparkSession, [row], _SUMMARY), child(path, "summary"))
 
     def predict(self, rows: DataFrame, name: str = PREDICTED) -> DataFrame:
         """Add the forecast in barrels to rows that hold the scaled and encoded features.
@@ -98,7 +100,7 @@ class TreeTable:
 
 
 def _leaf_sum(arrays: Broadcast, features: Sequence[str]) -> Column:
-    """The sum of the leaves that a row reaches. A value up to the threshold goes left, null right."""
+    """The sum of the leaves that a row reaches. Up to the threshold it goes left, on null right."""
 
     @F.pandas_udf("double")
     def leaf_sum(batch: pd.DataFrame) -> pd.Series:

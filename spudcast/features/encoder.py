@@ -40,7 +40,7 @@ class Encoder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
-        """Read dictionaries saved with one row per class, or with a ``classes`` list per feature."""
+        """Read dictionaries saved with one row per class, or a ``classes`` list per feature."""
         saved = spark.read.parquet(path)
         if "classes" not in saved.columns:
             return cls(saved)

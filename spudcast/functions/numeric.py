@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def finite(number: Column | str) -> Column:
-    """The number as a double, or null for NaN and infinities, which Spark orders above all others."""
+    """The number as a double, or null for NaN and infinities. To Spark, even NaN is >= 0."""
     if isinstance(number, str):
         return F.expr(f"if(abs(double({number})) < double('inf'), double({number}), null)")
     return F.when(F.abs(number) < math.inf, number)

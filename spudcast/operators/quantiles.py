@@ -52,7 +52,9 @@ def overall_quantiles(
     return {name: found[0][name] if found else None for name in levels}
 
 
-def _search_cells(present: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def _search_cells(
+    present: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
     """All three steps read the same shuffle output, so the rows behind it are scanned once."""
     frequencies = present.groupBy(*keys, VALUE).agg(F.count("*").alias(_FREQUENCY))
     cells = frequencies.withColumn("_fine", _fine_cell(F.col(VALUE)))

@@ -1,4 +1,7 @@
-"""Exact ranks in groups of any size. A window, which gives a group to one task, ranks small inputs."""
+"""Exact ranks in groups of any size.
+
+A window passes a whole group through one task, so it is used only on small inputs.
+"""
 
 from collections.abc import Sequence
 

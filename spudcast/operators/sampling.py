@@ -22,7 +22,13 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame
 
 
 def with_split(
-    rows: DataFrame, key: str, test_share: float, seed: int, *, name: str, strata: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    test_share: float,
+    seed: int,
+    *,
+    name: str,
+    strata: Sequence[str] = (),
 ) -> DataFrame:
     """Mark exactly ``ceil(test_share * n)`` of each stratum's ``n`` rows test, the rest train."""
     share = Fraction(test_share).limit_denominator(10**6)

@@ -20,7 +20,7 @@ _FENCE_REACH = 1.5
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of columns' finite values."""
     measures = _finite_values(rows, columns)
 
     def figures(column: str) -> list[Column]:
@@ -33,10 +33,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     name = "column_name"
     row_per_column = exact_quantiles(melt(measures, columns, name), [name], VALUE, QUARTILES)
-    return (
-        aggregate_each(measures, name, columns, figures)
-        .join(F.broadcast(row_per_column.drop("value_count")), name, "left")
-        .select(name, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    quartiles = F.broadcast(row_per_column.drop("value_count"))
+    described = aggregate_each(measures, name, columns, figures).join(quartiles, name, "left")
+    return described.select(
+        name, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
 
 

@@ -27,13 +27,10 @@ def advise(
     requests = read_as(spark, source, "advisor_requests")
     if config.read_messages:
         requests = extraction.with_fallback_replies(requests, config.known_reservoirs)
-    forecaster, routed = run_side_by_side(
-        spark,
-        [
-            lambda: Forecaster.chosen(spark, config, run_id),
-            lambda: stage(routing.route_requests(requests, *replies.PARAMETERS, replies.raw_reply())),
-        ],
-    )
+    parsed = routing.route_requests(requests, *replies.PARAMETERS, replies.raw_reply())
+    loads = [lambda: Forecaster.chosen(spark, config, run_id), lambda: stage(parsed)]
+    forecaster, routed = run_side_by_side(spark, loads)
+
     answered = forecasts.with_forecast(routed.drop("raw_reply"), forecaster, config.benchmarks)
     outputs = {
         "answers": lambda: answered.withColumn("answer", answers.answer(config.benchmarks)),

@@ -26,7 +26,9 @@ ERRORS = """
     mae double, rmse double, r2 double, mape double"""
 
 
-def evaluate(spark: SparkSession, config: Config, folder: str, run_id: str | None = None) -> DataFrame:
+def evaluate(
+    spark: SparkSession, config: Config, folder: str, run_id: str | None = None
+) -> DataFrame:
     """Score every well with a run's model, by default the best; return one row of its errors.
 
     ``folder`` receives that row, each well's forecast and residual, the release verdict, the
@@ -39,11 +41,9 @@ def evaluate(spark: SparkSession, config: Config, folder: str, run_id: str | Non
     run_id = run_id or runs.best_run_id(store, config.experiment)
     log.info("Evaluating run %s", run_id)
 
-    reports = read_reports(spark, config.reports, child(folder, "quarantine"))
-    forecaster, wells = run_side_by_side(
-        spark,
-        [lambda: Forecaster.load(store, run_id), lambda: stage(well_table(cleaning.clean(reports)))],
-    )
+    clean = cleaning.clean(read_reports(spark, config.reports, child(folder, "quarantine")))
+    loads = [lambda: Forecaster.load(store, run_id), lambda: stage(well_table(clean))]
+    forecaster, wells = run_side_by_side(spark, loads)
     scores = write_table(forecaster.score_wells(wells), child(folder, "well_scores"))
     ranking = importance_table(spark, forecaster.model.importances)
     outputs = {
@@ -58,7 +58,7 @@ def evaluate(spark: SparkSession, config: Config, folder: str, run_id: str | Non
 def tag_best_runs(
     store: RunStore, copy: str, metric: str = runs.DECIDING_METRIC, higher_is_better: bool = True
 ) -> DataFrame:
-    """Write a ``copy`` of the runs in which each experiment's winner is tagged; return the winners."""
+    """Write a ``copy`` of the runs with each experiment's winner tagged; return the winners."""
     require_apart(store.spark, table_path(store.folder, "training_runs"), copy)
     winners = stage(runs.best_runs(store.runs(), store.metrics(), metric, higher_is_better))
     write_table(with_best_tag(store.runs(), winners), copy)

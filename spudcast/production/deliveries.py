@@ -9,7 +9,7 @@ from spudcast.production import cleaning
 from spudcast.sources.csv_export import HEADER, LINE_COLUMNS, MALFORMED, REPORT, Export
 from spudcast.sources.schemas import REPORT_COLUMNS
 
-WELL_MONTH = (WELL, MONTH)
+WELL_MONTH = [WELL, MONTH]
 ACCEPTED = "accepted"
 
 
@@ -42,12 +42,13 @@ def quarantined(judged: DataFrame) -> DataFrame:
 def load_log(judged: DataFrame) -> DataFrame:
     """Per file: its lines by what became of them, and the oil in the accepted ones."""
     verdict = F.col("verdict")
+    accepted_oil = F.when(verdict == ACCEPTED, F.col("monthly_oil")).otherwise(0.0)
     return judged.groupBy("file_name").agg(
         F.count_if(verdict == HEADER).alias("header_lines"),
         F.count_if(verdict == MALFORMED).alias("malformed_lines"),
         F.count_if(~verdict.isin(HEADER, MALFORMED, ACCEPTED)).alias("rejected_lines"),
         F.count_if(verdict == ACCEPTED).alias("accepted_lines"),
-        F.sum(F.when(verdict == ACCEPTED, F.col("monthly_oil")).otherwise(0.0)).alias("accepted_oil"),
+        F.sum(accepted_oil).alias("accepted_oil"),
     )
 
 
@@ -62,7 +63,7 @@ def changes(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """A delivery's last accepted report per well and month, as an update or an insertion."""
     reports = accepted(judged)
     # Narrowing the stored keys first lets a small delivery pass them by without a shuffle.
-    met = stored.select(*WELL_MONTH).join(reports, list(WELL_MONTH), "left_semi")
+    met = stored.select(*WELL_MONTH).join(reports, WELL_MONTH, "left_semi")
     updates = met.withColumn("change_kind", F.lit("updated"))
-    delivered = last_per_key(reports, WELL_MONTH, ["line_id"]).join(updates, list(WELL_MONTH), "left")
+    delivered = last_per_key(reports, WELL_MONTH, ["line_id"]).join(updates, WELL_MONTH, "left")
     return delivered.select(*REPORT_COLUMNS, "change_kind").fillna({"change_kind": "inserted"})

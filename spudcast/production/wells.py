@@ -89,7 +89,7 @@ def well_table_of_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def first_year_totals(clean: DataFrame) -> DataFrame:
-    """Every well's first year so far, and whether it is ``ready`` to train on. Works on a stream."""
+    """Every well's first year so far, and if it is ``ready`` to train on. Works on a stream."""
     wells = _fold(clean.where(F.col(WELL).isNotNull()), by_month("oil"))
     totals = wells.select(
         WELL,

@@ -32,7 +32,7 @@ def score_wells_best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_saved_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Each algorithm's best model on current wells, to see whether the logged winner still leads."""
+    """Each algorithm's best model on current wells, to see if the logged winner still leads."""
     wells = well_table(clean_reports(spark, folder))
     return compare_algorithms(wells, RunStore(spark, folder), DEFAULT_EXPERIMENT)
 

@@ -3,7 +3,7 @@
 from spudcast.queries.inputs_sql import CATEGORIES, NUMBERS, each, finite, label
 from spudcast.queries.preprocessing_sql import PREPROCESS_WITH_SAVED_TRANSFORMERS
 
-_METRICS = [f"{split}_{name}" for split in ("train", "test") for name in ("mae", "rmse", "r2", "mape")]
+_METRICS = [side + name for side in ("train_", "test_") for name in ("mae", "rmse", "r2", "mape")]
 _STANDING = "ORDER BY test_r2 DESC NULLS LAST, started_at DESC, run_id"
 
 # Errors of the predicted barrels p against the actual barrels a.

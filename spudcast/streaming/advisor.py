@@ -7,18 +7,20 @@ from spudcast.advisor import forecasts, history, replies, routing
 from spudcast.config import Benchmarks
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.metrics import PREDICTED
-from spudcast.streaming.feed import Feed, once
+from spudcast.streaming.feed import Feed, add_stateful, once
 
 _REQUEST = ("request_id", "session_id", "sent_at")
 
 
-def forecast_requests(feed: Feed, forecaster: Forecaster | None, benchmarks: Benchmarks) -> DataFrame:
+def forecast_requests(
+    feed: Feed, forecaster: Forecaster | None, benchmarks: Benchmarks
+) -> DataFrame:
     """Append one row to ``forecasts`` for every complete request, however often it is sent."""
     table = feed.append_table("forecasts")
 
     def apply(name: str, requests: DataFrame) -> None:
         answered = forecasts.with_forecast(requests, forecaster, benchmarks).dropna(subset="run_id")
-        table.add(name, answered.select(*_REQUEST, "run_id", PREDICTED, "benchmark_band"))
+        add_stateful(table, name, answered.select(*_REQUEST, "run_id", PREDICTED, "benchmark_band"))
 
     routed = routing.with_route(feed.rows("advisor_requests"))
     complete = routed.where(F.col("route") == routing.PREDICT)
@@ -51,7 +53,7 @@ def track_sessions(feed: Feed) -> DataFrame:
     histories = feed.keyed_table("histories", ["session_id"])
 
     def apply(name: str, arrived: DataFrame) -> None:
-        events.add(name, arrived)
+        add_stateful(events, name, arrived)
         touched = events.read_batch(name).select("session_id").distinct()
         theirs = events.read().join(touched, "session_id", "left_semi")
         histories.add(name, history.session_histories(theirs))

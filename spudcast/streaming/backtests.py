@@ -12,7 +12,8 @@ from spudcast.streaming.feed import Feed, once
 def track_daily_errors(feed: Feed) -> DataFrame:
     """Upsert ``daily_errors`` per run, split and date; a late prediction counts on its own date."""
     keys = ["run_id", SPLIT, "score_date"]
-    dated = in_barrels(feed.rows("run_predictions")).withColumn("score_date", F.to_date("scored_at"))
+    usable = in_barrels(feed.rows("run_predictions"))
+    dated = usable.withColumn("score_date", F.to_date("scored_at"))
     predictions = once(dated.select("prediction_id", *keys, ACTUAL, PREDICTED), ["prediction_id"])
     errors = predictions.groupBy(*keys).agg(
         F.count("*").alias("predictions"), *error_metrics("mae", "rmse", "mape")

@@ -80,7 +80,7 @@ class Feed:
         table = self.keyed_table(name, keys)
 
         def apply(batch_name: str, changed: DataFrame) -> None:
-            table.add(batch_name, changed)
+            add_stateful(table, batch_name, changed)
             table.compact()
 
         self.run(aggregates, apply)
@@ -99,6 +99,14 @@ class Feed:
         return f"{folder}{slash}{{{name}}}"
 
 
+def add_stateful(table: AppendTable, name: str, batch: DataFrame) -> None:
+    """Add a stateful stream's batch. One that is there already must still run, to restore state."""
+    if table.has(name):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.add(name, batch)
+
+
 def once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each key of a stream through once, where rows with the same key are copies.
 

@@ -43,7 +43,7 @@ def features_known_after(months: int) -> tuple[str, ...]:
 
 
 def leakage_report(wells: DataFrame, months_known: int) -> DataFrame:
-    """Per numeric feature: when it is known, its correlation with the target, and if it ``leaks``."""
+    """Per numeric feature: when it is known, if it ``leaks``, and its correlation with oil."""
     pairs = melt(wells, NUMERIC_FEATURES, "feature_name", keep=[TARGET]).dropna()
     known_after = mapped(F.col("feature_name"), KNOWN_AFTER_MONTHS)
     return pairs.groupBy("feature_name").agg(
