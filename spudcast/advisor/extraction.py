@@ -1,77 +1,18 @@
 """Reading well parameters straight from users' messages, with patterns instead of a language model.
 
-A quantity counts when it stands next to the name of a parameter, before or after it, and carries
-a fitting unit or none. A parameter that is given two different values is ambiguous and left out.
+The whole message is searched. A parameter that it gives two different values is left out.
 """
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.advisor import replies, routing
-from spudcast.functions.numeric import any_of, finite, percent
-from spudcast.functions.text import mapped
+from spudcast.advisor import quantities, replies, routing
+from spudcast.functions.numeric import any_of, percent
+from spudcast.functions.text import either
 from spudcast.operators.reshape import aggregate_each, computed_once
-
-_NUMBER = r"(?<![\w.])(?<!\d[,-])(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?+(?![-,]\d)"
-_MULTIPLES = {"k": 1e3, "thousand": 1e3, "mm": 1e6, "million": 1e6}
-
-
-@dataclass(frozen=True)
-class Dimension:
-    """The units and multiples that a kind of quantity is written in, as factors to the model's."""
-
-    units: Mapping[str, float]
-    multiples: Mapping[str, float]
-
-    @property
-    def pattern(self) -> str:
-        """Matches a quantity; its groups are the number, the multiple and the unit."""
-        multiple, unit = _either(self.multiples), _either(self.units)
-        return rf"({_NUMBER})(?:\s*+({multiple}))?(?:[\s-]*+({unit})s?)?(?![\w%])"
-
-    def amount(self, quantity: Column) -> Column:
-        """What a text that matches ``pattern`` comes to in the model's unit."""
-        number, multiple, unit = (F.regexp_extract(quantity, self.pattern, n) for n in (1, 2, 3))
-        factor = mapped(multiple, self.multiples, 1.0) * mapped(unit, self.units, 1.0)
-        return F.round(finite(F.replace(number, F.lit(",")).try_cast("double") * factor), 2)
-
-
-LENGTH = Dimension(
-    {
-        **dict.fromkeys(("ft", "foot", "feet", "'"), 1.0),
-        **dict.fromkeys(("m", "meter", "metre"), 1 / 0.3048),
-        "km": 1000 / 0.3048,
-        "mile": 5280.0,
-    },
-    {"k": 1e3, "thousand": 1e3},
-)
-# A lone M is a million in "12M lbs", but a thousand in "50 Mbbl".
-MASS = Dimension(
-    {"lb": 1.0, "pound": 1.0, "ton": 2000.0, "kg": 1 / 0.45359237, "tonne": 1000 / 0.45359237},
-    {**_MULTIPLES, "m": 1e6},
-)
-VOLUME = Dimension(
-    {"bbl": 1.0, "barrel": 1.0, "bo": 1.0, "gal": 1 / 42, "gallon": 1 / 42, "m3": 6.28981077},
-    {**_MULTIPLES, "m": 1e3},
-)
-
-# Each measure's dimension, and what users call it.
-_MEASURES = {
-    "total_proppant": (MASS, r"proppant|(?:frac\s+)?sand"),
-    "total_fluid": (VOLUME, r"(?:frac\s+)?fluid|slickwater"),
-    "perforated_interval": (LENGTH, r"perforated(?:\s+interval)?|perforations|perfs?"),
-    "lateral_length": (LENGTH, r"lateral"),
-    "oil_month_1": (VOLUME, r"month\s*(?:1|one)|(?:first|1st)[\s-]month"),
-    "oil_month_2": (VOLUME, r"month\s*(?:2|two)|(?:second|2nd)[\s-]month"),
-    "oil_month_3": (VOLUME, r"month\s*(?:3|three)|(?:third|3rd)[\s-]month"),
-}
-_WORDS_BEFORE_NAME = "of|in|the|total|gross|oil|long"
-_WORDS_AFTER_NAME = "length|volume|oil|production|of|is|was|at|made|produced|about|around"
-_OTHER_UNIT_OR_RATE = rf"\s*+(?:/|(?:per|{'|'.join(_MULTIPLES)}|bopd|stages?)\b)"
+from spudcast.operators.sizes import spread
 
 # Capitalised words, as in "Lower Alder", "Alder A, B" or "Alder (North Pool)".
 _PROPER_WORD = r"\p{Lu}[\p{L}\d-]*+"
@@ -81,14 +22,14 @@ _FURTHER_WORD = r" (?!(?:and|with|at|in|of|for|using)\b)\p{L}++"
 _LOOSE_NAME = rf"\p{{L}}[\p{{L}}\d-]*+(?:{_FURTHER_WORD})*+(?: \d\b(?!,\d))?"
 _NAME_PATTERNS = {
     "reservoir": (
-        rf"(?i:(?<!landed )(?<!landing )\b(?:in|targeting) the) ({_PROPER_NAME})",
+        rf"(?i:\b(?:in|targeting) the(?<!landed in the|landing in the)) ({_PROPER_NAME})",
         rf"(?i)\b(?:reservoir|formation)(?: is(?: the)?|:) ({_LOOSE_NAME})",
     ),
     "landing_zone": (
         rf"(?i)\b(?:land(?:ed|ing) in|landing zone(?: is|:)?)(?: the)? ({_LOOSE_NAME})",
     ),
 }
-_GREETING = r"\A\W*(?:hi|hello|hey|hola|howdy|thanks?|(?:good )?(?:morning|afternoon|evening))\b"
+_GREETING = r"(?i)\A\W*(?:hi|hello|hey|hola|thanks?|(?:good )?(?:morning|afternoon|evening))\b"
 
 # A reply that differs from the message by no more than this share has only rounded it.
 _ROUNDING = 0.001
@@ -100,7 +41,7 @@ def extract_parameters(requests: DataFrame, known_reservoirs: Sequence[str] = ()
     ``known_reservoirs`` are recognised wherever they stand; others need wording like "in the ...".
     """
     kind = F.when(routing.is_skipped(), routing.SKIPPED).otherwise(_message_kind())
-    extracted = _with_extracted(requests, F.col("user_message"), known_reservoirs)
+    extracted = _with_extracted(spread(requests), F.col("user_message"), known_reservoirs)
     return extracted.select("request_id", kind.alias("message_kind"), "extracted.*").distinct()
 
 
@@ -112,7 +53,7 @@ def with_fallback_replies(requests: DataFrame, known_reservoirs: Sequence[str] =
     flags = [(kind == flag).alias(flag) for flag in (replies.GREETING, replies.OFF_TOPIC)]
     written = F.to_json(F.struct(*parameters, *flags))
     reply = F.when(F.isnull("_message"), F.col("parser_reply")).otherwise(written)
-    extracted = _with_extracted(requests, unanswered, known_reservoirs)
+    extracted = _with_extracted(spread(requests), unanswered, known_reservoirs)
     return extracted.withColumn("parser_reply", reply).select(*requests.columns)
 
 
@@ -123,7 +64,7 @@ def audit_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) ->
 
     def figures(name: str) -> list[Column]:
         written, replied = F.col("extracted")[name], F.col(name)
-        if name in _MEASURES:
+        if name in quantities.MEASURES:
             same = F.abs(written - replied) <= _ROUNDING * written
         else:
             same = written == replied
@@ -141,39 +82,31 @@ def audit_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) ->
 
 def _message_kind() -> Column:
     found = any_of(F.col("extracted")[name].isNotNull() for name in replies.PARAMETERS)
-    greets = F.col("_lowered").rlike(_GREETING)
+    greets = F.col("_message").rlike(_GREETING)
     kind = F.when(found, replies.HAS_FEATURES).when(greets, replies.GREETING)
     return kind.otherwise(replies.OFF_TOPIC)
 
 
 def _with_extracted(requests: DataFrame, text: Column, reservoirs: Sequence[str]) -> DataFrame:
-    message, lowered = F.col("_message"), F.col("_lowered")
-    values = {name: _measure(lowered, *described) for name, described in _MEASURES.items()}
+    message = F.col("_message")
+    values = {
+        name: _sole(quantities.amounts(F.col("_stated"), name)) for name in quantities.MEASURES
+    }
     for name, patterns in _NAME_PATTERNS.items():
         values[name] = _sole(F.transform(_matches(message, patterns), lambda text: F.upper(text)))
     if reservoirs:
         values["reservoir"] = F.coalesce(values["reservoir"], _known_name(message, reservoirs))
     extracted = F.struct(*[values[name].alias(name) for name in replies.PARAMETERS])
-    steps = {"_message": text, "_lowered": F.lower(message), "extracted": extracted}
+    steps = {"_message": text, "_stated": quantities.statements(message), "extracted": extracted}
     for name, step in steps.items():
         requests = computed_once(requests, name, step)
     return requests
 
 
-def _measure(lowered: Column, dimension: Dimension, called: str) -> Column:
-    foreign_unit = _either([*LENGTH.units, *MASS.units, *VOLUME.units])
-    quantity = rf"({dimension.pattern})(?!{_OTHER_UNIT_OR_RATE}|\s*+(?:{foreign_unit})s?\b)"
-    patterns = (
-        rf"(?=\d)(?<!month ){quantity}(?:\s++(?:{_WORDS_BEFORE_NAME})\b)*+\s++(?:{called})\b",
-        rf"\b(?:{called})\b(?:\s++(?:{_WORDS_AFTER_NAME})\b)*+[\s:=~]*+{quantity}",
-    )
-    return _sole(F.transform(_matches(lowered, patterns), dimension.amount))
-
-
 def _known_name(message: Column, names: Sequence[str]) -> Column:
     [landing_zone] = _NAME_PATTERNS["landing_zone"]
     elsewhere = F.upper(F.regexp_replace(message, landing_zone, ""))
-    listed = _either(name.upper() for name in names)
+    listed = either(name.upper() for name in names)
     return _sole(_matches(elsewhere, [rf"(?<!\p{{L}})({listed})(?!\p{{L}})"]))
 
 
@@ -189,8 +122,3 @@ def _sole(values: Column) -> Column:
 
 def _shared_value(values: Column) -> Column:
     return F.when(F.array_min(values) == F.array_max(values), F.array_min(values))
-
-
-def _either(words: Iterable[str]) -> str:
-    """A pattern for any of the words that prefers the longest."""
-    return "|".join(re.escape(word) for word in sorted(words, key=len, reverse=True))

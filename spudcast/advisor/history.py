@@ -14,7 +14,7 @@ def session_events(requests: DataFrame) -> DataFrame:
         "session_id",
         "sent_at",
         "request_id",
-        routing.plain_message().isin(*routing.COMMANDS).alias("clears"),
+        routing.is_command().alias("clears"),
         is_turn.alias("user_turn"),
         (is_turn & F.col("parser_reply").isNotNull()).alias("assistant_turn"),
     )

@@ -7,6 +7,7 @@ from spudcast.columns import COMPLETION, EARLY_OIL, GEOLOGY
 from spudcast.functions import strict_json
 from spudcast.functions.text import normalise, strip
 from spudcast.operators.reshape import computed_once
+from spudcast.operators.sizes import spread
 from spudcast.sources.schemas import REPORT_TITLES
 
 PARAMETERS = (*COMPLETION, *GEOLOGY, *EARLY_OIL)
@@ -28,7 +29,7 @@ def with_parsed_reply(requests: DataFrame) -> DataFrame:
         .when(strict_json.flag_member(reply, GREETING), GREETING)
         .otherwise(HAS_FEATURES)
     )
-    parsed = computed_once(requests, "_reply", _as_json())
+    parsed = computed_once(spread(requests), "_reply", _as_json())
     has_features = F.col("reply_kind") == HAS_FEATURES
     values = {name: F.when(has_features, _parameter(reply, name)) for name in PARAMETERS}
     return computed_once(parsed, "reply_kind", kind).withColumns(values).drop("_reply")
@@ -56,7 +57,8 @@ def is_usable() -> Column:
 
 
 def _as_json() -> Column:
-    return strict_json.parse(strip(F.regexp_replace("parser_reply", _CODE_FENCE, "")))
+    text = strip(F.regexp_replace("parser_reply", _CODE_FENCE, ""))
+    return strict_json.parse(text, [OFF_TOPIC, GREETING, *REPLY_KEYS.values()])
 
 
 def _parameter(reply: Column, name: str) -> Column:

@@ -1,11 +1,13 @@
 """Deciding how each request is answered. Every request stands alone, whatever came before it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spudcast.advisor import replies
 from spudcast.functions.numeric import any_of
-from spudcast.functions.text import strip
+from spudcast.functions.text import PADDING, either
 from spudcast.sources.schemas import REPORT_TITLES
 
 SKIPPED, ERROR, GREETING = "skipped", "error", "greeting"
@@ -18,14 +20,14 @@ COMMANDS = ("reset", "quit", "exit", "q")
 REQUIRED = {"lateral_length": "ft", "total_proppant": "lbs", "reservoir": "category"}
 
 
-def plain_message() -> Column:
-    """The user's message as it is compared with commands: stripped and lower-cased."""
-    return F.lower(strip("user_message"))
+def is_command() -> Column:
+    """Whether the message is one of the commands, in any case and with any padding."""
+    return _message_is(COMMANDS)
 
 
 def is_skipped() -> Column:
     """Whether the message is blank or a command, and so needs no answer."""
-    return plain_message().isin("", *COMMANDS)
+    return _message_is(["", *COMMANDS])
 
 
 def with_route(requests: DataFrame) -> DataFrame:
@@ -54,3 +56,7 @@ def route_requests(requests: DataFrame, *more: Column | str) -> DataFrame:
     """
     columns = ["request_id", "session_id", "route", "missing_fields", *more]
     return with_route(requests).select(*columns).distinct()
+
+
+def _message_is(words: Sequence[str]) -> Column:
+    return F.col("user_message").rlike(rf"(?i)\A{PADDING}(?:{either(words)}){PADDING}\z")

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spudcast.config import FeaturePaths, load_config
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.runs import DECIDING_METRIC, NoModelError
-from spudcast.plans import advise, deliver, evaluate, ingest, preprocess, study, train
+from spudcast.plans import advise, deliver, evaluate, ingest, preprocess, screen, study, train
 from spudcast.queries.catalog import QUERIES
 from spudcast.session import build_session
 from spudcast.sources.csv_export import open_export
+from spudcast.sources.files import child
+from spudcast.sources.reports import read_reports
 from spudcast.sources.run_store import RunStore
-from spudcast.sources.tables import read_as, write_table
+from spudcast.sources.tables import write_table
 from spudcast.streaming import advisor, backtests, production
 from spudcast.streaming.feed import Feed
 
@@ -28,6 +30,7 @@ _STREAMS = {
 }
 _PACE = 'keep running, with a batch at this interval, such as "1 minute"'
 _RUN = "use this run instead of the experiment's best"
+_APPLY = "apply the given encoders and scaler instead of fitting new ones"
 _REUSE = "start from the written feature table, if there is one"
 
 
@@ -53,7 +56,7 @@ def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn monthly reports, as Parquet or CSV, into the feature table and its transformers."""
     quarantine = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
     paths = FeaturePaths(args.output, args.encoders, args.scaler, quarantine)
-    return preprocess.preprocess(spark, args.input, paths).table
+    return preprocess.preprocess(spark, args.input, paths, fit=not args.apply_saved).table
 
 
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -76,6 +79,12 @@ def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     return evaluate.evaluate(spark, args.config, args.output, args.run_id)
 
 
+def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rank the planned wells of a header table with a pre-drill model."""
+    ranked = screen.screen(spark, args.config, args.input, args.output, args.run_id)
+    return ranked.orderBy("screen_rank")
+
+
 def _tag_best(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a copy of the runs in which each experiment's best is tagged."""
     store = RunStore(spark, args.run_store)
@@ -98,7 +107,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a CSV delivery into a production store, and refresh the wells that it touches."""
     store = deliver.ProductionStore(spark, args.store)
     if args.start_from:
-        store.load(read_as(spark, args.start_from, "monthly_production"))
+        store.load(read_reports(spark, args.start_from, child(args.store, "first_quarantine")))
     store.merge(open_export(spark, args.input))
     store.refresh_features()
     store.compact()
@@ -130,6 +139,7 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, "--input", "--output", "--quarantine")
     added = command("preprocess", _preprocess, "--input", "--output", "--encoders", "--scaler")
     added.add_argument("--quarantine", metavar="PATH", help="for malformed CSV lines")
+    added.add_argument("--apply-saved", action="store_true", help=_APPLY)
     command("study", _study, "--input", "--output")
 
     for name, job in (("train", _train), ("search", _search)):
@@ -140,8 +150,8 @@ def _parser() -> ArgumentParser:
     added.add_argument("--metric", default=DECIDING_METRIC)
     added.add_argument("--lower-is-better", action="store_true")
 
-    added = command("advise", _advise, "--config", "--input", "--output")
-    added.add_argument("--run-id", help=_RUN)
+    for name, job in (("screen", _screen), ("advise", _advise)):
+        command(name, job, "--config", "--input", "--output").add_argument("--run-id", help=_RUN)
     added = command("advise-stream", _advise_stream, "--config", "--input", "--output")
     added.add_argument("--run-id", help=_RUN)
     added.add_argument("--every", help=_PACE)

@@ -1,11 +1,10 @@
 """Loading a run's model with its transformers, and scoring current wells with it."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import TARGET, WELL
@@ -17,13 +16,15 @@ from spudcast.features.transformers import Transformers
 from spudcast.session import run_side_by_side
 from spudcast.sources import files
 from spudcast.sources.run_store import MODEL_TAG, RunStore
-from spudcast.sources.scratch import stage
 from spudcast.sources.tables import small_table, table_path
 
 log = logging.getLogger(__name__)
 
 SCORES = """
     api_uwi string, run_id string, actual_bbl double, predicted_bbl double, residual_bbl double"""
+_COMPARISON = """
+    algorithm_name string, run_id string, logged_r2 double, wells bigint,
+    mae double, rmse double, r2 double, mape double"""
 
 
 @dataclass(frozen=True)
@@ -71,27 +72,24 @@ def shared_transformers(store: RunStore) -> Transformers:
 
 
 def compare_algorithms(wells: DataFrame, store: RunStore, experiment: str) -> DataFrame:
-    """Each algorithm's best saved model with its errors on the current wells.
+    """Each algorithm's best saved model with its errors on a stored well table.
 
-    Models that share transformers are all scored in one pass over the wells.
+    The wells are prepared once for all the models that share their transformers.
     """
-    leaders, wells = run_side_by_side(
-        store.spark, [_leading_runs(store, experiment).collect, partial(stage, wells)]
-    )
-    families: dict[tuple[str, str], dict[str, TreeTable]] = {}
-    for _, run_id, _ in leaders:
-        family = families.setdefault(_transformer_paths(store, run_id), {})
-        family[run_id] = _load_model(store, run_id)
-    scores = [
-        _score_with_each(Transformers.load(store.spark, *paths).prepare_wells(wells), models)
-        for paths, models in families.items()
-    ]
-    nothing = small_table(store.spark, [], SCORES).select("run_id", ACTUAL, PREDICTED)
-    per_run = reduce(DataFrame.unionByName, scores, nothing).groupBy("run_id")
-    errors = per_run.agg(F.count("*").alias("wells"), *error_metrics())
-    schema = "algorithm_name string, run_id string, logged_r2 double"
-    logged = small_table(store.spark, leaders, schema)
-    return errors.join(logged, "run_id").select(*logged.columns, *errors.columns[1:])
+    leaders = _leading_runs(store, experiment).collect()
+    paths = {leader.run_id: _transformer_paths(store, leader.run_id) for leader in leaders}
+    inputs = {
+        shared: Transformers.load(store.spark, *shared).prepare_wells(wells)
+        for shared in set(paths.values())
+    }
+
+    def measure(leader: Row) -> tuple:
+        scored = _load_model(store, leader.run_id).predict(inputs[paths[leader.run_id]])
+        errors = scored.withColumnRenamed(TARGET, ACTUAL).agg(F.count("*"), *error_metrics())
+        return (*leader, *errors.first())
+
+    results = run_side_by_side(store.spark, [partial(measure, leader) for leader in leaders])
+    return small_table(store.spark, results, _COMPARISON).where(F.col("wells") > 0)
 
 
 def _leading_runs(store: RunStore, experiment: str) -> DataFrame:
@@ -107,15 +105,6 @@ def _leading_runs(store: RunStore, experiment: str) -> DataFrame:
     return best.select("algorithm_name", "run_id", runs.DECIDING_METRIC)
 
 
-def _score_with_each(inputs: DataFrame, models: Mapping[str, TreeTable]) -> DataFrame:
-    forecasts = []
-    for place, (run_id, model) in enumerate(models.items()):
-        inputs = model.predict(inputs, f"forecast_{place}")
-        forecast = F.col(f"forecast_{place}").alias(PREDICTED)
-        forecasts.append(F.struct(F.lit(run_id).alias("run_id"), forecast))
-    return inputs.select(F.col(TARGET).alias(ACTUAL), F.inline(F.array(*forecasts)))
-
-
 def _load_model(store: RunStore, run_id: str) -> TreeTable:
     if _has_artifact(store, run_id):
         return TreeTable.load(store.spark, store.artifact(run_id, "model"))

@@ -31,9 +31,12 @@ class Transformers:
 
     def save(self, encoders_path: str, scaler_path: str) -> None:
         """Write both as tables that ``load`` reads."""
-        classes = self.encoder.classes
-        write_table(classes, encoders_path)
-        write_table(self.scaler.to_table(classes.sparkSession), scaler_path)
+        spark = self.encoder.classes.sparkSession
+        writes = [
+            lambda: write_table(self.encoder.classes, encoders_path),
+            lambda: write_table(self.scaler.to_table(spark), scaler_path),
+        ]
+        run_side_by_side(spark, writes)
 
     def transform(self, rows: DataFrame, without_median: float | None = None) -> DataFrame:
         """Impute, scale and encode the features of ``rows``; other columns pass through."""

@@ -1,34 +1,41 @@
 """Reading one strict JSON object whose values may have any type.
 
-Read as a map of text, ``from_json`` cannot tell ``"0"`` from ``0`` and ignores whatever follows
-the first value. Tagging every string before parsing settles both: a value is a string exactly if
-it carries the tag, and an untagged end marker, which no input can therefore contain, is reached
+Read as text, ``from_json`` cannot tell ``"0"`` from ``0``, and it ignores whatever follows the
+first value. Tagging every string before parsing settles both: a value is a string exactly if it
+carries the tag, and an untagged end marker, which no input can therefore contain, comes second
 only if the text held a single value.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spudcast.functions.text import to_number
+from spudcast.functions.text import PADDING, to_number
 
 _TAG = "s"
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_PADDING = r"\p{IsWhite_Space}*+"
-_NUMBER = rf"\A{_TAG}?{_PADDING}(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?){_PADDING}\z"
+_NUMBER = rf"\A{_TAG}?{PADDING}(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?){PADDING}\z"
 _UNSET = rf"\A(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|{_TAG}|\[\s*\]|\{{\s*\}})\z"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
-def parse(text: Column) -> Column:
-    """Parse a text into the form that ``is_object`` and the ``*_member`` functions read."""
+def parse(text: Column, keys: Iterable[str]) -> Column:
+    """Parse a text for ``is_object`` and the ``*_member`` functions. A key's last value counts."""
     tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
-    framed = F.concat(F.lit("["), tagged, F.lit(',{"end":0}]'))
-    return F.from_json(framed, "array<map<string,string>>", _STRICT)
+    framed = F.concat(F.lit('{"values":['), tagged, F.lit(',{"end":0}]}'))
+    members = "".join(f"`{_TAG}{key}` string, " for key in keys)
+    return F.from_json(framed, f"values array<struct<{members}end int>>, corrupt string", _STRICT)
 
 
 def is_object(parsed: Column) -> Column:
     """Whether the text was exactly one JSON object. Never null."""
-    return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)["end"].isNotNull()
+    first, second = (F.get(parsed["values"], place) for place in (0, 1))
+    return parsed["corrupt"].isNull() & first.isNotNull() & second["end"].isNotNull()
 
 
 def flag_member(parsed: Column, key: str) -> Column:
@@ -48,7 +55,4 @@ def number_member(parsed: Column, key: str) -> Column:
 
 
 def _member(parsed: Column, key: str) -> Column:
-    """The last value given for a top-level key; a map lookup would return the first."""
-    members = F.get(parsed, 0)
-    from_end = F.array_position(F.reverse(F.map_keys(members)), _TAG + key).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
+    return F.get(parsed["values"], 0)[_TAG + key]

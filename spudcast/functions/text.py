@@ -1,19 +1,21 @@
 """Tidying text, and reading numbers and dates out of it without ever raising."""
 
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN = "UNKNOWN"
 
-# Every character with Unicode's White_Space property.
+# Every character with Unicode's White_Space property, and a pattern for any run of them.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
     + "".join(map(chr, range(0x2000, 0x200B)))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 
 _DECIMAL = r"\A *+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+) *+\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
@@ -39,6 +41,11 @@ def category_label(text: Column | str) -> Column:
     return or_unknown(normalise(text))
 
 
+def either(words: Iterable[str]) -> str:
+    """A pattern for any of the words that prefers the longest."""
+    return "|".join(re.escape(word) for word in sorted(words, key=len, reverse=True))
+
+
 def mapped(text: Column, table: Mapping[str, object], default: object = None) -> Column:
     """The value that a short, fixed table holds for a text, or the default."""
     entries = F.create_map(*[F.lit(part) for entry in table.items() for part in entry])

@@ -2,28 +2,25 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALUE = "value"
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in ``order``. Tasks combine their rows first, so no key is too big."""
-    return _one_per_key(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in ``order``.
+
+    Spark applies a limit on the row number in every task before it shuffles, so a hot key arrives
+    with one row per task.
+    """
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_turn", turn).where(F.col("_turn") == 1).drop("_turn")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
-
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable
-) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*rows.columns)
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
 def melt(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:

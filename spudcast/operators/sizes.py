@@ -21,11 +21,19 @@ _BYTES_PER_FIELD = 16
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` are small together. An unknown size counts as large."""
+    if rows.isStreaming:
+        return False
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
     return stored < _limit(rows.sparkSession, SMALL_INPUT_SETTING)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input, which a single task would read, to all cores before costly parsing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of numbers and text is small enough to copy to every executor."""
     texts = [name for name, data_type in table.dtypes if data_type == "string"]

@@ -1,5 +1,7 @@
 """The delivery job: keeping the production table and the well features up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from spudcast.production.wells import production_features
 from spudcast.sources.batch_tables import AppendTable, KeyedTable
 from spudcast.sources.csv_export import Export
 from spudcast.sources.files import child
+from spudcast.sources.schemas import REPORT_COLUMNS
 from spudcast.sources.scratch import scratch_scope, stage
 
+FEATURE_INPUTS = (*deliveries.WELL_MONTH, "monthly_oil", "monthly_gas", "oil_per_perf_ft")
+
 _FIRST_LOAD = "stored"
 
 
@@ -18,18 +23,20 @@ class ProductionStore:
     """A folder with one clean report per well and month, each well's features and a quarantine.
 
     A delivery is named after its content and applied to each table once under that name, so every
-    step may be repeated after a stop, and writes only what the delivery changes.
+    step may be repeated after a stop, and writes only what the delivery changes. A store that
+    serves only features can do with the ``FEATURE_INPUTS`` as its ``columns``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = REPORT_COLUMNS):
         self.spark = spark
+        self.columns = [*columns, "change_kind"]
         self.reports = KeyedTable(spark, child(folder, "reports"), deliveries.WELL_MONTH)
         self.features = KeyedTable(spark, child(folder, "features"), [WELL])
         self.quarantine = AppendTable(spark, child(folder, "quarantine"))
 
     def load(self, reports: DataFrame) -> None:
         """Start the table from a full export, unless that has been done."""
-        self.reports.add(_FIRST_LOAD, deliveries.stored_months(reports))
+        self.reports.add(_FIRST_LOAD, deliveries.stored_months(reports).select(self.columns))
 
     def merge(self, delivery: Export) -> None:
         """Upsert a delivery's clean reports, and quarantine its malformed and rejected lines."""
@@ -40,7 +47,7 @@ class ProductionStore:
         with scratch_scope(self.spark):
             judged = stage(deliveries.judge_lines(delivery, require_well=True))
             self.quarantine.add(name, deliveries.quarantined(judged))
-            self.reports.add(name, deliveries.changes(judged, stored))
+            self.reports.add(name, deliveries.changes(judged, stored).select(self.columns))
 
     def refresh_features(self) -> None:
         """Compute the features of the stored wells, then again for each newly delivered well."""

@@ -10,11 +10,11 @@ from spudcast.evaluation import runs
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.importances import REPORTED_FEATURES, importance_table
 from spudcast.evaluation.metrics import error_metrics, gate_verdict
-from spudcast.plans.preprocess import read_reports
 from spudcast.production import cleaning
 from spudcast.production.wells import well_table
 from spudcast.session import run_side_by_side
 from spudcast.sources.files import child, require_apart
+from spudcast.sources.reports import read_reports
 from spudcast.sources.run_store import RunStore, with_best_tag
 from spudcast.sources.scratch import stage
 from spudcast.sources.tables import table_path, write_table, write_tables

@@ -2,18 +2,19 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spudcast.columns import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, RECORD, TARGET
+from spudcast.columns import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET
 from spudcast.config import FeaturePaths
 from spudcast.features.transformers import Transformers
 from spudcast.production import cleaning, wells
 from spudcast.session import run_side_by_side
 from spudcast.sources import tables
-from spudcast.sources.csv_export import open_export
 from spudcast.sources.files import require_apart
+from spudcast.sources.reports import are_from_csv, read_reports
 from spudcast.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -32,22 +33,25 @@ class Features:
     transformers: Transformers
 
 
-def preprocess(spark: SparkSession, source: str, paths: FeaturePaths) -> Features:
+def preprocess(spark: SparkSession, source: str, paths: FeaturePaths, fit: bool = True) -> Features:
     """Build the feature table from the reports at ``source`` and save it with its transformers.
 
     Parquet reports give a Parquet table; CSV files give a CSV table and a quarantine. The reports
     are folded into wells in one pass, and everything else works on those. A rerun replaces the
-    outputs.
+    outputs. Without ``fit``, the transformers at ``paths`` are applied and left as they are.
     """
     require_apart(spark, source, paths.table, paths.encoders, paths.scaler, paths.quarantine)
-    write = tables.write_table if _is_typed(spark, source) else tables.write_csv
-    ledger = stage(wells.well_ledger(read_reports(spark, source, paths.quarantine)))
+    saved = None if fit else Transformers.load(spark, paths.encoders, paths.scaler)
+    reports = read_reports(spark, source, paths.quarantine)
+    ledger = stage(wells.well_ledger(reports))
     raw = wells.well_table_of_ledger(ledger)
 
-    transformers = Transformers.fit(raw)
-    transformers.save(paths.encoders, paths.scaler)
-    # The table goes last, so that a complete one vouches for its transformers.
-    table = write(transformers.transform(wells.with_oil(raw)), paths.table)
+    transformers = saved or Transformers.fit(raw)
+    write = tables.write_csv if are_from_csv(reports) else tables.write_table
+    writes = [partial(write, transformers.prepare_wells(raw), paths.table)]
+    if fit:
+        writes.append(partial(transformers.save, paths.encoders, paths.scaler))
+    table, *_ = run_side_by_side(spark, writes)
     if log.isEnabledFor(logging.INFO):
         _report_stages(ledger, raw, table)
     return Features(table, transformers)
@@ -65,19 +69,6 @@ def load_features(spark: SparkSession, paths: FeaturePaths) -> Features | None:
     return Features(table, Transformers.load(spark, paths.encoders, paths.scaler))
 
 
-def read_reports(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
-    """Monthly reports from a Parquet table, or from CSV, whose malformed lines are set aside."""
-    if _is_typed(spark, source):
-        return tables.read_as(spark, source, "monthly_production")
-    export = open_export(spark, source)
-    tables.write_table(export.malformed(), quarantine)
-    return export.reports().withColumnRenamed("line_id", RECORD)
-
-
-def _is_typed(spark: SparkSession, source: str) -> bool:
-    return tables.is_parquet(spark, source) and "csv_line" not in spark.read.parquet(source).columns
-
-
 def _report_stages(ledger: DataFrame, raw: DataFrame, table: DataFrame) -> None:
     nulls = sum(F.count_if(F.isnull(name)) for name in FEATURES)
     counts = [

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import TARGET
-from spudcast.plans.preprocess import read_reports
 from spudcast.production import audits, cleaning, decline
 from spudcast.sources.files import child, require_apart
+from spudcast.sources.reports import are_from_csv, read_reports
 from spudcast.sources.scratch import stage
 from spudcast.sources.tables import write_table, write_tables
 from spudcast.study import completion, groups, target
@@ -55,7 +55,7 @@ def write_report(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """
     require_apart(spark, source, folder)
     reports = read_reports(spark, source, child(folder, "quarantine"))
-    if "file_name" in reports.columns:
+    if are_from_csv(reports):
         reports = stage(reports)
     wells = study.study_wells(reports, [*study.ATTRIBUTES, study.FIRST_YEARS])
     wells = write_table(wells, child(folder, "wells"))

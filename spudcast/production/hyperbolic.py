@@ -35,7 +35,7 @@ _LOWER, _UPPER = np.sort([np.reciprocal(DECLINE_BOUNDS), B_BOUNDS]).T
 _GRID = np.array(
     [(1 / d, b) for d in np.geomspace(*DECLINE_BOUNDS, 64) for b in np.linspace(*B_BOUNDS, 9)]
 )
-_POLISHING_STEPS = 25
+_POLISHING_STEPS = 16
 
 
 def fit_declines(clean: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Queries over delivered CSV files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spudcast.config import FeaturePaths
-from spudcast.plans.deliver import ProductionStore
+from spudcast.plans.deliver import FEATURE_INPUTS, ProductionStore
 from spudcast.plans.ingest import ingest
 from spudcast.plans.preprocess import preprocess
 from spudcast.queries.inputs import reports
 from spudcast.sources.csv_export import open_export
+from spudcast.sources.schemas import REPORT_COLUMNS
 from spudcast.sources.scratch import scratch_path
 from spudcast.sources.tables import table_path
 
@@ -26,18 +29,18 @@ def preprocess_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_production_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The clean production table after the deliveries have added and corrected months."""
-    return _merged_store(spark, folder).reports.read()
+    return _merged_store(spark, folder, REPORT_COLUMNS).reports.read()
 
 
 def refresh_well_features(spark: SparkSession, folder: str) -> DataFrame:
     """The well features after the deliveries, recomputed only for the wells that they touch."""
-    store = _merged_store(spark, folder)
+    store = _merged_store(spark, folder, FEATURE_INPUTS)
     store.refresh_features()
     return store.features.read()
 
 
-def _merged_store(spark: SparkSession, folder: str) -> ProductionStore:
-    store = ProductionStore(spark, scratch_path(spark, "production"))
+def _merged_store(spark: SparkSession, folder: str, columns: Sequence[str]) -> ProductionStore:
+    store = ProductionStore(spark, scratch_path(spark, "production"), columns)
     store.load(reports(spark, folder))
     store.merge(open_export(spark, table_path(folder, "production_files")))
     return store

@@ -7,8 +7,7 @@ from spudcast.config import DEFAULT_EXPERIMENT, ReleaseGate
 from spudcast.evaluation import backtests, importances, runs
 from spudcast.evaluation.forecaster import SCORES, Forecaster, compare_algorithms
 from spudcast.plans.evaluate import ERRORS, evaluate, tag_best_runs
-from spudcast.production.wells import well_table
-from spudcast.queries.inputs import clean_reports, raw_wells, scoring_config
+from spudcast.queries.inputs import raw_wells, scoring_config
 from spudcast.session import run_side_by_side
 from spudcast.sources.run_store import RunStore
 from spudcast.sources.scratch import scratch_path
@@ -33,8 +32,7 @@ def score_wells_best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Each algorithm's best model on current wells, to see if the logged winner still leads."""
-    wells = well_table(clean_reports(spark, folder))
-    return compare_algorithms(wells, RunStore(spark, folder), DEFAULT_EXPERIMENT)
+    return compare_algorithms(raw_wells(spark, folder), RunStore(spark, folder), DEFAULT_EXPERIMENT)
 
 
 def select_best_run(spark: SparkSession, folder: str) -> DataFrame:

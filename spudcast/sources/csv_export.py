@@ -16,6 +16,7 @@ from spudcast.functions.text import to_iso_date, to_number, to_whole_number
 from spudcast.operators.joins import lookup
 from spudcast.operators.ranking import with_rank
 from spudcast.operators.reshape import computed_once
+from spudcast.operators.sizes import spread
 from spudcast.sources import tables
 from spudcast.sources.schemas import REPORT_FIELDS, REPORT_TITLES
 from spudcast.sources.scratch import stage
@@ -83,7 +84,7 @@ class Export:
 
     def parsed(self) -> DataFrame:
         """Every line with its ``line_kind`` and its typed report columns."""
-        return self.layout.parse(self.lines.select(*LINE_COLUMNS))
+        return self.layout.parse(spread(self.lines.select(*LINE_COLUMNS)))
 
     def reports(self) -> DataFrame:
         """One typed row per well-formed line, with its ``line_id`` and ``file_name``."""
@@ -130,9 +131,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Number ``file_lines`` by file path, then by place in the file, without shuffling them.
 
     One task reads a split of a file from start to end, so counting the lines of every split is
-    enough to know where each begins.
+    enough to know where each begins. The lines are staged, because Spark would cut the files
+    differently on a second reading if the cluster had grown or shrunk in between.
     """
-    lines = lines.withColumn("read_no", F.monotonically_increasing_id())
+    lines = stage(lines.withColumn("read_no", F.monotonically_increasing_id()))
     splits = stage(
         lines.groupBy("path", "split").agg(F.min("read_no").alias("first"), F.count("*").alias("n"))
     )

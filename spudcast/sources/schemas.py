@@ -29,6 +29,7 @@ _REPORT = ", ".join(f"{name} {data_type}" for name, data_type in REPORT_TYPES.it
 
 SCHEMAS = {
     "monthly_production": f"record_id bigint, {_REPORT}, received_at timestamp_ntz",
+    "ingested": f"line_id bigint, {_REPORT}",
     "production_files": """
         line_id bigint, file_name string, delivered_at timestamp_ntz, csv_line string""",
     "well_headers": """

@@ -22,7 +22,7 @@ def forecast_requests(
         answered = forecasts.with_forecast(requests, forecaster, benchmarks).dropna(subset="run_id")
         add_stateful(table, name, answered.select(*_REQUEST, "run_id", PREDICTED, "benchmark_band"))
 
-    routed = routing.with_route(feed.rows("advisor_requests"))
+    routed = routing.with_route(feed.rows("advisor_requests", spread=True))
     complete = routed.where(F.col("route") == routing.PREDICT)
     feed.run(once(complete.select(*_REQUEST, "route", *replies.PARAMETERS), ["request_id"]), apply)
     return table.read()
@@ -35,7 +35,7 @@ def count_routes(feed: Feed) -> DataFrame:
     both exact counts, without a set of ids in the state of any hour.
     """
     keys = ["window_start", "route"]
-    routed = routing.with_route(feed.rows("advisor_requests"))
+    routed = routing.with_route(feed.rows("advisor_requests", spread=True))
     hourly = routed.withColumn("window_start", F.window("sent_at", "1 hour")["start"])
     ids = F.create_map(F.lit("requests"), "request_id", F.lit("sessions"), "session_id")
     marks = hourly.select(*keys, F.explode(ids).alias("kind", "id"))

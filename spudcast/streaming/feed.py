@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from spudcast.operators.sizes import is_small
 from spudcast.sources import files
 from spudcast.sources.batch_tables import AppendTable, KeyedTable
 from spudcast.sources.schemas import SCHEMAS
 from spudcast.sources.scratch import scratch_scope
+from spudcast.sources.tables import read_as
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,9 +45,15 @@ class Feed:
     def __post_init__(self):
         files.require_apart(self.spark, self.source, self.folder)
 
-    def rows(self, table: str) -> DataFrame:
-        """The Parquet source as a stream, under the named table's declared schema."""
-        return self._reader().schema(SCHEMAS[table]).parquet(self._watched())
+    def rows(self, table: str, *, spread: bool = False) -> DataFrame:
+        """The Parquet source as a stream, under the named table's declared schema.
+
+        With ``spread``, a source too small to be split is dealt to all cores, for costly parsing.
+        """
+        arriving = self._reader().schema(SCHEMAS[table]).parquet(self._watched())
+        if spread and is_small(read_as(self.spark, self.source, table)):
+            return arriving.repartition(self.spark.sparkContext.defaultParallelism)
+        return arriving
 
     def text(self) -> DataFrame:
         """The source's text files as a stream of lines."""

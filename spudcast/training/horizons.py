@@ -56,6 +56,8 @@ def leakage_report(wells: DataFrame, months_known: int) -> DataFrame:
 
 def screen_wells(planned: DataFrame, pre_drill: Forecaster) -> DataFrame:
     """Rank planned wells by the first-year oil that their design promises."""
+    if unknown := [name for name in pre_drill.model.features if name not in planned.columns]:
+        raise ValueError(f"Run {pre_drill.run_id} needs {unknown}, which a planned well lacks")
     inputs = pre_drill.transformers.transform(planned.withColumn("lbs", F.col("total_proppant")))
     scored = pre_drill.model.predict(inputs)
     promises = stage(scored.select(WELL, F.col("lbs").alias("total_proppant"), PREDICTED))

@@ -16,13 +16,13 @@ HEADER = ",".join(REPORT_TITLES.values())
 # An hour before the clocks of the tests' time zone skip from 2:00 to 3:00.
 START = datetime(2025, 3, 9, 1)
 
-_ODD_TEXTS = [None, "", " ", "\talder ", "alder", "UNKNOWN", "Ørne, \"B\"", "x" * 1200]
+_ODD_TEXTS = [None, "", " ", "\talder\u00a0", "alder", "UNKNOWN", "Ørne, \"B\"", "x" * 1200]
 _ODD_VALUES = {
     "api_uwi": [None, "", " W001"],
     "production_date": [None, date(2001, 1, 15), date(2025, 6, 1)],
     "producing_days": [None, 0, -3],
     "producing_month_number": [None, 0, -1, 1, 12, 2**31 - 1],
-    "production_type": [None, "GAS", " oil\t", " o&g", "Oil & Gas"],
+    "production_type": [None, "GAS", " oil\t", "\u2003o&g", "Oil & Gas"],
     **dict.fromkeys((*VOLUMES, "oil_per_perf_ft", *COMPLETION), [None, NAN, INF, -INF, -5.0, 0.0]),
     **dict.fromkeys(("well_status", "reservoir", "landing_zone", "operator_name"), _ODD_TEXTS),
 }
@@ -39,11 +39,12 @@ _ODD_REPLIES = [
     "{}",
     '{"Total Proppant": 1, "Total Proppant": null, "Reservoir": 7, "DI Lateral Length": "9,500"}',
     '{"Total Proppant": 0, "Reservoir": "", "DI Lateral Length": " -9500 ", "greeting": false}',
-    '{"well": {"Total Proppant": 4e6}, "oil_month_1": 900, "oil_month_2": -4, "Total Fluid": 1e999}',
+    '{"well": {"Total Proppant": 4e6}, "oil_month_1": 900, "oil_month_2": -4}',
+    '{"Total Fluid": 1e999, "oil_month_1": [900], "oil_month_2": true}',
 ]
 
 
-def report(well: str | None = "W", month: int | None = 1, oil: float | None = 100.0, **more) -> dict:
+def report(well="W", month=1, oil=100.0, **more) -> dict:
     """A clean monthly report, unless the arguments say otherwise."""
     return {
         "api_uwi": well,
@@ -111,9 +112,13 @@ def csv_line(row: dict) -> str:
     return text.getvalue()
 
 
-def request(reply: str | None = None, message: str = "a well", session: int = 1, minute: int = 0):
-    sent_at = START + timedelta(minutes=minute)
-    return {"session_id": session, "sent_at": sent_at, "user_message": message, "parser_reply": reply}
+def request(reply=None, message="a well", session=1, minute=0) -> dict:
+    return {
+        "session_id": session,
+        "sent_at": START + timedelta(minutes=minute),
+        "user_message": message,
+        "parser_reply": reply,
+    }
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -194,7 +199,7 @@ def _odd_lines(dice: random.Random) -> list[dict]:
 def _header(dice: random.Random) -> dict:
     [row] = well_history(f"W{dice.randrange(130):03}", 1, dice)
     header = {name: row[name] for name in ("api_uwi", "reservoir", "landing_zone", *COMPLETION)}
-    status = dice.choice(["ACTIVE", "PERMITTED", " permitted ", None])
+    status = dice.choice(["ACTIVE", "PERMITTED", " permitted\u00a0", None])
     filed = START + timedelta(days=dice.randrange(2))
     return {**_spoilt(header, dice), "well_status": status, "updated_at": filed}
 
@@ -212,12 +217,9 @@ def _requests(dice: random.Random) -> list[dict]:
         return json.dumps({key: value for key, value in values.items() if dice.random() < 0.85})
 
     replies = [*_ODD_REPLIES * 3, *(stated() for _ in range(90))]
-    messages = [*["a well"] * 12, "", " ", " RESET\n", "q"]
-    return [
-        request(reply, dice.choice(messages), dice.choice([1, dice.randrange(30)]), minute)
-        for reply in replies
-        for minute in [dice.randrange(6) * 30]
-    ]
+    messages = [*["a well"] * 12, "", "\u00a0", " RESET\n", "q"]
+    sessions, minutes = [*[1] * 30, *range(30)], range(0, 180, 30)
+    return [request(reply, *map(dice.choice, (messages, sessions, minutes))) for reply in replies]
 
 
 def _run(run_id: str, dice: random.Random) -> dict:
@@ -254,12 +256,12 @@ def _predictions(dice: random.Random) -> list[dict]:
             "scored_at": START + timedelta(hours=dice.randrange(50)),
         }
 
-    actuals = [dice.uniform(9, 12) for _ in range(150)]
+    def noisy(run_id: str, noise: float) -> dict:
+        actual, split = dice.uniform(9, 12), dice.choice(["train", "test"])
+        return prediction(run_id, actual, actual + dice.gauss(0, noise), split)
+
     return [
-        *[
-            prediction(run, actual, actual + dice.gauss(0, noise), dice.choice(["train", "test"]))
-            for actual, (run, noise) in zip(actuals, [("good", 0.1), ("bad", 1.5)] * 75, strict=True)
-        ],
+        *[noisy(run_id, noise) for run_id, noise in [("good", 0.1), ("bad", 1.5)] * 75],
         *[prediction("good", odd, 10.0) for odd in (None, NAN, INF, 0.0)],
         *[prediction("constant", 10.0, predicted) for predicted in (9.0, 10.0, NAN)],
         *[prediction("perfect", 10.1, 10.1) for _ in range(3)],

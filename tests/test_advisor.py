@@ -3,6 +3,7 @@
 import pytest
 
 from spudcast.advisor import estimates, extraction, replies, routing
+from spudcast.columns import EARLY_OIL
 from spudcast.config import Config
 from spudcast.plans.advise import advise
 from spudcast.queries import advisor
@@ -91,7 +92,7 @@ def test_only_unusable_replies_fall_back_to_the_message(spark):
 
 
 def test_estimates_worked_out_by_hand(spark):
-    schema = "oil_month_1 double, oil_month_2 double, oil_month_3 double, perforated_interval double"
+    schema = ", ".join(f"{name} double" for name in (*EARLY_OIL, "perforated_interval"))
     rows = [(1000.0, 1200.0, 800.0, 500.0), (1000.0, None, None, 0.0), (0.0, 900.0, 900.0, 500.0)]
     found = estimates.with_estimates(small_table(spark, rows, schema)).select(*estimates.ESTIMATED)
     later = 680 + 578 + 491.3

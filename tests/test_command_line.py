@@ -29,19 +29,20 @@ trees_per_round = 3
 
 
 def write_config(folder: Path, reports: str, rest: str) -> Path:
-    paths = {"reports": reports, "feature_folder": folder / "features", "run_store": folder / "runs"}
+    paths = {"reports": reports, "feature_folder": folder / "wells", "run_store": folder / "runs"}
     config = folder / "config.toml"
     config.write_text("".join(f'{name} = "{path}"\n' for name, path in paths.items()) + rest)
     return config
 
 
-def run(command: str) -> None:
-    main(command.split())
+def run(*command: str) -> None:
+    main(" ".join(command).split())
 
 
 def test_the_example_config_shows_the_defaults():
     config = load_config(Path(__file__).parents[1] / "configs" / "first_year_oil.toml")
-    assert config == Config(config.reports, config.feature_folder, config.run_store, known_reservoirs=[])
+    paths = (config.reports, config.feature_folder, config.run_store)
+    assert config == Config(*paths, known_reservoirs=[])
 
 
 @pytest.mark.parametrize(
@@ -86,6 +87,25 @@ def test_from_training_to_answers(spark, odd_folder, tmp_path):
     assert all(0 < row.predicted_bbl < 200_000 for row in answers)
 
 
+def test_planned_wells_are_screened_with_a_model_of_their_design(spark, odd_folder, tmp_path):
+    design = MODELS.replace("log_target = false", 'features = ["total_proppant", "reservoir"]')
+    config = write_config(tmp_path, f"{odd_folder}/monthly_production.parquet", design)
+    run(f"train --config {config}")
+    run(f"screen --config {config} --input {odd_folder}/well_headers.parquet --output {tmp_path}/s")
+    ranked = spark.read.parquet(f"{tmp_path}/s").dropna().orderBy("screen_rank").collect()
+    assert ranked[0].total_proppant > ranked[-1].total_proppant
+
+
+def test_an_ingested_table_is_prepared_with_saved_transformers(spark, odd_folder, tmp_path):
+    lines = [csv_line(report(month=m, oil=oil)) for m, oil in ((1, 7e3), (1, 5.0), (12, 1e3))]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    run(f"ingest --input {tmp_path}/in.csv --output {tmp_path}/typed --quarantine {tmp_path}/bad")
+    saved = [f"--{name} {odd_folder}/saved_{name}.parquet" for name in ("encoders", "scaler")]
+    run(f"preprocess --input {tmp_path}/typed --output {tmp_path}/out --apply-saved", *saved)
+    [well] = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert (well.oil_month_1, well.reservoir, well.cum_oil_12mo) == (1.0, 1, 8000.0)
+
+
 def test_a_delivery_starts_a_store(spark, odd_folder, tmp_path, capsys):
     (tmp_path / "new.csv").write_text(f"{HEADER}\n{csv_line(report('NEW', 12))}")
     reports = f"{odd_folder}/monthly_production.parquet"

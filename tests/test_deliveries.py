@@ -48,4 +48,5 @@ def test_a_merge_that_stopped_halfway_can_be_repeated(spark, store):
 
     kinds = dict(store.reports.read().groupBy("change_kind").count().collect())
     assert kinds == {"kept": 35, "inserted": 1}
-    assert sorted(row.verdict for row in store.quarantine.read().collect()) == ["api_uwi", "malformed"]
+    verdicts = [row.verdict for row in store.quarantine.read().collect()]
+    assert sorted(verdicts) == ["api_uwi", "malformed"]

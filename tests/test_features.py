@@ -34,7 +34,7 @@ def test_unseen_labels_become_unknown_or_else_zero(spark, without_broadcasts, ex
     schema = "reservoir string, well_status string"
     fitted = [(" b", "y"), ("A", "X"), (None, "x"), *[(f"Z{n}", "x") for n in range(extra_classes)]]
     encoder = Encoder.fit(small_table(spark, fitted, schema), ["reservoir", "well_status"])
-    met = small_table(spark, [("a ", "Y"), ("B", "new"), ("new", None)], schema)
+    met = small_table(spark, [("a\u00a0", "Y"), ("B", "new"), ("new", None)], schema)
     assert sorted(encoder.transform(met).collect()) == [(0, 1), (1, 0), (2, 0)]
 
 

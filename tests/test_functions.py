@@ -23,7 +23,7 @@ def test_strip_removes_exactly_unicode_white_space(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators]
     assert set(applied(spark, text.strip, [f"{c}a b{c}{c}" for c in spaces])) == {"a b"}
-    assert applied(spark, text.strip, ["​a", "à", None]) == ["​a", "à", None]
+    assert applied(spark, text.strip, ["\u200ba", "à", None]) == ["\u200ba", "à", None]
 
 
 def test_only_finite_decimals_are_numbers(spark):
@@ -115,7 +115,7 @@ def test_strict_json_agrees_with_pythons_parser_on_damaged_texts(spark):
     rows = small_table(spark, zip(set(texts)), "source string")
     parsed = F.col("parsed")
     read = F.struct(strict_json.flag_member(parsed, "a"), strict_json.string_member(parsed, "a"))
-    results = computed_once(rows, "parsed", strict_json.parse(F.col("source"))).select(
+    results = computed_once(rows, "parsed", strict_json.parse(F.col("source"), ["a"])).select(
         "source", F.when(strict_json.is_object(parsed), read)
     )
     assert [(s, found) for s, found in results.collect() if found != _read_strictly(s)] == []

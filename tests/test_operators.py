@@ -63,7 +63,8 @@ def test_ranks_match_sorting(values, within, either_size):
 
 
 def test_top_rows_put_nulls_last_and_break_ties(spark):
-    rows = small_table(spark, [("a", None), ("c", 2.0), ("b", 2.0), ("d", -1.0)], "k string, x double")
+    pairs = [("a", None), ("c", 2.0), ("b", 2.0), ("d", -1.0)]
+    rows = small_table(spark, pairs, "k string, x double")
     best = top_rows(rows, 9, "x", "k", rank="rank").select("rank", "k").collect()
     assert sorted(best) == [(1, "b"), (2, "c"), (3, "d"), (4, "a")]
 
@@ -106,7 +107,8 @@ def test_split_is_exact_per_stratum_and_ignores_partitioning(values, groups, eit
         return set(split.where(F.col("side") == "test").select("key", "id").collect())
 
     chosen = held_out(values)
-    assert Counter(key for key, _ in chosen) == {k: math.ceil(len(v) / 5) for k, v in groups.items()}
+    fifths = {key: math.ceil(len(members) / 5) for key, members in groups.items()}
+    assert Counter(key for key, _ in chosen) == fifths
     assert chosen == held_out(values.repartition(3, "x")) != held_out(values, seed=1)
 
 

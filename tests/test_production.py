@@ -44,10 +44,11 @@ def test_features_of_a_well_worked_out_by_hand(spark):
 
 
 def test_each_attribute_comes_from_the_first_month_that_has_it(spark):
+    first_day = date(2009, 5, 1)
     rows = [
         report(month=14, total_fluid=3.0, reservoir="LATE"),
         report(month=2, total_proppant=2.0, total_fluid=NAN),
-        report(total_proppant=None, total_fluid=None, reservoir=" ", production_date=date(2009, 5, 1)),
+        report(total_proppant=None, total_fluid=None, reservoir=" ", production_date=first_day),
     ]
     [well] = wells.static_attributes(cleaning.clean(reports_of(spark, rows))).collect()
     found = (well.total_proppant, well.total_fluid, well.reservoir, well.vintage_year)
@@ -74,7 +75,8 @@ def test_sketched_percentiles_are_close_in_rank(spark, odd_folder, odd_tables):
     assert len(found) == 11
     for row in found:
         values = reports[row.column_name][np.isfinite(reports[row.column_name])]
-        assert (row.value_count, row.min_value, row.max_value) == tuple(values.agg(["count", "min", "max"]))
+        exact = (len(values), values.min(), values.max())
+        assert (row.value_count, row.min_value, row.max_value) == exact
         for percent in (5, 25, 50, 75, 95):
             assert_near_quantile(row[f"p{percent:02}"], values, percent / 100)
 
@@ -111,7 +113,7 @@ def test_hyperbolic_fits_are_as_good_as_an_exhaustive_search(spark):
     dice = random.Random(2)
     histories = {}
     for number in range(120):
-        months = np.array(sorted(dice.sample(range(dice.choice([2, 20]), 37), dice.choice([6, 16]))))
+        months = np.sort(dice.sample(range(dice.choice([2, 20]), 37), dice.choice([6, 16])))
         trend = _log_curve(10 ** dice.uniform(-4, 1), dice.uniform(0.005, 3), months)
         noise = [dice.gauss(0, [0, 0.1, 1.5][number % 3]) for _ in months]
         histories[f"W{number}"] = months, np.exp(8 + dice.choice([1, 1, 1, -1]) * trend + noise)
@@ -128,7 +130,8 @@ def test_hyperbolic_fits_are_as_good_as_an_exhaustive_search(spark):
     declines, bs = np.meshgrid(np.geomspace(0.001, 2, 400), np.linspace(0.01, 2, 100))
     for fit in fits:
         months, oil = histories[fit.api_uwi]
-        misses = np.log(oil / fit.initial_rate) - _log_curve(fit.initial_decline, fit.b_factor, months)
+        curve = _log_curve(fit.initial_decline, fit.b_factor, months)
+        misses = np.log(oil / fit.initial_rate) - curve
         assert (fit.points, fit.squared_error) == (len(oil), pytest.approx((misses**2).sum()))
         assert 0.001 <= fit.initial_decline <= 2 and 0.01 <= fit.b_factor <= 2
         everywhere = np.log(oil) - _log_curve(declines[..., None], bs[..., None], months)

@@ -19,7 +19,7 @@ PAIRS = "key string, x int"
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 2000)
     lines = [HEADER, *[csv_line(report(month=month)) for month in range(1, 80)]]
-    (tmp_path / "a b+c.csv").write_text("﻿" + "\r\n".join(lines))
+    (tmp_path / "a b+c.csv").write_text("\ufeff" + "\r\n".join(lines))
     (tmp_path / "z.csv.gz").write_bytes(gzip.compress("\n".join(lines[:3]).encode()))
 
     expected = [
@@ -103,8 +103,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_a_run_that_raises_is_logged_as_failed(spark, tmp_path):
-    store = RunStore(spark, str(tmp_path))
-    with pytest.raises(ZeroDivisionError), store.logging(Run("e", "m", "a", {"depth": 3}, {})) as run:
+    store, run = RunStore(spark, str(tmp_path)), Run("trial", "stump", "forest", {"depth": 3}, {})
+    with pytest.raises(ZeroDivisionError), store.logging(run):
         run.metrics["train_time_sec"] = 1.5
         run.metrics["test_r2"] = 1 / 0
     [logged] = store.runs().collect()

@@ -42,9 +42,10 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, tmp_path, odd_folder
     pq.write_table(arrow_table(table, rows[0::3]), source / "first.parquet")
     job(feed, *model)
     pq.write_table(arrow_table(table, rows[1::3]), source / "second.parquet")
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "add", write_and_stop)
-        job(feed, *model)
+        with pytest.raises(StreamingQueryException, match="stopped between"):
+            job(feed, *model)
     pq.write_table(arrow_table(table, rows[2::3]), source / "third.parquet")
 
     assert_same_rows(job(feed, *model), duckdb_over(odd_folder).sql(getattr(streams_sql, name)))
