@@ -88,16 +88,16 @@ def log_removals(reports: DataFrame) -> dict[str, int]:
 
 
 def survivor_counts() -> list[Column]:
-    """Aggregates over ``rules_passed``: a well's rows at the start and after each row rule."""
+    """Aggregates over counted ``reports``: a well's rows at the start and after each row rule."""
     return [
-        F.expr(f"count_if({RULES_PASSED} >= {done})").alias(_rows_after(done))
+        F.expr(f"sum(if({RULES_PASSED} >= {done}, reports, 0))").alias(_rows_after(done))
         for done in range(len(ROW_RULES) + 1)
     ]
 
 
 def filter_report(reports: DataFrame) -> DataFrame:
     """For each rule in turn: the rows it was given, those it removed, and the wells it left."""
-    judged = reports.withColumn(RULES_PASSED, rules_passed())
+    judged = reports.withColumns({RULES_PASSED: rules_passed(), "reports": F.lit(1)})
     last_month = F.max(clean_month()).alias("last_month")
     return filter_report_of_wells(judged.groupBy(WELL).agg(*survivor_counts(), last_month))
 

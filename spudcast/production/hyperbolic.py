@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spudcast.columns import MONTH, WELL
 from spudcast.production.decline import CURVE_MONTHS
-from spudcast.production.wells import by_month
+from spudcast.production.wells import oil_by_month
 
 # Executors receive these functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +41,7 @@ _POLISHING_STEPS = 16
 def fit_declines(clean: DataFrame) -> DataFrame:
     """The fitted curve and its squared log error for every well with enough months of oil."""
     in_range = F.col(WELL).isNotNull() & F.col(MONTH).between(FIT_MONTHS[0], FIT_MONTHS[-1])
-    wells = clean.where(in_range).groupBy(WELL).agg(*by_month("oil", FIT_MONTHS))
+    wells = clean.where(in_range).groupBy(WELL).agg(*oil_by_month(FIT_MONTHS))
     months = wells.columns[1:]
     points = F.size(F.filter(F.array(*months), lambda oil: oil > 0))
     fit = F.pandas_udf(fit_batch, _FIT)(F.struct(*months))

@@ -1,11 +1,11 @@
 """Folding clean monthly reports into one row per well.
 
-The monthly pivot, the features and the static attributes all come from a single aggregation with
-a fixed-size state per well. Each task combines its own reports before the one shuffle, so a well
+The monthly pivot, the features and the static attributes all come from one scan, by aggregates
+with a state of fixed size. Each task combines its own reports before they are shuffled, so a well
 may have any number of them, and Spark drops the aggregates that a caller does not select.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +30,18 @@ OIL_MONTHS = tuple(f"oil_month_{month}" for month in FIRST_YEAR)
 GAS_MONTHS = tuple(f"gas_month_{month}" for month in FIRST_YEAR)
 STATIC_ATTRIBUTES = (*COMPLETION, *CATEGORICAL_FEATURES, OPERATOR)
 
+# Each column of the pivot, with the report column and the month that it comes from.
+_PIVOT = {
+    **{name: ("monthly_oil", month) for month, name in enumerate(OIL_MONTHS, start=1)},
+    **{name: ("monthly_gas", month) for month, name in enumerate(GAS_MONTHS, start=1)},
+    "oil_per_perf_ft_m1": ("oil_per_perf_ft", 1),
+}
 _MAX_GAS_OIL_RATIO = 50_000.0
 
 
-def in_month(column: str, month: int) -> Column:
-    """Aggregate: a well's value in one producing month. Of several reports, the first counts."""
-    return F.expr(f"min_by({column}, {RECORD}) FILTER (WHERE {MONTH} = {month})")
-
-
-def by_month(product: str, months: Iterable[int] = FIRST_YEAR) -> list[Column]:
-    """Aggregates: the well's ``oil`` or ``gas`` in each month, named like ``oil_month_3``."""
-    return [in_month(f"monthly_{product}", m).alias(f"{product}_month_{m}") for m in months]
+def oil_by_month(months: Iterable[int] = FIRST_YEAR) -> list[Column]:
+    """Aggregates: the well's oil in each of the months, named like ``oil_month_3``."""
+    return [_in_month("monthly_oil", month).alias(f"oil_month_{month}") for month in months]
 
 
 def first_known(attribute: Column, order: Column) -> Column:
@@ -50,8 +51,8 @@ def first_known(attribute: Column, order: Column) -> Column:
 
 def monthly_pivot(clean: DataFrame) -> DataFrame:
     """Oil and gas of the first twelve months as columns, for wells with a first year."""
-    wells = _with_first_year(_fold(clean, _monthly_aggregates()))
-    return wells.select(WELL, *OIL_MONTHS, *GAS_MONTHS, "oil_per_perf_ft_m1")
+    wells = clean.groupBy(WELL).agg(*_span(), *_pivoted())
+    return _with_first_year(wells).select(WELL, *_PIVOT)
 
 
 def production_features(clean: DataFrame) -> DataFrame:
@@ -61,13 +62,12 @@ def production_features(clean: DataFrame) -> DataFrame:
 
 def static_attributes(clean: DataFrame) -> DataFrame:
     """Completion design, geology, operator and vintage year, for wells with a first year."""
-    wells = _with_first_year(_fold(clean, _static_aggregates()))
-    return wells.select(WELL, *STATIC_ATTRIBUTES, "vintage_year")
+    return _with_first_year(_fold(clean)).select(WELL, *STATIC_ATTRIBUTES, "vintage_year")
 
 
 def well_table(clean: DataFrame) -> DataFrame:
     """The raw model inputs, the target and the operator of every well with a first year."""
-    return well_table_of_ledger(_fold(clean, [*_monthly_aggregates(), *_static_aggregates()]))
+    return well_table_of_ledger(_fold(clean))
 
 
 def well_ledger(reports: DataFrame) -> DataFrame:
@@ -77,8 +77,7 @@ def well_ledger(reports: DataFrame) -> DataFrame:
     """
     judged = reports.withColumn(cleaning.RULES_PASSED, cleaning.rules_passed())
     masked = cleaning.tidy(judged).withColumn(MONTH, cleaning.clean_month())
-    aggregates = [*cleaning.survivor_counts(), *_monthly_aggregates(), *_static_aggregates()]
-    return _fold(masked, aggregates)
+    return _fold(masked, [cleaning.RULES_PASSED], cleaning.survivor_counts())
 
 
 def well_table_of_ledger(ledger: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def well_table_of_ledger(ledger: DataFrame) -> DataFrame:
 
 def first_year_totals(clean: DataFrame) -> DataFrame:
     """Every well's first year so far, and if it is ``ready`` to train on. Works on a stream."""
-    wells = _fold(clean.where(F.col(WELL).isNotNull()), by_month("oil"))
+    wells = clean.where(F.col(WELL).isNotNull()).groupBy(WELL).agg(*_span(), *oil_by_month())
     totals = wells.select(
         WELL,
         count_present(OIL_MONTHS).alias("months_reported"),
@@ -107,25 +106,48 @@ def with_oil(wells: DataFrame) -> DataFrame:
     return wells.where(F.col(TARGET) > 0)
 
 
-def _fold(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
-    span = [F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month")]
-    return rows.groupBy(WELL).agg(*span, *aggregates)
+def _fold(rows: DataFrame, apart: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
+    """The pivot and the static attributes of every well, and ``counts`` of its ``reports``.
 
+    Spark has to sort the rows from which it picks a text. A well repeats its attributes month
+    after month, so its reports are first hashed into the few versions in which they differ, and
+    only those are sorted.
+    """
+    # Month, then record, as one number: unlike a struct, it can be kept in a hash table.
+    position = F.expr(f"min(decimal({MONTH}) * {2**64} + {RECORD}) AS position")
+    versions = rows.groupBy(WELL, *STATIC_ATTRIBUTES, *apart).agg(
+        F.count("*").alias("reports"),
+        position,
+        F.min(F.when(F.col(MONTH) == 1, F.col("production_date"))).alias("first_date"),
+        *_span(),
+        *_pivoted(),
+        *[F.expr(f"min({RECORD}) FILTER (WHERE {MONTH} = {m}) AS record_{m}") for m in FIRST_YEAR],
+    )
+    return versions.groupBy(WELL).agg(
+        F.year(F.min("first_date")).alias("vintage_year"),
+        F.min("first_month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
+        *[F.expr(f"min_by({name}, record_{m}) AS {name}") for name, (_, m) in _PIVOT.items()],
+        *[first_known(F.col(name), F.col("position")).alias(name) for name in STATIC_ATTRIBUTES],
+        *counts,
+    )
 
-def _with_first_year(wells: DataFrame) -> DataFrame:
-    return wells.where(cleaning.is_long_lived() & (F.col("first_month") <= FIRST_YEAR_MONTHS))
+
+def _span() -> list[Column]:
+    return [F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month")]
+
+
+def _pivoted() -> list[Column]:
+    return [_in_month(column, month).alias(name) for name, (column, month) in _PIVOT.items()]
 
 
-def _monthly_aggregates() -> list[Column]:
-    oil_per_foot = in_month("oil_per_perf_ft", 1).alias("oil_per_perf_ft_m1")
-    return [*by_month("oil"), *by_month("gas"), oil_per_foot]
+def _in_month(column: str, month: int) -> Column:
+    """Aggregate: a well's value in one producing month. Of several reports, the first counts."""
+    return F.expr(f"min_by({column}, {RECORD}) FILTER (WHERE {MONTH} = {month})")
 
 
-def _static_aggregates() -> list[Column]:
-    order = F.when(F.col(MONTH).isNotNull(), F.struct(MONTH, RECORD))
-    first_date = F.min(F.when(F.col(MONTH) == 1, F.col("production_date")))
-    attributes = [first_known(F.col(name), order).alias(name) for name in STATIC_ATTRIBUTES]
-    return [*attributes, F.year(first_date).alias("vintage_year")]
+def _with_first_year(wells: DataFrame) -> DataFrame:
+    return wells.where(cleaning.is_long_lived() & (F.col("first_month") <= FIRST_YEAR_MONTHS))
 
 
 def _with_features(pivot: DataFrame) -> DataFrame:

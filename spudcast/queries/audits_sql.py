@@ -26,7 +26,7 @@ SELECT count(*) AS row_count, count(DISTINCT api_uwi) AS well_count,
 FROM monthly_production"""
 
 _PRESENCE = """
-SELECT '@' AS column_name, any_value(typeof(@)) AS kind, count(@) AS present, count(*) AS n
+SELECT '@' AS column_name, typeof(min(@)) AS kind, count(@) AS present, count(*) AS n
 FROM fields"""
 
 NULL_PROFILE = f"""
@@ -34,16 +34,16 @@ WITH fields AS ({_FIELDS})
 SELECT column_name,
     CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(kind) END
         AS data_type,
-    present AS non_null_rows, 100.0 * (n - present) / n AS null_pct,
+    present AS non_null_rows, 100.0 * (n - present) / nullif(n, 0) AS null_pct,
     row_number() OVER (ORDER BY present, column_name)::INT AS missing_rank,
-    present < n AS has_missing, null_pct > 50 AS above_half
+    present < n AS has_missing, (null_pct > 50) IS TRUE AS above_half
 FROM ({union(_PRESENCE, (*_OTHERS, *_DOUBLES))})"""
 
 DUPLICATE_ROW_AUDIT = f"""
 WITH fields AS ({_FIELDS})
 SELECT count(*) AS total_rows,
     count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM fields)) AS duplicate_rows,
-    100.0 - 100.0 * (SELECT count(*) FROM (SELECT DISTINCT * FROM fields)) / count(*)
+    100.0 - 100.0 * (SELECT count(*) FROM (SELECT DISTINCT * FROM fields)) / nullif(count(*), 0)
         AS duplicate_pct,
     (SELECT count(*) - count(DISTINCT (api_uwi, producing_month_number)) FROM fields
      WHERE api_uwi IS NOT NULL AND producing_month_number IS NOT NULL) AS repeated_well_months
@@ -51,7 +51,7 @@ FROM fields"""
 
 NEGATIVE_VOLUME_AUDIT = union(
     """SELECT '@' AS column_name, count(*) FILTER (@ < 0) AS negative_rows,
-        100.0 * negative_rows / count(*) AS negative_pct
+        100.0 * negative_rows / nullif(count(*), 0) AS negative_pct
     FROM monthly_production""",
     VOLUMES,
 )

@@ -7,6 +7,7 @@ from spudcast.advisor import forecasts, history, replies, routing
 from spudcast.config import Benchmarks
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.metrics import PREDICTED
+from spudcast.sources.scratch import stage
 from spudcast.streaming.feed import Feed, add_stateful, once
 
 _REQUEST = ("request_id", "session_id", "sent_at")
@@ -19,8 +20,10 @@ def forecast_requests(
     table = feed.append_table("forecasts")
 
     def apply(name: str, requests: DataFrame) -> None:
-        answered = forecasts.with_forecast(requests, forecaster, benchmarks).dropna(subset="run_id")
-        add_stateful(table, name, answered.select(*_REQUEST, "run_id", PREDICTED, "benchmark_band"))
+        # Without a model Spark would skip the batch as empty, and so never update its state.
+        answered = forecasts.with_forecast(stage(requests), forecaster, benchmarks)
+        columns = [*_REQUEST, "run_id", PREDICTED, "benchmark_band"]
+        table.add(name, answered.dropna(subset="run_id").select(columns))
 
     routed = routing.with_route(feed.rows("advisor_requests", spread=True))
     complete = routed.where(F.col("route") == routing.PREDICT)

@@ -22,7 +22,7 @@ from spudcast.functions.numeric import count_present, finite, sum_of_present
 from spudcast.functions.text import or_unknown
 from spudcast.operators.summaries import describe
 from spudcast.production import cleaning
-from spudcast.production.wells import OIL_MONTHS, by_month, first_known
+from spudcast.production.wells import OIL_MONTHS, first_known, oil_by_month
 
 ATTRIBUTES = (*COMPLETION, *CATEGORICAL_FEATURES)
 FIRST_YEARS = "first_years"
@@ -52,7 +52,7 @@ def describe_wells(wells: DataFrame) -> DataFrame:
 def compare_target_rules(reports: DataFrame) -> DataFrame:
     """Every well that training or the study uses, with both targets and whether they agree."""
     last_month, study_oil = F.max(MONTH).alias("last_month"), _study_target().alias("study_oil")
-    wells = _identified_oil_rows(reports).groupBy(WELL).agg(last_month, study_oil, *by_month("oil"))
+    wells = _identified_oil_rows(reports).groupBy(WELL).agg(last_month, study_oil, *oil_by_month())
     targets = wells.select(
         WELL,
         F.when(cleaning.is_long_lived(), sum_of_present(OIL_MONTHS)).alias("training_oil"),

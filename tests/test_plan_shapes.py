@@ -21,14 +21,25 @@ def plan_of(spark, odd_folder, as_if_large, setting, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["well_features", "well_static_attributes", "eda_well_table", "fit_hyperbolic_decline"]
+    ("name", "shuffles"),
+    [
+        ("well_features", 1),
+        ("well_static_attributes", 2),
+        ("eda_well_table", 1),
+        ("fit_hyperbolic_decline", 1),
+    ],
 )
-def test_reports_become_wells_in_one_scan_and_one_combined_shuffle(plan_of, name):
+def test_reports_become_wells_in_one_scan_and_are_combined_first(plan_of, name, shuffles):
     plan = plan_of(QUERIES[name])
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
     assert "partial_min_by" in plan and "Window" not in plan
 
 
+def test_raw_reports_are_not_sorted_to_find_a_wells_attributes(plan_of):
+    before_any_shuffle = plan_of(QUERIES["well_static_attributes"]).rpartition("Exchange")[2]
+    assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(QUERIES["top_wells"])
     [pushed] = re.findall(r"PushedFilters: \[(.*?)\]", plan)

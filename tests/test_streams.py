@@ -52,6 +52,11 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, tmp_path, odd_folder
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_without_a_model_the_forecast_stream_runs_and_stays_empty(spark, tmp_path, odd_folder):
+    feed = Feed(spark, f"{odd_folder}/advisor_requests.parquet", str(tmp_path))
+    assert advisor.forecast_requests(feed, None, Benchmarks()).isEmpty()
+
+
 def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
     source = tmp_path / "arriving"
     source.mkdir()
