@@ -8,21 +8,21 @@ from spudcast.functions.numeric import clip
 from spudcast.operators.reshape import aggregate_each
 
 # The part of a month's oil that a typical well still makes in the next.
-MONTHLY_RETENTION = 0.85
+RETENTION = 0.85
 
 EXTRAPOLATED = ("cum_oil_6mo", "peak_monthly_oil", "decline_rate_m1_to_m6")
 ESTIMATED = ("cum_oil_3mo", *EXTRAPOLATED, "oil_per_perf_ft_m1")
 
 
-def with_estimates(rows: DataFrame, retention: float = MONTHLY_RETENTION) -> DataFrame:
+def with_estimates(rows: DataFrame) -> DataFrame:
     """Set the ``ESTIMATED`` features. They are null unless the first month made oil."""
-    return rows.withColumns(_estimates(retention))
+    return rows.withColumns(_estimates())
 
 
-def backtest(wells: DataFrame, retention: float = MONTHLY_RETENTION) -> DataFrame:
+def backtest(wells: DataFrame) -> DataFrame:
     """For each extrapolated feature, how far its estimate falls from what wells really did."""
     producing = wells.where(F.col("oil_month_1") > 0)
-    estimates = _estimates(retention)
+    estimates = _estimates()
 
     def figures(name: str) -> list[Column]:
         truth = F.col(name)
@@ -38,11 +38,11 @@ def backtest(wells: DataFrame, retention: float = MONTHLY_RETENTION) -> DataFram
     return aggregate_each(producing, "feature_name", EXTRAPOLATED, figures)
 
 
-def _estimates(retention: float) -> dict[str, Column]:
+def _estimates() -> dict[str, Column]:
     first, second, third = (F.coalesce(name, F.lit(0.0)) for name in EARLY_OIL)
-    fourth = F.when(third > 0, retention * third).otherwise(retention**2 * second)
+    fourth = F.when(third > 0, RETENTION * third).otherwise(RETENTION**2 * second)
     first_quarter = first + second + third
-    second_quarter = fourth * (1 + retention + retention**2)
+    second_quarter = fourth * (1 + RETENTION + RETENTION**2)
     feet = F.col("perforated_interval")
     estimates = {
         "cum_oil_3mo": first_quarter,

@@ -117,6 +117,7 @@ def _matches(text: Column, patterns: Sequence[str]) -> Column:
 
 def _sole(values: Column) -> Column:
     """The value that all of a list's elements share, else null."""
+    # Passing the list through a lambda has it computed once, however often the lambda uses it.
     return F.get(F.transform(F.array(values), _shared_value), 0)
 
 

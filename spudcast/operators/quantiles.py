@@ -59,16 +59,18 @@ def _search_cells(
     frequencies = present.groupBy(*keys, VALUE).agg(F.count("*").alias(_FREQUENCY))
     cells = frequencies.withColumn("_fine", _fine_cell(F.col(VALUE)))
     cells = cells.withColumn("_coarse", F.shiftright("_fine", _FINE_CELL_BITS))
-    search = [*keys, "value_count", "mean_value", "_place"]
-
-    found = _locate_coarse_cells(cells, keys, levels).select(*search, "_before", "_coarse")
-    inside = join_on(cells, found, [*keys, "_coarse"])
-    inside = inside.groupBy(*search, "_before", "_fine").agg(F.sum(_FREQUENCY).alias(_FREQUENCY))
-    found = _narrow(inside, search, "_fine")
+    search = [*keys, "value_count", "_place"]
+    # The mean is carried along but never grouped by: a retried task may round it differently.
+    mean = F.max("mean_value").alias("mean_value")
+
+    found = _locate_coarse_cells(cells, keys, levels)
+    found = found.select(*search, "mean_value", "_before", "_coarse")
+    inside = join_on(cells, found, [*keys, "_coarse"]).groupBy(*search, "_before", "_fine")
+    found = _narrow(inside.agg(F.sum(_FREQUENCY).alias(_FREQUENCY), mean), search, "_fine")
     found = _narrow(join_on(cells, found, [*keys, "_fine"]), search, VALUE)
 
     quantiles = [_interpolate(level).alias(name) for name, level in levels.items()]
-    return found.groupBy(*keys, "value_count", "mean_value").agg(*quantiles)
+    return found.groupBy(*keys, "value_count").agg(mean, *quantiles)
 
 
 def _fine_cell(value: Column) -> Column:
@@ -112,7 +114,7 @@ def _narrow(inside: DataFrame, search: Sequence[str], part: str) -> DataFrame:
     """Among the parts of the cell found so far, keep the one that holds the sought place."""
     running = F.sum(_FREQUENCY).over(Window.partitionBy(*search).orderBy(part))
     counted = inside.withColumn("_before", F.col("_before") + running - F.col(_FREQUENCY))
-    return counted.where(_holds_place()).select(*search, "_before", part)
+    return counted.where(_holds_place()).select(*search, "mean_value", "_before", part)
 
 
 def _interpolate(level: float) -> Column:

@@ -16,6 +16,11 @@ def draw(key: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
 
 
+def is_drawn(key: str, share: float, seed: int, purpose: str) -> Column:
+    """True for about ``share`` of the keys."""
+    return draw(key, seed, purpose) < (2 * share - 1) * 2**63
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, uniformly and without replacement."""
     return rows.orderBy(draw(key, seed, "sample"), key).limit(size)

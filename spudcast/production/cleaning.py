@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spudcast.columns import COMPLETION, FIRST_YEAR_MONTHS, MONTH, VOLUMES, WELL
 from spudcast.functions.numeric import finite, percent
 from spudcast.functions.text import normalise
+from spudcast.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +68,14 @@ def clean(reports: DataFrame) -> DataFrame:
     return tidy(oil_rows(reports).where(passes(MONTH)))
 
 
+def drop_short_wells(clean: DataFrame, min_months: int = FIRST_YEAR_MONTHS) -> DataFrame:
+    """The clean reports of the wells that have reached ``min_months``, with or without gaps."""
+    identified = clean.dropna(subset=WELL)
+    ages = identified.groupBy(WELL).agg(F.max(MONTH).alias("last_month"))
+    short = ages.where(F.col("last_month") < min_months)
+    return lookup(identified, short, [WELL]).where(F.isnull("last_month")).drop("last_month")
+
+
 def rules_passed() -> Column:
     """How many row rules a report passes before it first fails one."""
     failures = [F.when(fails(rule), place) for place, rule in enumerate(ROW_RULES)]

@@ -107,7 +107,7 @@ def with_oil(wells: DataFrame) -> DataFrame:
 
 
 def _fold(rows: DataFrame, apart: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
-    """The pivot and the static attributes of every well, and ``counts`` of its ``reports``.
+    """Every well's pivot and attributes, and ``counts`` of its reports by the columns ``apart``.
 
     Spark has to sort the rows from which it picks a text. A well repeats its attributes month
     after month, so its reports are first hashed into the few versions in which they differ, and

@@ -40,6 +40,11 @@ def clean_production(spark: SparkSession, folder: str) -> DataFrame:
     return clean_reports(spark, folder)
 
 
+def drop_short_wells(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean reports of the wells that are old enough to have a first year."""
+    return cleaning.drop_short_wells(clean_reports(spark, folder))
+
+
 def cleaning_filter_report(spark: SparkSession, folder: str) -> DataFrame:
     """The reports that each cleaning rule removes, and the wells that it leaves."""
     return cleaning.filter_report(reports(spark, folder))

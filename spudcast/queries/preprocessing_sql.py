@@ -90,6 +90,10 @@ PREPROCESS_WITH_SAVED_TRANSFORMERS = f"""
 SELECT api_uwi, {SAVED_TRANSFORMS}, cum_oil_12mo, operator_name
 FROM ({_imputed(CLEAN_PRODUCTION)}) AS raw WHERE cum_oil_12mo > 0"""
 
+DROP_SHORT_WELLS = f"""
+FROM ({CLEAN_PRODUCTION}) WHERE api_uwi IS NOT NULL
+QUALIFY max(producing_month_number) OVER (PARTITION BY api_uwi) >= 12"""
+
 MONTHLY_PIVOT = f"""
 SELECT api_uwi, {each("max(monthly_oil) FILTER (m = @) AS oil_month_@", _YEAR)},
     {each("max(monthly_gas) FILTER (m = @) AS gas_month_@", _YEAR)},

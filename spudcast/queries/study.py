@@ -44,7 +44,7 @@ def target_skewness(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_qq_points(spark: SparkSession, folder: str) -> DataFrame:
     """Log first-year oil against the normal distribution, one point per well."""
-    return target.qq_points(_wells(spark, folder))
+    return target.qq_points(_stored_wells(spark, folder))
 
 
 def target_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def lateral_scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def reservoir_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 best reservoirs by median first-year oil, among those with 30 wells."""
-    return groups.reservoir_ranking(_wells(spark, folder, "reservoir"))
+    return groups.reservoir_ranking(_stored_wells(spark, folder, "reservoir"))
 
 
 def landing_zone_boxplots(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +119,12 @@ def landing_zone_boxplots(spark: SparkSession, folder: str) -> DataFrame:
 
 def vintage_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Wells and their median first-year oil by year of first production, 2005 to 2024."""
-    return groups.vintage_trend(_wells(spark, folder, wells.FIRST_YEARS))
+    return groups.vintage_trend(_stored_wells(spark, folder, wells.FIRST_YEARS))
 
 
 def operator_well_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every well's rank within its operator, beside the operator's median."""
-    return groups.operator_ranking(_wells(spark, folder, OPERATOR))
+    return groups.operator_ranking(_stored_wells(spark, folder, OPERATOR))
 
 
 def stratified_well_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,5 +157,5 @@ def _wells(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
 
 
 def _stored_wells(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
-    """For analyses that read the wells more than once, so that the reports are scanned once."""
+    """For analyses that read the wells twice, or sort by a sum that a retry may round anew."""
     return stage(_wells(spark, folder, *attributes))

@@ -104,15 +104,18 @@ def open_export(spark: SparkSession, path: str) -> Export:
     """Open CSV files that share a header, or a Parquet table that holds one line per row."""
     if tables.is_parquet(spark, path):
         return Export(tables.read_as(spark, path, "production_files"))
-    text = spark.read.text(path)
-    return Export(number_lines(file_lines(text)), _announced_layout(text))
-
-
-def _announced_layout(text: DataFrame) -> Layout:
-    """The layout that a header line announces, or the standard one if no file has a header."""
-    well, month = (F.col("value").contains(REPORT_TITLES[name]) for name in (WELL, MONTH))
-    header = text.where(well & month).first()
-    return Layout.of_header(header.value) if header else STANDARD_LAYOUT
+    lines = number_lines(file_lines(spark.read.text(path)))
+    return Export(lines, _announced_layout(lines))
+
+
+def _announced_layout(lines: DataFrame) -> Layout:
+    """The layout that the files' headers announce, or the standard one if none has a header."""
+    well, month = (F.col("csv_line").contains(REPORT_TITLES[name]) for name in (WELL, MONTH))
+    opens_file = F.col("line_id") % LINES_PER_FILE == 1
+    headers = lines.where(well & month & opens_file).select("csv_line").distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError("The files of an export must share one header, but these differ")
+    return Layout.of_header(headers[0].csv_line) if headers else STANDARD_LAYOUT
 
 
 def file_lines(text: DataFrame) -> DataFrame:

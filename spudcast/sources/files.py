@@ -27,6 +27,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    system, location = hadoop_path(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in listed]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = hadoop_path(spark, pattern)

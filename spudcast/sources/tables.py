@@ -22,6 +22,9 @@ _CSV = {
 COMPLETE_MARKER = "_SUCCESS"
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# How the names begin of everything that a finished or an interrupted write leaves in a folder.
+_SPARKS_OWN = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a data folder keeps a table; it may be one Parquet file or a folder of them."""
@@ -88,7 +91,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def _writer(rows: DataFrame, path: str):
     """A writer that replaces an earlier output, but nothing else that a mistyped path may hold."""
     spark = rows.sparkSession
-    names = [found.rsplit("/", 1)[1] for found in files.matching(spark, files.child(path, "*"))]
-    if files.is_file(spark, path) or not all(n.startswith(("part-", "_", ".")) for n in names):
+    foreign = [name for name in files.names_in(spark, path) if not name.startswith(_SPARKS_OWN)]
+    if foreign or files.is_file(spark, path):
         raise FileExistsError(f"{path} holds something other than a job's output")
     return rows.write.mode("overwrite").options(**MARK_COMPLETE)

@@ -11,7 +11,7 @@ from spudcast.columns import SPLIT, TARGET, WELL
 from spudcast.config import RANDOM_FOREST, ModelSpec
 from spudcast.evaluation.metrics import ACTUAL, PREDICTED
 from spudcast.operators.quantiles import overall_quantiles
-from spudcast.operators.sampling import TRAIN, draw
+from spudcast.operators.sampling import TRAIN, is_drawn
 from spudcast.sources.scratch import stage
 from spudcast.training.dataset import TrainingSet
 from spudcast.training.learners import fit
@@ -19,13 +19,12 @@ from spudcast.training.learners import fit
 INTERVAL_FOREST = ModelSpec("intervals", RANDOM_FOREST, 100, 8, min_leaf=4, feature_share=0.5)
 LEVELS = {"low_bbl": 0.1, "mid_bbl": 0.5, "high_bbl": 0.9}
 
-# One train well in this many is set aside for calibration.
-_CALIBRATION_ONE_IN = 4
+_CALIBRATION_SHARE = 0.25
 
 
 def forecast_intervals(data: TrainingSet, spec: ModelSpec = INTERVAL_FOREST) -> DataFrame:
     """The 10th, 50th and 90th percentile of every well's first-year oil, beside the actual."""
-    drawn = F.pmod(draw(WELL, data.settings.seed, "calibration"), F.lit(_CALIBRATION_ONE_IN)) == 0
+    drawn = is_drawn(WELL, _CALIBRATION_SHARE, data.settings.seed, "calibration")
     model = fit(spec, data.examples(among=~drawn))
 
     centre = F.log1p(F.greatest(PREDICTED, F.lit(0.0))).alias("centre")

@@ -37,6 +37,10 @@ def test_fields_are_found_by_their_titles(spark, tmp_path):
     assert (row.api_uwi, row.producing_month_number, row.monthly_oil) == ("007", 3, 12.5)
     assert row.reservoir is None
 
+    (tmp_path / "other.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="share one header"):
+        open_export(spark, str(tmp_path))
+
 
 def test_ingest_accounts_for_every_line_and_a_rerun_adds_nothing(spark, tmp_path):
     good = csv_line(report(operator_name=' "Big" Oil, Inc '))
