@@ -21,9 +21,10 @@ def in_barrels(predictions: DataFrame) -> DataFrame:
     return predictions.where(usable).withColumns(barrels)
 
 
-def usable_predictions(predictions: DataFrame) -> DataFrame:
-    """Each finite prediction once, in barrels."""
-    return in_barrels(predictions).dropDuplicates(["prediction_id"])
+def usable_predictions(predictions: DataFrame, *more: str) -> DataFrame:
+    """Each finite prediction once, in barrels, with its run, its split and any ``more`` columns."""
+    columns = ["prediction_id", "run_id", SPLIT, ACTUAL, PREDICTED, *more]
+    return in_barrels(predictions).select(columns).distinct()
 
 
 def regression_metrics(predictions: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def quality_gate(predictions: DataFrame, gate: ReleaseGate) -> DataFrame:
 
 def errors_by_reservoir(predictions: DataFrame) -> DataFrame:
     """Every run's test errors per reservoir, with the bias that shows where it leans."""
-    tests = usable_predictions(predictions.where(F.col(SPLIT) == TEST))
+    tests = usable_predictions(predictions.where(F.col(SPLIT) == TEST), "reservoir")
     groups = tests.groupBy("run_id", category_label("reservoir").alias("reservoir"))
     errors = error_metrics("bias", "mae", "rmse", "mape")
     return groups.agg(F.count("*").alias("predictions"), *errors)

@@ -1,9 +1,11 @@
+from contextlib import ExitStack
+
 import pytest
 
-from spudcast.operators.sizes import BROADCAST_LIMIT_SETTING, SMALL_INPUT_SETTING
+from spudcast.operators.sizes import BROADCAST_LIMIT_SETTING
 from spudcast.session import build_session
 from tests import oilfield
-from tests.support import write_folder
+from tests.support import AS_IF_LARGE, changed_settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,22 +29,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""
-    changed = []
-
-    def change(name: str, value) -> None:
-        changed.append(name)
-        spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(setting):
-    """Makes every operator split its groups, and keeps their parts in different tasks."""
-    setting(SMALL_INPUT_SETTING, 0)
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_large(spark):
+    with changed_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture

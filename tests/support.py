@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spudcast.operators.sizes import SMALL_INPUT_SETTING
 from spudcast.sources.schemas import SCHEMAS
 
+# Makes every operator split its groups, and keeps their parts in different tasks.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: 0, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spudcast.queries.catalog import QUERIES
-from tests.support import assert_same_rows, data_folder, duckdb_over
+from tests.support import AS_IF_LARGE, assert_same_rows, changed_settings, data_folder, duckdb_over
 
 
 def _statement(name: str) -> str | None:
@@ -19,14 +20,24 @@ def _statement(name: str) -> str | None:
 STATED = {name: sql for name in QUERIES if (sql := _statement(name))}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_same_rows(QUERIES[name](spark, folder), duckdb_over(folder).sql(STATED[name]))
+@pytest.fixture(scope="module", params=["sample_tables", "odd_rows_as_if_large"])
+def outcomes(request, spark, odd_folder):
+    """A data folder, and what each selected query made of it. The queries run side by side."""
+    is_sample = request.param == "sample_tables"
+    folder, settings = (data_folder("sf0.001"), {}) if is_sample else (odd_folder, AS_IF_LARGE)
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in selected})
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with changed_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_split_groups(spark, odd_folder, as_if_large, name):
-    result = QUERIES[name](spark, odd_folder).toArrow()
+def test_query_matches_its_sql(outcomes, name):
+    folder, results = outcomes
+    result = results[name].result()
     assert result.num_rows > 0
-    assert_same_rows(result, duckdb_over(odd_folder).sql(STATED[name]))
+    assert_same_rows(result, duckdb_over(folder).sql(STATED[name]))
