@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,6 +162,8 @@ def _parser() -> ArgumentParser:
     added.add_argument("name", choices=_STREAMS)
     added.add_argument("--every", help=_PACE)
     added = command("query", _query, "--data")
-    added.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    added.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
+    added.formatter_class = RawDescriptionHelpFormatter
+    added.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     added.add_argument("--output", metavar="PATH", help="also write the result there")
     return parser

@@ -25,10 +25,11 @@ def finished_runs(runs: DataFrame, metrics: DataFrame, names: Sequence[str]) ->
     """Finished runs with one column per named metric: its latest entry, null unless finite."""
     moment = F.struct("logged_at", "entry_id")
     latest = [
-        finite(F.max_by("metric_value", F.when(F.col("metric_name") == name, moment))).alias(name)
+        F.max_by("metric_value", F.when(F.col("metric_name") == name, moment)).alias(name)
         for name in names
     ]
-    values = metrics.where(F.col("metric_name").isin(*names)).groupBy("run_id").agg(*latest)
+    entries = metrics.withColumn("metric_value", finite("metric_value"))
+    values = entries.where(F.col("metric_name").isin(*names)).groupBy("run_id").agg(*latest)
     return runs.where(F.col("run_status") == FINISHED).join(values, "run_id", "left")
 
 

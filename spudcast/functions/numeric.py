@@ -1,6 +1,5 @@
 """Arithmetic in which a missing value is always null, never NaN."""
 
-import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,11 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(number: Column | str) -> Column:
-    """The number as a double, or null for NaN and infinities. To Spark, even NaN is >= 0."""
-    if isinstance(number, str):
-        return F.expr(f"if(abs(double({number})) < double('inf'), double({number}), null)")
-    return F.when(F.abs(number) < math.inf, number)
+def finite(column: str) -> Column:
+    """The column as a double, or null for NaN and infinities. To Spark, even NaN is >= 0."""
+    return F.expr(f"if(abs(double({column})) < double('inf'), double({column}), null)")
 
 
 def clip(number: Column, low: float, high: float) -> Column:

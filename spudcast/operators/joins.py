@@ -33,3 +33,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     salted = stage(rows.withColumn("_salt", F.monotonically_increasing_id() % salts))
     copies = join_on(salted.select(*keys, "_salt").distinct(), table.hint("merge"), keys)
     return join_on(salted, copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key, the columns of ``wanted``, occurs in it: a semi join by ``lookup``."""
+    marked = wanted.distinct().withColumn("_wanted", F.lit(True))
+    return lookup(rows, marked, wanted.columns).where("_wanted").drop("_wanted")

@@ -44,6 +44,14 @@ def oil_by_month(months: Iterable[int] = FIRST_YEAR) -> list[Column]:
     return [_in_month("monthly_oil", month).alias(f"oil_month_{month}") for month in months]
 
 
+def first_position() -> Column:
+    """Aggregate: where a group's first report stands, by month with nulls last, then by record.
+
+    Both are packed into one number which, unlike a struct, Spark can keep in a hash table.
+    """
+    return F.expr(f"min(coalesce(decimal({MONTH}), {2**31}) * {2**64} + {RECORD})")
+
+
 def first_known(attribute: Column, order: Column) -> Column:
     """Aggregate: the attribute's first non-null value in ``order``."""
     return F.min_by(attribute, F.when(attribute.isNotNull(), order))
@@ -113,11 +121,9 @@ def _fold(rows: DataFrame, apart: Sequence[str] = (), counts: Sequence[Column] =
     after month, so its reports are first hashed into the few versions in which they differ, and
     only those are sorted.
     """
-    # Month, then record, as one number: unlike a struct, it can be kept in a hash table.
-    position = F.expr(f"min(decimal({MONTH}) * {2**64} + {RECORD}) AS position")
     versions = rows.groupBy(WELL, *STATIC_ATTRIBUTES, *apart).agg(
         F.count("*").alias("reports"),
-        position,
+        first_position().alias("position"),
         F.min(F.when(F.col(MONTH) == 1, F.col("production_date"))).alias("first_date"),
         *_span(),
         *_pivoted(),

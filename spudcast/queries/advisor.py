@@ -25,7 +25,7 @@ def advisor_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advisor_forecasts_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, reading the message itself where the language model timed out or wrote no JSON."""
+    """The advisor job, reading the message itself where the language model wrote no JSON."""
     return _answers(spark, folder, read_messages=True).select(*_OUTCOME)
 
 

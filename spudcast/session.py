@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_DEFAULTS = {
+_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +21,7 @@ _DEFAULTS = {
 
 def build_session(name: str = "spudcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and partition counts are left to ``spark-submit``."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
+    conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 

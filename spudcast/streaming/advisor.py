@@ -7,6 +7,7 @@ from spudcast.advisor import forecasts, history, replies, routing
 from spudcast.config import Benchmarks
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.metrics import PREDICTED
+from spudcast.operators.joins import restrict
 from spudcast.sources.scratch import stage
 from spudcast.streaming.feed import Feed, add_stateful, once
 
@@ -57,9 +58,8 @@ def track_sessions(feed: Feed) -> DataFrame:
 
     def apply(name: str, arrived: DataFrame) -> None:
         add_stateful(events, name, arrived)
-        touched = events.read_batch(name).select("session_id").distinct()
-        theirs = events.read().join(touched, "session_id", "left_semi")
-        histories.add(name, history.session_histories(theirs))
+        touched = restrict(events.read(), events.read_batch(name).select("session_id"))
+        histories.add(name, history.session_histories(touched))
         histories.compact()
 
     feed.run(once(history.session_events(feed.rows("advisor_requests")), ["request_id"]), apply)

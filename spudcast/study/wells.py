@@ -14,7 +14,6 @@ from spudcast.columns import (
     COMPLETION,
     FIRST_YEAR_MONTHS,
     MONTH,
-    RECORD,
     TARGET,
     WELL,
 )
@@ -22,7 +21,7 @@ from spudcast.functions.numeric import count_present, finite, sum_of_present
 from spudcast.functions.text import or_unknown
 from spudcast.operators.summaries import describe
 from spudcast.production import cleaning
-from spudcast.production.wells import OIL_MONTHS, first_known, oil_by_month
+from spudcast.production.wells import OIL_MONTHS, first_known, first_position, oil_by_month
 
 ATTRIBUTES = (*COMPLETION, *CATEGORICAL_FEATURES)
 FIRST_YEARS = "first_years"
@@ -34,13 +33,18 @@ def study_wells(reports: DataFrame, attributes: Sequence[str] = ()) -> DataFrame
     """One row per study well with its first-year oil and the requested attributes.
 
     An attribute is a report column, or ``first_years`` for the years of the month-1 reports.
+    Reports that agree in all attributes are combined first, which leaves Spark little to sort.
     """
     rows = _identified_oil_rows(reports)
     if set(attributes) <= {FIRST_YEARS}:
         rows = rows.where(_in_first_year())
-    wells = rows.groupBy(WELL).agg(
-        _study_target().alias(TARGET), *[_attribute(name).alias(name) for name in attributes]
+    versions = rows.groupBy(WELL, *[_as_reported(name).alias(name) for name in attributes]).agg(
+        first_position().alias("position"),
+        F.count(_first_year_oil()).alias("reports"),
+        F.sum(_first_year_oil()).alias("oil"),
     )
+    target = _target(F.sum("reports"), F.sum("oil")).alias(TARGET)
+    wells = versions.groupBy(WELL).agg(target, *[_chosen(name).alias(name) for name in attributes])
     return wells.where(F.col(TARGET).isNotNull())
 
 
@@ -51,8 +55,11 @@ def describe_wells(wells: DataFrame) -> DataFrame:
 
 def compare_target_rules(reports: DataFrame) -> DataFrame:
     """Every well that training or the study uses, with both targets and whether they agree."""
-    last_month, study_oil = F.max(MONTH).alias("last_month"), _study_target().alias("study_oil")
-    wells = _identified_oil_rows(reports).groupBy(WELL).agg(last_month, study_oil, *oil_by_month())
+    wells = _identified_oil_rows(reports).groupBy(WELL).agg(
+        F.max(MONTH).alias("last_month"),
+        _target(F.count(_first_year_oil()), F.sum(_first_year_oil())).alias("study_oil"),
+        *oil_by_month(),
+    )
     targets = wells.select(
         WELL,
         F.when(cleaning.is_long_lived(), sum_of_present(OIL_MONTHS)).alias("training_oil"),
@@ -78,15 +85,23 @@ def _in_first_year() -> Column:
     return F.col(MONTH).between(1, FIRST_YEAR_MONTHS)
 
 
-def _study_target() -> Column:
-    oil = F.when(_in_first_year(), F.col("monthly_oil"))
-    return F.when(F.count(oil) >= FIRST_YEAR_MONTHS, F.sum(oil))
+def _first_year_oil() -> Column:
+    return F.when(_in_first_year(), F.col("monthly_oil"))
+
+
+def _target(reports: Column, oil: Column) -> Column:
+    return F.when(reports >= FIRST_YEAR_MONTHS, oil)
 
 
-def _attribute(name: str) -> Column:
+def _as_reported(name: str) -> Column:
     if name == FIRST_YEARS:
-        return F.collect_set(F.when(F.col(MONTH) == 1, F.year("production_date")))
-    order = F.struct(F.isnull(MONTH), MONTH, RECORD)
+        return F.when(F.col(MONTH) == 1, F.year("production_date"))
     if name == "landing_zone":
-        return first_known(or_unknown(name), order)
-    return first_known(finite(name) if name in COMPLETION else F.col(name), order)
+        return or_unknown(name)
+    return finite(name) if name in COMPLETION else F.col(name)
+
+
+def _chosen(name: str) -> Column:
+    if name == FIRST_YEARS:
+        return F.collect_set(name)
+    return first_known(F.col(name), F.col("position"))

@@ -116,3 +116,18 @@ def test_a_delivery_starts_a_store(spark, odd_folder, tmp_path, capsys):
 def test_a_query_is_run_by_name(spark, odd_folder, tmp_path):
     run(f"query top_wells --data {odd_folder} --output {tmp_path}/top")
     assert spark.read.parquet(f"{tmp_path}/top").orderBy("well_rank").first().api_uwi == "GUSHER"
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("tag-best --run-store {data} --metric test_mae --lower-is-better", "test_mae"),
+        ("stream errors --input {data}/run_predictions.parquet", "score_date"),
+        ("advise-stream --config {config} --input {data}/advisor_requests.parquet", "run_id"),
+    ],
+    ids=["tag-best", "stream", "advise-stream"],
+)
+def test_a_command_writes_and_shows_its_result(odd_folder, tmp_path, capsys, command, shown):
+    config = write_config(tmp_path, "unread", "")
+    run(command.format(data=odd_folder, config=config), f"--output {tmp_path}/out")
+    assert shown in capsys.readouterr().out and any(tmp_path.glob("out/**/_SUCCESS"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spudcast.operators import sampling, sizes, summaries
-from spudcast.operators.joins import lookup
+from spudcast.operators.joins import lookup, restrict
 from spudcast.operators.quantiles import exact_quantiles, overall_quantiles
 from spudcast.operators.ranking import top_rows, with_rank
 from spudcast.sources.scratch import stage
@@ -69,14 +69,20 @@ def test_top_rows_put_nulls_last_and_break_ties(spark):
     assert sorted(best) == [(1, "b"), (2, "c"), (3, "d"), (4, "a")]
 
 
-@pytest.mark.parametrize("way", ["setting", "as_if_large", "without_broadcasts"])
+@pytest.mark.parametrize("way", [None, "as_if_large", "without_broadcasts"])
 def test_lookup_keeps_every_row_once(request, values, groups, way):
-    request.getfixturevalue(way)
+    if way:
+        request.getfixturevalue(way)
     counts = values.where(~F.col("key").eqNullSafe("ties")).groupBy("key").count()
     found = Counter(lookup(values, counts, ["key"]).select("key", "count").collect())
     assert found == {(k, None if k == "ties" else len(v)): len(v) for k, v in groups.items()}
 
 
+def test_restrict_keeps_each_row_of_the_wanted_keys_once(spark, values, without_broadcasts):
+    wanted = small_table(spark, zip(["lone", "lone", None, "absent"]), "key string")
+    assert Counter(row.key for row in restrict(values, wanted).collect()) == {"lone": 1, None: 4}
+
+
 def test_lookup_spreads_identical_rows_of_a_hot_key_over_tasks(spark, without_broadcasts):
     copies = spark.range(4000).select(F.lit("hot").alias("key"))
     joined = lookup(copies, small_table(spark, [("hot", 1)], "key string, x int"), ["key"])

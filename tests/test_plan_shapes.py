@@ -25,7 +25,8 @@ def plan_of(spark, odd_folder, as_if_large, setting, capsys):
     [
         ("well_features", 1),
         ("well_static_attributes", 2),
-        ("eda_well_table", 1),
+        ("eda_well_table", 2),
+        ("target_rule_comparison", 1),
         ("fit_hyperbolic_decline", 1),
     ],
 )
@@ -35,8 +36,9 @@ def test_reports_become_wells_in_one_scan_and_are_combined_first(plan_of, name,
     assert "partial_min_by" in plan and "Window" not in plan
 
 
-def test_raw_reports_are_not_sorted_to_find_a_wells_attributes(plan_of):
-    before_any_shuffle = plan_of(QUERIES["well_static_attributes"]).rpartition("Exchange")[2]
+@pytest.mark.parametrize("name", ["well_static_attributes", "eda_well_table"])
+def test_raw_reports_are_not_sorted_to_find_a_wells_attributes(plan_of, name):
+    before_any_shuffle = plan_of(QUERIES[name]).rpartition("Exchange")[2]
     assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle
 
 
