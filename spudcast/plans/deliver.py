@@ -72,5 +72,8 @@ class ProductionStore:
 
 
 def _features_of(months: DataFrame) -> DataFrame:
-    """Stored months are unique, so there are no ties for a record id to break."""
-    return production_features(months.withColumn(RECORD, F.lit(0)))
+    """Stored months are unique, so no well has many of them, and no tie needs a record id.
+
+    They lie scattered over the files, and are cheaper to shuffle than a partial pivot of each.
+    """
+    return production_features(months.repartition(WELL).withColumn(RECORD, F.lit(0)))
