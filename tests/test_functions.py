@@ -39,11 +39,9 @@ def test_whole_numbers_fit_32_bits(spark):
 
 
 def test_clip_keeps_null_and_finite_makes_it(spark):
-    def limited(x):
-        return numeric.clip(numeric.finite(x), -1.0, 1.0)
-
+    limited = numeric.clip(numeric.finite("x"), -1.0, 1.0)
     values = [-3.0, 0.5, 3.0, None, NAN, INF]
-    assert applied(spark, limited, values, "double") == [-1.0, 0.5, 1.0, None, None, None]
+    assert applied(spark, lambda _: limited, values, "double") == [-1.0, 0.5, 1.0, None, None, None]
 
 
 @pytest.mark.parametrize(
