@@ -123,7 +123,7 @@ def _fold(rows: DataFrame, apart: Sequence[str] = (), counts: Sequence[Column] =
     """
     versions = rows.groupBy(WELL, *STATIC_ATTRIBUTES, *apart).agg(
         F.count("*").alias("reports"),
-        first_position().alias("position"),
+        F.when(F.min(MONTH).isNotNull(), first_position()).alias("position"),
         F.min(F.when(F.col(MONTH) == 1, F.col("production_date"))).alias("first_date"),
         *_span(),
         *_pivoted(),

@@ -69,6 +69,12 @@ def test_the_ledger_yields_the_same_wells_and_report_as_separate_passes(spark, o
     assert_same_rows(cleaning.filter_report_of_wells(ledger), cleaning.filter_report(reports))
 
 
+def test_a_rejected_report_supplies_no_attribute(spark):
+    rows = [report(month=12, reservoir=None, total_fluid=None), report(month=1, producing_days=0)]
+    [well] = wells.well_table_of_ledger(wells.well_ledger(reports_of(spark, rows))).collect()
+    assert (well.reservoir, well.total_fluid, well.vintage_year) == (None, None, None)
+
+
 def test_sketched_percentiles_are_close_in_rank(spark, odd_folder, odd_tables):
     reports = pd.DataFrame(odd_tables["monthly_production"])
     found = audit_queries.approx_production_quantiles(spark, odd_folder).collect()
