@@ -5,12 +5,11 @@ of an input, so that the extra stages which split hot groups would only cost tim
 ``spark.spudcast.broadcastLimitBytes`` is the most that is ever copied to every executor at once.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 SMALL_INPUT_SETTING = "spark.spudcast.smallInputBytes"
 BROADCAST_LIMIT_SETTING = "spark.spudcast.broadcastLimitBytes"
@@ -35,14 +34,20 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of numbers and text is small enough to copy to every executor."""
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    row_bytes = reduce(operator.add, lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    """Measure whether a table is small enough to copy to every executor."""
+    row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
     measured = table.agg(F.sum(row_bytes)).first()[0] or 0
     return measured <= _limit(table.sparkSession, BROADCAST_LIMIT_SETTING)
 
 
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    """Prepare a stored table for a join: broadcast if it measures small, else merged by key.
+
+    Adaptive execution splits the hot keys of a merge join over several tasks.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def broadcast_portions(spark: SparkSession, sizes: Sequence[int]) -> list[range]:
     """Cut a list of parts, given their bytes, into runs that each fit in one broadcast."""
     limit = _limit(spark, BROADCAST_LIMIT_SETTING)
@@ -55,5 +60,19 @@ def broadcast_portions(spark: SparkSession, sizes: Sequence[int]) -> list[range]
     return [*portions, range(start, len(sizes))]
 
 
+def _bytes(value: Column, data_type: DataType) -> Column:
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in data_type)
+        case ArrayType(elementType=element):
+            nothing = F.lit(0).cast("bigint")
+            content = F.aggregate(value, nothing, lambda total, item: total + _bytes(item, element))
+        case _:
+            return F.lit(_BYTES_PER_FIELD)
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
+
+
 def _limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))

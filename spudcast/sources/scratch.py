@@ -10,7 +10,7 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,6 +21,8 @@ from spudcast.sources.files import child, hadoop_path
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -28,10 +30,23 @@ _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, cutting their lineage."""
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a computation of many steps returns, and keep nothing else of it on disk.
+
+    The shuffle files of each step go as soon as the step has been staged, and the staged steps
+    as soon as the result has.
+    """
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return _written(compute(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -71,6 +86,11 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _own_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     with _own_folders_lock:
