@@ -38,13 +38,13 @@ class Policy:
 
     From ``generalise_at`` a term gives way to its entry in ``broader_terms``, or else to its class,
     such as ``[name]``. From ``remove_at`` nothing of it is left. A term must be seen with an entity
-    in ``min_texts`` different texts, as any rare word of a single text would seem to reveal it.
+    in ``min_texts`` different texts; above 1, that spares rare words but also one-off names.
     """
 
     generalise_at: float = 0.7
     remove_at: float = 0.9
     context_words: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
     protected_terms: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
