@@ -23,9 +23,10 @@ CLUTTER_NAMES = frozenset(
     " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
     " share sharing sidebar social sponsor sponsored subscribe".split()
 )
-# The same for what probably is the article, and the factor by which that raises a score.
+# The same for what probably is the article, and the factor by which that raises a score. Holding
+# the page's title raises it by as much again.
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
-ARTICLE_BONUS = 1.5
+ARTICLE_BONUS = 2
 
 # The share of a block's points that each container around it gets, from the nearest outward.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -126,7 +127,7 @@ def _readable_blocks(page: Page) -> list[_Block]:
 
 
 def _container_scores(blocks: list[_Block]) -> dict[Element, float]:
-    """The score of each container that is not mostly links."""
+    """The score of each container that holds anything but links."""
     points = Counter()
     for owner, text in blocks:
         earned = min(len(text) / _SENTENCE_CHARS, 1) + sum(map(text.count, ",،、，"))
@@ -136,11 +137,12 @@ def _container_scores(blocks: list[_Block]) -> dict[Element, float]:
             points[container] += share * earned
             if not (container := _container_around(container)):
                 break
+    titled = {_container_around(owner) for owner, _ in blocks if owner.tag == "h1"}
     scores = {}
     for container, total in points.items():
         if container.link_density < 1:
             named = container.tag in _ARTICLE_TAGS or ARTICLE_NAMES & _name_words(container)
-            bonus = ARTICLE_BONUS if named else 1
+            bonus = ARTICLE_BONUS ** (bool(named) + bool(container in titled and container.parent))
             scores[container] = total * bonus * (1 - container.link_density)
     return scores
 
