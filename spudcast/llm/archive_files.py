@@ -31,8 +31,8 @@ def read_records(
 
     ``parse`` yields each record's offset, its ``header`` of the given type, its content and what is
     wrong with it. Returns ``file``, ``offset`` (in the unzipped file), ``header``, ``problem``, and
-    the content as ``http_head`` and ``payload``. A damaged gzip stream ends its file with a row that
-    has only a problem.
+    the content as ``http_head`` and ``payload``. A damaged gzip stream ends its file with a row
+    that has only a problem.
     """
     whole_files = spark.read.format("binaryFile").load(path).select("path", "content")
     schema = (

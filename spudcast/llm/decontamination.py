@@ -2,7 +2,7 @@
 
 An item is cut into overlapping windows of words, and each window is a set of shingles with their
 places. It is found where an equally long run of a document's words holds enough of those shingles
-in the same places. If ``needed`` of ``n`` must be there, then any ``n - needed + 1`` of them include
+in the same places. If ``needed`` of ``n`` must be there, any ``n - needed + 1`` of them include
 one that is, so only that many of the rarest are joined. Candidates are verified on the words.
 
 The texts are read once and never shuffled. A Bloom filter of the benchmark's shingles bounds the
@@ -75,7 +75,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 def contamination_report(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_words``, ``n_hit`` (words in any leak) and sorted ``item_ids``.
+    """Per input row: ``doc_id``, ``n_words``, ``n_hit`` (words in a leak) and sorted ``item_ids``.
 
     Each row is judged by its own text, also if its id is null or repeated. An item without an id
     hits words but is not listed. Other columns are ignored.
@@ -84,7 +84,7 @@ def contamination_report(
     def report() -> DataFrame:
         scanned, leaks = _search(docs, items, matching)
         spans = F.collect_set(F.struct("start", "width"))
-        places = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.width - 1))
+        places = F.transform(spans, lambda one: F.sequence(one.start, one.start + one.width - 1))
         totals = leaks.groupBy(*ROW_KEY).agg(
             F.size(F.array_distinct(F.flatten(places))).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),

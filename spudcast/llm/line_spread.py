@@ -52,7 +52,8 @@ def remove_boilerplate(
 
     def removals() -> DataFrame:
         sightings = stage(_sightings(docs, site))
-        found = sightings.join(broadcast_if_fits(stage(_widespread(sightings, min_sites))), "line_key")
+        widespread = stage(_widespread(sightings, min_sites))
+        found = sightings.join(broadcast_if_fits(widespread), "line_key")
         if keep_first:
             found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
         return found.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("line_nos"))

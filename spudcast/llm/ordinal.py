@@ -55,10 +55,10 @@ def fit_ordinal(
     penalty: float = 0.02,
     max_steps: int = 60,
 ) -> OrdinalModel:
-    """Fit by maximum likelihood with an L2 ``penalty``, on at most ``max_examples`` rated documents.
+    """Fit by maximum likelihood with an L2 ``penalty``, on at most ``max_examples`` documents.
 
-    ``ratings`` has ``doc_id`` and a numeric ``grade`` from a short scale. The model knows the grades
-    that occur among the examples; with fewer than two it has nothing to learn.
+    ``ratings`` has ``doc_id`` and a numeric ``grade`` from a short scale. The model knows the
+    grades that occur among the examples; with fewer than two it has nothing to learn.
     """
     examples = spread(labelled_texts(docs, ratings, "grade", max_examples))
     features = map_values(_packed_features, utf8(), "places binary, values binary")
@@ -81,8 +81,8 @@ def grade_texts(
     """Add or replace ``expected_grade``, ``tail_probability`` (of ``min_grade`` or more), ``kept``.
 
     A text is kept if that probability reaches ``min_probability``. A null text counts as empty, and
-    has a score of 0. A model fitted on nothing gives nulls and keeps everything. Every row is graded
-    by itself, without a shuffle.
+    has a score of 0. A model fitted on nothing gives nulls and keeps everything. Every row is
+    graded by itself, without a shuffle.
     """
     expected = tail = F.lit(None).cast("double")
     if model.grades:
@@ -111,7 +111,7 @@ def _packed_features(text: bytes) -> tuple[bytes, bytes]:
 
 
 def _thresholds(parameters: np.ndarray) -> np.ndarray:
-    """After the weights come the first threshold and the logs of the gaps, which keeps them ordered."""
+    """After the weights come the first threshold and the logs of the gaps, so they always rise."""
     return np.cumsum([parameters[FEATURES], *np.exp(parameters[FEATURES + 1 :])])
 
 
@@ -121,7 +121,8 @@ def _objective(
     """The penalised negative log likelihood of all examples, and its gradient."""
     weights = parameters[:FEATURES]
     summing = partial(_task_sums, grades, weights, _thresholds(parameters))
-    sums = sum(np.frombuffer(row.sums) for row in examples.mapInArrow(summing, "sums binary").collect())
+    per_task = examples.mapInArrow(summing, "sums binary").collect()
+    sums = sum(np.frombuffer(row.sums) for row in per_task)
     loss, by_weight, by_threshold = sums[0], sums[1 : FEATURES + 1], sums[FEATURES + 1 :]
     by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.exp(parameters[FEATURES + 1 :])]
     gradient = np.concatenate([by_weight + penalty * weights, by_gap])
@@ -157,5 +158,5 @@ def _batch_sums(
     by_upper = -np.exp(-np.logaddexp(0, upper)) - (1 / between - 1)
 
     by_weight = np.bincount(places, -(by_lower + by_upper)[example] * values, FEATURES)
-    by_edge = np.bincount(level, by_lower, len(edges)) + np.bincount(level + 1, by_upper, len(edges))
+    by_edge = np.bincount(np.append(level, level + 1), np.append(by_lower, by_upper), len(edges))
     return np.concatenate([[loss.sum()], by_weight, by_edge[1:-1]])

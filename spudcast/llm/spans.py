@@ -53,7 +53,7 @@ def matches(text: Column, pattern: str) -> Column:
 def gaps(text: Column, spans: Column) -> Column:
     """What lies before each of the spans, which are sorted by start, and after the last.
 
-    Each gap has its ``start`` and ``value``. Before a span that overlaps an earlier one, it is empty.
+    Each gap has its ``start`` and ``value``. It is empty before a span that overlaps another.
     """
     starts = F.array_prepend(running(spans["end"], F.greatest), 0)
     ends = F.array_append(spans["start"], F.length(text))
@@ -73,7 +73,7 @@ def gaps(text: Column, spans: Column) -> Column:
 
 
 def replaced(text: Column, spans: Column) -> Column:
-    """The text with each of the spans, which are sorted by start, changed to its ``replacement``."""
+    """The text with each of the spans, sorted by start, changed to its ``replacement``."""
     pieces = F.zip_with(
         gaps(text, spans), spans, lambda gap, span: F.concat_ws("", gap.value, span.replacement)
     )

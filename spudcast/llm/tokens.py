@@ -64,7 +64,8 @@ def _as_tiktoken(definition: str) -> tiktoken.Encoding | None:
     added = settings["added_tokens"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (
-        (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
+        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex")
         or settings["normalizer"]
         or splitter["add_prefix_space"]
         or any(model.get(extra) for extra in extras)

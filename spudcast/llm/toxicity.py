@@ -120,7 +120,8 @@ def learn_lexicon(
     examples = spread(labelled_texts(docs, labels, "toxic", max_examples))
     read = map_values(_vocabulary, F.col("text"), "resemblance bigint, words string")
     examples = examples.select((F.col("label").cast("int") == 1).alias("toxic"), read.alias("read"))
-    originals = examples.groupBy("toxic", "read.resemblance").agg(F.min("read.words").alias("words"))
+    copies = examples.groupBy("toxic", "read.resemblance")
+    originals = copies.agg(F.min("read.words").alias("words"))
     sightings = originals.select("toxic", F.explode(F.split("words", " ")).alias("term"))
     with scratch_scope(docs.sparkSession):
         counts = stage(

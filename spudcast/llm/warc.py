@@ -37,7 +37,7 @@ def convert_to_warc(
 ) -> DataFrame:
     """Write what ``read_arc`` returned as ``.warc.gz`` files in a folder that does not yet exist.
 
-    A file's description becomes ``warcinfo``, an HTTP or DNS capture ``response``, and anything else
+    A file's description becomes ``warcinfo``, an HTTP or DNS capture ``response``, and the rest
     ``resource``. Among whole HTTP captures with equal payloads of at least ``min_revisit_bytes``,
     the least by ``precedence`` (nulls last, ties by identifier) stays a response, and the others
     revisit it. An impossible date becomes the start of 1970.
