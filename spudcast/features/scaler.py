@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spudcast.columns import NUMERIC_FEATURES
 from spudcast.functions.statistics import varies
 from spudcast.functions.text import mapped
-from spudcast.operators.quantiles import exact_quantiles
+from spudcast.operators.quantiles import column_quantiles
 from spudcast.operators.reshape import VALUE, melt
 from spudcast.sources.schemas import SCHEMAS
 from spudcast.sources.tables import read_as, small_table
@@ -34,7 +34,7 @@ class Scaler:
     @classmethod
     def fit(cls, wells: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> "Scaler":
         """Exact medians, then the mean and population deviation of the filled columns."""
-        medians = _medians(wells, features)
+        medians = feature_medians(wells, features)
         filled = F.coalesce(VALUE, mapped(F.col("feature_name"), medians))
         constant = ~varies(VALUE)
         row_per_feature = melt(wells, features, "feature_name").groupBy("feature_name").agg(
@@ -61,7 +61,7 @@ class Scaler:
     def with_medians_from(self, wells: DataFrame) -> "Scaler":
         """Take the medians that were not saved from these wells."""
         lacking = [name for name, scaling in self.scalings.items() if scaling.median is None]
-        medians = _medians(wells, lacking) if lacking else {}
+        medians = feature_medians(wells, lacking) if lacking else {}
         found = {name: self.scalings[name]._replace(median=medians[name]) for name in medians}
         return Scaler({**self.scalings, **found})
 
@@ -75,7 +75,7 @@ class Scaler:
         return rows.withColumns(scaled)
 
 
-def _medians(wells: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    values = melt(wells, features, "feature_name")
-    medians = exact_quantiles(values, ["feature_name"], VALUE, {"median": 0.5})
+def feature_medians(wells: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """The exact median of each feature that has any value."""
+    medians = column_quantiles(wells, features, "feature_name", {"median": 0.5})
     return dict(medians.select("feature_name", "median").collect())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.operators.sizes import fits_broadcast, is_small
+from spudcast.operators.sizes import broadcast_if_fits
 from spudcast.sources.scratch import stage
 
 
@@ -18,24 +18,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``table``, which has one row per key, without sending a hot key to one task.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``table``, which has one row per key, without sending a hot key to one task.
 
-    The table is measured and, if it fits, broadcast. Otherwise a salt spreads each key's rows over
-    all partitions, and a key's table row is copied only to the salts that occur with it.
+    The table is measured and, if it fits, broadcast. Otherwise it is merged from storage, which
+    leaves adaptive execution free to split a hot key's rows over many tasks.
     """
-    if is_small(rows):
-        return join_on(rows, table, keys, "left")
-    table = stage(table)
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, "left")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = stage(rows.withColumn("_salt", F.monotonically_increasing_id() % salts))
-    copies = join_on(salted.select(*keys, "_salt").distinct(), table.hint("merge"), keys)
-    return join_on(salted, copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return join_on(rows, broadcast_if_fits(stage(table)), keys, how)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key, the columns of ``wanted``, occurs in it: a semi join by ``lookup``."""
-    marked = wanted.distinct().withColumn("_wanted", F.lit(True))
-    return lookup(rows, marked, wanted.columns).where("_wanted").drop("_wanted")
+    """The rows whose key, the columns of ``wanted``, occurs in it."""
+    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")

@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all of a group's values in one task's memory, so it serves only for
-small inputs. Otherwise values are only counted: first per coarse cell of the number line, which
-tells the cell that a quantile lies in, then per fine cell inside that one, then per value inside
-the fine cell. There are about a million coarse cells, four million fine cells in each and at most
+Spark's ``percentile`` gathers all of a group's values in one task's memory. Here they are only
+counted. A first scan counts them per coarse cell of the number line, which tells the cell that a
+quantile lies in. A second scan keeps just the values in those cells, and counts them per fine cell
+and per value. There are about a million coarse cells, four million fine cells in each and at most
 six million doubles in one of those, so no task has more than that to put in order, however many
 rows there are and however they cluster.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spudcast.operators.joins import join_on
 from spudcast.operators.reshape import VALUE, melt
-from spudcast.operators.sizes import is_small
+from spudcast.operators.sizes import broadcast_if_fits
+from spudcast.sources.scratch import stage
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -26,53 +27,52 @@ _BELOW_SMALLEST_EXPONENT = -1075
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    *,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Linearly interpolated quantiles of a column of finite doubles; nulls are ignored.
 
     Returns one row per group that has values: ``keys``, ``value_count``, ``mean_value`` and one
-    column for each name in ``levels``.
+    column for each name in ``levels``. With ``few_groups`` the caller vouches that the number of
+    groups does not grow with the data, so their cells are broadcast without being measured.
     """
     present = rows.select(*keys, F.col(value).alias(VALUE)).where(F.col(VALUE).isNotNull())
-    if not is_small(rows):
-        return _search_cells(present, keys, levels)
-    gathered = F.percentile(VALUE, list(levels.values()))
-    return present.groupBy(*keys).agg(
-        F.count("*").alias("value_count"),
-        F.avg(VALUE).alias("mean_value"),
-        *[gathered[place].alias(name) for place, name in enumerate(levels)],
-    )
+    cells = present.withColumn("_coarse", F.shiftright(_fine_cell(F.col(VALUE)), _FINE_CELL_BITS))
+    search = [*keys, "value_count", "mean_value", "_place"]
+    chosen = _locate_coarse_cells(cells, keys, levels).select(*search, "_before", "_coarse")
+    # Either way the cells are worked out once, so that no retry can round a mean differently.
+    chosen = F.broadcast(chosen) if few_groups else broadcast_if_fits(stage(chosen))
+
+    inside = join_on(cells, chosen, [*keys, "_coarse"]).groupBy(*search, "_before", VALUE)
+    values = stage(inside.agg(F.count("*").alias(_FREQUENCY)))
+    values = values.withColumn("_fine", _fine_cell(F.col(VALUE)))
+    fine = values.groupBy(*search, "_before", "_fine").agg(F.sum(_FREQUENCY).alias(_FREQUENCY))
+    nearest = join_on(values.drop("_before"), _narrow(fine, search, "_fine"), [*search, "_fine"])
+    found = _narrow(nearest.repartition(*keys, "value_count"), search, VALUE)
+
+    quantiles = [_interpolate(level).alias(name) for name, level in levels.items()]
+    return found.groupBy(*keys, "value_count", "mean_value").agg(*quantiles)
+
+
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], name: str, levels: Mapping[str, float]
+) -> DataFrame:
+    """The same for whole columns: one row for each that has values, with its name in ``name``."""
+    return exact_quantiles(melt(rows, columns, name), [name], VALUE, levels, few_groups=True)
 
 
 def overall_quantiles(
     rows: DataFrame, value: str, levels: Mapping[str, float]
 ) -> dict[str, float | None]:
     """The quantiles of a whole column as Python numbers; None if it has no values."""
-    found = exact_quantiles(melt(rows, [value], "series"), ["series"], VALUE, levels).collect()
+    found = column_quantiles(rows, [value], "series", levels).collect()
     return {name: found[0][name] if found else None for name in levels}
 
 
-def _search_cells(
-    present: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    """All three steps read the same shuffle output, so the rows behind it are scanned once."""
-    frequencies = present.groupBy(*keys, VALUE).agg(F.count("*").alias(_FREQUENCY))
-    cells = frequencies.withColumn("_fine", _fine_cell(F.col(VALUE)))
-    cells = cells.withColumn("_coarse", F.shiftright("_fine", _FINE_CELL_BITS))
-    search = [*keys, "value_count", "_place"]
-    # The mean is carried along but never grouped by: a retried task may round it differently.
-    mean = F.max("mean_value").alias("mean_value")
-
-    found = _locate_coarse_cells(cells, keys, levels)
-    found = found.select(*search, "mean_value", "_before", "_coarse")
-    inside = join_on(cells, found, [*keys, "_coarse"]).groupBy(*search, "_before", "_fine")
-    found = _narrow(inside.agg(F.sum(_FREQUENCY).alias(_FREQUENCY), mean), search, "_fine")
-    found = _narrow(join_on(cells, found, [*keys, "_fine"]), search, VALUE)
-
-    quantiles = [_interpolate(level).alias(name) for name, level in levels.items()]
-    return found.groupBy(*keys, "value_count").agg(mean, *quantiles)
-
-
 def _fine_cell(value: Column) -> Column:
     """A cell number that never decreases as the value grows; cells are equal on the log scale."""
     doublings = F.log2(F.abs(value)) - _BELOW_SMALLEST_EXPONENT
@@ -94,7 +94,7 @@ def _locate_coarse_cells(
 ) -> DataFrame:
     """For the sorted places next to each quantile: their cell, and the values before that cell."""
     histogram = cells.groupBy(*keys, "_coarse").agg(
-        F.sum(F.col(VALUE) * F.col(_FREQUENCY)).alias("_sum"), F.sum(_FREQUENCY).alias(_FREQUENCY)
+        F.sum(VALUE).alias("_sum"), F.count("*").alias(_FREQUENCY)
     )
     running = Window.partitionBy(*keys).orderBy("_coarse")
     group = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -114,7 +114,7 @@ def _narrow(inside: DataFrame, search: Sequence[str], part: str) -> DataFrame:
     """Among the parts of the cell found so far, keep the one that holds the sought place."""
     running = F.sum(_FREQUENCY).over(Window.partitionBy(*search).orderBy(part))
     counted = inside.withColumn("_before", F.col("_before") + running - F.col(_FREQUENCY))
-    return counted.where(_holds_place()).select(*search, "mean_value", "_before", part)
+    return counted.where(_holds_place()).select(*search, "_before", part)
 
 
 def _interpolate(level: float) -> Column:

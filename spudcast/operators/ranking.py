@@ -1,7 +1,4 @@
-"""Exact ranks in groups of any size.
-
-A window passes a whole group through one task, so it is used only on small inputs.
-"""
+"""Exact ranks in groups of any size, which a window would pass through one task."""
 
 from collections.abc import Sequence
 
@@ -9,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spudcast.operators.joins import join_on
-from spudcast.operators.sizes import is_small
 from spudcast.sources.scratch import stage
 from spudcast.sources.tables import small_table
 
@@ -30,10 +26,6 @@ def with_rank(
 
     ``rank`` names the new column, and ``size`` an optional one with the group's row count.
     """
-    if within and is_small(rows):
-        group = Window.partitionBy(*within)
-        ranked = rows.withColumn(rank, F.row_number().over(group.orderBy(*order)).cast("bigint"))
-        return ranked.withColumn(size, F.count("*").over(group)) if size else ranked
     place = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ordered = stage(rows.orderBy(*within, *order).withColumns(place))
     spans = ordered.groupBy(*within, "_slice").agg(

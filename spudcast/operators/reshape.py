@@ -35,8 +35,19 @@ def aggregate_each(
 
     Every label gets its row, also if there is nothing to aggregate.
     """
-    results = [F.struct(F.lit(label).alias(name), *figures(label)) for label in labels]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return aggregate_table(rows, row_for_each(name, labels, figures))
+
+
+def row_for_each(
+    name: str, labels: Sequence[str], figures: Callable[[str], Sequence[Column]]
+) -> Column:
+    """The rows of ``aggregate_each`` as one aggregate, which can share a pass with others."""
+    return F.array(*[F.struct(F.lit(label).alias(name), *figures(label)) for label in labels])
+
+
+def aggregate_table(rows: DataFrame, table: Column) -> DataFrame:
+    """The rows of an aggregate that yields an array of them."""
+    return rows.agg(table.alias("table")).select(F.inline("table"))
 
 
 def with_constants(rows: DataFrame, figures: Mapping[str, float | None]) -> DataFrame:

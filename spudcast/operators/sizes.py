@@ -1,7 +1,6 @@
-"""The two size checks that decide how an operator runs. Neither ever changes a result.
+"""The two size checks that decide where rows go. Neither changes an algorithm or a result.
 
-``spark.spudcast.smallInputBytes`` is the size up to which one task can safely hold a whole group
-of an input, so that the extra stages which split hot groups would only cost time.
+``spark.spudcast.smallInputBytes`` is the size below which an input is too small for Spark to split.
 ``spark.spudcast.broadcastLimitBytes`` is the most that is ever copied to every executor at once.
 """
 

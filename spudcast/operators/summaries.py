@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spudcast.functions.numeric import finite
 from spudcast.functions.statistics import varies
 from spudcast.operators.joins import join_on, lookup
-from spudcast.operators.quantiles import QUARTILES, exact_quantiles
-from spudcast.operators.reshape import VALUE, aggregate_each, melt
+from spudcast.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
+from spudcast.operators.reshape import VALUE, aggregate_each, aggregate_table, melt, row_for_each
 
 PERCENTILE_BAND = {"p05": 0.05, **QUARTILES, "p95": 0.95}
 
@@ -21,23 +21,29 @@ _FENCE_REACH = 1.5
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of columns' finite values."""
-    measures = _finite_values(rows, columns)
+    quartiles = column_quantiles(_finite_values(rows, columns), columns, "column_name", QUARTILES)
+    return described(aggregate_table(rows, moments(columns)), quartiles)
+
+
+def moments(columns: Sequence[str]) -> Column:
+    """Aggregate: a row per column with the count, deviation and extremes of its finite values."""
 
     def figures(column: str) -> list[Column]:
         return [
-            F.count(column).alias("value_count"),
-            F.stddev_samp(column).alias("std_value"),
-            F.min(column).alias("min_value"),
-            F.max(column).alias("max_value"),
+            F.count(finite(column)).alias("value_count"),
+            F.stddev_samp(finite(column)).alias("std_value"),
+            F.min(finite(column)).alias("min_value"),
+            F.max(finite(column)).alias("max_value"),
         ]
 
-    name = "column_name"
-    row_per_column = exact_quantiles(melt(measures, columns, name), [name], VALUE, QUARTILES)
-    quartiles = F.broadcast(row_per_column.drop("value_count"))
-    described = aggregate_each(measures, name, columns, figures).join(quartiles, name, "left")
-    return described.select(
-        name, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+    return row_for_each("column_name", columns, figures)
+
+
+def described(moments_per_column: DataFrame, quartiles_per_column: DataFrame) -> DataFrame:
+    """The table of ``describe`` from its two halves."""
+    quartiles = F.broadcast(quartiles_per_column.drop("value_count"))
+    figures = ["value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    return moments_per_column.join(quartiles, "column_name", "left").select("column_name", *figures)
 
 
 def estimate_percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

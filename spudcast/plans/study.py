@@ -6,26 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spudcast.columns import TARGET
-from spudcast.production import audits, cleaning, decline
+from spudcast.columns import MEASURES, MONTH, TARGET
+from spudcast.functions.numeric import finite
+from spudcast.operators.quantiles import QUARTILES, exact_quantiles
+from spudcast.operators.reshape import VALUE, melt
+from spudcast.operators.summaries import described
+from spudcast.production import audits, decline
+from spudcast.session import run_side_by_side
 from spudcast.sources.files import child, require_apart
 from spudcast.sources.reports import are_from_csv, read_reports
 from spudcast.sources.scratch import stage
-from spudcast.sources.tables import write_table, write_tables
+from spudcast.sources.tables import is_parquet, write_table, write_tables
 from spudcast.study import completion, groups, target
 from spudcast.study import wells as study
 
-REPORT_SECTIONS = {
-    "numeric_summary": audits.describe_measures,
-    "duplicates": audits.duplicate_audit,
-    "decline_curve": decline.field_curve,
-    "overview": audits.overview,
-    "schema_and_missing_values": audits.null_profile,
-    "negative_volumes": audits.negative_volumes,
-    "producing_days": audits.producing_days,
-    "category_summary": audits.categorical_summary,
-    "category_counts": audits.category_value_counts,
-}
+TOTAL_SECTIONS = ("overview", "schema_and_missing_values", "negative_volumes", "producing_days")
 WELL_SECTIONS = {
     "well_summary": study.describe_wells,
     "target_histograms": target.histograms,
@@ -47,33 +42,68 @@ WELL_SECTIONS = {
     "trend_lines": completion.trend_lines,
 }
 
+_CURVE_OIL = "oil_on_curve"
+
 
 def write_report(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Write every section under ``folder``, and return the one row of headline figures.
 
-    The table of wells is built once, and all sections about wells read it instead of the reports.
+    The reports are scanned six times: for the wells, the totals, the duplicates, the categories
+    and twice for all quartiles. The sections about wells read the written table of wells.
     """
     require_apart(spark, source, folder)
     reports = read_reports(spark, source, child(folder, "quarantine"))
-    if are_from_csv(reports):
+    if are_from_csv(reports) and is_parquet(spark, source):
         reports = stage(reports)
     wells = study.study_wells(reports, [*study.ATTRIBUTES, study.FIRST_YEARS])
-    wells = write_table(wells, child(folder, "wells"))
+    scans = [
+        lambda: _write_well_sections(write_table(wells, child(folder, "wells")), folder),
+        lambda: audits.in_one_pass(reports),
+        lambda: stage(_quartiles(reports)),
+        lambda: _write_category_sections(stage(audits.text_combinations(reports)), folder),
+        lambda: write_table(audits.duplicate_audit(reports), child(folder, "duplicates")),
+    ]
+    about_wells, totals, quartiles, *_ = run_side_by_side(spark, scans)
+    curve = quartiles.where(F.col("column_name") == _CURVE_OIL).drop("column_name")
+    sections = {
+        **{name: partial(totals.get, name) for name in TOTAL_SECTIONS},
+        "numeric_summary": partial(described, totals["moments"], quartiles),
+        "decline_curve": partial(decline.as_curve, curve),
+        "headline": partial(_headline, about_wells | totals),
+    }
+    return write_tables(spark, sections, folder)["headline"]
+
+
+def _write_well_sections(wells: DataFrame, folder: str) -> dict[str, DataFrame]:
+    sections = {name: partial(section, wells) for name, section in WELL_SECTIONS.items()}
+    return write_tables(wells.sparkSession, sections, folder)
+
+
+def _write_category_sections(combinations: DataFrame, folder: str) -> dict[str, DataFrame]:
     sections = {
-        **{name: partial(section, reports) for name, section in REPORT_SECTIONS.items()},
-        **{name: partial(section, wells) for name, section in WELL_SECTIONS.items()},
+        "category_summary": partial(audits.categorical_summary, combinations),
+        "category_counts": partial(audits.category_value_counts, combinations),
     }
-    written = write_tables(spark, sections, folder)
-    return write_table(_headline(reports, written), child(folder, "headline"))
+    return write_tables(combinations.sparkSession, sections, folder)
+
+
+def _quartiles(reports: DataFrame) -> DataFrame:
+    """Those of every measure, and of oil in each month of the decline curve, from one search."""
+    series = {name: finite(name) for name in MEASURES}
+    series[_CURVE_OIL] = F.when(decline.is_on_curve(), F.col("monthly_oil"))
+    wide = reports.withColumns({**series, "month": F.col(MONTH)})
+    values = melt(wide, series, "column_name", keep=["month"])
+    values = values.withColumn(MONTH, F.when(F.col("column_name") == _CURVE_OIL, F.col("month")))
+    return exact_quantiles(values, ["column_name", MONTH], VALUE, QUARTILES, few_groups=True)
 
 
-def _headline(reports: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+def _headline(sections: Mapping[str, DataFrame]) -> DataFrame:
     targets = sections["well_summary"].where(F.col("column_name") == TARGET)
     return targets.select(
         sections["overview"].select("row_count").scalar().alias("raw_rows"),
         sections["overview"].select("well_count").scalar().alias("raw_wells"),
         sections["producing_days"].select("rows_after").scalar().alias("valid_rows"),
-        cleaning.oil_rows(reports).agg(F.count("*")).scalar().alias("oil_rows"),
+        sections["oil_rows"].scalar().alias("oil_rows"),
         F.col("value_count").alias("study_wells"),
         F.col("mean_value").alias("target_mean"),
         F.col("p25").alias("target_p25"),

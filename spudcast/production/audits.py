@@ -9,10 +9,11 @@ from spudcast.columns import GEOLOGY, MEASURES, MONTH, OPERATOR, RECORD, VOLUMES
 from spudcast.functions.numeric import any_of, finite, percent
 from spudcast.functions.text import or_unknown
 from spudcast.operators.ranking import top_rows, with_rank
-from spudcast.operators.reshape import VALUE, aggregate_each, melt
-from spudcast.operators.summaries import describe
+from spudcast.operators.reshape import VALUE, aggregate_each, aggregate_table, melt, row_for_each
+from spudcast.operators.summaries import describe, moments
 from spudcast.production import cleaning
 from spudcast.sources.schemas import REPORT_COLUMNS, REPORT_TYPES
+from spudcast.sources.scratch import stage
 
 TEXT_COLUMNS = tuple(name for name, data_type in REPORT_TYPES.items() if data_type == "string")
 
@@ -22,31 +23,29 @@ _SKETCH_BITS = 14
 
 def overview(reports: DataFrame) -> DataFrame:
     """One row: the number of reports and wells, and the range of production dates."""
-    return reports.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(WELL).alias("well_count"),
-        F.min("production_date").alias("first_date"),
-        F.max("production_date").alias("last_date"),
-    )
+    return aggregate_table(reports, _overview())
 
 
 def null_profile(reports: DataFrame) -> DataFrame:
     """Each report column's type and missing values, ranked from the emptiest column."""
-
-    def figures(name: str) -> list[Column]:
-        present = F.count(_nan_as_null(name))
-        return [
-            F.lit(REPORT_TYPES[name]).alias("data_type"),
-            present.alias("non_null_rows"),
-            percent(F.count("*") - present, F.count("*")).alias("null_pct"),
-            (F.count("*") - present).alias("missing"),
-        ]
-
-    profile = aggregate_each(reports, "column_name", REPORT_COLUMNS, figures)
-    ranked = top_rows(profile, len(REPORT_COLUMNS), "missing", "column_name", rank="missing_rank")
-    missing = F.col("missing")
-    flags = {"has_missing": missing > 0, "above_half": missing > F.col("non_null_rows")}
-    return ranked.withColumns(flags).drop("missing")
+    return _ranked_by_missing(aggregate_table(reports, _missing_values()))
+
+
+def in_one_pass(reports: DataFrame) -> dict[str, DataFrame]:
+    """The audits that are plain totals from a single scan, with ``moments`` and ``oil_rows``."""
+    is_oil = cleaning.passes(*VOLUMES, "producing_days", "production_type")
+    wanted = {
+        "overview": _overview(),
+        "schema_and_missing_values": _missing_values(),
+        "negative_volumes": _negative_volumes(),
+        "producing_days": _producing_days(),
+        "moments": moments(MEASURES),
+        "oil_rows": _one_row(F.count_if(is_oil).alias("oil_rows")),
+    }
+    totals = stage(reports.agg(*[table.alias(name) for name, table in wanted.items()]))
+    tables = {name: totals.select(F.inline(name)) for name in wanted}
+    tables["schema_and_missing_values"] = _ranked_by_missing(tables["schema_and_missing_values"])
+    return tables
 
 
 def duplicate_audit(reports: DataFrame) -> DataFrame:
@@ -73,34 +72,21 @@ def describe_measures(reports: DataFrame) -> DataFrame:
 
 def negative_volumes(reports: DataFrame) -> DataFrame:
     """For each of the four volumes, the reports in which it is negative."""
-
-    def figures(name: str) -> list[Column]:
-        negative = F.count_if(F.col(name) < 0)
-        share = percent(negative, F.count("*"))
-        return [negative.alias("negative_rows"), share.alias("negative_pct")]
-
-    return aggregate_each(reports, "column_name", VOLUMES, figures)
+    return aggregate_table(reports, _negative_volumes())
 
 
 def producing_days(reports: DataFrame) -> DataFrame:
     """One row: the reports with usable volumes that bad producing days would still remove."""
-    days = F.col("producing_days")
-    before, after, zero = F.count("*"), F.count_if(days > 0), F.count_if(days == 0)
-    return reports.where(cleaning.passes(*VOLUMES)).agg(
-        before.alias("rows_before"),
-        zero.alias("zero_days"),
-        F.count_if(days < 0).alias("negative_days"),
-        F.count_if(days.isNull()).alias("null_days"),
-        (before - after).alias("rows_removed"),
-        after.alias("rows_after"),
-        percent(zero, before).alias("zero_pct"),
-        percent(before - after, before).alias("removed_pct"),
-    )
+    return aggregate_table(reports, _producing_days())
+
+
+def text_combinations(reports: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """The valid reports, counted by their texts. A well repeats those, so the rows are few."""
+    return cleaning.valid_rows(reports).groupBy(*columns).count()
 
 
-def categorical_summary(reports: DataFrame) -> DataFrame:
-    """For each text column of the valid reports: its distinct values and how often it is null."""
-    combinations = cleaning.valid_rows(reports).groupBy(*TEXT_COLUMNS).count()
+def categorical_summary(combinations: DataFrame) -> DataFrame:
+    """From ``text_combinations``: each column's distinct values, and how often it is null."""
     values = _count_values(combinations, TEXT_COLUMNS)
 
     def figures(name: str) -> list[Column]:
@@ -114,10 +100,10 @@ def categorical_summary(reports: DataFrame) -> DataFrame:
     return aggregate_each(values, "column_name", TEXT_COLUMNS, figures)
 
 
-def category_value_counts(reports: DataFrame, top_reservoirs: int = 15) -> DataFrame:
-    """Valid reports per landing zone and for the most frequent reservoirs, ranked per column."""
-    zoned = cleaning.valid_rows(reports).withColumn("landing_zone", or_unknown("landing_zone"))
-    values = _count_values(zoned.groupBy(*GEOLOGY).count(), GEOLOGY).dropna(subset=VALUE)
+def category_value_counts(combinations: DataFrame, top_reservoirs: int = 15) -> DataFrame:
+    """From the same: reports per landing zone and for the leading reservoirs, ranked per column."""
+    zoned = combinations.withColumn("landing_zone", or_unknown("landing_zone"))
+    values = _count_values(zoned, GEOLOGY).dropna(subset=VALUE)
     ranked = with_rank(values, [F.desc("row_count"), VALUE], within=["column_name"], rank="rank")
     listed = (F.col("column_name") == "landing_zone") | (F.col("rank") <= top_reservoirs)
     return ranked.where(listed).select(
@@ -168,8 +154,65 @@ def estimate_wells_per_operator(reports: DataFrame) -> DataFrame:
     return levels.withColumn("wells_estimate", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
+def _one_row(*figures: Column) -> Column:
+    return F.array(F.struct(*figures))
+
+
+def _overview() -> Column:
+    return _one_row(
+        F.count("*").alias("row_count"),
+        F.count_distinct(WELL).alias("well_count"),
+        F.min("production_date").alias("first_date"),
+        F.max("production_date").alias("last_date"),
+    )
+
+
+def _missing_values() -> Column:
+    def figures(name: str) -> list[Column]:
+        present = F.count(_nan_as_null(name))
+        return [
+            F.lit(REPORT_TYPES[name]).alias("data_type"),
+            present.alias("non_null_rows"),
+            percent(F.count("*") - present, F.count("*")).alias("null_pct"),
+            (F.count("*") - present).alias("missing"),
+        ]
+
+    return row_for_each("column_name", REPORT_COLUMNS, figures)
+
+
+def _ranked_by_missing(profile: DataFrame) -> DataFrame:
+    ranked = top_rows(profile, len(REPORT_COLUMNS), "missing", "column_name", rank="missing_rank")
+    missing = F.col("missing")
+    flags = {"has_missing": missing > 0, "above_half": missing > F.col("non_null_rows")}
+    return ranked.withColumns(flags).drop("missing")
+
+
+def _negative_volumes() -> Column:
+    def figures(name: str) -> list[Column]:
+        negative = F.count_if(F.col(name) < 0)
+        share = percent(negative, F.count("*"))
+        return [negative.alias("negative_rows"), share.alias("negative_pct")]
+
+    return row_for_each("column_name", VOLUMES, figures)
+
+
+def _producing_days() -> Column:
+    usable, days = cleaning.passes(*VOLUMES), F.col("producing_days")
+    before, after = F.count_if(usable), F.count_if(usable & (days > 0))
+    zero = F.count_if(usable & (days == 0))
+    return _one_row(
+        before.alias("rows_before"),
+        zero.alias("zero_days"),
+        F.count_if(usable & (days < 0)).alias("negative_days"),
+        F.count_if(usable & days.isNull()).alias("null_days"),
+        (before - after).alias("rows_removed"),
+        after.alias("rows_after"),
+        percent(zero, before).alias("zero_pct"),
+        percent(before - after, before).alias("removed_pct"),
+    )
+
+
 def _count_values(combinations: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per column and value. A well repeats its text, so counted combinations are few."""
     values = melt(combinations, columns, "column_name", keep=["count"])
     return values.groupBy("column_name", VALUE).agg(F.sum("count").alias("row_count"))
 

@@ -72,8 +72,8 @@ def drop_short_wells(clean: DataFrame, min_months: int = FIRST_YEAR_MONTHS) -> D
     """The clean reports of the wells that have reached ``min_months``, with or without gaps."""
     identified = clean.dropna(subset=WELL)
     ages = identified.groupBy(WELL).agg(F.max(MONTH).alias("last_month"))
-    short = ages.where(F.col("last_month") < min_months)
-    return lookup(identified, short, [WELL]).where(F.isnull("last_month")).drop("last_month")
+    short = ages.where(F.col("last_month") < min_months).select(WELL)
+    return lookup(identified, short, [WELL], "left_anti")
 
 
 def rules_passed() -> Column:

@@ -1,13 +1,11 @@
 """Decline curves: how monthly oil falls with a well's age, for the field and for parts of it."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.columns import MONTH, OPERATOR
+from spudcast.columns import MONTH, OPERATOR, VOLUMES
 from spudcast.functions.text import category_label, or_unknown
-from spudcast.operators.quantiles import exact_quantiles
+from spudcast.operators.quantiles import QUARTILES, exact_quantiles
 from spudcast.operators.summaries import estimated_quantiles
 from spudcast.production import cleaning
 
@@ -18,15 +16,28 @@ _BAND = {"p25_oil": 0.25, "median_oil": 0.5, "p75_oil": 0.75}
 
 def field_curve(reports: DataFrame) -> DataFrame:
     """Count, mean and exact quartiles of monthly oil for each of the first producing months."""
-    return _curve(_curve_rows(reports), [MONTH])
+    rows = _curve_rows(reports)
+    return as_curve(exact_quantiles(rows, [MONTH], "monthly_oil", QUARTILES, few_groups=True))
+
+
+def is_on_curve() -> Column:
+    """Whether a report is one of those that the curves are drawn from."""
+    is_oil = cleaning.passes(*VOLUMES, "producing_days", "production_type")
+    return F.col(MONTH).between(1, CURVE_MONTHS) & is_oil
+
+
+def as_curve(quartiles: DataFrame) -> DataFrame:
+    """Exact quartiles of monthly oil under the names that a curve gives them."""
+    names = {"value_count": "report_count", "mean_value": "mean_oil", **dict(zip(QUARTILES, _BAND))}
+    return quartiles.withColumnsRenamed(names)
 
 
 def operator_curves(reports: DataFrame) -> DataFrame:
     """Each operator's curve, with its median as a multiple of the field's in the same month."""
     rows = _curve_rows(reports).withColumn(OPERATOR, or_unknown(OPERATOR))
-    field = exact_quantiles(rows, [MONTH], "monthly_oil", {"field_median": 0.5})
+    field = exact_quantiles(rows, [MONTH], "monthly_oil", {"field_median": 0.5}, few_groups=True)
     median_per_month = F.broadcast(field.select(MONTH, "field_median"))
-    curves = _curve(rows, [OPERATOR, MONTH])
+    curves = as_curve(exact_quantiles(rows, [OPERATOR, MONTH], "monthly_oil", QUARTILES))
     ratio = F.try_divide("median_oil", "field_median").alias("ratio_to_field")
     return curves.join(median_per_month, MONTH).select(*curves.columns, ratio)
 
@@ -46,9 +57,4 @@ def estimate_reservoir_curves(reports: DataFrame) -> DataFrame:
 
 
 def _curve_rows(reports: DataFrame) -> DataFrame:
-    return cleaning.oil_rows(reports.where(F.col(MONTH).between(1, CURVE_MONTHS)))
-
-
-def _curve(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    names = {"value_count": "report_count", "mean_value": "mean_oil"}
-    return exact_quantiles(rows, keys, "monthly_oil", _BAND).withColumnsRenamed(names)
+    return reports.where(is_on_curve())

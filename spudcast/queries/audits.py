@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spudcast.columns import MEASURES
+from spudcast.columns import GEOLOGY, MEASURES
 from spudcast.operators.summaries import estimate_percentiles
 from spudcast.production import audits, sequence
 from spudcast.queries.inputs import reports
@@ -45,12 +45,12 @@ def approx_production_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many values each text column has, and how often it is missing."""
-    return audits.categorical_summary(reports(spark, folder))
+    return audits.categorical_summary(audits.text_combinations(reports(spark, folder)))
 
 
 def category_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Reports per landing zone, and for the 15 most frequent reservoirs."""
-    return audits.category_value_counts(reports(spark, folder))
+    return audits.category_value_counts(audits.text_combinations(reports(spark, folder), GEOLOGY))
 
 
 def producing_sequence(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,5 +157,5 @@ def _wells(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
 
 
 def _stored_wells(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
-    """For analyses that read the wells twice, or sort by a sum that a retry may round anew."""
+    """For analyses that read the wells more than once."""
     return stage(_wells(spark, folder, *attributes))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -33,5 +34,6 @@ def run_side_by_side(
     The short stages of one job then fill the executors that another leaves idle.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        started = [pool.submit(copy_context().run, job) for job in inheriting]
         return [job.result() for job in started]

@@ -12,6 +12,7 @@ from spudcast.operators.joins import lookup
 from spudcast.operators.quantiles import QUARTILES, overall_quantiles
 from spudcast.operators.ranking import top_rows, with_rank
 from spudcast.operators.reshape import with_constants
+from spudcast.sources.scratch import stage
 
 BENCHMARKS = {**QUARTILES, "p90": 0.9}
 
@@ -41,7 +42,7 @@ def qq_points(wells: DataFrame) -> DataFrame:
     ranked = with_rank(wells.select(WELL, TARGET), [TARGET, WELL], rank="well_rank", size="wells")
     quantile = statistics.normal_order_statistic(F.col("well_rank"), F.col("wells"))
     x, y = "normal_quantile", "log_target"
-    points = ranked.select(WELL, "well_rank", F.log1p(TARGET).alias(y), quantile.alias(x))
+    points = stage(ranked.select(WELL, "well_rank", F.log1p(TARGET).alias(y), quantile.alias(x)))
     slope, intercept = statistics.least_squares(x, y)
     line = points.agg(
         slope.alias("fit_slope"),

@@ -28,6 +28,10 @@ FIRST_YEARS = "first_years"
 
 _SAME_TARGET_BBL = 0.001
 
+# Oil is added up as decimals, so that equal volumes give equal targets in whatever order they come.
+_EXACT_BBL = "decimal(38, 18)"
+_EXACT_BELOW_BBL = 1e19
+
 
 def study_wells(reports: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """One row per study well with its first-year oil and the requested attributes.
@@ -42,8 +46,9 @@ def study_wells(reports: DataFrame, attributes: Sequence[str] = ()) -> DataFrame
         first_position().alias("position"),
         F.count(_first_year_oil()).alias("reports"),
         F.sum(_first_year_oil()).alias("oil"),
+        F.try_sum(_first_year_oil().try_cast(_EXACT_BBL)).alias("exact_oil"),
     )
-    target = _target(F.sum("reports"), F.sum("oil")).alias(TARGET)
+    target = _target(F.sum("reports"), F.col("oil"), F.col("exact_oil")).alias(TARGET)
     wells = versions.groupBy(WELL).agg(target, *[_chosen(name).alias(name) for name in attributes])
     return wells.where(F.col(TARGET).isNotNull())
 
@@ -55,9 +60,10 @@ def describe_wells(wells: DataFrame) -> DataFrame:
 
 def compare_target_rules(reports: DataFrame) -> DataFrame:
     """Every well that training or the study uses, with both targets and whether they agree."""
+    oil = _first_year_oil()
     wells = _identified_oil_rows(reports).groupBy(WELL).agg(
         F.max(MONTH).alias("last_month"),
-        _target(F.count(_first_year_oil()), F.sum(_first_year_oil())).alias("study_oil"),
+        _target(F.count(oil), oil, oil.try_cast(_EXACT_BBL)).alias("study_oil"),
         *oil_by_month(),
     )
     targets = wells.select(
@@ -89,8 +95,10 @@ def _first_year_oil() -> Column:
     return F.when(_in_first_year(), F.col("monthly_oil"))
 
 
-def _target(reports: Column, oil: Column) -> Column:
-    return F.when(reports >= FIRST_YEAR_MONTHS, oil)
+def _target(reports: Column, oil: Column, exact_oil: Column) -> Column:
+    """Aggregate: the sum of the decimals, or of the doubles where it would overflow those."""
+    exact = F.when(F.sum(oil) < _EXACT_BELOW_BBL, F.try_sum(exact_oil).cast("double"))
+    return F.when(reports >= FIRST_YEAR_MONTHS, exact.otherwise(F.sum(oil)))
 
 
 def _as_reported(name: str) -> Column:

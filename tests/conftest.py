@@ -1,11 +1,12 @@
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spudcast.operators.sizes import BROADCAST_LIMIT_SETTING
 from spudcast.session import build_session
 from tests import oilfield
-from tests.support import AS_IF_LARGE, changed_settings, write_folder
+from tests.support import AS_IF_LARGE, changed_settings, executed_plan, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -45,10 +46,25 @@ def without_broadcasts(as_if_large, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_layout(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("without_broadcasts")
+
+
+@pytest.fixture
+def written_plans(monkeypatch, setting):
+    """Collects the executed plan of every table that is written from the monthly reports."""
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        if any("monthly_production" in file for file in writer._df.inputFiles()):
+            plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
 
 
 @pytest.fixture(scope="session")

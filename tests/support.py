@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spudcast.operators.sizes import SMALL_INPUT_SETTING
 from spudcast.sources.schemas import SCHEMAS
 
-# Makes every operator split its groups, and keeps their parts in different tasks.
-AS_IF_LARGE = {SMALL_INPUT_SETTING: 0, "spark.sql.adaptive.coalescePartitions.enabled": False}
+# Keeps the parts of a group in different tasks, as they would be in a large table.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 @contextmanager
@@ -47,6 +46,12 @@ def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it ran, in which a reused exchange shows no second scan."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def r_squared(actual, predicted) -> float:
     actual, predicted = np.asarray(actual), np.asarray(predicted)
     return 1 - np.mean((predicted - actual) ** 2) / actual.var()
@@ -60,6 +65,8 @@ def assert_near_quantile(estimate: float, values, level: float) -> None:
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

@@ -38,7 +38,7 @@ def values(spark, groups):
     return stage(small_table(spark, numbered, "id bigint, key string, x double"))
 
 
-def test_quantiles_match_numpy(spark, values, groups, either_size):
+def test_quantiles_match_numpy(spark, values, groups, either_layout):
     nulls = small_table(spark, [(-1, "hot", None), (-2, "empty", None)], values.schema.toDDL())
     found = exact_quantiles(values.union(nulls), ["key"], "x", LEVELS).collect()
     assert {row.key: row.value_count for row in found} == {k: len(v) for k, v in groups.items()}
@@ -47,12 +47,12 @@ def test_quantiles_match_numpy(spark, values, groups, either_size):
         assert [row[name] for name in LEVELS] == pytest.approx(expected, rel=1e-14, abs=1e-300)
 
 
-def test_an_empty_column_has_no_quantiles(values, either_size):
+def test_an_empty_column_has_no_quantiles(values, either_layout):
     assert overall_quantiles(values.where("id < 0"), "x", {"p50": 0.5}) == {"p50": None}
 
 
 @pytest.mark.parametrize("within", [[], ["key"]])
-def test_ranks_match_sorting(values, within, either_size):
+def test_ranks_match_sorting(values, within, either_layout):
     ranked = with_rank(values, [F.desc("x"), "id"], within=within, rank="rank", size="n").collect()
     totals, seen = Counter(row.key if within else "all" for row in ranked), Counter()
     for row in sorted(ranked, key=lambda row: (-row.x, row.id)):
@@ -83,8 +83,10 @@ def test_restrict_keeps_each_row_of_the_wanted_keys_once(spark, values, without_
     assert Counter(row.key for row in restrict(values, wanted).collect()) == {"lone": 1, None: 4}
 
 
-def test_lookup_spreads_identical_rows_of_a_hot_key_over_tasks(spark, without_broadcasts):
-    copies = spark.range(4000).select(F.lit("hot").alias("key"))
+def test_lookup_spreads_identical_rows_of_a_hot_key_over_tasks(spark, without_broadcasts, setting):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 100)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    copies = stage(spark.range(0, 4000, 1, 8).select(F.lit("hot").alias("key")))
     joined = lookup(copies, small_table(spark, [("hot", 1)], "key string, x int"), ["key"])
     per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).sum("x").collect()]
     assert sum(per_task) == 4000 and len(per_task) > 1
@@ -107,7 +109,7 @@ def test_broadcast_portions_stay_within_the_limit(spark, setting):
     ]
 
 
-def test_split_is_exact_per_stratum_and_ignores_partitioning(values, groups, either_size):
+def test_split_is_exact_per_stratum_and_ignores_partitioning(values, groups, either_layout):
     def held_out(rows, seed=42):
         split = sampling.with_split(rows, "id", 0.2, seed, name="side", strata=["key"])
         return set(split.where(F.col("side") == "test").select("key", "id").collect())

@@ -1,16 +1,30 @@
 import math
+import random
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from spudcast.plans.study import REPORT_SECTIONS, WELL_SECTIONS, write_report
-from spudcast.queries import study, study_sql
+from spudcast.plans.study import WELL_SECTIONS, write_report
+from spudcast.queries import audits_sql, study, study_sql
 from spudcast.sources.tables import small_table, table_path
 from spudcast.study import completion
+from spudcast.study.wells import study_wells
 from tests.oilfield import numbered, report
-from tests.support import assert_same_rows, duckdb_over, rows_of, write_folder
+from tests.support import assert_same_rows, duckdb_over, frame, rows_of, write_folder
+
+REPORT_SECTIONS = {
+    "numeric_summary": audits_sql.DESCRIBE_PRODUCTION,
+    "duplicates": audits_sql.DUPLICATE_ROW_AUDIT,
+    "decline_curve": study_sql.DECLINE_CURVE,
+    "overview": audits_sql.PRODUCTION_OVERVIEW,
+    "schema_and_missing_values": audits_sql.NULL_PROFILE,
+    "negative_volumes": audits_sql.NEGATIVE_VOLUME_AUDIT,
+    "producing_days": audits_sql.PRODUCING_DAYS_AUDIT,
+    "category_summary": audits_sql.CATEGORICAL_SUMMARY,
+    "category_counts": audits_sql.CATEGORY_VALUE_COUNTS,
+}
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +83,32 @@ def test_the_report_writes_every_section_for_no_well_or_one(spark, tmp_path, mon
     assert headline == (months, count, months, months, count, *[target] * 5)
     written = {marker.parent.name for marker in tmp_path.glob("report/*/_SUCCESS")}
     assert written == {*REPORT_SECTIONS, *WELL_SECTIONS, "wells", "headline"}
+
+
+def test_the_sections_on_reports_come_from_six_scans(spark, odd_folder, tmp_path, written_plans):
+    write_report(spark, table_path(odd_folder, "monthly_production"), str(tmp_path))
+    assert sum(plan.count("monthly_production.parquet") for plan in written_plans) == 6
+    for section, sql in REPORT_SECTIONS.items():
+        written = spark.read.parquet(str(tmp_path / section))
+        assert_same_rows(written, duckdb_over(odd_folder).sql(sql))
+
+
+def test_equal_volumes_in_any_order_are_a_tie(spark, tmp_path, as_if_large):
+    dice = random.Random(3)
+    volumes = [round(dice.uniform(0, 9000), 3) for _ in range(15)]
+    rows = [
+        report(f"W{well:02}", month, oil)
+        for well in range(20)
+        for month, oil in zip([*range(1, 13), 5, 5, 5], dice.sample(volumes, 15))
+    ]
+    reports = frame(spark, "monthly_production", numbered(dice.sample(rows, len(rows))))
+    reports.repartition(5).write.parquet(table_path(str(tmp_path), "monthly_production"))
+    bands = study.benchmark_bands(spark, str(tmp_path)).select("benchmark_band", "share_below")
+    assert bands.collect() == [("p75_p90", 0.0)] * 20
+    best = sorted(study.top_wells(spark, str(tmp_path)).collect())
+    assert [row.api_uwi for row in best] == [f"W{well:02}" for well in range(10)]
+
+
+def test_volumes_beyond_exact_decimals_are_still_added(spark):
+    rows = numbered([report(month=month, oil=2.0**100) for month in range(1, 13)])
+    assert study_wells(frame(spark, "monthly_production", rows)).collect() == [("W", 12 * 2.0**100)]
