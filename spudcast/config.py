@@ -2,7 +2,7 @@
 
 import tomllib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from spudcast.columns import FEATURES
 from spudcast.sources.files import child
@@ -22,10 +22,6 @@ class ModelSpec:
     ``feature_share`` is the part of the features tried at each split, or ``"sqrt"``; ``row_share``
     is the part of the wells that each tree sees. Spark's boosting has no L1 or L2 penalty, so
     regularized boosting is held back by these two shares and by ``min_leaf`` alone.
-
-    With ``trees_per_round`` above 1, boosting fits so many trees to the same residuals, each on its
-    own sample. That divides the passes over the data by the same number, and stays close to
-    boosting tree by tree while a round's step, ``trees_per_round * learning_rate``, is at most 0.5.
     """
 
     name: str
@@ -36,7 +32,6 @@ class ModelSpec:
     learning_rate: float | None = None
     row_share: float = 1.0
     feature_share: float | str = 1.0
-    trees_per_round: int = 1
     bins: int = 32
     seed: int = 42
 
@@ -45,10 +40,10 @@ class ModelSpec:
             raise ValueError(f"Unknown algorithm {self.algorithm!r}; choose from {ALGORITHMS}")
         if self.is_boosted == (self.learning_rate is None):
             raise ValueError(f"{self.name}: boosting needs a learning_rate, and a forest has none")
-        if not 1 <= self.trees_per_round <= self.trees:
-            raise ValueError(f"{self.name}: a model needs at least one tree, and one full round")
-        if self.is_boosted and not 0 < self.learning_rate * self.trees_per_round <= 1:
-            raise ValueError(f"{self.name}: the total step of a round must lie in (0, 1]")
+        if self.trees < 1:
+            raise ValueError(f"{self.name}: a model needs at least one tree")
+        if self.is_boosted and not 0 < self.learning_rate <= 1:
+            raise ValueError(f"{self.name}: the learning_rate must lie in (0, 1]")
 
     @property
     def is_boosted(self) -> bool:
@@ -56,8 +51,8 @@ class ModelSpec:
         return self.algorithm != RANDOM_FOREST
 
 
-# The standard models: name, algorithm, trees, depth, smallest leaf, learning rate, row share,
-# feature share and trees per round.
+# The standard models: name, algorithm, trees, depth, smallest leaf, learning rate, row share and
+# feature share.
 BASELINE_FOREST = ModelSpec("random_forest_baseline", RANDOM_FOREST, 200, 12, 4, None, 1.0, "sqrt")
 CONSERVATIVE_BOOSTING = ModelSpec(
     "gradient_boosting_conservative", GRADIENT_BOOSTING, 300, 4, 10, 0.05, 0.8
@@ -66,9 +61,9 @@ MODEL_GRID = (
     BASELINE_FOREST,
     ModelSpec("random_forest_deep", RANDOM_FOREST, 500, 20, 2, None, 1.0, 0.6),
     CONSERVATIVE_BOOSTING,
-    ModelSpec("gradient_boosting_aggressive", GRADIENT_BOOSTING, 500, 6, 5, 0.1, 0.9, 1.0, 5),
-    ModelSpec("regularized_boosting_tuned", REGULARIZED_BOOSTING, 600, 6, 5, 0.05, 0.8, 0.7, 10),
-    ModelSpec("regularized_boosting_deep", REGULARIZED_BOOSTING, 800, 8, 3, 0.03, 0.85, 0.8, 16),
+    ModelSpec("gradient_boosting_aggressive", GRADIENT_BOOSTING, 500, 6, 5, 0.1, 0.9),
+    ModelSpec("regularized_boosting_tuned", REGULARIZED_BOOSTING, 600, 6, 5, 0.05, 0.8, 0.7),
+    ModelSpec("regularized_boosting_deep", REGULARIZED_BOOSTING, 800, 8, 3, 0.03, 0.85, 0.8),
 )
 
 
@@ -97,12 +92,14 @@ class ReleaseGate:
 
 @dataclass(frozen=True)
 class Benchmarks:
-    """Percentiles of a field's first-year oil in barrels, against which a forecast is judged."""
+    """Landmarks of a field's first-year oil in barrels, against which a forecast is judged."""
 
     p25: float = 41_500.0
     p50: float = 83_000.0
     p75: float = 144_900.0
     p90: float = 200_000.0
+    mean: float = 100_200.0
+    maximum: float = 534_000.0
 
 
 @dataclass(frozen=True)
@@ -113,11 +110,12 @@ class FeaturePaths:
     encoders: str
     scaler: str
     quarantine: str
+    report: str
 
     @classmethod
     def under(cls, folder: str) -> "FeaturePaths":
-        """All four side by side in one folder."""
-        return cls(*[child(folder, name) for name in ("table", "encoders", "scaler", "quarantine")])
+        """All of them side by side in one folder."""
+        return cls(*[child(folder, field.name) for field in fields(cls)])
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """The preprocessing job: monthly reports to one imputed, encoded and scaled row per well."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ _NUMBER_TYPES = {
     **dict.fromkeys((*NUMERIC_FEATURES, TARGET), "double"),
     **dict.fromkeys(CATEGORICAL_FEATURES, "int"),
 }
+_REPORT = "stage_no int, stage_name string, rows_left bigint, wells_left bigint, nulls_left bigint"
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,9 @@ def preprocess(spark: SparkSession, source: str, paths: FeaturePaths, fit: bool
     Parquet reports give a Parquet table; CSV files give a CSV table and a quarantine. The reports
     are folded into wells in one pass, and everything else works on those. A rerun replaces the
     outputs. Without ``fit``, the transformers at ``paths`` are applied and left as they are.
+    The report tells the rows and wells left after each stage, and the nulls left after imputation.
     """
-    require_apart(spark, source, paths.table, paths.encoders, paths.scaler, paths.quarantine)
+    require_apart(spark, source, *astuple(paths))
     saved = None if fit else Transformers.load(spark, paths.encoders, paths.scaler)
     reports = read_reports(spark, source, paths.quarantine)
     ledger = stage(wells.well_ledger(reports))
@@ -48,12 +50,14 @@ def preprocess(spark: SparkSession, source: str, paths: FeaturePaths, fit: bool
 
     transformers = saved or Transformers.fit(raw)
     write = tables.write_csv if are_from_csv(reports) else tables.write_table
-    writes = [partial(write, transformers.prepare_wells(raw), paths.table)]
+    prepared = transformers.prepare_wells(raw)
+    writes = [
+        partial(write, prepared, paths.table),
+        partial(_write_report, ledger, raw, prepared, paths.report),
+    ]
     if fit:
         writes.append(partial(transformers.save, paths.encoders, paths.scaler))
     table, *_ = run_side_by_side(spark, writes)
-    if log.isEnabledFor(logging.INFO):
-        _report_stages(ledger, raw, table)
     return Features(table, transformers)
 
 
@@ -61,25 +65,36 @@ def load_features(spark: SparkSession, paths: FeaturePaths) -> Features | None:
     """What an earlier ``preprocess`` wrote, or None unless all of it is there."""
     if not all(tables.is_complete(spark, p) for p in (paths.table, paths.encoders, paths.scaler)):
         return None
-    if tables.is_parquet(spark, paths.table):
-        table = spark.read.parquet(paths.table)
-    else:
-        text = tables.read_csv(spark, paths.table)
-        table = text.select([F.col(n).cast(_NUMBER_TYPES.get(n, "string")) for n in text.columns])
+    table = read_feature_table(spark, paths.table)
     return Features(table, Transformers.load(spark, paths.encoders, paths.scaler))
 
 
-def _report_stages(ledger: DataFrame, raw: DataFrame, table: DataFrame) -> None:
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """A feature table from Parquet, or from CSV files whose header names its columns."""
+    if tables.is_parquet(spark, path):
+        return spark.read.parquet(path)
+    text = tables.read_csv(spark, path)
+    numbers = [name for name in text.columns if name in _NUMBER_TYPES]
+    typed = {name: F.col(name).cast("double").cast(_NUMBER_TYPES[name]) for name in numbers}
+    return text.withColumns(typed)
+
+
+def _write_report(ledger: DataFrame, raw: DataFrame, table: DataFrame, path: str) -> None:
+    spark = table.sparkSession
     nulls = sum(F.count_if(F.isnull(name)) for name in FEATURES)
     counts = [
         cleaning.filter_report_of_wells(ledger).collect,
         raw.count,
         table.agg(F.count("*"), nulls).first,
     ]
-    rules, pivoted, (with_oil, nulls_left) = run_side_by_side(table.sparkSession, counts)
-    for rule in rules:
-        rows = rule.rows_before - rule.rows_removed
-        log.info("After rule %s: %d reports, %d wells", rule.rule_name, rows, rule.wells_after)
-    log.info("After pivoting: %d wells", pivoted)
-    log.info("After dropping wells without oil: %d wells", with_oil)
+    rules, pivoted, (with_oil, nulls_left) = run_side_by_side(spark, counts)
+    stages = [
+        *((r.rule_name, r.rows_before - r.rows_removed, r.wells_after, None) for r in rules),
+        ("pivot", pivoted, pivoted, None),
+        ("feature_table", with_oil, with_oil, nulls_left),
+    ]
+    for name, rows, wells_left, _ in stages:
+        log.info("After %s: %d rows, %d wells", name, rows, wells_left)
     log.info("Nulls left after imputation: %d", nulls_left)
+    numbered = [(number, *counted) for number, counted in enumerate(stages, start=1)]
+    tables.write_table(tables.small_table(spark, numbered, _REPORT).coalesce(1), path)

@@ -85,7 +85,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote; without a schema, every column is text."""
-    return spark.read.options(**_CSV).csv(path, schema=schema, multiLine=True)
+    return spark.read.options(**_CSV).csv(path, schema=schema, multiLine=True, enforceSchema=False)
 
 
 def _writer(rows: DataFrame, path: str):

@@ -4,7 +4,9 @@ Several features look further into the first year than a real forecast can, whic
 that is trained on all of them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spudcast.columns import COMPLETION, FEATURES, GEOLOGY, NUMERIC_FEATURES, TARGET, WELL
@@ -12,9 +14,8 @@ from spudcast.config import RANDOM_FOREST, ModelSpec
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.metrics import PREDICTED
 from spudcast.functions.statistics import pearson
-from spudcast.functions.text import mapped
 from spudcast.operators.ranking import with_rank
-from spudcast.operators.reshape import VALUE, melt
+from spudcast.operators.reshape import aggregate_each
 from spudcast.sources.scratch import stage
 
 # The number of producing months after which each feature is known.
@@ -36,6 +37,9 @@ KNOWN_AFTER_MONTHS = {
 PRE_DRILL_FOREST = ModelSpec("pre_drill", RANDOM_FOREST, 100, 7, min_leaf=10, feature_share=0.5)
 EARLY_FOREST = ModelSpec("early_forecast", RANDOM_FOREST, 100, 8, min_leaf=4, feature_share=0.5)
 
+# The volumes of proppant and of fluid that are tried, in percent of those that were filed.
+DESIGN_PERCENTS = (50, 75, 100, 125, 150)
+
 
 def features_known_after(months: int) -> tuple[str, ...]:
     """The features that a well has after producing for so many months; 0 is before drilling."""
@@ -44,21 +48,50 @@ def features_known_after(months: int) -> tuple[str, ...]:
 
 def leakage_report(wells: DataFrame, months_known: int) -> DataFrame:
     """Per numeric feature: when it is known, if it ``leaks``, and its correlation with oil."""
-    pairs = melt(wells, NUMERIC_FEATURES, "feature_name", keep=[TARGET]).dropna()
-    known_after = mapped(F.col("feature_name"), KNOWN_AFTER_MONTHS)
-    return pairs.groupBy("feature_name").agg(
-        known_after.alias("known_after_months"),
-        (known_after > months_known).alias("leaks"),
-        F.count("*").alias("wells"),
-        pearson(VALUE, TARGET).alias("pearson_r"),
-    )
+
+    def figures(name: str) -> list[Column]:
+        paired = F.isnotnull(name) & F.isnotnull(TARGET)
+        return [
+            F.lit(KNOWN_AFTER_MONTHS[name]).alias("known_after_months"),
+            F.lit(KNOWN_AFTER_MONTHS[name] > months_known).alias("leaks"),
+            F.count_if(paired).alias("wells"),
+            pearson(F.when(paired, F.col(name)), F.when(paired, F.col(TARGET))).alias("pearson_r"),
+        ]
+
+    return aggregate_each(wells, "feature_name", NUMERIC_FEATURES, figures)
 
 
 def screen_wells(planned: DataFrame, pre_drill: Forecaster) -> DataFrame:
     """Rank planned wells by the first-year oil that their design promises."""
-    if unknown := [name for name in pre_drill.model.features if name not in planned.columns]:
-        raise ValueError(f"Run {pre_drill.run_id} needs {unknown}, which a planned well lacks")
-    inputs = pre_drill.transformers.transform(planned.withColumn("lbs", F.col("total_proppant")))
-    scored = pre_drill.model.predict(inputs)
-    promises = stage(scored.select(WELL, F.col("lbs").alias("total_proppant"), PREDICTED))
+    promises = stage(_promised(planned, pre_drill, [WELL, "total_proppant"]))
     return with_rank(promises, [F.desc(PREDICTED), WELL], rank="screen_rank")
+
+
+def rank_designs(
+    planned: DataFrame, pre_drill: Forecaster, percents: Sequence[int] = DESIGN_PERCENTS
+) -> DataFrame:
+    """Forecast each planned well with less and more proppant and fluid, and rank those designs.
+
+    ``uplift_bbl`` is the gain over the design as filed. Of equal designs the smaller ranks first.
+    """
+    designs = planned.where("total_proppant > 0 AND total_fluid > 0")
+    volumes = {"proppant_pct": "total_proppant", "fluid_pct": "total_fluid"}
+    for percent, volume in volumes.items():
+        designs = designs.withColumn(percent, F.explode(F.lit(list(percents))))
+        designs = designs.withColumn(volume, F.col(volume) * (F.col(percent) / 100))
+    well = Window.partitionBy(WELL)
+    as_filed = F.when(F.expr("proppant_pct = 100 AND fluid_pct = 100"), F.col(PREDICTED))
+    return _promised(designs, pre_drill, [WELL, *volumes, *volumes.values()]).withColumns(
+        {
+            "uplift_bbl": F.col(PREDICTED) - F.max(as_filed).over(well),
+            "design_rank": F.row_number().over(well.orderBy(F.desc(PREDICTED), *volumes)),
+        }
+    )
+
+
+def _promised(designs: DataFrame, pre_drill: Forecaster, columns: Sequence[str]) -> DataFrame:
+    """Each design's forecast, beside these of its columns as they were before scaling."""
+    if unknown := [name for name in pre_drill.model.features if name not in designs.columns]:
+        raise ValueError(f"Run {pre_drill.run_id} needs {unknown}, which a planned well lacks")
+    inputs = pre_drill.transformers.transform(designs.withColumn("given", F.struct(*columns)))
+    return pre_drill.model.predict(inputs).select("given.*", PREDICTED)

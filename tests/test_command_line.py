@@ -24,7 +24,6 @@ trees = 6
 depth = 3
 learning_rate = 0.2
 row_share = 0.8
-trees_per_round = 3
 """
 
 
