@@ -60,7 +60,15 @@ class Forecaster:
 
     def score_wells(self, wells: DataFrame) -> DataFrame:
         """Forecast every well with oil in a stored well table, beside what it really made."""
-        scored = self.model.predict(self.transformers.prepare_wells(wells))
+        return self.score_table(self.transformers.prepare_wells(wells))
+
+    def score_table(self, table: DataFrame) -> DataFrame:
+        """The same for every row of a feature table, whose values are taken as they stand."""
+        needed = [*self.model.features, TARGET]
+        if lacking := [name for name in needed if name not in table.columns]:
+            raise ValueError(f"Run {self.run_id} needs {lacking}, which the feature table lacks")
+        well = F.col(WELL) if WELL in table.columns else F.lit(None).cast("string")
+        scored = self.model.predict(table.select(well.alias(WELL), *needed))
         run_id = F.lit(self.run_id).alias("run_id")
         paired = scored.select(WELL, run_id, F.col(TARGET).alias(ACTUAL), PREDICTED)
         return paired.withColumn("residual_bbl", residual())

@@ -1,11 +1,12 @@
 """A tree ensemble stored as a table of nodes, and scoring with it.
 
 Thousands of nested CASE branches would outgrow what the JVM compiles, so the nodes are broadcast
-as flat arrays and each Arrow batch of rows descends a tree together in NumPy. Rows never shuffle.
+as flat arrays and each Arrow batch of rows descends a tree together in NumPy.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from spudcast.columns import FEATURES
 from spudcast.evaluation.metrics import PREDICTED
 from spudcast.operators.sizes import broadcast_portions
 from spudcast.sources.files import child
-from spudcast.sources.scratch import stage
+from spudcast.sources.scratch import stage, stage_result
 from spudcast.sources.tables import small_table, write_table
 
 _NODES = """
@@ -72,16 +73,28 @@ class TreeTable:
 
         A model too large to broadcast whole is applied in several passes over the rows.
         """
-        scored = rows.withColumn(name, F.lit(self.base_value))
-        sizes = [size * _BYTES_PER_NODE for size in self.tree_sizes]
-        portions = broadcast_portions(rows.sparkSession, sizes)
+        spark = rows.sparkSession
+        portions = broadcast_portions(spark, [size * _BYTES_PER_NODE for size in self.tree_sizes])
+        if len(portions) == 1:
+            arrays = spark.sparkContext.broadcast(self._arrays(portions[0]))
+            leaves = _leaf_sum(arrays, self.features)
+        else:
+            rows = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+            sums = stage_result(spark, partial(self._sum_by_portions, rows, portions))
+            rows, leaves = rows.join(sums, "_row"), F.col("_leaves")
+        output = self.base_value + leaves
+        scored = rows.withColumn(name, F.expm1(output) if self.log_target else output)
+        return scored.drop("_row", "_leaves")
+
+    def _sum_by_portions(self, rows: DataFrame, portions: Sequence[range]) -> DataFrame:
+        """Each pass reads only the features, and writes only each row's number and sum."""
+        sums = []
         for trees in portions:
             arrays = rows.sparkSession.sparkContext.broadcast(self._arrays(trees))
-            scored = scored.withColumn(name, F.col(name) + _leaf_sum(arrays, self.features))
-            if len(portions) > 1:
-                scored = stage(scored)
-                arrays.unpersist()
-        return scored.withColumn(name, F.expm1(name)) if self.log_target else scored
+            sums.append(stage(rows.select("_row", _leaf_sum(arrays, self.features).alias("sum"))))
+            arrays.destroy()
+        total = F.aggregate(F.sort_array(F.collect_list("sum")), F.lit(0.0), lambda a, b: a + b)
+        return reduce(lambda a, b: a.union(b), sums).groupBy("_row").agg(total.alias("_leaves"))
 
     def _arrays(self, trees: range) -> tuple[np.ndarray, ...]:
         """The roots of some trees, then each node's feature, threshold, two children and value.

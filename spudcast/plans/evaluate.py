@@ -10,6 +10,7 @@ from spudcast.evaluation import runs
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.importances import REPORTED_FEATURES, importance_table
 from spudcast.evaluation.metrics import error_metrics, gate_verdict
+from spudcast.plans.preprocess import read_feature_table
 from spudcast.production import cleaning
 from spudcast.production.wells import well_table
 from spudcast.session import run_side_by_side
@@ -27,24 +28,34 @@ ERRORS = """
 
 
 def evaluate(
-    spark: SparkSession, config: Config, folder: str, run_id: str | None = None
+    spark: SparkSession,
+    config: Config,
+    folder: str,
+    run_id: str | None = None,
+    test_data: str | None = None,
 ) -> DataFrame:
     """Score every well with a run's model, by default the best; return one row of its errors.
 
+    The wells are the rows of the feature table at ``test_data``, or else those of the reports.
     ``folder`` receives that row, each well's forecast and residual, the release verdict, the
     leading features and the comparison of the experiment's runs. Raises ``NoModelError`` if the
     experiment is unknown, has no finished run, or the run saved no model.
     """
-    require_apart(spark, config.reports, folder)
+    require_apart(spark, test_data or config.reports, folder)
     store = RunStore(spark, config.run_store)
     experiment = runs.experiment_runs(store, config.experiment)
     run_id = run_id or runs.best_run_id(store, config.experiment)
     log.info("Evaluating run %s", run_id)
 
-    clean = cleaning.clean(read_reports(spark, config.reports, child(folder, "quarantine")))
-    loads = [lambda: Forecaster.load(store, run_id), lambda: stage(well_table(clean))]
-    forecaster, wells = run_side_by_side(spark, loads)
-    scores = write_table(forecaster.score_wells(wells), child(folder, "well_scores"))
+    if test_data:
+        forecaster = Forecaster.load(store, run_id)
+        scores = forecaster.score_table(read_feature_table(spark, test_data))
+    else:
+        clean = cleaning.clean(read_reports(spark, config.reports, child(folder, "quarantine")))
+        loads = [lambda: Forecaster.load(store, run_id), lambda: stage(well_table(clean))]
+        forecaster, wells = run_side_by_side(spark, loads)
+        scores = forecaster.score_wells(wells)
+    scores = write_table(scores, child(folder, "well_scores"))
     ranking = importance_table(spark, forecaster.model.importances)
     outputs = {
         "errors": lambda: _errors(scores, store, run_id),

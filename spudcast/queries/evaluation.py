@@ -1,25 +1,43 @@
 """Queries over logged runs, their saved models and their back-tests."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.config import DEFAULT_EXPERIMENT, ReleaseGate
 from spudcast.evaluation import backtests, importances, runs
-from spudcast.evaluation.forecaster import SCORES, Forecaster, compare_algorithms
+from spudcast.evaluation.forecaster import (
+    SCORES,
+    Forecaster,
+    compare_algorithms,
+    shared_transformers,
+)
 from spudcast.plans.evaluate import ERRORS, evaluate, tag_best_runs
+from spudcast.production.cleaning import clean
+from spudcast.production.wells import well_table
 from spudcast.queries.inputs import raw_wells, scoring_config
 from spudcast.session import run_side_by_side
+from spudcast.sources.reports import read_reports
 from spudcast.sources.run_store import RunStore
-from spudcast.sources.scratch import scratch_path
-from spudcast.sources.tables import read_table, small_table, write_csv
+from spudcast.sources.scratch import scratch_path, stage
+from spudcast.sources.tables import read_table, small_table, table_path, write_csv
+
+log = logging.getLogger(__name__)
 
 
 def evaluate_best_run(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluation job: the best run's errors on all current wells; no row without a model."""
-    try:
-        return evaluate(spark, scoring_config(spark, folder), scratch_path(spark, "evaluation"))
-    except runs.NoModelError:
-        return small_table(spark, [], ERRORS)
+    return _evaluation(spark, folder)
+
+
+def evaluate_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The same on supplied test data: the delivered wells, as a feature table written as CSV."""
+    source, quarantine = table_path(folder, "production_files"), scratch_path(spark, "quarantine")
+    delivered = stage(well_table(clean(read_reports(spark, source, quarantine))))
+    test_data = scratch_path(spark, "test_data")
+    write_csv(shared_transformers(RunStore(spark, folder)).prepare_wells(delivered), test_data)
+    return _evaluation(spark, folder, test_data)
 
 
 def score_wells_best_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +93,12 @@ def prediction_errors_by_reservoir(spark: SparkSession, folder: str) -> DataFram
 
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_predictions")
+
+
+def _evaluation(spark: SparkSession, folder: str, test_data: str | None = None) -> DataFrame:
+    config, output = scoring_config(spark, folder), scratch_path(spark, "evaluation")
+    try:
+        return evaluate(spark, config, output, test_data=test_data)
+    except runs.NoModelError as reason:
+        log.warning("Nothing will be evaluated. %s", reason)
+        return small_table(spark, [], ERRORS)

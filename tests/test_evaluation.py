@@ -6,11 +6,13 @@ from spudcast.evaluation.runs import NoModelError
 from spudcast.operators.sizes import BROADCAST_LIMIT_SETTING
 from spudcast.plans.evaluate import evaluate, tag_best_runs
 from spudcast.queries import evaluation, evaluation_sql
+from spudcast.queries.deliveries import preprocess_csv_export
 from spudcast.queries.inputs import scoring_config
+from spudcast.queries.preprocessing import preprocess_with_saved_transformers
 from spudcast.sources.run_store import RunStore
-from spudcast.sources.tables import table_path
+from spudcast.sources.tables import table_path, write_csv
 from tests.oilfield import START, numbered
-from tests.support import assert_same_rows, duckdb_over, write_folder
+from tests.support import assert_same_rows, data_folder, duckdb_over, write_folder
 
 
 def logged_runs(status: str = "FINISHED") -> dict[str, list[dict]]:
@@ -39,7 +41,7 @@ def test_the_winner_is_tagged_once_and_keeps_its_other_tags(spark, tmp_path):
     }
 
 
-def test_evaluation_says_why_there_is_no_model(spark, tmp_path):
+def test_evaluation_says_why_there_is_no_model(spark, tmp_path, caplog):
     folder = write_folder(tmp_path / "data", {**logged_runs("FAILED"), "monthly_production": []})
     config, output = scoring_config(spark, folder), str(tmp_path / "out")
     with pytest.raises(NoModelError, match="has no finished run"):
@@ -50,6 +52,7 @@ def test_evaluation_says_why_there_is_no_model(spark, tmp_path):
         evaluate(spark, config, output, run_id="close")
 
     assert evaluation.evaluate_best_run(spark, folder).isEmpty()
+    assert "has no finished run" in caplog.text
     assert evaluation.score_wells_best_model(spark, folder).isEmpty()
     assert evaluation.compare_saved_models(spark, folder).isEmpty()
 
@@ -58,3 +61,23 @@ def test_a_model_beyond_the_broadcast_limit_is_applied_in_passes(spark, odd_fold
     setting(BROADCAST_LIMIT_SETTING, 2000)
     expected = duckdb_over(odd_folder).sql(evaluation_sql.SCORE_WELLS_BEST_MODEL)
     assert_same_rows(evaluation.score_wells_best_model(spark, odd_folder), expected)
+
+
+def test_a_supplied_table_is_scored_as_it_stands_without_any_reports(spark, odd_folder, tmp_path):
+    config = replace(scoring_config(spark, odd_folder), reports="gone")
+    table = preprocess_with_saved_transformers(spark, odd_folder)
+    supplied, output = str(tmp_path / "table"), str(tmp_path / "out")
+    write_csv(table.select(*reversed(table.columns)), supplied)
+    expected = duckdb_over(odd_folder).sql(evaluation_sql.EVALUATE_BEST_RUN)
+    assert_same_rows(evaluate(spark, config, output, test_data=supplied), expected)
+
+    write_csv(table.drop("total_fluid", "cum_oil_12mo"), supplied)
+    with pytest.raises(ValueError, match="total_fluid.*cum_oil_12mo"):
+        evaluate(spark, config, output, test_data=supplied)
+
+
+def test_the_delivered_wells_serve_as_test_data(spark):
+    folder = data_folder("sf0.001")
+    [errors] = evaluation.evaluate_feature_table(spark, folder).collect()
+    assert errors.wells == preprocess_csv_export(spark, folder).count()
+    assert 0 < errors.mae <= errors.rmse
