@@ -11,9 +11,9 @@ from spudcast.config import FeaturePaths, load_config
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.runs import DECIDING_METRIC, NoModelError
 from spudcast.plans import advise, deliver, evaluate, ingest, preprocess, screen, study, train
+from spudcast.production.deliveries import open_delivery
 from spudcast.queries.catalog import QUERIES
 from spudcast.session import build_session
-from spudcast.sources.csv_export import open_export
 from spudcast.sources.files import child
 from spudcast.sources.reports import read_reports
 from spudcast.sources.run_store import RunStore
@@ -52,10 +52,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest(spark, args.input, args.output, args.quarantine)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Audit CSV files over every column that their headers name."""
+    return ingest.audit_export(spark, args.input, args.output)
+
+
 def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn monthly reports, as Parquet or CSV, into the feature table and its transformers."""
     quarantine = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
-    paths = FeaturePaths(args.output, args.encoders, args.scaler, quarantine)
+    report = args.report or f"{args.output.rstrip('/')}_report"
+    paths = FeaturePaths(args.output, args.encoders, args.scaler, quarantine, report)
     return preprocess.preprocess(spark, args.input, paths, fit=not args.apply_saved).table
 
 
@@ -75,8 +81,8 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score all current wells with a run's model, and report its errors."""
-    return evaluate.evaluate(spark, args.config, args.output, args.run_id)
+    """Score all current wells, or a feature table, with a run's model and report its errors."""
+    return evaluate.evaluate(spark, args.config, args.output, args.run_id, args.test_data)
 
 
 def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,7 +114,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     store = deliver.ProductionStore(spark, args.store)
     if args.start_from:
         store.load(read_reports(spark, args.start_from, child(args.store, "first_quarantine")))
-    store.merge(open_export(spark, args.input))
+    store.merge(open_delivery(spark, args.input))
     store.refresh_features()
     store.compact()
     return store.features.read().groupBy("refresh_kind").count()
@@ -137,15 +143,19 @@ def _parser() -> ArgumentParser:
         return added
 
     command("ingest", _ingest, "--input", "--output", "--quarantine")
+    command("audit", _audit, "--input", "--output")
     added = command("preprocess", _preprocess, "--input", "--output", "--encoders", "--scaler")
     added.add_argument("--quarantine", metavar="PATH", help="for malformed CSV lines")
+    added.add_argument("--report", metavar="PATH", help="for the rows left after each stage")
     added.add_argument("--apply-saved", action="store_true", help=_APPLY)
     command("study", _study, "--input", "--output")
 
     for name, job in (("train", _train), ("search", _search)):
         added = command(name, job, "--config")
         added.add_argument("--reuse-features", action="store_true", help=_REUSE)
-    command("evaluate", _evaluate, "--config", "--output").add_argument("--run-id", help=_RUN)
+    added = command("evaluate", _evaluate, "--config", "--output")
+    added.add_argument("--run-id", help=_RUN)
+    added.add_argument("--test-data", metavar="PATH", help="score this feature table")
     added = command("tag-best", _tag_best, "--run-store", "--output")
     added.add_argument("--metric", default=DECIDING_METRIC)
     added.add_argument("--lower-is-better", action="store_true")

@@ -1,11 +1,13 @@
-"""The ingest job: CSV files to a typed table and a quarantine."""
+"""The jobs on raw CSV files: loading them into a typed table, and auditing them as they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spudcast.production import export_audit
 from spudcast.session import run_side_by_side
-from spudcast.sources.csv_export import open_export
+from spudcast.sources.csv_export import open_export, placed_lines
 from spudcast.sources.files import require_apart
-from spudcast.sources.tables import write_table
+from spudcast.sources.scratch import scratch_scope, stage
+from spudcast.sources.tables import write_table, write_tables
 
 
 def ingest(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
@@ -20,3 +22,17 @@ def ingest(spark: SparkSession, source: str, table: str, quarantine: str) -> Dat
         lambda: write_table(export.malformed(), quarantine),
     ]
     return run_side_by_side(spark, writes)[0]
+
+
+def audit_export(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Write the ``audit`` of every column that a header names, and the ``quarantine``."""
+    require_apart(spark, source, folder)
+    lines = placed_lines(spark, source)
+    with scratch_scope(spark):
+        headers = stage(export_audit.file_headers(lines))
+        judged = stage(export_audit.read_cells(lines, headers))
+        outputs = {
+            "audit": lambda: export_audit.audit_columns(judged, headers),
+            "quarantine": lambda: judged.where("cells IS NULL").drop("cells"),
+        }
+        return write_tables(spark, outputs, folder)["audit"]

@@ -1,18 +1,28 @@
 """Judging the lines of a CSV delivery, and turning the accepted ones into changes to a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import MONTH, RECORD, WELL
 from spudcast.operators.reshape import first_per_key, last_per_key
 from spudcast.production import cleaning
-from spudcast.sources.csv_export import HEADER, LINE_COLUMNS, MALFORMED, REPORT, Export
+from spudcast.sources.csv_export import HEADER, LINE_COLUMNS, MALFORMED, REPORT, Export, open_export
 from spudcast.sources.schemas import REPORT_COLUMNS
 
 WELL_MONTH = [WELL, MONTH]
 ACCEPTED = "accepted"
 
 
+def may_be_rejected() -> Column:
+    """The reports whose text an export must keep, as they may end up in the quarantine."""
+    return F.isnotnull(cleaning.failed_rule()) | F.isnull(WELL)
+
+
+def open_delivery(spark: SparkSession, path: str) -> Export:
+    """Open CSV files, or a table of their lines, for ``judge_lines``."""
+    return open_export(spark, path, may_be_rejected())
+
+
 def judge_lines(export: Export, *, require_well: bool = False) -> DataFrame:
     """Every parsed line with its ``verdict``: header, malformed, accepted or the rule it fails.
 
@@ -24,7 +34,7 @@ def judge_lines(export: Export, *, require_well: bool = False) -> DataFrame:
         F.when(F.isnull(WELL) & require_well, WELL),
         F.lit(ACCEPTED),
     )
-    judged = export.parsed().withColumn("verdict", verdict).drop("line_kind")
+    judged = export.parsed.withColumn("verdict", verdict).drop("line_kind")
     return judged.withColumn("csv_line", F.when(F.col("verdict") != ACCEPTED, F.col("csv_line")))
 
 
@@ -61,9 +71,9 @@ def stored_months(reports: DataFrame) -> DataFrame:
 
 def changes(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """A delivery's last accepted report per well and month, as an update or an insertion."""
-    reports = accepted(judged)
+    latest = last_per_key(accepted(judged), WELL_MONTH, ["line_id"])
     # Narrowing the stored keys first lets a small delivery pass them by without a shuffle.
-    met = stored.select(*WELL_MONTH).join(reports, WELL_MONTH, "left_semi")
+    met = stored.select(*WELL_MONTH).join(latest, WELL_MONTH, "left_semi")
     updates = met.withColumn("change_kind", F.lit("updated"))
-    delivered = last_per_key(reports, WELL_MONTH, ["line_id"]).join(updates, WELL_MONTH, "left")
+    delivered = latest.join(updates, WELL_MONTH, "left")
     return delivered.select(*REPORT_COLUMNS, "change_kind").fillna({"change_kind": "inserted"})

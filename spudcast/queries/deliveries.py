@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spudcast.config import FeaturePaths
 from spudcast.plans.deliver import FEATURE_INPUTS, ProductionStore
-from spudcast.plans.ingest import ingest
+from spudcast.plans.ingest import audit_export, ingest
 from spudcast.plans.preprocess import preprocess
+from spudcast.production.deliveries import open_delivery
 from spudcast.queries.inputs import reports
-from spudcast.sources.csv_export import open_export
 from spudcast.sources.schemas import REPORT_COLUMNS
 from spudcast.sources.scratch import scratch_path
 from spudcast.sources.tables import table_path
@@ -21,6 +21,11 @@ def ingest_production_csv(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(spark, table_path(folder, "production_files"), *outputs)
 
 
+def audit_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, distinct and numeric values of every column that a header names, known or not."""
+    return audit_export(spark, table_path(folder, "production_files"), scratch_path(spark, "audit"))
+
+
 def preprocess_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The preprocessing job from raw CSV lines to a feature table written as CSV."""
     paths = FeaturePaths.under(scratch_path(spark, "features"))
@@ -42,5 +47,5 @@ def refresh_well_features(spark: SparkSession, folder: str) -> DataFrame:
 def _merged_store(spark: SparkSession, folder: str, columns: Sequence[str]) -> ProductionStore:
     store = ProductionStore(spark, scratch_path(spark, "production"), columns)
     store.load(reports(spark, folder))
-    store.merge(open_export(spark, table_path(folder, "production_files")))
+    store.merge(open_delivery(spark, table_path(folder, "production_files")))
     return store

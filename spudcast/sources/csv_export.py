@@ -1,10 +1,12 @@
 """The production export as CSV: numbering its lines and parsing them under the declared schema.
 
 Files are read line by line and checked against RFC 4180 before they are parsed, because Spark's
-CSV reader silently repairs stray quotes and keeps no account of the order of lines.
+CSV reader silently repairs stray quotes and keeps no account of the order of lines. Each file
+follows its own header, in a batch job as in a stream.
 """
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -42,8 +44,10 @@ class Layout:
     header_start: str = f"{REPORT_TITLES[WELL]},"
 
     @classmethod
-    def of_header(cls, line: str) -> "Layout":
-        """The layout that a header line announces."""
+    def announced_by(cls, line: str) -> "Layout":
+        """The layout of a file with this first line; the standard one if that is no header."""
+        if not (REPORT_TITLES[WELL] in line and REPORT_TITLES[MONTH] in line and "," in line[1:]):
+            return cls()
         return cls(tuple(next(csv.reader([line]))), line[: line.index(",", 1) + 1])
 
     def line_kind(self) -> Column:
@@ -77,45 +81,88 @@ STANDARD_LAYOUT = Layout()
 
 @dataclass(frozen=True)
 class Export:
-    """The lines of an export (``line_id``, ``file_name``, ``csv_line``) and their layout."""
+    """The ``lines`` of an export with a ``line_hash`` each, and the same lines ``parsed``.
+
+    A parsed line has ``line_id``, ``file_name``, ``csv_line``, ``line_kind`` and its typed columns.
+    """
 
     lines: DataFrame
-    layout: Layout = STANDARD_LAYOUT
+    parsed: DataFrame
 
-    def parsed(self) -> DataFrame:
-        """Every line with its ``line_kind`` and its typed report columns."""
-        return self.layout.parse(spread(self.lines.select(*LINE_COLUMNS)))
+    @classmethod
+    def of_table(cls, lines: DataFrame) -> "Export":
+        """From a table with one numbered line in the standard layout per row."""
+        lines = lines.select(*LINE_COLUMNS)
+        hashed = lines.withColumn("line_hash", F.xxhash64("csv_line"))
+        return cls(hashed, STANDARD_LAYOUT.parse(spread(lines)))
+
+    @classmethod
+    def of_files(cls, lines: DataFrame, keep_text: Column | None = None) -> "Export":
+        """From ``file_lines``, which are parsed as they are read and staged as typed rows.
+
+        A well-formed report loses its text unless ``keep_text`` holds for it. All files are read
+        under the header of the first. Only those that turn out to have another are read again; a
+        file without any has the standard layout.
+        """
+        first = lines.select("csv_line").first()
+        guess = Layout.announced_by(first.csv_line if first else "")
+        parsed = _staged(spread(_in_reading_order(lines)), guess, keep_text)
+        others = defaultdict(list)
+        for path, opening in _openings(parsed).collect():
+            if (layout := Layout.announced_by(opening or "")) != guess:
+                others[layout].append(path)
+        for layout, paths in others.items():
+            differs = F.col("path").isin(paths)
+            again = _staged(_in_reading_order(lines.where(differs)), layout, keep_text)
+            parsed = parsed.where(~differs).union(again)
+        numbered = _numbered(parsed)
+        return cls(numbered, numbered.select(*LINE_COLUMNS, "line_kind", *REPORT_TITLES))
 
     def reports(self) -> DataFrame:
         """One typed row per well-formed line, with its ``line_id`` and ``file_name``."""
-        return self.parsed().where(F.col("line_kind") == REPORT).drop("csv_line", "line_kind")
+        return self.parsed.where(F.col("line_kind") == REPORT).drop("csv_line", "line_kind")
 
     def malformed(self) -> DataFrame:
         """The lines that are neither a header nor a well-formed report."""
-        return self.lines.where(self.layout.line_kind() == MALFORMED).select(*LINE_COLUMNS)
+        return self.parsed.where(F.col("line_kind") == MALFORMED).select(*LINE_COLUMNS)
 
     def fingerprint(self) -> str:
         """A name that the same lines always get, and other lines all but never."""
-        lines, mixed = self.lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*LINE_COLUMNS))).first()
+        mixed = F.bit_xor(F.xxhash64("line_id", "file_name", "line_hash"))
+        lines, mixed = self.lines.agg(F.count("*"), mixed).first()
         return f"{lines}_{(mixed or 0) % 2**64:016x}"
 
 
-def open_export(spark: SparkSession, path: str) -> Export:
-    """Open CSV files that share a header, or a Parquet table that holds one line per row."""
+def open_export(spark: SparkSession, path: str, keep_text: Column | None = None) -> Export:
+    """Open CSV files, or a Parquet table that holds one line per row."""
     if tables.is_parquet(spark, path):
-        return Export(tables.read_as(spark, path, "production_files"))
-    lines = number_lines(file_lines(spark.read.text(path)))
-    return Export(lines, _announced_layout(lines))
+        return Export.of_table(tables.read_as(spark, path, "production_files"))
+    return Export.of_files(file_lines(spark.read.text(path)), keep_text)
+
+
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same lines unparsed, each with its ``path``, sortable ``place`` and ``is_header``."""
+    line = F.col("csv_line")
+    is_header = line.startswith(STANDARD_LAYOUT.header_start)
+    if tables.is_parquet(spark, path):
+        lines = tables.read_as(spark, path, "production_files")
+        lines = lines.withColumns({"path": F.col("file_name"), "place": F.col("line_id")})
+    else:
+        lines = _in_reading_order(file_lines(spark.read.text(path)))
+        lines = lines.withColumn("place", F.struct("split", "read_no"))
+        is_header |= _names_the_keys(line)
+    return lines.withColumn("is_header", F.coalesce(is_header, F.lit(False)))
+
 
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line, however many it has; null if it is not well-formed."""
 
-def _announced_layout(lines: DataFrame) -> Layout:
-    """The layout that the files' headers announce, or the standard one if none has a header."""
-    well, month = (F.col("csv_line").contains(REPORT_TITLES[name]) for name in (WELL, MONTH))
-    opens_file = F.col("line_id") % LINES_PER_FILE == 1
-    headers = lines.where(well & month & opens_file).select("csv_line").distinct().take(2)
-    if len(headers) > 1:
-        raise ValueError("The files of an export must share one header, but these differ")
-    return Layout.of_header(headers[0].csv_line) if headers else STANDARD_LAYOUT
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, unquoted))
 
 
 def file_lines(text: DataFrame) -> DataFrame:
@@ -130,14 +177,35 @@ def file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number ``file_lines`` by file path, then by place in the file, without shuffling them.
+def _in_reading_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("read_no", F.monotonically_increasing_id())
+
+
+def _staged(lines: DataFrame, layout: Layout, keep_text: Column | None) -> DataFrame:
+    """Staging also fixes the splits, which Spark would cut anew if the cluster grew or shrank."""
+    line = F.col("csv_line")
+    needed = (F.col("line_kind") != REPORT) | _names_the_keys(line)
+    kept = F.when(needed if keep_text is None else needed | keep_text, line)
+    return stage(layout.parse(lines).withColumns({"line_hash": F.xxhash64(line), "csv_line": kept}))
+
+
+def _names_the_keys(line: Column) -> Column:
+    return line.contains(REPORT_TITLES[WELL]) & line.contains(REPORT_TITLES[MONTH])
+
+
+def _openings(parsed: DataFrame) -> DataFrame:
+    """One row per file: its path, and its first line if that is a header."""
+    header = F.when(_names_the_keys(F.col("csv_line")), F.col("csv_line"))
+    heads = parsed.where("split = 0").groupBy("path", header.alias("header")).agg(F.min("read_no"))
+    return heads.groupBy("path").agg(F.min_by("header", "min(read_no)"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number staged lines by file path, then by place in the file, without shuffling them.
 
     One task reads a split of a file from start to end, so counting the lines of every split is
-    enough to know where each begins. The lines are staged, because Spark would cut the files
-    differently on a second reading if the cluster had grown or shrunk in between.
+    enough to know where each begins.
     """
-    lines = stage(lines.withColumn("read_no", F.monotonically_increasing_id()))
     splits = stage(
         lines.groupBy("path", "split").agg(F.min("read_no").alias("first"), F.count("*").alias("n"))
     )
@@ -146,4 +214,4 @@ def number_lines(lines: DataFrame) -> DataFrame:
     shift = F.col("file_no") * LINES_PER_FILE + lines_before + 1 - F.col("first")
     shifts = splits.join(numbered_files, "path").select("path", "split", shift.alias("shift"))
     placed = lookup(lines, shifts, ["path", "split"])
-    return placed.withColumn("line_id", F.col("read_no") + F.col("shift")).select(*LINE_COLUMNS)
+    return placed.withColumn("line_id", F.col("read_no") + F.col("shift"))

@@ -14,13 +14,16 @@ from spudcast.streaming.feed import Feed
 def ingest_files(feed: Feed) -> DataFrame:
     """Append clean ``reports`` and a ``quarantine`` as files arrive; return the log per file.
 
-    The source holds CSV files in the standard layout, or Parquet files with one line per row.
+    The source holds CSV files, each read by its header, or Parquet files with one line per row.
     """
     reports, quarantine, log = map(feed.append_table, ("reports", "quarantine", "load_log"))
     is_numbered = tables.is_parquet(feed.spark, feed.source)
 
     def apply(name: str, lines: DataFrame) -> None:
-        export = csv_export.Export(lines if is_numbered else csv_export.number_lines(lines))
+        if is_numbered:
+            export = csv_export.Export.of_table(lines)
+        else:
+            export = csv_export.Export.of_files(lines, deliveries.may_be_rejected())
         judged = stage(deliveries.judge_lines(export))
         writes = [
             lambda: reports.add(name, deliveries.accepted(judged)),

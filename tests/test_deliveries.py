@@ -8,7 +8,7 @@ from tests.support import frame
 
 def delivery(spark, *lines: str) -> Export:
     rows = [{"file_name": "d.csv", "delivered_at": START, "csv_line": line} for line in lines]
-    return Export(frame(spark, "production_files", numbered(rows, "line_id")))
+    return Export.of_table(frame(spark, "production_files", numbered(rows, "line_id")))
 
 
 @pytest.fixture

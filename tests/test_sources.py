@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spudcast.plans.ingest import ingest
+from spudcast.plans.ingest import audit_export, ingest
+from spudcast.session import run_side_by_side
 from spudcast.sources import scratch, tables
 from spudcast.sources.batch_tables import KeyedTable
 from spudcast.sources.csv_export import LINES_PER_FILE, open_export
@@ -23,11 +24,14 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, setting
     (tmp_path / "z.csv.gz").write_bytes(gzip.compress("\n".join(lines[:3]).encode()))
 
     expected = [
-        (file_no * LINES_PER_FILE + line_no, name, line)
-        for file_no, name, content in [(1, "a b+c.csv", lines), (2, "z.csv.gz", lines[:3])]
-        for line_no, line in enumerate(content, start=1)
+        (file_no * LINES_PER_FILE + month + 1, name, month)
+        for file_no, name, months in [(1, "a b+c.csv", 79), (2, "z.csv.gz", 2)]
+        for month in range(1, months + 1)
     ]
-    assert sorted(open_export(spark, str(tmp_path)).lines.collect()) == expected
+    export = open_export(spark, str(tmp_path))
+    reports = export.reports().select("line_id", "file_name", "producing_month_number")
+    assert sorted(reports.collect()) == expected
+    assert {row.csv_line for row in export.parsed.collect()} == {HEADER, None}
 
 
 def test_fields_are_found_by_their_titles(spark, tmp_path):
@@ -37,9 +41,32 @@ def test_fields_are_found_by_their_titles(spark, tmp_path):
     assert (row.api_uwi, row.producing_month_number, row.monthly_oil) == ("007", 3, 12.5)
     assert row.reservoir is None
 
-    (tmp_path / "other.csv").write_text(HEADER)
-    with pytest.raises(ValueError, match="share one header"):
-        open_export(spark, str(tmp_path))
+    (tmp_path / "other.csv").write_text(f"{HEADER}\n{csv_line(report('008', 4, 7.0))}")
+    (tmp_path / "untitled.csv").write_text(csv_line(report("009", 5, 8.0)))
+    reports = open_export(spark, str(tmp_path)).reports().orderBy("line_id")
+    found = reports.select("api_uwi", "producing_month_number", "monthly_oil").collect()
+    assert found == [("007", 3, 12.5), ("008", 4, 7.0), ("009", 5, 8.0)]
+
+
+def test_an_audit_covers_every_column_that_any_header_names(spark, tmp_path):
+    contents = {
+        "a.csv": ["API/UWI,Oil,County,Oil", '1,10,"Vale ""B""",99', '2,"20","",99', "1,2", ""],
+        "b.csv": ['API/UWI,"cut', 'API/UWI,"Depth",Oil', "2,,20", "3,,n/a", "API/UWI,Other"],
+        "c.csv": ["no,header"],
+    }
+    (tmp_path / "csv").mkdir()
+    for name, lines in contents.items():
+        (tmp_path / "csv" / name).write_text("\n".join(lines) + "\n")
+    audit = audit_export(spark, str(tmp_path / "csv"), str(tmp_path / "out")).collect()
+    assert {row[1:3] for row in audit} == {(4, 1)}
+    assert {row.column_name: row[3:] for row in audit} == {
+        "API/UWI": pytest.approx((4, 0, 3, 4, 2, (2 / 3) ** 0.5, 1, 1.75, 2, 2.25, 3)),
+        "Oil": pytest.approx((4, 0, 3, 3, 50 / 3, (100 / 3) ** 0.5, 10, 15, 20, 20, 20)),
+        "County": (1, 75, 1, 0, *[None] * 7),
+        "Depth": (0, 100, 0, 0, *[None] * 7),
+    }
+    set_aside = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert sorted(set_aside) == [("a.csv", ""), ("a.csv", "1,2"), ("c.csv", "no,header")]
 
 
 def test_ingest_accounts_for_every_line_and_a_rerun_adds_nothing(spark, tmp_path):
@@ -100,6 +127,17 @@ def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not path.exists()
 
 
+def test_only_the_result_of_a_computation_stays_staged(spark):
+    steps = []
+
+    def compute():
+        steps.extend(run_side_by_side(spark, [lambda: scratch.stage(spark.range(3))]))
+        return steps[0].where("id > 0")
+
+    assert scratch.stage_result(spark, compute).count() == 2
+    assert not any(Path(uri.removeprefix("file://")).exists() for uri in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ from spudcast.evaluation.forecaster import Forecaster
 from spudcast.queries import streams_sql
 from spudcast.queries.inputs import scoring_config
 from spudcast.sources.batch_tables import AppendTable
+from spudcast.sources.csv_export import open_export
 from spudcast.streaming import advisor, backtests, production
 from spudcast.streaming.feed import Feed
 from tests.oilfield import HEADER, csv_line, report
@@ -70,3 +71,16 @@ def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
     assert feed.append_table("reports").read().count() == 2
     set_aside = feed.append_table("quarantine").read().select("verdict", "csv_line").collect()
     assert sorted(set_aside) == [("malformed", "note"), ("monthly_oil", negative)]
+
+
+def test_the_stream_follows_a_header_as_the_batch_reader_does(spark, tmp_path):
+    source = tmp_path / "arriving"
+    source.mkdir()
+    swapped = HEADER.replace("Monthly Oil,Monthly Gas", "Monthly Gas,Monthly Oil")
+    line = csv_line(report(oil=999.0, monthly_gas=100.0))
+    for name, header in {"a.csv": HEADER, "b.csv": swapped}.items():
+        (source / name).write_text(f"{header}\n{line}")
+    feed = Feed(spark, str(source), str(tmp_path / "out"))
+    log = production.ingest_files(feed).select("file_name", "accepted_oil")
+    assert dict(log.collect()) == {"a.csv": 999.0, "b.csv": 100.0}
+    assert_same_rows(feed.append_table("reports").read(), open_export(spark, str(source)).reports())
