@@ -1,9 +1,12 @@
 """Writing each user's answer in plain language, from templates filled inside Spark."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spudcast.advisor import routing
+from spudcast.advisor.forecasts import leading_features
 from spudcast.columns import COMPLETION, EARLY_OIL
 from spudcast.config import Benchmarks
 from spudcast.evaluation.metrics import PREDICTED
@@ -58,21 +61,27 @@ _VALUE_FORMATS = {
     "landing_zone": "%s",
     **dict.fromkeys(EARLY_OIL, "%,.0f bbl"),
 }
+_DERIVED_FORMATS = {
+    **dict.fromkeys(("cum_oil_3mo", "cum_oil_6mo", "peak_monthly_oil"), "%,.0f bbl"),
+    "decline_rate_m1_to_m6": "%.3f",
+    "oil_per_perf_ft_m1": "%.3f bbl",
+}
 
 
-def answer(benchmarks: Benchmarks) -> Column:
-    """The text for a row of ``with_forecast``; null for a command or a blank message."""
+def answer(importances: Mapping[str, float], benchmarks: Benchmarks) -> Column:
+    """The text for a request with its forecast and estimates; null for a command or a blank."""
     route = F.col("route")
     question = F.format_string("To forecast this well I still need: %s.", "missing_fields")
     return (
-        F.when(F.col(PREDICTED).isNotNull(), _explained_forecast(benchmarks))
+        F.when(F.col(PREDICTED).isNotNull(), explained_forecast(importances, benchmarks))
         .when(route == routing.PREDICT, _NO_MODEL)
         .when(route == routing.ASK_MISSING, F.concat(question, F.lit(" Could you add that?")))
         .otherwise(mapped(route, _FIXED_ANSWERS))
     )
 
 
-def _explained_forecast(benchmarks: Benchmarks) -> Column:
+def explained_forecast(importances: Mapping[str, float], benchmarks: Benchmarks) -> Column:
+    """The forecast, the field around it, what was stated and derived, and what the model uses."""
     barrels = F.col(PREDICTED)
     headline = F.format_string(
         "I forecast about %,.0f bbl (%.1fK bbl) of oil in the first year, which would rank %s.",
@@ -83,23 +92,34 @@ def _explained_forecast(benchmarks: Benchmarks) -> Column:
     context = (
         f"For comparison, the median well makes {benchmarks.p50:,.0f} bbl, half of all wells make "
         f"{benchmarks.p25:,.0f} to {benchmarks.p75:,.0f} bbl, "
-        f"and one in ten exceeds {benchmarks.p90:,.0f} bbl."
+        f"and one in ten exceeds {benchmarks.p90:,.0f} bbl. The field's mean is "
+        f"{benchmarks.mean:,.0f} bbl and its maximum {benchmarks.maximum:,.0f} bbl."
+    )
+    leading = "; ".join(
+        f"{_FEATURE_PHRASES.get(name, name)} (importance {importance:.3f})"
+        for name, importance in leading_features(importances).items()
     )
-    stated = [
-        F.when(F.col(name).isNotNull(), F.format_string(f"{_FEATURE_PHRASES[name]} {form}", name))
-        for name, form in _VALUE_FORMATS.items()
-    ]
-    leading = F.transform(F.split("top_features", ","), lambda name: mapped(name, _FEATURE_PHRASES))
     return F.concat_ws(
         "\n",
         headline,
         F.lit(context),
-        F.format_string("You told me: %s.", F.concat_ws("; ", *stated)),
-        F.format_string("The model leans most on: %s.", F.array_join(leading, "; ")),
+        _listed("You told me", _VALUE_FORMATS),
+        _listed("From that I derived", _DERIVED_FORMATS),
+        F.lit(f"The model leans most on: {leading}."),
         _caveats(),
     )
 
 
+def _listed(opening: str, formats: Mapping[str, str]) -> Column:
+    """A sentence with those of the features that have a value; null if none has."""
+    values = [
+        F.when(F.col(name).isNotNull(), F.format_string(f"{_FEATURE_PHRASES[name]} {form}", name))
+        for name, form in formats.items()
+    ]
+    sentence = F.format_string(f"{opening}: %s.", F.concat_ws("; ", *values))
+    return F.when(any_of(F.isnotnull(name) for name in formats), sentence)
+
+
 def _caveats() -> Column:
     history = F.when(
         F.col(EARLY_OIL[0]) > 0, "Months 4 to 6 were estimated from a typical decline."

@@ -3,71 +3,76 @@
 The whole message is searched. A parameter that it gives two different values is left out.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spudcast.advisor import quantities, replies, routing
+from spudcast.advisor.glossary import OIL_FIELD_ENGLISH, Glossary
+from spudcast.advisor.quantities import any_term
+from spudcast.columns import GEOLOGY
 from spudcast.functions.numeric import any_of, percent
-from spudcast.functions.text import either
 from spudcast.operators.reshape import aggregate_each, computed_once
 from spudcast.operators.sizes import spread
 
+_NO_JOINING_WORD = r"(?!(?i:and|with|at|in|of|for|using)\b)"
 # Capitalised words, as in "Lower Alder", "Alder A, B" or "Alder (North Pool)".
-_PROPER_WORD = r"\p{Lu}[\p{L}\d-]*+"
+_PROPER_WORD = rf"{_NO_JOINING_WORD}\p{{Lu}}[\p{{L}}\d-]*+"
 _PROPER_NAME = rf"{_PROPER_WORD}(?: {_PROPER_WORD})*+(?:, \p{{Lu}}(?=[,.]|$))?(?: \([^()]*+\))?"
 # Words in any case up to a mark or a joining word, as in "upper bench 2".
-_FURTHER_WORD = r" (?!(?:and|with|at|in|of|for|using)\b)\p{L}++"
-_LOOSE_NAME = rf"\p{{L}}[\p{{L}}\d-]*+(?:{_FURTHER_WORD})*+(?: \d\b(?!,\d))?"
-_NAME_PATTERNS = {
-    "reservoir": (
-        rf"(?i:\b(?:in|targeting) the(?<!landed in the|landing in the)) ({_PROPER_NAME})",
-        rf"(?i)\b(?:reservoir|formation)(?: is(?: the)?|:) ({_LOOSE_NAME})",
-    ),
-    "landing_zone": (
-        rf"(?i)\b(?:land(?:ed|ing) in|landing zone(?: is|:)?)(?: the)? ({_LOOSE_NAME})",
-    ),
-}
-_GREETING = r"(?i)\A\W*(?:hi|hello|hey|hola|thanks?|(?:good )?(?:morning|afternoon|evening))\b"
+_FURTHER_WORD = rf" {_NO_JOINING_WORD}\p{{L}}++"
+_LOOSE_NAME = rf"\p{{L}}[\p{{L}}\d-]*+(?:{_FURTHER_WORD})*+(?: \d\b(?![,. ]\d))?"
+_RESERVOIR_CUE = r"\b(?:(?:reservoir|formation)(?: is|:)|targeting)(?: the)? "
+_ZONE_CUE = r"\b(?:land(?:ed|ing) in|landing zone(?: is|:)?)(?: the)? "
+_PLACE = rf"(?i:\bin the(?<!landed in the|landing in the)) ({_PROPER_NAME})"
+
+FROM_REPLY, FROM_MESSAGE = "reply", "message"
 
 # A reply that differs from the message by no more than this share has only rounded it.
 _ROUNDING = 0.001
 
 
-def extract_parameters(requests: DataFrame, known_reservoirs: Sequence[str] = ()) -> DataFrame:
+def extract_parameters(requests: DataFrame, glossary: Glossary = OIL_FIELD_ENGLISH) -> DataFrame:
     """One row per request: its ``message_kind`` and its parameters in feet, pounds and barrels.
 
-    ``known_reservoirs`` are recognised wherever they stand; others need wording like "in the ...".
+    The glossary's places are recognised wherever they stand, in any case. Others need wording such
+    as "reservoir: ...", or "in the ..." with capitals in a message that also gives a figure.
     """
-    kind = F.when(routing.is_skipped(), routing.SKIPPED).otherwise(_message_kind())
-    extracted = _with_extracted(spread(requests), F.col("user_message"), known_reservoirs)
+    kind = F.when(routing.is_skipped(), routing.SKIPPED).otherwise(_message_kind(glossary))
+    extracted = _with_extracted(spread(requests), F.col("user_message"), glossary)
     return extracted.select("request_id", kind.alias("message_kind"), "extracted.*").distinct()
 
 
-def with_fallback_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) -> DataFrame:
-    """Replace each missing or malformed ``parser_reply`` by one that is read from the message."""
+def with_fallback_replies(requests: DataFrame, glossary: Glossary = OIL_FIELD_ENGLISH) -> DataFrame:
+    """Replace each missing or malformed ``parser_reply`` by one that is read from the message.
+
+    ``raw_reply`` keeps a malformed reply, and ``parameter_source`` tells which of the two is used.
+    """
     unanswered = F.when(~replies.is_usable(), F.col("user_message"))
     parameters = [F.col("extracted")[name].alias(key) for name, key in replies.REPLY_KEYS.items()]
-    kind = _message_kind()
+    kind = _message_kind(glossary)
     flags = [(kind == flag).alias(flag) for flag in (replies.GREETING, replies.OFF_TOPIC)]
     written = F.to_json(F.struct(*parameters, *flags))
-    reply = F.when(F.isnull("_message"), F.col("parser_reply")).otherwise(written)
-    extracted = _with_extracted(spread(requests), unanswered, known_reservoirs)
-    return extracted.withColumn("parser_reply", reply).select(*requests.columns)
+    falls_back, logged = F.isnotnull("_message"), F.col("parser_reply")
+    changes = {
+        "parser_reply": F.when(falls_back, written).otherwise(logged),
+        "raw_reply": F.when(falls_back, logged),
+        "parameter_source": F.when(falls_back, FROM_MESSAGE).otherwise(FROM_REPLY),
+    }
+    extracted = _with_extracted(spread(requests), unanswered, glossary).withColumns(changes)
+    return extracted.select(*requests.columns, "raw_reply", "parameter_source")
 
 
-def audit_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) -> DataFrame:
+def audit_replies(requests: DataFrame, glossary: Glossary = OIL_FIELD_ENGLISH) -> DataFrame:
     """Per parameter, how often the language model's reply agrees with what the message says."""
     parsed = replies.with_parsed_reply(requests).where(F.col("reply_kind") == replies.HAS_FEATURES)
-    both = _with_extracted(parsed, F.col("user_message"), known_reservoirs)
+    both = _with_extracted(parsed, F.col("user_message"), glossary)
 
     def figures(name: str) -> list[Column]:
         written, replied = F.col("extracted")[name], F.col(name)
-        if name in quantities.MEASURES:
-            same = F.abs(written - replied) <= _ROUNDING * written
-        else:
+        if name in GEOLOGY:
             same = written == replied
+        else:
+            same = F.abs(written - replied) <= _ROUNDING * F.abs(written)
         return [
             F.count_if(same).alias("agreed"),
             F.count_if(~same).alias("differed"),
@@ -80,39 +85,56 @@ def audit_replies(requests: DataFrame, known_reservoirs: Sequence[str] = ()) ->
     return aggregate_each(once, "parameter_name", replies.PARAMETERS, figures)
 
 
-def _message_kind() -> Column:
+def _message_kind(glossary: Glossary) -> Column:
     found = any_of(F.col("extracted")[name].isNotNull() for name in replies.PARAMETERS)
-    greets = F.col("_message").rlike(_GREETING)
+    greets = F.col("_lowered").rlike(rf"\A\W*+{any_term(glossary.greetings)}")
     kind = F.when(found, replies.HAS_FEATURES).when(greets, replies.GREETING)
     return kind.otherwise(replies.OFF_TOPIC)
 
 
-def _with_extracted(requests: DataFrame, text: Column, reservoirs: Sequence[str]) -> DataFrame:
-    message = F.col("_message")
-    values = {
-        name: _sole(quantities.amounts(F.col("_stated"), name)) for name in quantities.MEASURES
+def _with_extracted(requests: DataFrame, text: Column, glossary: Glossary) -> DataFrame:
+    def figure(name: str) -> Column:
+        return _sole(F.filter("_stated", lambda statement: statement.parameter == name)["value"])
+
+    places = _places(glossary)
+    values = [(places[n] if n in places else figure(n)).alias(n) for n in replies.PARAMETERS]
+    # Tabs and line ends separate the items of a list; any other white space is just a space.
+    listed = F.regexp_replace(text, r"[\t\n\r]++", "; ")
+    label = any_term(glossary.labels)
+    steps = {
+        "_message": F.regexp_replace(listed, r"\p{IsWhite_Space}++", " "),
+        "_lowered": F.lower("_message"),
+        "_labels": F.regexp_extract_all("_lowered", F.lit(f"{_ZONE_CUE}{label}|({label})")),
+        "_stated": quantities.statements(F.col("_lowered"), glossary),
+        "extracted": F.struct(*values),
     }
-    for name, patterns in _NAME_PATTERNS.items():
-        values[name] = _sole(F.transform(_matches(message, patterns), lambda text: F.upper(text)))
-    if reservoirs:
-        values["reservoir"] = F.coalesce(values["reservoir"], _known_name(message, reservoirs))
-    extracted = F.struct(*[values[name].alias(name) for name in replies.PARAMETERS])
-    steps = {"_message": text, "_stated": quantities.statements(message), "extracted": extracted}
     for name, step in steps.items():
         requests = computed_once(requests, name, step)
     return requests
 
 
-def _known_name(message: Column, names: Sequence[str]) -> Column:
-    [landing_zone] = _NAME_PATTERNS["landing_zone"]
-    elsewhere = F.upper(F.regexp_replace(message, landing_zone, ""))
-    listed = either(name.upper() for name in names)
-    return _sole(_matches(elsewhere, [rf"(?<!\p{{L}})({listed})(?!\p{{L}})"]))
+def _places(glossary: Glossary) -> dict[str, Column]:
+    """The reservoir and the landing zone: a known one if there is any, else by the wording."""
+
+    def known(name: str) -> Column:
+        labels = [label for label, feature in glossary.labels.items() if feature == name]
+        return F.filter("_labels", lambda label: label.isin(labels))
+
+    def after(cue: str, name: str) -> Column:
+        return F.regexp_extract_all("_lowered", F.lit(f"{cue}({name})"))
+
+    somewhere = F.when(F.size("_stated") > 0, F.regexp_extract_all("_message", F.lit(_PLACE)))
+    zones = F.concat(known("landing_zone"), after(_ZONE_CUE, any_term(glossary.labels)))
+    searches = {
+        "reservoir": [known("reservoir"), after(_RESERVOIR_CUE, _LOOSE_NAME), somewhere],
+        "landing_zone": [zones, after(_ZONE_CUE, _LOOSE_NAME)],
+    }
+    return {name: F.upper(_sole(_first_found(ways))) for name, ways in searches.items()}
 
 
-def _matches(text: Column, patterns: Sequence[str]) -> Column:
-    """The first group of every match of any of the patterns."""
-    return F.concat(*[F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns])
+def _first_found(searches: list[Column]) -> Column:
+    """What the first search that found anything has found."""
+    return F.get(F.filter(F.array(*searches), lambda found: F.size(found) > 0), 0)
 
 
 def _sole(values: Column) -> Column:

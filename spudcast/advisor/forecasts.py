@@ -18,7 +18,7 @@ from spudcast.study.target import benchmark_band
 
 FORECAST_COLUMNS = ("run_id", PREDICTED, "benchmark_band", "top_features")
 
-_EXPLAINING_FEATURES = 3
+EXPLAINING_FEATURES = 3
 
 
 def with_model_inputs(routed: DataFrame, transformers: Transformers) -> DataFrame:
@@ -27,37 +27,44 @@ def with_model_inputs(routed: DataFrame, transformers: Transformers) -> DataFram
     A number that the user left out is taken as its saved median, or as 0 if none was saved.
     """
     known = with_estimates(routed.withColumn("stated", F.struct(*PARAMETERS)))
+    return transformers.transform(with_all_features(known), without_median=0.0)
+
+
+def with_all_features(requests: DataFrame) -> DataFrame:
+    """Add as nulls the features that a request never has."""
     never_stated = {
         name: F.lit(None).cast("string" if name in CATEGORICAL_FEATURES else "double")
         for name in FEATURES
-        if name not in known.columns
+        if name not in requests.columns
     }
-    return transformers.transform(known.withColumns(never_stated), without_median=0.0)
+    return requests.withColumns(never_stated)
 
 
 def with_forecast(
     routed: DataFrame, forecaster: Forecaster | None, benchmarks: Benchmarks
 ) -> DataFrame:
-    """Add the ``FORECAST_COLUMNS``; they are null without a model or a complete request."""
+    """Add the ``FORECAST_COLUMNS`` to stored requests. Only complete ones are scored.
+
+    The columns are null for the others, and for all without a model.
+    """
+    nothing = {
+        name: F.lit(None).cast("double" if name == PREDICTED else "string")
+        for name in FORECAST_COLUMNS
+    }
     if forecaster is None:
-        scored = routed.withColumn(PREDICTED, F.lit(None).cast("double"))
-        run_id = top_features = None
-    else:
-        inputs = with_model_inputs(routed, forecaster.transformers)
-        as_given = [f"stated.{name}" if name in PARAMETERS else name for name in routed.columns]
-        scored = forecaster.model.predict(inputs).select(*as_given, PREDICTED)
-        run_id, top_features = forecaster.run_id, _top_features(forecaster.model.importances)
-    facts = (
-        F.lit(run_id).cast("string"),
-        F.col(PREDICTED),
-        benchmark_band(F.col(PREDICTED), benchmarks),
-        F.lit(top_features).cast("string"),
-    )
+        return routed.withColumns(nothing)
     complete = F.col("route") == PREDICT
-    return scored.withColumns(
-        {name: F.when(complete, fact) for name, fact in zip(FORECAST_COLUMNS, facts, strict=True)}
+    inputs = with_model_inputs(routed.where(complete), forecaster.transformers)
+    scored = forecaster.model.predict(inputs).select(
+        *[f"stated.{name}" if name in PARAMETERS else name for name in routed.columns],
+        F.lit(forecaster.run_id),
+        PREDICTED,
+        benchmark_band(F.col(PREDICTED), benchmarks),
+        F.lit(",".join(leading_features(forecaster.model.importances))),
     )
+    return routed.where(~complete).withColumns(nothing).union(scored)
 
 
-def _top_features(importances: Mapping[str, float]) -> str:
-    return ",".join(by_importance(importances)[:_EXPLAINING_FEATURES])
+def leading_features(importances: Mapping[str, float]) -> dict[str, float]:
+    """The few features that an explanation names, the most important first."""
+    return {name: importances[name] for name in by_importance(importances)[:EXPLAINING_FEATURES]}

@@ -1,41 +1,72 @@
-"""What each conversation remembers: the turns since it was last cleared."""
+"""What each conversation remembers: the turns since it was last cleared.
+
+An event has a moment and counts of ``clears``, ``user_turns`` and ``assistant_turns``. A whole
+history therefore condenses into two events, its clears and its turns, to which new ones are added.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spudcast.advisor import routing
-from spudcast.operators.joins import lookup
+from spudcast.operators.joins import lookup, restrict
+from spudcast.sources.scratch import stage
+
+_COUNTS = ("clears", "user_turns", "assistant_turns")
 
 
 def session_events(requests: DataFrame) -> DataFrame:
     """What each request does to its session's history, without its texts. Works on a stream too."""
     is_turn = ~routing.is_skipped()
-    return requests.select(
-        "session_id",
-        "sent_at",
-        "request_id",
-        routing.is_command().alias("clears"),
-        is_turn.alias("user_turn"),
-        (is_turn & F.col("parser_reply").isNotNull()).alias("assistant_turn"),
-    )
+    effects = (routing.is_command(), is_turn, is_turn & F.col("parser_reply").isNotNull())
+    counts = [effect.cast("bigint").alias(name) for name, effect in zip(_COUNTS, effects)]
+    return requests.select("session_id", "sent_at", "request_id", *counts)
 
 
 def session_histories(events: DataFrame) -> DataFrame:
     """One row per session from its distinct events: its clears and the turns after the last.
 
-    Two aggregations take the place of a window, so a scripted session may be of any length.
+    ``cleared`` and ``last_turn`` tell when those were. Two aggregations take the place of a window,
+    so a scripted session may be of any length.
     """
     moment = F.struct("sent_at", "request_id")
-    last_clears = events.where("clears").groupBy("session_id").agg(F.max(moment).alias("cleared"))
-    remembered = F.col("cleared").isNull() | (moment > F.col("cleared"))
-    user_turn = remembered & F.col("user_turn")
-    return (
-        lookup(events, last_clears, ["session_id"])
-        .groupBy("session_id")
-        .agg(
-            F.count_if("clears").alias("clears"),
-            F.count_if(user_turn).alias("user_turns"),
-            F.count_if(remembered & F.col("assistant_turn")).alias("assistant_turns"),
-            F.max(F.when(user_turn, moment))["request_id"].alias("last_request_id"),
-        )
-    )
+    clearing = events.where("clears > 0").groupBy("session_id").agg(F.max(moment).alias("cleared"))
+    remembered = (F.col("user_turns") > 0) & (F.isnull("cleared") | (moment > F.col("cleared")))
+    turns = [F.sum(F.when(remembered, F.col(n)).otherwise(0)).alias(n) for n in _COUNTS[1:]]
+    last_turn = F.max(F.when(remembered, moment)).alias("last_turn")
+    sessions = lookup(events, clearing, ["session_id"]).groupBy("session_id", "cleared")
+    return sessions.agg(F.sum("clears").alias("clears"), *turns, last_turn)
+
+
+def updated_histories(
+    histories: DataFrame, arrived: DataFrame, all_events: Callable[[], DataFrame]
+) -> DataFrame:
+    """The new histories of the sessions in which events have ``arrived``.
+
+    Old events are read only for a clear that comes late and falls among turns already counted, and
+    then only those since. The range of ids and of times lets Spark skip the files of the rest.
+    """
+    lowest, highest = arrived.agg(F.min("session_id"), F.max("session_id")).first()
+    nearby = histories.where(F.col("session_id").between(lowest, highest))
+    before = stage(restrict(nearby, arrived.select("session_id")))
+    clears = before.selectExpr("session_id", "cleared.*", "clears", "0", "0")
+    turns = before.selectExpr("session_id", "last_turn.*", "0", *_COUNTS[1:])
+    events = arrived.union(clears).union(turns)
+
+    moment = F.struct("sent_at", "request_id")
+    latest = arrived.where("clears > 0").groupBy("session_id").agg(F.max(moment).alias("late"))
+    late = stage(latest.join(before, "session_id").where("late < last_turn").select(latest.columns))
+    if not late.isEmpty():
+        since = F.col("sent_at") >= late.agg(F.min("late.sent_at")).scalar()
+        recent_turns = all_events().where(since).where("clears = 0")
+        recounted = restrict(recent_turns, late.select("session_id"))
+        settled = lookup(events, late, ["session_id"]).where("clears > 0 OR late IS NULL")
+        events = settled.drop("late").union(recounted)
+    return session_histories(events)
+
+
+def summary(histories: DataFrame) -> DataFrame:
+    """Each session's counts, and the request of its last remembered turn."""
+    last_request = F.col("last_turn.request_id").alias("last_request_id")
+    return histories.select("session_id", *_COUNTS, last_request)

@@ -1,100 +1,84 @@
-"""Finding the measures that a message states, and converting them to feet, pounds and barrels.
+"""Finding the figures that a message states, and converting them to feet, pounds and barrels.
 
-A quantity counts when it stands next to the name of a measure, before or after it, and carries a
-fitting unit or none. Ranges ("8-10") and rates ("900 lbs/ft") are not quantities.
+A message is read once from left to right, so each number and each name serves one statement at
+most. A quantity counts when it stands next to the name of a measure, before or after it, with a
+fitting unit or none, or when its unit alone points to a measure. Ranges ("8 to 10") and rates
+("900 lbs/ft") give no value.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spudcast.functions.text import either, mapped, to_number
+from spudcast.advisor.glossary import Glossary
+from spudcast.functions.text import mapped
 
-
-@dataclass(frozen=True)
-class Dimension:
-    """The units and multiples that a kind of quantity is written in, as factors to the model's."""
-
-    units: Mapping[str, float]
-    multiples: Mapping[str, float]
-
-    def amount(self, number: Column, multiple: Column, unit: Column) -> Column:
-        """The quantity in the model's unit; null if its own belongs to another dimension."""
-        times = mapped(multiple, {"": 1.0, **self.multiples})
-        size = mapped(unit, {"": 1.0, **self.units})
-        return F.round(to_number(F.replace(number, F.lit(","))) * times * size, 2)
-
-
-_FEET_PER_METRE = 1 / 0.3048
-_POUNDS_PER_KILOGRAM = 1 / 0.45359237
-_MULTIPLES = {"k": 1e3, "thousand": 1e3, "mm": 1e6, "million": 1e6}
-
-# A lone M is a metre in "3000 m", a million in "12M lbs" and a thousand in "50 Mbbl".
-LENGTH = Dimension(
-    {
-        **dict.fromkeys(("ft", "foot", "feet", "'"), 1.0),
-        **dict.fromkeys(("m", "meter", "metre"), _FEET_PER_METRE),
-        "mile": 5280.0,
-    },
-    {"k": 1e3, "thousand": 1e3, "m": _FEET_PER_METRE},
-)
-MASS = Dimension(
-    {
-        **dict.fromkeys(("lb", "pound"), 1.0),
-        "ton": 2000.0,
-        "kg": _POUNDS_PER_KILOGRAM,
-        "tonne": 1000 * _POUNDS_PER_KILOGRAM,
-    },
-    {**_MULTIPLES, "m": 1e6},
-)
-VOLUME = Dimension(
-    {"bbl": 1.0, "barrel": 1.0, "bo": 1.0, "gal": 1 / 42, "gallon": 1 / 42, "m3": 6.28981077},
-    {**_MULTIPLES, "m": 1e3},
+# Thousands may be set off by commas or by spaces. A dash is a sign unless it follows a word.
+_NUMBER = (
+    r"(?=[-−\d])(?<![\w.])(?<!\d,)[-−]?+"
+    r"(?>\d{1,3}(?:,\d{3}(?!\d))+|\d{1,3}(?: \d{3}(?!,?\d))+|\d+)(?:\.\d++)?+(?!,\d)"
 )
-
-# Each measure's dimension, and what users call it.
-MEASURES = {
-    "total_proppant": (MASS, ("proppant", "sand")),
-    "total_fluid": (VOLUME, ("fluid", "slickwater")),
-    "perforated_interval": (LENGTH, ("perforated", "perforations", "perf", "perfs")),
-    "lateral_length": (LENGTH, ("lateral",)),
-    "oil_month_1": (VOLUME, ("month 1", "month one", "first month", "first-month", "1st month")),
-    "oil_month_2": (VOLUME, ("month 2", "month two", "second month", "second-month", "2nd month")),
-    "oil_month_3": (VOLUME, ("month 3", "month three", "third month", "third-month", "3rd month")),
-}
-
-_NAME = either(name for _, names in MEASURES.values() for name in names)
-_UNIT = either([*LENGTH.units, *MASS.units, *VOLUME.units, "bopd", "mcf", "day", "stage", "%"])
-_QUANTITY = (
-    r"(?=\d)(?<![\w.])(?<!\d[,-])(?<number>(?>\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?+)(?![-,]\d)"
-    rf"(?>(?:\s*+(?<multiple>{either(MASS.multiples)}))?(?:[\s-]*+(?<unit>{_UNIT})s?)?(?!\w))"
-    r"(?!\s*+(?:/|per\b))"
-)
-_BEFORE_NAME = "of|in|the|total|gross|frac|oil|long"
-_AFTER_NAME = "length|interval|volume|oil|production|of|is|was|at|made|produced|about|around"
-_STATEMENTS = (
-    rf"(?i)(?=\d)(?<!month ){_QUANTITY}(?:\s++(?:{_BEFORE_NAME})\b)*+\s++(?<name>{_NAME})\b",
-    rf"(?i)\b(?<name>{_NAME})\b(?:\s++(?:{_AFTER_NAME})\b)*+[\s:=~]*+{_QUANTITY}",
-)
-
-
-def statements(message: Column) -> Column:
-    """Every stated quantity as four texts: the measure's name, the number, multiple and unit."""
-
-    def matches(pattern: str) -> Column:
-        def parts(match: Column) -> Column:
-            joined = F.regexp_replace(match, pattern, "${name};${number};${multiple};${unit}")
-            return F.split(F.lower(joined), ";")
-
-        return F.transform(F.regexp_extract_all(message, F.lit(pattern), 0), parts)
-
-    return F.concat(*map(matches, _STATEMENTS))
-
-
-def amounts(stated: Column, measure: str) -> Column:
-    """What each of a message's ``statements`` about one measure comes to."""
-    dimension, names = MEASURES[measure]
-    own = F.filter(stated, lambda parts: parts[0].isin(*names))
-    return F.transform(own, lambda parts: dimension.amount(parts[1], parts[2], parts[3]))
+_WORD_CHARACTER = r"[\p{L}\d]"
+
+
+def any_term(terms: Iterable[str]) -> str:
+    """A pattern for the longest of the terms that is not part of a longer word."""
+    choices = [
+        re.escape(term) + (f"(?!{_WORD_CHARACTER})" if term[-1].isalnum() else "")
+        for term in sorted(set(terms), key=lambda term: (-len(term), term))
+    ]
+    if not choices:
+        return "(?!)"
+    return rf"(?:(?<!\p{{L}})|(?!\p{{L}}))(?>{'|'.join(choices)})"
+
+
+def statements(message: Column, glossary: Glossary) -> Column:
+    """Each ``parameter`` and ``value`` in a message, which is lower-case and singly spaced."""
+    name, label = any_term(glossary.names), any_term(glossary.labels)
+    base_units = sorted({meaning.base_unit for meaning in glossary.names.values()})
+    stated = "|".join(_statement(glossary, base_unit) for base_unit in base_units)
+    # What states nothing is consumed too, so that no part of it is mistaken for a figure or a name.
+    scan = rf"(?<!{_WORD_CHARACTER})(?:{label}|({stated})|{name}|month \d+|{_NUMBER})"
+    found = F.array_remove(F.regexp_extract_all(message, F.lit(scan), 1), "")
+    parts = F.transform(found, lambda statement: _parts(statement, glossary))
+    return F.transform(parts, lambda statement: _meaning(statement, glossary))
+
+
+def _statement(glossary: Glossary, base_unit: str) -> str:
+    """A pattern for a quantity or range of one dimension, with the name before or after it."""
+    own_units = {term for term, unit in glossary.units.items() if unit.base_unit == base_unit}
+    name = any_term(term for term, what in glossary.names.items() if what.base_unit == base_unit)
+    unit, any_unit = (f"[ -]?{any_term(terms)}" for terms in (own_units, glossary.units))
+    amount = f"{_NUMBER}(?: ?{any_term(glossary.scales)})?+"
+    other_end = f"{amount}(?=(?:{unit})?+(?!{any_unit}))"
+    figure = (
+        f"(?>between {amount}(?:{unit})? and {other_end}"
+        f"|{amount}(?:(?:{unit})? ?{any_term(glossary.range_joiners)} ?{other_end})?)"
+    )
+    ends = rf"(?!{_WORD_CHARACTER}|{any_unit}| ?/| per\b)"
+    between = f"(?: ?{any_term(set(glossary.fillers) - {'between'})})*+ ?"
+    name_first = rf"{name}(?:-| - )?{between}{figure}(?:{unit})?+{ends}"
+    # A name that goes on to a figure of its own, as in "lateral: 9500", is not about this one.
+    named = rf"{between}{name}(?!(?: ?[:=]| is| was| made) ?[-−\d])"
+    return f"{name_first}|{figure}(?:{unit}{ends}(?:{named})?|{ends}{named})"
+
+
+def _parts(statement: Column, glossary: Glossary) -> Column:
+    """A statement's name, number, scale and unit. Of a range, only the name."""
+    name, scale, unit = map(any_term, (glossary.names, glossary.scales, glossary.units))
+    single = rf"\A(?:\D*?({_NUMBER})(?: ?({scale}))?+(?:[ -]?({unit}))?+\D*+\z|.*)"
+    quantity = F.regexp_replace(F.regexp_replace(statement, name, "_"), single, "$1;$2;$3")
+    return F.array_prepend(F.split(quantity, ";"), F.regexp_extract(statement, name, 0))
+
+
+def _meaning(parts: Column, glossary: Glossary) -> Column:
+    name, number, scale, unit = (parts[place] for place in range(4))
+    meanings = {**glossary.units, **glossary.names}
+    parameters = {term: what.parameter for term, what in meanings.items() if what.parameter}
+    parameter = mapped(F.when(name != "", name).otherwise(unit), parameters)
+    size = mapped(unit, {term: what.factor for term, what in glossary.units.items()}, 1.0)
+    value = F.translate(number, "−, ", "-").try_cast("double") * mapped(scale, glossary.scales, 1.0)
+    finite = F.when(F.abs(value * size) < float("inf"), F.round(value * size, 2))
+    return F.struct(parameter.alias("parameter"), finite.alias("value"))

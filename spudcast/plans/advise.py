@@ -1,16 +1,20 @@
 """The advisor job: one answer for every logged request."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spudcast.advisor import answers, extraction, forecasts, replies, routing
+from spudcast.advisor.briefs import briefs
+from spudcast.advisor.estimates import with_estimates
+from spudcast.advisor.glossary import OIL_FIELD_ENGLISH
 from spudcast.config import Config
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.session import run_side_by_side
 from spudcast.sources.files import require_apart
 from spudcast.sources.scratch import stage
-from spudcast.sources.tables import read_as, write_tables
+from spudcast.sources.tables import read_as, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -21,22 +25,48 @@ def advise(
     """Route, forecast and explain the requests at ``source``; return the written answers.
 
     The model is that of ``run_id``, or else of the experiment's best run. ``folder`` receives the
-    ``answers`` and the ``unparsed_replies``.
+    ``answers`` and the ``unparsed_replies``, also those for which the message was read instead.
     """
     require_apart(spark, source, folder)
-    requests = read_as(spark, source, "advisor_requests")
-    if config.read_messages:
-        requests = extraction.with_fallback_replies(requests, config.known_reservoirs)
-    parsed = routing.route_requests(requests, *replies.PARAMETERS, replies.raw_reply())
-    loads = [lambda: Forecaster.chosen(spark, config, run_id), lambda: stage(parsed)]
-    forecaster, routed = run_side_by_side(spark, loads)
-
+    forecaster, routed = _routed_requests(spark, config, source, run_id)
     answered = forecasts.with_forecast(routed.drop("raw_reply"), forecaster, config.benchmarks)
+    answer = answers.answer(_importances(forecaster), config.benchmarks)
     outputs = {
-        "answers": lambda: answered.withColumn("answer", answers.answer(config.benchmarks)),
+        "answers": lambda: with_estimates(answered).withColumn("answer", answer),
         "unparsed_replies": lambda: replies.unparsed(routed),
     }
     written = write_tables(spark, outputs, folder)
     if unparsed := written["unparsed_replies"].count():
         log.warning("%d replies were not JSON; their text is kept under %s", unparsed, folder)
     return written["answers"]
+
+
+def write_briefs(
+    spark: SparkSession, config: Config, source: str, output: str, run_id: str | None = None
+) -> DataFrame:
+    """Write and return the facts behind every forecast, for whoever is to explain it."""
+    require_apart(spark, source, output)
+    forecaster, routed = _routed_requests(spark, config, source, run_id)
+    answered = forecasts.with_forecast(routed, forecaster, config.benchmarks)
+    return write_table(briefs(answered, _importances(forecaster), config.benchmarks), output)
+
+
+def _routed_requests(
+    spark: SparkSession, config: Config, source: str, run_id: str | None
+) -> tuple[Forecaster | None, DataFrame]:
+    """The model, if any, and the staged requests with their routes and parameters."""
+    requests = read_as(spark, source, "advisor_requests")
+    if not config.read_messages:
+        parsed = routing.route_requests(requests, *replies.PARAMETERS, replies.raw_reply())
+        loads = [lambda: Forecaster.chosen(spark, config, run_id), lambda: stage(parsed)]
+        return tuple(run_side_by_side(spark, loads))
+    glossary = OIL_FIELD_ENGLISH.with_reservoirs(config.known_reservoirs)
+    if forecaster := Forecaster.chosen(spark, config, run_id):
+        glossary = glossary.with_classes(forecaster.transformers.encoder)
+    completed = extraction.with_fallback_replies(requests, glossary)
+    parsed = routing.route_requests(completed, *replies.PARAMETERS, "raw_reply", "parameter_source")
+    return forecaster, stage(parsed)
+
+
+def _importances(forecaster: Forecaster | None) -> Mapping[str, float]:
+    return forecaster.model.importances if forecaster else {}

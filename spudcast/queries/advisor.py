@@ -5,16 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spudcast.advisor import estimates, extraction, forecasts, replies, routing
+from spudcast.advisor import estimates, extraction, forecasts, replay, replies, routing
+from spudcast.advisor.glossary import OIL_FIELD_ENGLISH, Glossary
 from spudcast.columns import FEATURES
-from spudcast.evaluation.forecaster import shared_transformers
+from spudcast.evaluation.forecaster import Forecaster, shared_transformers
 from spudcast.evaluation.metrics import PREDICTED
-from spudcast.plans.advise import advise
+from spudcast.features.encoder import Encoder
+from spudcast.plans.advise import advise, write_briefs
 from spudcast.production.wells import production_features
-from spudcast.queries.inputs import clean_reports, scoring_config
+from spudcast.queries.inputs import clean_reports, raw_wells, scoring_config
+from spudcast.session import run_side_by_side
 from spudcast.sources.run_store import RunStore
 from spudcast.sources.scratch import scratch_path
-from spudcast.sources.tables import read_table, table_path, write_table
+from spudcast.sources.tables import read_table, small_table, table_path, write_table
 
 _OUTCOME = ("request_id", "route", "missing_fields", *forecasts.FORECAST_COLUMNS)
 
@@ -26,7 +29,7 @@ def advisor_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def advisor_forecasts_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """The advisor job, reading the message itself where the language model wrote no JSON."""
-    return _answers(spark, folder, read_messages=True).select(*_OUTCOME)
+    return _answers(spark, folder, read_messages=True).select(*_OUTCOME, "parameter_source")
 
 
 def write_forecast_explanations(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +38,12 @@ def write_forecast_explanations(spark: SparkSession, folder: str) -> DataFrame:
     return answers.select("request_id", "session_id", "route", PREDICTED, "answer")
 
 
+def explanation_briefs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each forecast's stated and derived features, leading importances and field benchmarks."""
+    source, output = table_path(folder, "advisor_requests"), scratch_path(spark, "briefs")
+    return write_briefs(spark, scoring_config(spark, folder), source, output)
+
+
 def parse_advisor_replies(spark: SparkSession, folder: str) -> DataFrame:
     """The language model's replies as typed parameters; the written table keeps unparsed text."""
     parsed = replies.parse_replies(_requests(spark, folder))
@@ -63,12 +72,18 @@ def build_request_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_parameters_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The well parameters in each user's own words, converted to feet, pounds and barrels."""
-    return extraction.extract_parameters(_requests(spark, folder))
+    return extraction.extract_parameters(_requests(spark, folder), _glossary(spark, folder))
+
+
+def read_free_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The parameters in freely worded messages without a reply, read by the folder's glossary."""
+    glossary = OIL_FIELD_ENGLISH.with_terms(read_table(spark, folder, "message_terms"))
+    return extraction.extract_parameters(read_table(spark, folder, "advisor_messages"), glossary)
 
 
 def audit_parser_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Per parameter, how often the language model dropped, changed or invented a value."""
-    return extraction.audit_replies(_requests(spark, folder))
+    return extraction.audit_replies(_requests(spark, folder), _glossary(spark, folder))
 
 
 def serving_estimate_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +91,20 @@ def serving_estimate_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.backtest(production_features(clean_reports(spark, folder)))
 
 
+def advisor_accuracy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The advisor's errors on real wells with 0 to 3 months of oil, with gaps as 0 or medians."""
+    config = scoring_config(spark, folder)
+    loads = [lambda: Forecaster.chosen(spark, config), lambda: raw_wells(spark, folder)]
+    forecaster, wells = run_side_by_side(spark, loads)
+    if forecaster is None:
+        return small_table(spark, [], replay.ACCURACY)
+    return replay.accuracy_by_months_known(wells, forecaster)
+
+
+def _glossary(spark: SparkSession, folder: str) -> Glossary:
+    return OIL_FIELD_ENGLISH.with_classes(Encoder.load(spark, table_path(folder, "saved_encoders")))
+
+
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "advisor_requests")
 

@@ -39,6 +39,9 @@ SCHEMAS = {
     "advisor_requests": """
         request_id bigint, session_id bigint, sent_at timestamp_ntz,
         user_message string, parser_reply string""",
+    "advisor_messages": "request_id bigint, sent_at timestamp_ntz, user_message string",
+    "message_terms": """
+        term string, term_kind string, parameter_name string, base_unit string, factor double""",
     "training_runs": """
         run_id string, experiment_name string, run_status string, model_name string,
         algorithm_name string, started_at timestamp_ntz, ended_at timestamp_ntz,

@@ -7,7 +7,6 @@ from spudcast.advisor import forecasts, history, replies, routing
 from spudcast.config import Benchmarks
 from spudcast.evaluation.forecaster import Forecaster
 from spudcast.evaluation.metrics import PREDICTED
-from spudcast.operators.joins import restrict
 from spudcast.sources.scratch import stage
 from spudcast.streaming.feed import Feed, add_stateful, once
 
@@ -52,15 +51,19 @@ def track_sessions(feed: Feed) -> DataFrame:
 
     A late reset can fall between any two earlier turns, so all of them must be kept. They are
     kept in the ``events`` table, which has room for a session of any length, and not as state.
+    That table is read only when such a reset comes.
     """
     events = feed.append_table("events")
     histories = feed.keyed_table("histories", ["session_id"])
 
     def apply(name: str, arrived: DataFrame) -> None:
         add_stateful(events, name, arrived)
-        touched = restrict(events.read(), events.read_batch(name).select("session_id"))
-        histories.add(name, history.session_histories(touched))
+        stored = events.read_batch(name)
+        if histories.batches():
+            histories.add(name, history.updated_histories(histories.read(), stored, events.read))
+        else:
+            histories.add(name, history.session_histories(stored))
         histories.compact()
 
     feed.run(once(history.session_events(feed.rows("advisor_requests")), ["request_id"]), apply)
-    return histories.read()
+    return history.summary(histories.read())

@@ -1,12 +1,19 @@
 """All messages and replies in this file are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
-from spudcast.advisor import estimates, extraction, replies, routing
+from spudcast.advisor import estimates, extraction, history, replies, routing
+from spudcast.advisor.forecasts import with_forecast
+from spudcast.advisor.glossary import OIL_FIELD_ENGLISH
 from spudcast.columns import EARLY_OIL
 from spudcast.config import Config
+from spudcast.evaluation.forecaster import Forecaster
 from spudcast.plans.advise import advise
 from spudcast.queries import advisor
+from spudcast.queries.inputs import raw_wells, scoring_config
 from spudcast.sources.tables import small_table, table_path
 from tests.oilfield import numbered, request
 from tests.support import data_folder, frame, write_folder
@@ -46,6 +53,25 @@ MESSAGES = {
     "notes " * 3000 + "month 1 made 0 bbl": {"oil_month_1": 0},
     "Either a 5,000 ft lateral or a 10,000 ft lateral": {},
     "8-10 MM lbs of sand, or proppant at 900 lbs/ft; month 12 made 40 bbl; lateral 5 lbs": {},
+    "A -9500 ft lateral with -5 MM lbs of sand": {"lateral_length": -9500, "total_proppant": -5e6},
+    "8 to 10 million lbs of proppant, lateral between 9,000 and 9,500 ft, fluid 1k or 2k bbl": {},
+    "9 500 ft lateral; month 3 5\xa0160 bbl": {"lateral_length": 9500, "oil_month_3": 5160},
+    **dict.fromkeys(
+        ["lateral 9500 proppant 8000000 fluid 200000", "9500 lateral 8000000 sand 200000 fluid"],
+        {"lateral_length": 9500, "total_proppant": 8e6, "total_fluid": 2e5},
+    ),
+    "permit 8800 lateral: 9500 ft - 8MM lbs sand": {"lateral_length": 9500, "total_proppant": 8e6},
+    "What is the price of oil in the United States?": {},
+    "The bank wants collateral 11,500": {},
+    **dict.fromkeys(
+        ["9500 ft lateral in the middle alder", "9500 ft lateral, Middle Alder"],
+        {"lateral_length": 9500, "reservoir": "MIDDLE ALDER"},
+    ),
+    "Cedar Sand 9000 ft lateral, landed in lower alder": {
+        "lateral_length": 9000,
+        "reservoir": "CEDAR SAND",
+        "landing_zone": "LOWER ALDER",
+    },
 }
 
 
@@ -55,12 +81,32 @@ def requests_of(spark, rows):
 
 def test_parameters_are_read_from_messages_in_the_models_units(spark):
     requests = requests_of(spark, [request(message=message) for message in MESSAGES])
-    found = extraction.extract_parameters(requests.union(requests), ["Alder", "Lower Alder"])
+    reservoirs = ["Alder", "Lower Alder", "Middle Alder", "Cedar Sand"]
+    known = OIL_FIELD_ENGLISH.with_reservoirs(reservoirs)
+    found = extraction.extract_parameters(requests.union(requests), known)
     stated = [
         {name: row[name] for name in replies.PARAMETERS if row[name] is not None}
         for row in sorted(found.collect())
     ]
-    assert stated == list(MESSAGES.values())
+    assert dict(zip(MESSAGES, stated, strict=True)) == MESSAGES
+
+
+def test_a_table_of_terms_extends_what_is_understood(spark, tmp_path):
+    terms = [
+        ("horizontal section", "name", "lateral_length", "ft", 1.0),
+        ("depth", "name", "none", "ft", 1.0),
+        ("ft", "unit", "lateral_length", "ft", 1.0),
+        ("short tons", "unit", "total_proppant", "lbs", 2000.0),
+        ("alder bench 2", "label", "landing_zone", "none", 1.0),
+    ]
+    names = ["term", "term_kind", "parameter_name", "base_unit", "factor"]
+    message = "Depth 8000 ft\tALDER  BENCH 2 300 short tons 9 050-ft horizontal section"
+    tables = {
+        "message_terms": [dict(zip(names, term)) for term in terms],
+        "advisor_messages": [{"request_id": 1, "user_message": message}],
+    }
+    [row] = advisor.read_free_messages(spark, write_folder(tmp_path, tables)).collect()
+    assert list(filter(None, row)) == [1, "features", 600_000, 9050, "ALDER BENCH 2"]
 
 
 def test_messages_without_a_well_are_told_apart(spark):
@@ -119,6 +165,67 @@ def test_every_route_gets_a_fitting_answer(spark, odd_folder):
             assert f"about {row.predicted_bbl:,.0f} bbl" in row.answer
 
 
+def test_a_brief_holds_what_was_stated_derived_and_important(spark, odd_folder):
+    forecasts = advisor.advisor_forecasts(spark, odd_folder).dropna(subset="run_id").collect()
+    estimated = advisor.derive_request_features(spark, odd_folder)
+    derived = {row[0]: row[1:] for row in estimated.collect()}
+    briefs = advisor.explanation_briefs(spark, odd_folder).collect()
+    for row, forecast in zip(sorted(briefs), sorted(forecasts), strict=True):
+        assert (row.request_id, row.predicted_bbl) == (forecast.request_id, forecast.predicted_bbl)
+        assert tuple(row[name] for name in estimates.ESTIMATED) == derived[row.request_id]
+        assert ",".join(row[f"top_feature_{rank}"] for rank in "123") == forecast.top_features
+        assert all(f"{row[f'top_importance_{rank}']:.3f}" in row.brief for rank in "123")
+        assert ("derived" in row.brief) == (row.cum_oil_3mo is not None)
+        assert "100,200" in row.brief and "534,000" in row.brief and "null" not in row.brief
+
+
+def test_replayed_wells_get_the_forecasts_that_their_requests_would(spark, odd_folder):
+    wells = raw_wells(spark, odd_folder).where("cum_oil_12mo > 0")
+    wells = wells.dropna(subset=list(routing.REQUIRED))
+    config = scoring_config(spark, odd_folder)
+    asked = wells.select(*replies.PARAMETERS, "cum_oil_12mo", F.lit("predict").alias("route"))
+    asked = asked.withColumn("oil_month_3", F.lit(None).cast("double"))
+    rows = with_forecast(asked, Forecaster.chosen(spark, config), config.benchmarks).toPandas()
+    misses = rows.predicted_bbl - rows.cum_oil_12mo
+
+    found = {row[:2]: row for row in advisor.advisor_accuracy_backtest(spark, odd_folder).collect()}
+    assert len(found) == 8 and {row.wells for row in found.values()} == {len(rows)}
+    by_zero, by_median = found[2, "zero"], found[2, "median"]
+    assert (by_zero.mae, by_zero.mean_error) == pytest.approx((misses.abs().mean(), misses.mean()))
+    assert by_median.mae != by_zero.mae
+
+
+def test_the_fallback_knows_the_models_reservoirs_and_keeps_bad_replies(spark, tmp_path):
+    folder = data_folder("sf0.001")
+    config = replace(scoring_config(spark, folder), read_messages=True)
+    classes = Forecaster.chosen(spark, config).transformers.encoder.classes
+    reservoir = classes.where("feature_name = 'reservoir' AND class_code = 0").first().class_label
+    message = f"9,000 ft lateral, 5MM lbs of sand, {reservoir.lower()}"
+    rows = numbered([request(reply, message) for reply in ("{cut", None, COMPLETE)], "request_id")
+    source = table_path(write_folder(tmp_path, {"advisor_requests": rows}), "advisor_requests")
+    answers = sorted(advise(spark, config, source, str(tmp_path / "out")).collect())
+
+    sources = [("message", reservoir), ("message", reservoir), ("reply", "ALDER")]
+    assert [(row.parameter_source, row.reservoir) for row in answers] == sources
+    assert all(row.predicted_bbl > 0 for row in answers)
+    assert spark.read.parquet(str(tmp_path / "out" / "unparsed_replies")).collect() == [(1, "{cut")]
+
+
+def test_old_events_are_read_only_for_a_late_reset(spark):
+    def events(*messages: tuple):
+        rows = [{**request("{}", text, minute=n), "request_id": n} for n, text in messages]
+        return history.session_events(frame(spark, "advisor_requests", rows))
+
+    def after(arrived, all_events) -> list:
+        return history.summary(history.updated_histories(before, arrived, all_events)).collect()
+
+    old, late = events((1, "a"), (2, "reset"), (3, "b"), (5, "c")), events((4, "quit"), (6, "d"))
+    before = history.session_histories(old)
+    assert after(events((0, "e"), (6, "d")), pytest.fail) == [(1, 1, 3, 3, 6)]
+    assert after(events((7, "reset")), pytest.fail) == [(1, 2, 0, 0, None)]
+    assert after(late, lambda: old.union(late)) == [(1, 2, 2, 2, 6)]
+
+
 def test_without_a_model_requests_are_still_routed_and_bad_replies_kept(spark, tmp_path, caplog):
     rows = numbered([request(COMPLETE), request("I am not sure.")], "request_id")
     source = table_path(write_folder(tmp_path, {"advisor_requests": rows * 2}), "advisor_requests")

@@ -4,9 +4,17 @@ import re
 
 import pytest
 
+from spudcast.advisor.forecasts import with_forecast
+from spudcast.advisor.replies import PARAMETERS
+from spudcast.advisor.routing import route_requests
+from spudcast.evaluation.forecaster import Forecaster
 from spudcast.operators.reshape import first_per_key
+from spudcast.production import deliveries
 from spudcast.queries.catalog import QUERIES
-from spudcast.queries.inputs import reports
+from spudcast.queries.inputs import reports, scoring_config
+from spudcast.sources.csv_export import open_export
+from spudcast.sources.scratch import stage
+from spudcast.sources.tables import read_table, table_path
 
 
 @pytest.fixture
@@ -56,6 +64,40 @@ def test_exact_quantiles_never_gather_a_large_group(plan_of, name):
     assert "percentile(" not in plan_of(QUERIES[name])
 
 
+@pytest.mark.parametrize(
+    "name", ["decline_curve", "describe_production", "operator_decline_curves"]
+)
+def test_values_are_narrowed_to_their_cells_before_they_shuffle(plan_of, written_plans, name):
+    assert "monthly_production" not in plan_of(QUERIES[name])
+    shuffles = [part for plan in written_plans for part in plan.split("- Exchange ")[1:]]
+    by_value = [part for part in shuffles if re.match(r"hashpartitioning.*\bvalue#", part)]
+    assert by_value and all("BroadcastHashJoin" in part.split("FileScan")[0] for part in by_value)
+
+
+def test_short_wells_are_dropped_without_rewriting_the_reports(plan_of, without_broadcasts):
+    plan = plan_of(QUERIES["drop_short_wells"])
+    assert (plan.count("LeftAnti"), plan.count("Exchange")) == (1, 2)
+    assert "monthly_production.parquet" in plan
+
+
+def test_a_delivery_is_thinned_before_it_meets_the_stored_months(plan_of):
+    def changes(spark, folder):
+        export = open_export(spark, table_path(folder, "production_files"))
+        judged = stage(deliveries.judge_lines(export))
+        return deliveries.changes(judged, reports(spark, folder))
+
+    assert re.search(r"LeftSemi.*WindowGroupLimit[^\n]*Partial", plan_of(changes), re.DOTALL)
+
+
+def test_only_complete_requests_reach_the_model(plan_of):
+    def answered(spark, folder):
+        routed = stage(route_requests(read_table(spark, folder, "advisor_requests"), *PARAMETERS))
+        config = scoring_config(spark, folder)
+        return with_forecast(routed, Forecaster.chosen(spark, config), config.benchmarks)
+
+    assert "EqualTo(route,predict)" in plan_of(answered).partition("ArrowEvalPython")[2]
+
+
 def test_a_hot_key_is_thinned_before_its_first_row_is_chosen(plan_of):
     plan = plan_of(lambda *place: first_per_key(reports(*place), ["api_uwi"], ["record_id"]))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
