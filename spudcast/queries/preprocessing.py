@@ -7,6 +7,7 @@ from spudcast.config import DataSettings, FeaturePaths
 from spudcast.evaluation.forecaster import shared_transformers
 from spudcast.features.encoder import Encoder
 from spudcast.features.scaler import Scaler
+from spudcast.features.target_encoding import encode_out_of_fold
 from spudcast.plans.preprocess import preprocess
 from spudcast.production import cleaning, headers, wells
 from spudcast.queries.inputs import clean_reports, raw_wells, reports
@@ -81,3 +82,10 @@ def fit_numeric_transformers(spark: SparkSession, folder: str) -> DataFrame:
     """The medians, means and scales of the numeric features, as they are saved."""
     scaler = Scaler.fit(raw_wells(spark, folder))
     return write_table(scaler.to_table(spark), scratch_path(spark, "scaler"))
+
+
+def target_encode_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each well's categories as frequencies and as mean labels that leave out the well's own."""
+    encoded, classes = encode_out_of_fold(raw_wells(spark, folder), DataSettings())
+    write_table(classes, scratch_path(spark, "encodings"))
+    return encoded

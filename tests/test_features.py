@@ -1,4 +1,3 @@
-import logging
 import math
 
 import numpy as np
@@ -9,6 +8,7 @@ from spudcast.columns import NUMERIC_FEATURES
 from spudcast.config import DataSettings, FeaturePaths
 from spudcast.features.encoder import Encoder
 from spudcast.features.scaler import Scaler
+from spudcast.features.target_encoding import encode_out_of_fold
 from spudcast.plans.preprocess import load_features, preprocess
 from spudcast.queries.inputs import raw_wells
 from spudcast.sources.tables import small_table, table_path
@@ -17,7 +17,7 @@ from tests.oilfield import HEADER, clean_field, csv_line, numbered, report
 from tests.support import assert_same_rows, write_folder
 
 
-def test_scaler_fills_with_the_exact_median_and_survives_degenerate_columns(spark, either_size):
+def test_scaler_fills_with_the_exact_median_and_survives_degenerate_columns(spark, either_layout):
     rows = [(100.0, 0.1, None), (200.0, 0.1, None), (None, None, None)]
     wells = small_table(spark, rows, "varied double, constant double, absent double")
     scaler = Scaler.fit(wells, wells.columns)
@@ -58,8 +58,7 @@ def test_held_out_wells_do_not_reach_the_transformers(spark, odd_folder):
     assert prepared(wells).drop(held_out[0]).equals(table.drop(held_out[0]))
 
 
-def test_csv_files_and_a_table_give_the_same_saved_features(spark, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "spudcast")
+def test_csv_files_and_a_table_give_the_same_saved_features(spark, tmp_path):
     rows = clean_field(9)
     rows = numbered([*rows, {**rows[0], "monthly_oil": 1.0}, report("DRY", 12, 0.0)])
     folder = write_folder(tmp_path / "data", {"monthly_production": rows})
@@ -70,8 +69,11 @@ def test_csv_files_and_a_table_give_the_same_saved_features(spark, tmp_path, cap
     assert load_features(spark, paths) is None
 
     expected = preprocess(spark, table_path(folder, "monthly_production"), paths).table.toArrow()
-    assert "After rule short_well: 110 reports, 10 wells" in caplog.messages
-    assert "Nulls left after imputation: 0" in caplog.messages
+    assert sorted(spark.read.parquet(paths.report).collect())[-3:] == [
+        (8, "short_well", 110, 10, None),
+        (9, "pivot", 10, 10, None),
+        (10, "feature_table", 9, 9, 0),
+    ]
     preprocess(spark, str(tmp_path / "csv"), paths)
 
     saved = load_features(spark, paths)
@@ -87,3 +89,23 @@ def test_an_export_without_a_first_year_gives_an_empty_table(spark, tmp_path):
     paths = FeaturePaths.under(str(tmp_path / "out"))
     table = preprocess(spark, table_path(folder, "monthly_production"), paths).table
     assert table.isEmpty() and dict(table.dtypes)["reservoir"] == "int"
+
+
+def test_a_target_mean_never_includes_the_wells_own_fold(spark, odd_folder):
+    encoded, classes = encode_out_of_fold(raw_wells(spark, odd_folder), DataSettings())
+    rows = encoded.toPandas()
+    wells = rows.drop_duplicates("api_uwi")
+    assert len(rows) == 5 * len(wells) and wells.fold.isna().sum() == -(-len(wells) // 5)
+    assert wells.fold.isna().eq(wells.data_split == "test").all()
+    sizes = wells.fold.value_counts()
+    assert set(sizes.index) == {1, 2, 3, 4, 5} and sizes.max() - sizes.min() <= 1
+
+    saved = {(row.feature_name, row.class_label): row.target_mean for row in classes.collect()}
+    for row in rows.itertuples():
+        train = rows[(rows.feature_name == row.feature_name) & rows.fold.notna()]
+        alike, donors = train.class_label == row.class_label, train.fold != row.fold
+        labels = train.label[alike & donors if (alike & donors).any() else donors]
+        assert row.class_frequency == pytest.approx(alike.mean())
+        assert row.target_mean == pytest.approx(labels.mean())
+        if row.data_split == "test" and alike.any():
+            assert saved[row.feature_name, row.class_label] == pytest.approx(row.target_mean)
