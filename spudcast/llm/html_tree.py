@@ -61,7 +61,9 @@ class Page(HTMLParser):
         self._current, self._open, self._after_break = root, Counter(), False
         # Browsers take a marked section for a comment, but this parser would refuse most of them.
         self.feed(html.replace("<![", "<!("))
-        self.close()
+        # They also drop a tag or comment that never ends, instead of showing it as text.
+        if not self.rawdata.startswith("<"):
+            self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -78,7 +80,8 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        while self._open[tag] and (tag in _BLOCKS | _UNREAD or self._current.tag not in _BLOCKS):
+        closes_blocks = tag in _BLOCKS or tag in _UNREAD
+        while self._open[tag] and (closes_blocks or self._current.tag not in _BLOCKS):
             closed, self._current = self._current, self._current.parent
             self._open[closed.tag] -= 1
             if closed.tag == tag:
@@ -97,7 +100,7 @@ class Page(HTMLParser):
         element.block = element if tag in _BLOCKS else parent.block
         # The classes inside source code, and the ids of headings, describe their words.
         if attributes and tag not in HEADINGS and not (self._open["pre"] or self._open["code"]):
-            element.names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+            element.names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
         self.elements.append(element)
         self._current = element
         self._open[tag] += 1

@@ -23,8 +23,8 @@ CLUTTER_NAMES = frozenset(
     " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
     " share sharing sidebar social sponsor sponsored subscribe".split()
 )
-# The same for what probably is the article, and the factor by which that raises a score. Holding
-# the page's title raises it by as much again.
+# The same for what probably is the article, and the factor by which that raises a score. It also
+# raises the points of the paragraphs that share a container with the title.
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 ARTICLE_BONUS = 2
 
@@ -37,6 +37,7 @@ _CHARS_PER_POINT = 100
 _MAX_LENGTH_POINTS = 3
 _SENTENCE_CHARS = 25
 _ARTICLE_TAGS = ("article", "main")
+_PIECE_NAMES = ARTICLE_NAMES - {"main"}
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" and "tag-cookies" do not say what an element is.
@@ -65,7 +66,7 @@ def main_text(html: str) -> str:
     blocks = _readable_blocks(page)
     if not (scores := _container_scores(blocks)):
         return ""
-    kept = _best_with_siblings(page, scores)
+    kept = _best_with_siblings(page, blocks, scores)
     for element in page.elements:
         is_menu = element.block is element and element.link_density > MAX_LINK_DENSITY
         if element.parent in kept and (element.tag in PARAGRAPHS or not is_menu):
@@ -77,12 +78,8 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", element.names))}
 
 
-def _clutter(page: Page) -> set[Element]:
-    """The elements that are marked as clutter, or lie inside one that is.
-
-    A wrapper around the title and most of the page is not, whatever it is called, and neither is
-    a heading in the article's own header.
-    """
+def _wrappers(page: Page) -> set[Element]:
+    """The elements around both the title and most of the page's running text."""
     prose, titled = Counter(), set()
     for element, text in (part for block in page.blocks for part in block):
         prose[element] += 0 if element.in_link else len(text.strip())
@@ -91,21 +88,28 @@ def _clutter(page: Page) -> set[Element]:
         prose[element.parent] += 0 if element.tag in HEADINGS else prose[element]
         if element.tag in ("h1", "main") or element in titled:
             titled.add(element.parent)
+    return {element for element in titled if 2 * prose[element] > prose[root]}
+
+
+def _clutter(page: Page) -> set[Element]:
+    """The elements that are marked as clutter, or lie inside one that is.
 
-    clutter, in_article, title_area = set(), set(), set()
-    for element in elements:
-        marks = CLUTTER_NAMES & _name_words(element) if element.names else set()
-        marks |= CLUTTER_TAGS & {element.tag}
-        if element in titled and 2 * prose[element] > prose[root]:
-            marks = set()
-        parent = element.parent
-        if marks <= {"header"} and (parent in title_area or marks and parent in in_article):
-            (in_article if element.tag in HEADINGS else title_area).add(element)
-        elif not marks and parent not in clutter:
+    A wrapper is not, whatever it is called, and neither is a heading in the article's own header.
+    """
+    wrappers, clutter, in_article, in_its_header = _wrappers(page), set(), set(), set()
+    for element in page.elements[1:]:
+        parent, names = element.parent, _name_words(element) if element.names else set()
+        marks = CLUTTER_NAMES & names | CLUTTER_TAGS & {element.tag}
+        if parent not in clutter and (not marks or element in wrappers):
             if parent in in_article or element.tag in _ARTICLE_TAGS:
                 in_article.add(element)
-        if (marks or parent in clutter) and element not in in_article:
+        elif parent in in_its_header and element.tag in HEADINGS:
+            in_article.add(element)
+        else:
             clutter.add(element)
+            belongs = parent in in_article or parent not in clutter and names & _PIECE_NAMES
+            if marks <= {"header"} and (belongs or parent in in_its_header):
+                in_its_header.add(element)
     return clutter
 
 
@@ -129,20 +133,22 @@ def _readable_blocks(page: Page) -> list[_Block]:
 def _container_scores(blocks: list[_Block]) -> dict[Element, float]:
     """The score of each container that holds anything but links."""
     points = Counter()
+    titled = {_container_around(owner) for owner, _ in blocks if owner.tag == "h1"}
     for owner, text in blocks:
         earned = min(len(text) / _SENTENCE_CHARS, 1) + sum(map(text.count, ",،、，"))
         earned += min(len(text) / _CHARS_PER_POINT, _MAX_LENGTH_POINTS)
         container = _container_around(owner) if owner.tag in PARAGRAPHS else owner
+        if container in titled and container.parent:
+            earned *= ARTICLE_BONUS
         for share in ANCESTOR_SHARES:
             points[container] += share * earned
             if not (container := _container_around(container)):
                 break
-    titled = {_container_around(owner) for owner, _ in blocks if owner.tag == "h1"}
     scores = {}
     for container, total in points.items():
         if container.link_density < 1:
             named = container.tag in _ARTICLE_TAGS or ARTICLE_NAMES & _name_words(container)
-            bonus = ARTICLE_BONUS ** (bool(named) + bool(container in titled and container.parent))
+            bonus = ARTICLE_BONUS if named else 1
             scores[container] = total * bonus * (1 - container.link_density)
     return scores
 
@@ -151,24 +157,35 @@ def _container_around(element: Element) -> Element | None:
     return element.parent and element.parent.block
 
 
-def _best_with_siblings(page: Page, scores: dict[Element, float]) -> set[Element]:
-    """The best container, widened to the article or wrapper that it is in, and worthy siblings."""
-    best = outer = max(scores, key=scores.get)
-    enough = SIBLING_SHARE * scores[best]
+def _widened(best: Element) -> Element:
+    """The article that a container is part of, or else the outermost one with the same text."""
+    outer = best
     while best.tag != "article" and (outer := _container_around(outer)):
         is_part = best.tag in _PROSE_TAGS and outer is _container_around(best)
         if outer.tag == "article" or outer.chars == best.chars or is_part:
             best = outer
+    return best
+
 
-    inner_scores = Counter(scores)
+def _best_with_siblings(
+    page: Page, blocks: list[_Block], scores: dict[Element, float]
+) -> set[Element]:
+    """The best container, and the siblings that title it, resemble it or score nearly as well."""
+    best = _widened(max(scores, key=scores.get))
+    enough = SIBLING_SHARE * max(scores.values())
+    merit = Counter(scores) + Counter({owner: enough for owner, _ in blocks if owner.tag == "h1"})
     for element in reversed(page.elements[1:]):
-        inner_scores[element.parent] = max(inner_scores[element.parent], inner_scores[element])
-    kept = {best}
-    for sibling in page.elements:
-        if sibling.block is sibling and _container_around(sibling) is _container_around(best):
-            # An article element says where it ends, so only another one can continue it.
-            continues = best.tag != "article" or sibling.tag == "article"
-            worthy = sibling.tag in _PROSE_TAGS or inner_scores[sibling] >= enough
-            if continues and worthy and sibling.link_density <= MAX_LINK_DENSITY / 2:
-                kept.add(sibling)
-    return kept
+        merit[element.parent] = max(merit[element.parent], merit[element])
+
+    def is_worthy(sibling: Element) -> bool:
+        if best.tag == "article" and sibling.tag != "article":
+            return sibling.tag == "h1" and sibling.parent.tag == "main"
+        alike = sibling.tag == best.tag == "section" or "" != sibling.names == best.names
+        return alike or sibling.tag in _PROSE_TAGS or merit[sibling] >= enough
+
+    return {best} | {
+        sibling
+        for sibling in page.elements
+        if sibling.block is sibling and _container_around(sibling) is _container_around(best)
+        if sibling.link_density <= MAX_LINK_DENSITY / 2 and is_worthy(sibling)
+    }

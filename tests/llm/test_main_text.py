@@ -28,6 +28,9 @@ LAYOUTS = {
     "sections": f"""<article><header><h1>Title</h1><p>By someone</p></header>
         <section><div><p>{ONE}</p><p>{TWO}</p></div></section><ul>{LINKS}</ul>
         <section><ul><li>{THREE}</ul></section><footer>Filed under</footer></article>""",
+    "title outside": f"<main><h1>Title</h1><article><p>{ONE}<p>{TWO}<p>{THREE}</article></main>",
+    "named parts": f"""<div><div class="post-header"><h1>Title</h1>Today</div>
+        <div class="post-body"><p>{ONE}<p>{TWO}<p>{THREE}</div><div>Print</div></div>""",
     "clutter inside": f"""<main><h1>Title</h1><p>{ONE}<span class="sponsored">Buy</span></p>
         <!-- <p>draft</p> --><p hidden>{ONE}</p><div style="display: none">{CHATTER}</div>
         <blockquote>{TWO}</blockquote><button>Like</button><p>{THREE}</p></main>""",
@@ -45,6 +48,12 @@ def test_a_wrapper_around_the_whole_page_is_not_clutter(wrapper):
     assert main_text(page) == f"Title\n\n{ONE}"
 
 
+def test_the_title_tips_the_balance_against_longer_comments_without_a_name():
+    remarks = f"<div><p>{TWO}</p></div>" * 3
+    page = f"<div><div><h1>Title</h1><p>{ONE}</p></div>Tags</div><div>{remarks}</div>"
+    assert main_text(page) == f"Title\n\n{ONE}"
+
+
 def test_links_commas_and_then_page_order_decide_between_containers():
     def winner(first: str, second: str) -> str:
         section = "<section><div>Label</div><div><p>{}</p></div></section>"
@@ -61,6 +70,11 @@ def test_references_are_decoded_once_and_white_space_collapses():
     assert main_text(page) == "Fish &amp; chips €5 <b> AT&T now"
 
 
+@pytest.mark.parametrize("ending", ['<a href="cut', "<!-- <p>comment", "<a " * 50_000], ids=len)
+def test_markup_that_never_ends_is_not_text(ending):
+    assert main_text(f"<p>{ONE}{ending}") == ONE
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<p>{ONE}" * 20_000) == "\n\n".join([ONE] * 20_000)
     assert main_text("<div><span>" * 20_000 + ONE + "</b>" * 20_000) == ONE
