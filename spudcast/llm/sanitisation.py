@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spudcast.llm.batches import text_or_empty
 from spudcast.llm.documents import text_key, with_findings
 from spudcast.llm.identifiers import identifier_spans
-from spudcast.llm.spans import gaps, let, matches, replaced
+from spudcast.llm.spans import gaps, is_among, let, matches, replaced
 from spudcast.operators.sizes import broadcast_if_fits, spread
 from spudcast.sources.scratch import stage, stage_result
 
@@ -141,7 +141,10 @@ def _terms_per_text(contexts: DataFrame, telling: DataFrame, policy: Policy) ->
     return (
         near.join(broadcast_if_fits(telling), ["entity", "term"])
         .groupBy("text_key")
-        .agg(F.collect_set("term").alias("hide"), F.collect_set(gravest).alias("remove"))
+        .agg(
+            F.sort_array(F.collect_set("term")).alias("hide"),
+            F.sort_array(F.collect_set(gravest)).alias("remove"),
+        )
     )
 
 
@@ -157,12 +160,12 @@ def _all_spans(text: Column, identifiers: Column, policy: Policy) -> Column:
 
     def hidden_in(gap: Column) -> Column:
         def hidden(word: Column) -> Column:
-            gone = F.array_contains(remove, F.lower(word.value))
+            gone = is_among(F.lower(word.value), remove)
             replacement = F.when(gone, REMOVED).otherwise(_generalised(word.value, policy))
             return span(gap.start + word.start, gap.start + word.end, F.lit(TERM), replacement)
 
         words = matches(gap.value, _WORD)
-        telling = F.filter(words, lambda word: F.array_contains(hide, F.lower(word.value)))
+        telling = F.filter(words, lambda word: is_among(F.lower(word.value), hide))
         return F.transform(telling, hidden)
 
     terms = F.flatten(F.transform(gaps(text, identifiers), hidden_in))

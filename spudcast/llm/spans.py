@@ -27,11 +27,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
         return F.transform(totals, reached)
 
-    def scan(items: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(items), F.lit(1)))))
-        return F.aggregate(F.transform(steps, lambda n: F.pow(2, n).cast("int")), items, widen)
+    return let(values, lambda items: F.aggregate(_doublings(items), items, widen))
 
-    return let(values, scan)
+
+def is_among(value: Column, ordered: Column) -> Column:
+    """Whether a sorted array holds the value, by binary search; null if the array is empty."""
+
+    def search(sought: Column) -> Column:
+        def advance(place: Column, stride: Column) -> Column:
+            return F.when(F.get(ordered, place + stride) <= sought, place + stride).otherwise(place)
+
+        place = F.aggregate(F.reverse(_doublings(ordered)), F.lit(0), advance)
+        return F.get(ordered, place) == sought
+
+    return let(value, search)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -78,3 +87,9 @@ def replaced(text: Column, spans: Column) -> Column:
         gaps(text, spans), spans, lambda gap, span: F.concat_ws("", gap.value, span.replacement)
     )
     return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
+
+
+def _doublings(items: Column) -> Column:
+    """1, 2, 4 and so on, up to the length of an array."""
+    powers = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(items), F.lit(1)))))
+    return F.transform(powers, lambda power: F.pow(2, power).cast("int"))

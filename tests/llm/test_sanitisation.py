@@ -91,6 +91,12 @@ def test_named_terms_are_protected_like_identifiers(spark):
     assert [row.text for row in rows[:3]] == expected
 
 
+def test_a_directory_of_many_people_loses_every_name(spark):
+    directory = "".join(f"Name{number} at n{number}@example.org\n" for number in range(30_000))
+    sanitised = by_id(sanitise(numbered(spark, [directory, *["at"] * 20])).drop("spans"))
+    assert sanitised[0].text == "[removed] at [email]\n" * 30_000
+
+
 def test_odd_and_very_long_rows(spark, without_broadcasts):
     runs = f"{'a' * 200_000} {'1' * 200_000} {'1.' * 5}x {'1 ' * 100_000}@ "
     expected = {
