@@ -8,18 +8,17 @@ Equal sets are joined once. Most sets never reach the join at all: by the pigeon
 set has no partner if more of its segment subsets are unique than similar sets may differ in tokens.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spudcast.llm.batches import expand_rows, map_values, utf8
+from spudcast.llm.batches import map_values, utf8
 from spudcast.llm.documents import ROW_KEY, join_findings, text_key
 from spudcast.llm.segments import Scheme, parity_sketch
-from spudcast.llm.set_join import similar_groups
+from spudcast.llm.set_join import similar_groups, similar_pairs
 from spudcast.llm.shingles import hash_shingles, hash_words
 from spudcast.operators.sizes import spread
 from spudcast.sources.scratch import stage, stage_result
@@ -27,10 +26,10 @@ from spudcast.sources.scratch import stage, stage_result
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-_SUMMARY = (
-    "n_shingles bigint, fingerprint binary,"
-    " bands array<struct<band bigint, owner bigint, tolerance bigint>>"
-)
+_SUMMARY = """
+    n_shingles long, fingerprint binary,
+    bands array<struct<band long, owner long, tolerance long>>, subsets array<array<long>>"""
+_CLASS = ("fingerprint", "first", "group_size")
 _SET = "size bigint, tokens array<bigint>, sketch array<bigint>"
 
 
@@ -52,6 +51,29 @@ def near_duplicate_groups(
     return stage_result(docs.sparkSession, partial(_groups, texts, scheme, shingle_words))
 
 
+def near_duplicate_pairs(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Every link between different sets: ``doc_id``, the larger ``other_id`` and their ``jaccard``.
+
+    Documents with equal sets are represented by the smallest id among them. A large group of near
+    copies has very many links, which ``near_duplicate_groups`` does without.
+    """
+    scheme = Scheme.of(threshold)
+
+    def pairs() -> DataFrame:
+        *_, sets = _screened(spread(docs.select("doc_id", "text")), scheme, shingle_words)
+        firsts = sets.select("node", "first")
+        named = similar_pairs(sets, scheme).join(firsts, "node")
+        return named.join(firsts.toDF("other", "second"), "other").select(
+            F.least("first", "second")["doc_id"].alias("doc_id"),
+            F.greatest("first", "second")["doc_id"].alias("other_id"),
+            "jaccard",
+        )
+
+    return stage_result(docs.sparkSession, pairs)
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -77,7 +99,12 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
-def _groups(docs: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
+def _seniority() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)
+
+
+def _screened(docs: DataFrame, scheme: Scheme, shingle_words: int) -> tuple[DataFrame, ...]:
+    """The summary of each row, the classes of equal sets, and the sets that must be joined."""
     summary = map_values(partial(_summary, scheme, shingle_words), utf8(), _SUMMARY)
     # A document without words is in a class of its own.
     alone = F.to_json(F.struct(*ROW_KEY)).cast("binary")
@@ -86,13 +113,17 @@ def _groups(docs: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
         .select(*ROW_KEY, "summary.*")
         .withColumn("fingerprint", F.coalesce("fingerprint", alone))
     )
-    seniority = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)
     classes = stage(
         rows.groupBy("fingerprint", "bands").agg(
-            F.min(seniority).alias("first"), F.count("*").alias("group_size")
+            F.min(_seniority()).alias("first"), F.count("*").alias("group_size")
         )
     )
-    sets = stage(_sets_with_possible_partners(docs, classes, scheme, shingle_words))
+    sets = stage(_whole_sets(docs, stage(_open_classes(classes, rows)), shingle_words))
+    return rows, classes, sets
+
+
+def _groups(docs: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
+    rows, classes, sets = _screened(docs, scheme, shingle_words)
     linked = stage(_linked_classes(sets, similar_groups(sets, scheme)))
     groups = classes.drop("bands").join(linked, "fingerprint", "left_anti").union(linked)
     return rows.join(groups, "fingerprint").select(
@@ -100,38 +131,39 @@ def _groups(docs: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
         "group_size",
-        (seniority == F.col("first")).alias("is_first"),
+        (_seniority() == F.col("first")).alias("is_first"),
     )
 
 
-def _sets_with_possible_partners(
-    docs: DataFrame, classes: DataFrame, scheme: Scheme, shingle_words: int
-) -> DataFrame:
-    """The whole set of each class, with the ``bands`` in which it is not proven to be alone."""
-    subsets = expand_rows(
-        docs.select(utf8()), partial(_subsets, scheme, shingle_words), "signature long, owner long"
-    )
+def _open_classes(classes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The classes that may have a partner, with the ``bands`` where they are not proven alone."""
+    per_band = rows.select("bands.owner", F.posexplode("subsets"))
+    subsets = per_band.select(F.expr("owner[pos] AS owner"), F.explode("col").alias("signature"))
     holders = subsets.groupBy("signature").agg(
         F.min("owner").alias("owner"), F.max("owner").alias("last_owner")
     )
     unique = holders.where("owner = last_owner").groupBy("owner").count()
     # Should two classes ever get the same owner number, their count proves nothing.
     sole = F.count("*").over(Window.partitionBy("owner")) == 1
-    open_bands = (
-        classes.select("fingerprint", "first", "group_size", F.inline("bands"))
+    return (
+        classes.select(*_CLASS, F.inline("bands"))
         .join(unique, "owner", "left")
         .withColumn("alone", sole & (F.coalesce("count", F.lit(0)) > F.col("tolerance")))
         .where("NOT alone")
-        .groupBy("fingerprint", "first", "group_size")
+        .groupBy(*_CLASS)
         .agg(F.collect_list("band").alias("bands"))
+        .select("*", "first.doc_id", "first.text_key")
     )
-    wanted = stage(open_bands.select("*", "first.doc_id", "first.text_key"))
-    texts = join_findings(docs, wanted, "inner").select(*open_bands.columns, "text")
+
+
+def _whole_sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
+    """Read the first document of each class again, for all of its shingles."""
+    texts = join_findings(docs, classes, "inner").select(*_CLASS, "bands", "text")
     whole = map_values(partial(_whole_set, shingle_words), utf8(), _SET)
     return (
         texts.dropDuplicates(["fingerprint"])
         .withColumns({"set": whole, "node": F.monotonically_increasing_id()})
-        .select("node", *open_bands.columns, "set.*")
+        .select("node", *_CLASS, "bands", "set.*")
     )
 
 
@@ -144,26 +176,17 @@ def _linked_classes(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return members.select("fingerprint", "root").join(stage(groups), "root").drop("root")
 
 
-def _owner(tokens: np.ndarray, band: int) -> int:
-    """The number under which a set, and every equal one, owns its subsets in a band."""
-    return xxhash.xxh3_64_intdigest(tokens, band) - 2**63
-
-
 def _summary(scheme: Scheme, shingle_words: int, text: bytes) -> tuple:
+    """In each band, a set and every equal one own their subsets under the same number."""
     tokens = shingle_set(text, shingle_words)
     if not (size := len(tokens)):
-        return 0, None, []
-    bands = [
-        (band, _owner(tokens, band), scheme.tolerance_in(band, size)) for band in scheme.bands(size)
+        return 0, None, [], []
+    fingerprint, bands = xxhash.xxh3_128_digest(tokens), scheme.bands(size)
+    owned = [
+        (band, xxhash.xxh3_64_intdigest(fingerprint, band) - 2**63, scheme.tolerance_in(band, size))
+        for band in bands
     ]
-    return size, xxhash.xxh3_128_digest(tokens), bands
-
-
-def _subsets(scheme: Scheme, shingle_words: int, text: bytes) -> Iterator[tuple]:
-    tokens = shingle_set(text, shingle_words)
-    for band in scheme.bands(len(tokens)) if len(tokens) else []:
-        signatures, _ = scheme.subsets(tokens, band)
-        yield signatures.view(np.int64), np.full(len(signatures), _owner(tokens, band))
+    return size, fingerprint, owned, [scheme.subsets(tokens, n)[0].view(np.int64) for n in bands]
 
 
 def _whole_set(shingle_words: int, text: bytes) -> tuple:

@@ -4,7 +4,7 @@ Each set indexes its segment subsets and their one-deletion neighbourhoods, and
 that its units buy most cheaply (see ``segments``). Every candidate is verified on the whole sets.
 
 A group of near copies would make all of its pairs candidates. So each set is first compared with
-one central set only, and after that only with sets that it is not yet connected to. The groups are
+a few central sets, and after that only with sets that it is not yet connected to. The groups are
 exactly those that all similar pairs would give.
 """
 
@@ -12,18 +12,24 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spudcast.llm.batches import expand_rows
 from spudcast.llm.components import connected_components
 from spudcast.llm.segments import SKETCH_WORDS, Scheme
+from spudcast.operators.reshape import computed_once
 from spudcast.sources.scratch import stage
+from spudcast.sources.tables import small_table
 
 # A longer list is cut into lanes of about this many members, which different tasks scan.
 LANE_MEMBERS = 256
+# Several, so that a group which spans two bands or a few variants is connected at once.
+HUBS_PER_SET = 4
 
-_SIGNATURES = "node bigint, home boolean, spare int, segment int, deleted boolean, signature bigint"
+_SIGNATURES = "node bigint, below int, spare int, segment int, deleted boolean, signature bigint"
+_ENTRIES = "node bigint, list bigint, probing boolean, centrality double"
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 
 
@@ -34,14 +40,24 @@ def similar_groups(sets: DataFrame, scheme: Scheme) -> DataFrame:
     ``tokens``, their parity ``sketch`` and the ``bands`` in which the set may have a partner. A
     node that is its own root gets no row.
     """
-    entries = stage(_index_and_probes(sets, scheme))
-    known = connected_components(_verified(_hub_pairs(entries), sets, scheme))
+    entries = stage(_in_probed_lists(stage(_index_and_probes(sets, scheme))))
+    known = connected_components(_verified(_hub_pairs(entries), sets, scheme).drop("jaccard"))
     further = _verified(_open_pairs(entries, known, sets, scheme), sets, scheme)
-    return connected_components(known.union(further))
+    return connected_components(known.union(further.drop("jaccard")))
+
+
+def similar_pairs(sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """Every similar pair of such sets once, as ``node``, ``other`` and their ``jaccard``."""
+    entries = stage(_in_probed_lists(stage(_index_and_probes(sets, scheme))))
+    nothing_known = small_table(sets.sparkSession, [], "node bigint, root bigint")
+    return _verified(_open_pairs(entries, nothing_known, sets, scheme), sets, scheme)
 
 
 def _signatures(scheme: Scheme, node: int, bands: list[int], tokens: list[int]) -> Iterator[tuple]:
-    """A set's subsets and deletions in each band; ``spare`` counts the units that it can skip."""
+    """A set's subsets and deletions in each of its bands.
+
+    ``below`` tells how far the band is below the set's own, and ``spare`` the units it can skip.
+    """
     tokens = np.array(tokens, np.int64).view(np.uint64)
     size = len(tokens)
     for band in bands:
@@ -50,7 +66,7 @@ def _signatures(scheme: Scheme, node: int, bands: list[int], tokens: list[int])
         count = len(subsets) + size
         yield (
             np.full(count, node),
-            np.full(count, size <= band),
+            np.full(count, ((size - 1) // band).bit_length(), np.int32),
             np.full(count, spare, np.int32),
             np.concatenate([np.arange(len(subsets), dtype=np.int32), segment_of]),
             np.arange(count) >= len(subsets),
@@ -63,7 +79,7 @@ def _with_list_lengths(signatures: DataFrame) -> DataFrame:
 
     A set is listed in its own band only, and two deletions never need to meet.
     """
-    home, deleted = F.col("home"), F.col("deleted")
+    home, deleted = F.col("below") == 0, F.col("deleted")
     lengths = signatures.groupBy("signature").agg(
         F.count_if(home & ~deleted).alias("subsets"),
         F.count_if(home & deleted).alias("deletions"),
@@ -74,57 +90,59 @@ def _with_list_lengths(signatures: DataFrame) -> DataFrame:
 
 
 def _index_and_probes(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """One row for each ``list`` that a ``node`` is a member of or, with ``probing``, must scan.
-
-    A segment's first unit finds equal subsets. Its second finds subsets with one token more or
-    less. A unit's price is the length of all the lists that it and the unit before it scan, and
-    each set skips its dearest units.
-    """
+    """One row for each ``list`` that a ``node`` is a member of or, with ``probing``, must scan."""
+    signatures = expand_rows(
+        sets.select("node", "bands", "tokens"), partial(_signatures, scheme), _SIGNATURES
+    )
+    per_band = _with_list_lengths(signatures).groupBy("node", "below")
+    return per_band.applyInArrow(_allocate, _ENTRIES)
 
-    def entry(unit: int, key: Column, length: Column, applies: Column) -> Column:
-        return F.struct(
-            F.lit(unit).alias("unit"),
-            key.alias("list"),
-            length.cast("bigint").alias("length"),
-            applies.alias("applies"),
-        )
 
-    home, deleted = F.col("home"), F.col("deleted")
-    subset_list, deletion_list = F.col("signature"), F.bitwise_not("signature")
-    entries = F.array(
-        entry(0, F.when(deleted, deletion_list).otherwise(subset_list), F.lit(0), home),
-        entry(1, subset_list, F.col("subsets") - home.cast("int"), ~deleted),
-        entry(2, deletion_list, F.col("deletions"), ~deleted),
-        entry(2, subset_list, F.col("subsets"), deleted),
-    )
-    unit, length = F.col("unit"), F.col("length")
-    band = ["node", "home", "spare"]
-    price = F.sum(length).over(Window.partitionBy(*band, "segment").orderBy(unit))
-    dearest = Window.partitionBy(*band).orderBy(F.desc("price"), F.desc(unit), "segment")
-    whole_band = dearest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    centrality = F.sum(F.when(unit == 1, length).otherwise(0)).over(whole_band)
+def _allocate(signatures: pa.Table) -> pa.Table:
+    """Spend the units that one set has in one band where the lists are shortest.
 
-    signatures = expand_rows(
-        sets.select("node", "bands", "tokens"), partial(_signatures, scheme), _SIGNATURES
+    A segment's first unit finds equal subsets. Its second finds subsets with one token more or
+    less, and cannot be had without the first. The set skips its dearest units.
+    """
+    node, below, spare = (signatures[name][0].as_py() for name in ("node", "below", "spare"))
+    home = below == 0
+    segment, deleted, subset_list, subsets, deletions = (
+        signatures[name].to_numpy()
+        for name in ("segment", "deleted", "signature", "subsets", "deletions")
     )
-    return (
-        _with_list_lengths(signatures)
-        .repartition("node")
-        .select(*band, "segment", F.inline(entries))
-        .where(F.col("applies") & ((unit == 0) | (length > 0)))
-        .withColumn("price", price)
-        .withColumns({"turn": F.dense_rank().over(dearest), "centrality": centrality})
-        .where((unit == 0) | (F.col("turn") > F.col("spare")))
-        .select("node", "list", (unit > 0).alias("probing"), "centrality")
+    own_list = np.where(deleted, ~subset_list, subset_list)
+    lengths = np.where(deleted, 0, subsets - home), np.where(deleted, subsets, deletions)
+    first, second = (np.bincount(segment, length) for length in lengths)
+    prices = np.stack([first, np.maximum(first, second)])
+    bought = np.ones(prices.shape, bool)
+    bought.flat[np.argsort(prices, axis=None, kind="stable")[::-1][:spare]] = False
+    probes = np.stack([own_list, ~own_list])[bought[:, segment] & (np.stack(lengths) > 0)]
+    lists = np.concatenate([probes, own_list]) if home else probes
+    return pa.table(
+        {
+            "node": np.full(len(lists), node),
+            "list": lists,
+            "probing": np.arange(len(lists)) < len(probes),
+            "centrality": np.full(len(lists), first.sum()),
+        }
     )
 
 
+def _in_probed_lists(entries: DataFrame) -> DataFrame:
+    """The entries of the probed lists, each with its list's most central member, the ``hub``."""
+    # Ties must fall the same way in every list, or a group would scatter over many hubs.
+    centrality = F.col("centrality") + F.xxhash64("node") / 2.0**64
+    hub = F.max_by("node", F.when(~F.col("probing"), centrality)).alias("hub")
+    lists = entries.groupBy("list").agg(hub, F.bool_or("probing").alias("probed"))
+    return entries.drop("centrality").join(stage(lists.where("probed").drop("probed")), "list")
+
+
 def _hub_pairs(entries: DataFrame) -> DataFrame:
-    """Pair each set with the one that is the most central member of most of the lists it probes."""
-    members = entries.where(~F.col("probing")).groupBy("list")
-    hubs = stage(members.agg(F.max_by("node", "centrality").alias("other")))
-    met = entries.where("probing").select("node", "list").join(hubs, "list")
-    return met.where("node != other").groupBy("node").agg(F.mode("other", True).alias("other"))
+    """Pair each set with the few that are the hubs of most of the lists it probes."""
+    met = entries.where("probing AND node != hub").groupBy("node", "hub").count()
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "hub"))
+    chosen = met.withColumn("turn", turn).where(F.col("turn") <= HUBS_PER_SET)
+    return chosen.select("node", F.col("hub").alias("other"))
 
 
 def _open_pairs(entries: DataFrame, known: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
@@ -137,7 +155,7 @@ def _open_pairs(entries: DataFrame, known: DataFrame, sets: DataFrame, scheme: S
         "node", F.coalesce("root", "node").alias("group"), "size", *sketch
     )
     lists = stage(_contested_lists(entries.join(traits.select("node", "group"), "node")))
-    contested = stage(entries.drop("centrality").join(lists, "list").join(traits, "node"))
+    contested = stage(entries.drop("hub").join(lists, "list").join(traits, "node"))
 
     inside = F.col("group") == F.col("largest_group")
     inner, outer, spot = F.col("inner_lanes"), F.col("outer_lanes"), F.xxhash64("node")
@@ -178,6 +196,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
     own = sets.select("node", "size", "tokens")
     other = own.toDF("other", "other_size", "other_tokens")
     size, other_size = F.col("size"), F.col("other_size")
-    differing = size + other_size - 2 * F.size(F.array_intersect("tokens", "other_tokens"))
-    compared = pairs.join(own, "node").join(other, "other")
-    return compared.where(scheme.allows(differing, size, other_size)).select("node", "other")
+    common = F.size(F.array_intersect("tokens", "other_tokens"))
+    compared = computed_once(pairs.join(own, "node").join(other, "other"), "common", common)
+    union = size + other_size - F.col("common")
+    similar = compared.where(scheme.allows(union - F.col("common"), size, other_size))
+    return similar.select("node", "other", (F.col("common") / union).alias("jaccard"))

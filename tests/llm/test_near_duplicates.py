@@ -9,7 +9,11 @@ import pytest
 
 from spudcast.llm import set_join
 from spudcast.llm.components import connected_components
-from spudcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from spudcast.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_duplicate_pairs,
+)
 from spudcast.llm.segments import Scheme, parity_sketch
 from tests.llm.corpus import VOCABULARY, by_id, documents, numbered, prose, with_clashes, words
 
@@ -23,18 +27,20 @@ def roots_of(nodes, edges) -> dict:
     return {node: min(group) for node, group in members.items()}
 
 
-def by_all_pairs(texts: list[str], threshold: str, width: int) -> list[tuple]:
+def by_all_pairs(texts: list[str], threshold: str, width: int) -> tuple[list, list]:
+    """Each text's set size and group, and all the links."""
     sets = []
     for text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", text)
         starts = range(max(len(found) - width + 1, 1) if found else 0)
         sets.append({tuple(found[start : start + width]) for start in starts})
     links = [
-        (a, b)
+        (a, b, len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if one & other and Fraction(len(one & other), len(one | other)) >= Fraction(threshold)
     ]
-    return [(n, len(sets[n]), root) for n, root in roots_of(range(len(sets)), links).items()]
+    roots = roots_of(range(len(sets)), [link[:2] for link in links])
+    return [(number, len(sets[number]), root) for number, root in roots.items()], links
 
 
 def edited(text: list[str], edits: int, chance: random.Random) -> list[str]:
@@ -45,13 +51,6 @@ def edited(text: list[str], edits: int, chance: random.Random) -> list[str]:
     return text
 
 
-def assert_as_all_pairs(spark, texts: list[str], threshold: str = "0.8", width: int = 5) -> None:
-    groups = near_duplicate_groups(numbered(spark, texts), float(threshold), width)
-    expected = by_all_pairs(texts, threshold, width)
-    assert by_id(groups.select("doc_id", "n_shingles", "component_id")) == expected
-    assert 1 < len({root for *_, root in expected}) < len(texts)
-
-
 def test_groups_are_those_of_all_pairs_around_the_threshold(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(set_join, "LANE_MEMBERS", 4)
     chance, texts = random.Random(3), []
@@ -67,14 +66,37 @@ def test_groups_are_those_of_all_pairs_around_the_threshold(spark, without_broad
         family.append(edited(chance.choice(family), chance.randrange(1, 6), chance))
     notices = [words(201, 60) + words(seed, seed % 14) for seed in range(300, 360)]
     texts = [" ".join(text) for text in texts + family + notices]
-    assert_as_all_pairs(spark, chance.sample(texts, len(texts)))
+    chance.shuffle(texts)
+
+    groups, links = by_all_pairs(texts, "0.8", 5)
+    found = near_duplicate_groups(numbered(spark, texts))
+    assert by_id(found.select("doc_id", "n_shingles", "component_id")) == groups
+    copies = {later for _, later, jaccard in links if jaccard == 1}
+    between_sets = [link for link in links if copies.isdisjoint(link[:2])]
+    assert sorted(near_duplicate_pairs(numbered(spark, texts)).collect()) == between_sets
+    assert sum(jaccard == 0.8 for *_, jaccard in links) > 5
 
 
 @pytest.mark.parametrize(("threshold", "universe"), [("0.4", 150), ("0.8", 22), ("1", 22)])
 def test_no_link_is_lost_where_every_token_is_common(spark, threshold, universe):
     chance = random.Random(5)
     sets = [chance.sample(VOCABULARY[:universe], chance.randrange(1, 15)) for _ in range(500)]
-    assert_as_all_pairs(spark, [" ".join(tokens) for tokens in sets], threshold, width=1)
+    texts = [" ".join(tokens) for tokens in sets]
+    found = near_duplicate_groups(numbered(spark, texts), float(threshold), shingle_words=1)
+    groups, _ = by_all_pairs(texts, threshold, 1)
+    assert by_id(found.select("doc_id", "n_shingles", "component_id")) == groups
+    assert 1 < len({root for *_, root in groups}) < len(texts)
+
+
+def test_a_large_group_across_two_bands_costs_a_few_comparisons_each(spark, monkeypatch):
+    compared, verify = [], set_join._verified
+    monkeypatch.setattr(
+        set_join, "_verified", lambda *given: compared.append(given[0].count()) or verify(*given)
+    )
+    texts = [f"{prose(0, 130)} {prose(seed, seed % 4 + 1)}" for seed in range(1, 1501)]
+    groups = near_duplicate_groups(numbered(spark, texts)).select("component_id", "group_size")
+    assert groups.distinct().collect() == [(0, 1500)]
+    assert sum(compared) <= set_join.HUBS_PER_SET * len(texts)
 
 
 def test_odd_rows_have_the_stated_groups(spark):
