@@ -5,7 +5,7 @@ as flat arrays and each Arrow batch of rows descends a tree together in NumPy.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial, reduce
 
 import numpy as np
@@ -26,7 +26,7 @@ _NODES = """
     leaf_value double"""
 _SUMMARY = """
     features array<string>, base_value double, tree_sizes array<int>,
-    importances map<string, double>, log_target boolean"""
+    importances map<string, double>, log_target boolean, lowest double"""
 _BYTES_PER_NODE = 40
 
 
@@ -35,6 +35,7 @@ class TreeTable:
     """A model whose output is ``base_value`` plus one leaf from every tree.
 
     The nodes stay in their table until rows are scored, and then leave it in bounded portions.
+    Boosting on raw barrels can overshoot below zero, so it is held at the ``lowest`` label it saw.
     """
 
     nodes: DataFrame
@@ -43,6 +44,7 @@ class TreeTable:
     tree_sizes: Sequence[int]
     importances: Mapping[str, float]
     log_target: bool = True
+    lowest: float | None = None
 
     @classmethod
     def find(cls, saved_models: DataFrame, run_id: str) -> "TreeTable | None":
@@ -65,7 +67,7 @@ class TreeTable:
     def save(self, path: str) -> None:
         """Write the nodes, and last the one-row summary without which they are not a model."""
         write_table(self.nodes, child(path, "nodes"))
-        row = (self.features, self.base_value, self.tree_sizes, self.importances, self.log_target)
+        row = [getattr(self, field.name) for field in fields(self) if field.name != "nodes"]
         write_table(small_table(self.nodes.sparkSession, [row], _SUMMARY), child(path, "summary"))
 
     def predict(self, rows: DataFrame, name: str = PREDICTED) -> DataFrame:
@@ -83,8 +85,8 @@ class TreeTable:
             sums = stage_result(spark, partial(self._sum_by_portions, rows, portions))
             rows, leaves = rows.join(sums, "_row"), F.col("_leaves")
         output = self.base_value + leaves
-        scored = rows.withColumn(name, F.expm1(output) if self.log_target else output)
-        return scored.drop("_row", "_leaves")
+        barrels = F.expm1(output) if self.log_target else F.greatest(output, F.lit(self.lowest))
+        return rows.withColumn(name, barrels).drop("_row", "_leaves")
 
     def _sum_by_portions(self, rows: DataFrame, portions: Sequence[range]) -> DataFrame:
         """Each pass reads only the features, and writes only each row's number and sum."""
