@@ -6,46 +6,63 @@ makes full bins fuller and drains the others until they are empty.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from itertools import chain, combinations
+
+import numpy as np
 
 Bin = list[int]
 
 
-class _BySize:
-    """Stacks of entries per size, with a bit set that finds the nearest size in use at once."""
+class _Offers:
+    """What underfull bins could give away, stacked by size with the lightest donor on top."""
 
-    def __init__(self, largest: int):
-        self.stacks = [[] for _ in range(largest + 1)]
-        self.in_use = 0
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._stacks = [[] for _ in range(capacity + 1)]
+        self._donor_keeps = np.full(capacity + 1, capacity)
 
-    def push(self, size: int, entry) -> None:
-        self.stacks[size].append(entry)
-        self.in_use |= 1 << size
+    def publish(self, donor: Bin) -> None:
+        for handful in _handfuls(donor):
+            self._stacks[sum(handful)].append((donor, handful))
+            self._donor_keeps[sum(handful)] = sum(donor) - sum(handful)
 
-    def pop(self, size: int):
-        if len(self.stacks[size]) == 1:
-            self.in_use ^= 1 << size
-        return self.stacks[size].pop()
+    def largest(self, taker: Bin, keeps: int, least: int) -> tuple[Bin, tuple] | None:
+        """The largest offer from ``least`` up that fits beside what the taker ``keeps``.
 
-    def at_least(self, size: int) -> int | None:
-        above = self.in_use >> size
-        return size + (above & -above).bit_length() - 1 if above else None
+        The squared fills rise exactly if the donor keeps less than the taker does.
+        """
+        promising = self._donor_keeps[least : self._capacity - keeps + 1] < keeps
+        for size in promising.nonzero()[0][::-1] + least:
+            stack = self._stacks[size]
+            while stack and not self._stands(*stack[-1]):
+                stack.pop()
+            self._donor_keeps[size] = sum(stack[-1][0]) - size if stack else self._capacity
+            others = (one for one in reversed(stack) if one[0] is not taker and self._stands(*one))
+            if (offer := next(others, None)) and sum(offer[0]) - size < keeps:
+                return offer
+        return None
 
-    def at_most(self, size: int) -> int:
-        return (self.in_use & ((2 << size) - 1)).bit_length() - 1
+    def _stands(self, donor: Bin, handful: tuple) -> bool:
+        is_there = all(donor.count(length) >= handful.count(length) for length in handful)
+        return is_there and sum(donor) < self._capacity
 
 
 def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
     """Put each item, longest first, in the fullest bin that has room for it."""
-    bins, by_room = [], _BySize(capacity)
+    # Bit r of ``rooms`` tells whether any bin has exactly r tokens of room.
+    bins, by_room, rooms = [], [[] for _ in range(capacity + 1)], 0
     for length in sorted(lengths, reverse=True):
-        if (room := by_room.at_least(length)) is None:
+        if fitting := rooms >> length:
+            room = length + (fitting & -fitting).bit_length() - 1
+            chosen = by_room[room].pop()
+            if not by_room[room]:
+                rooms ^= 1 << room
+        else:
             room, chosen = capacity, []
             bins.append(chosen)
-        else:
-            chosen = by_room.pop(room)
         chosen.append(length)
-        by_room.push(room - length, chosen)
+        by_room[room - length].append(chosen)
+        rooms |= 1 << (room - length)
     return bins
 
 
@@ -60,40 +77,30 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
 
 def _sweep(fullest_first: list[Bin], capacity: int) -> bool:
-    """Let each bin in turn fill up from the lighter ones; tell whether anything changed.
-
-    Tokens only ever pass from a lighter bin to a fuller one, so each exchange is a gain.
-    """
-    offers = _BySize(capacity)
-
-    def publish(donor: int) -> None:
-        for handful in _handfuls(fullest_first[donor]):
-            offers.push(sum(handful), (donor, handful))
-
-    for donor in range(len(fullest_first)):
-        publish(donor)
+    """Let each bin in turn fill up from the others; tell whether anything changed."""
+    offers = _Offers(capacity)
+    for donor in fullest_first:
+        offers.publish(donor)
     changed = False
-    for taker, items in enumerate(fullest_first):
-        while exchange := _best_exchange(items, capacity - sum(items), offers):
-            given, size = exchange
-            donor, taken = offers.pop(size)
-            if donor > taker and not Counter(taken) - Counter(fullest_first[donor]):
-                _move(taken, fullest_first[donor], items)
-                _move(given, items, fullest_first[donor])
-                publish(donor)
-                changed = True
+    for taker in fullest_first:
+        while taker and (exchange := _best_exchange(taker, capacity, offers)):
+            given, donor, taken = exchange
+            _move(taken, donor, taker)
+            _move(given, taker, donor)
+            offers.publish(donor)
+            changed = True
     return changed
 
 
-def _best_exchange(items: Bin, room: int, offers: _BySize) -> tuple[tuple, int] | None:
-    """What a bin should give, maybe nothing, and the size of the offer that then fills it most."""
-    best, best_gain = None, 0
-    for given in ((), *_handfuls(items)):
-        size = offers.at_most(sum(given) + room)
-        if size - sum(given) > best_gain:
-            best, best_gain = (given, size), size - sum(given)
-        if best_gain == room:
+def _best_exchange(taker: Bin, capacity: int, offers: _Offers) -> tuple | None:
+    """What a bin should give, maybe nothing, to which donor and for what, to become fullest."""
+    best, best_fill = None, sum(taker)
+    for given in chain([()], _handfuls(taker)):
+        if best_fill == capacity:
             break
+        keeps = sum(taker) - sum(given)
+        if offer := offers.largest(taker, keeps, best_fill - keeps + 1):
+            best, best_fill = (given, *offer), keeps + sum(offer[1])
     return best
 
 

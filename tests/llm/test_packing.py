@@ -7,7 +7,7 @@ from collections import Counter
 from itertools import chain, combinations, permutations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def test_ids_are_those_of_the_tokenizers_library(name):
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=25))
+@example([3, 3, 8, 15, 20])
 def test_the_search_ends_where_no_exchange_raises_the_squared_fills(lengths):
     start = best_fit_decreasing(lengths, 30)
     bins = improve(start, 30)
