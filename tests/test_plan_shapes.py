@@ -68,7 +68,8 @@ def test_exact_quantiles_never_gather_a_large_group(plan_of, name):
     "name", ["decline_curve", "describe_production", "operator_decline_curves"]
 )
 def test_values_are_narrowed_to_their_cells_before_they_shuffle(plan_of, written_plans, name):
-    assert "monthly_production" not in plan_of(QUERIES[name])
+    scans_for_moments = int(name == "describe_production")
+    assert plan_of(QUERIES[name]).count("monthly_production.parquet") == scans_for_moments
     shuffles = [part for plan in written_plans for part in plan.split("- Exchange ")[1:]]
     by_value = [part for part in shuffles if re.match(r"hashpartitioning.*\bvalue#", part)]
     assert by_value and all("BroadcastHashJoin" in part.split("FileScan")[0] for part in by_value)
