@@ -3,17 +3,19 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-_OUTPUT_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
 _VALUES_AT_ONCE = 256
 
 
 def map_values(function: Callable, values: Column, result: str) -> Column:
     """Apply ``function`` to each value, nulls included; ``result`` is the type that it returns."""
+    _keep_batches_small(SparkSession.active())
     data_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(data_type)
 
@@ -35,6 +37,7 @@ def expand_rows(
     A block is a sequence of equally long lists or arrays, one per column of ``schema``. Blocks
     are passed on every few megabytes, however much a single row expands.
     """
+    _keep_batches_small(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +46,7 @@ def expand_rows(
             for block in function(*values):
                 waiting.append(pa.record_batch(list(block), schema=arrow_schema))
                 size += waiting[-1].get_total_buffer_size()
-                if size >= _OUTPUT_BYTES or len(waiting) >= _VALUES_AT_ONCE:
+                if size >= _BATCH_BYTES or len(waiting) >= _VALUES_AT_ONCE:
                     yield pa.concat_batches(waiting)
                     waiting, size = [], 0
         if waiting:
@@ -62,6 +65,12 @@ def utf8(name: str = "text") -> Column:
     return text_or_empty(name).cast("binary")
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size: at Spark's own, batches of text crowd an executor."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _parts(batch: pa.Array | pa.RecordBatch) -> Iterator:
     """Slices of a batch, so that only a few of its values are Python objects at any time."""
     for start in range(0, len(batch), _VALUES_AT_ONCE):
