@@ -1,12 +1,12 @@
 """Toxicity by a weighted lexicon, which an Aho-Corasick automaton matches in the folded text."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spudcast.llm.batches import map_values, text_or_empty
@@ -58,23 +58,33 @@ REJECT_SCORE = 0.7
 REJECT_LOAD = 0.06
 PADDING_WORDS = 50
 
+ANY_ENDING = "*"
+
 _RESEMBLANCE_WORDS = 5
+_STEM_LETTERS = range(3, 13)
+# A stem also matches words that were never seen, so its evidence counts this much less.
+_STEM_DOUBT = 2.0
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted words and phrases, and the phrases inside which none of them counts."""
+    """Weighted words and phrases, and the phrases inside which none of them counts.
+
+    An entry that ends in ``*`` is a stem, which matches with any ending. It counts only where no
+    longer entry starts at the same word, so a whole word's own weight overrules that of its stem.
+    """
 
     weights: Mapping[str, float] = field(default_factory=INSULTS.copy)
     exceptions: Sequence[str] = HARMLESS_PHRASES
 
     def automaton(self) -> ahocorasick.Automaton:
-        """Finds whole words between spaces; each match gives its length and weight, if any."""
+        """Finds entries after a space; a match gives the text that it found and any weight."""
         automaton = ahocorasick.Automaton()
         lightest_first = sorted(self.weights.items(), key=lambda entry: entry[1])
         for phrase, weight in [*lightest_first, *((phrase, None) for phrase in self.exceptions)]:
             if words := folded_words(phrase):
-                automaton.add_word(_spaced(words), (len(_spaced(words)), weight))
+                sought = _spaced(words).rstrip() if phrase.endswith(ANY_ENDING) else _spaced(words)
+                automaton.add_word(sought, (sought, weight))
         automaton.make_automaton()
         return automaton
 
@@ -110,19 +120,20 @@ def learn_lexicon(
     min_precision: float = 0.75,
     min_evidence: float = 8.0,
 ) -> Lexicon:
-    """Extend a lexicon by the words that mark documents whose ``labels.toxic`` is 1.
+    """Extend a lexicon by the words and stems that mark documents whose ``labels.toxic`` is 1.
 
-    It learns from at most ``max_examples`` labelled documents, of which copies count once. A word
+    It learns from at most ``max_examples`` labelled documents, of which copies count once. A term
     qualifies if ``min_precision`` of its documents are toxic, and the log likelihood ratio of that
     against chance reaches ``min_evidence``. The ``max_terms`` best attested are weighted by how far
-    their precision exceeds chance. Without examples of both kinds, nothing is added.
+    their precision exceeds chance. A stem takes the place of its words only if it is better
+    attested than each of them. Without examples of both kinds, nothing is added.
     """
     examples = spread(labelled_texts(docs, labels, "toxic", max_examples))
     read = map_values(_vocabulary, F.col("text"), "resemblance bigint, words string")
     examples = examples.select((F.col("label").cast("int") == 1).alias("toxic"), read.alias("read"))
     copies = examples.groupBy("toxic", "read.resemblance")
     originals = copies.agg(F.min("read.words").alias("words"))
-    sightings = originals.select("toxic", F.explode(F.split("words", " ")).alias("term"))
+    sightings = originals.select("toxic", F.explode(_terms(F.col("words"))).alias("term"))
     with scratch_scope(docs.sparkSession):
         counts = stage(
             sightings.groupBy("term").agg(
@@ -136,12 +147,35 @@ def learn_lexicon(
         toxic, clean = F.col("toxic"), F.col("clean")
         precision = toxic / (toxic + clean)
         against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - chance))).otherwise(0)
-        evidence = toxic * F.log(precision / chance) + against
+        doubt = F.when(F.col("term").endswith(ANY_ENDING), _STEM_DOUBT).otherwise(0)
+        evidence = toxic * F.log(precision / chance) + against - doubt
         # Two imagined documents at the rate of chance keep a rare word's weight modest.
         weight = ((toxic + 2 * chance) / (toxic + clean + 2) - chance) / (1 - chance)
         marks = counts.where((precision >= max(min_precision, chance)) & (evidence >= min_evidence))
-        learned = marks.orderBy(evidence.desc(), "term").limit(max_terms).select("term", weight)
-        return Lexicon({**start.weights, **dict(learned.collect())}, start.exceptions)
+        best = marks.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(max_terms)
+        learned = _without_overlaps(best.select("term", weight).collect())
+        return Lexicon({**start.weights, **learned}, start.exceptions)
+
+
+def _terms(words: Column) -> Column:
+    """From distinct words with spaces between them to those words and their distinct stems."""
+
+    def stems(letters: int) -> Column:
+        beginnings = F.regexp_extract_all(words, F.lit(f"(?<![^ ])([^ ]{{{letters}}})[^ ]*+"))
+        return F.transform(F.array_distinct(beginnings), lambda it: F.concat(it, F.lit(ANY_ENDING)))
+
+    return F.concat(F.split(words, " "), *map(stems, _STEM_LETTERS))
+
+
+def _without_overlaps(best_first: Iterable[tuple[str, float]]) -> dict[str, float]:
+    """Keep each term unless a better one matches some of the same words."""
+    kept, broader = {}, set()
+    for term, weight in best_first:
+        stems = {term[:length] + ANY_ENDING for length in _STEM_LETTERS}
+        if term not in broader and kept.keys().isdisjoint(stems):
+            kept[term] = weight
+            broader |= stems
+    return kept
 
 
 def _spaced(words: Sequence[str]) -> str:
@@ -153,13 +187,15 @@ def _weigh(automaton: ahocorasick.Automaton, text: str) -> tuple[int, int, float
     words = folded_words(text)
     found = automaton.iter(_spaced(words)) if len(automaton) else ()
     # Leftmost and longest first, so that an exception comes before all that it holds.
-    matches = sorted((end - length, -end, weight) for end, (length, weight) in found)
-    weights, excused_until = [], -1
-    for _, negated_end, weight in matches:
+    matches = sorted((end - len(sought), -end, sought, weight) for end, (sought, weight) in found)
+    weights, excused_until, last_start = [], -1, None
+    for start, negated_end, sought, weight in matches:
+        is_overruled_stem = start == last_start and not sought.endswith(" ")
         if weight is None:
             excused_until = max(excused_until, -negated_end)
-        elif -negated_end > excused_until:
+        elif -negated_end > excused_until and not is_overruled_stem:
             weights.append(weight)
+        last_start = start
     return len(words), len(weights), math.fsum(weights)
 
 

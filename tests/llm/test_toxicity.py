@@ -7,7 +7,7 @@ import pytest
 
 from spudcast.llm.folding import folded_words
 from spudcast.llm.toxicity import REJECT_SCORE, Lexicon, drop_toxic, learn_lexicon, score_toxicity
-from tests.llm.corpus import by_id, documents, numbered, prose, with_clashes
+from tests.llm.corpus import by_id, documents, numbered, prose, with_clashes, words
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -70,6 +70,22 @@ def test_length_and_exceptions_decide_what_is_rejected(spark):
     assert [row.toxicity >= REJECT_SCORE for row in scored] == list(verdicts.values())
 
 
+def test_a_word_counts_once_by_its_longest_entry(spark):
+    lexicon = Lexicon({"zor*": 0.1, "zorb*": 0.2, "zorbs": 0.4}, ["zorbing ball", "zorro*"])
+    weights = {
+        "zor zorb": [0.1, 0.2],
+        "Z0RBER and zorn": [0.2, 0.1],
+        "zorbs zorbs": [0.4, 0.4],
+        "razor zo": [],
+        "a zorbing ball for zorros, zorbing": [0.2],
+    }
+    scored = by_id(score_toxicity(numbered(spark, weights), lexicon))
+    for row, (text, found) in zip(scored, weights.items(), strict=True):
+        load = sum(found) / math.sqrt(len(text.split()) + 50)
+        assert row.toxic_hits == len(found)
+        assert row.toxicity == pytest.approx(1 - 0.3 ** (load / 0.06))
+
+
 def test_odd_rows_are_harmless_and_keep_their_columns(spark):
     rows = [(1, None), (2, ""), (2, ""), (None, "fine"), (3, "moron"), (None, "moron")]
     docs = with_clashes(documents(spark, rows), "toxicity")
@@ -87,6 +103,16 @@ def test_marks_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert lexicon.weights == {folded_words("zorblag")[0]: pytest.approx(0.93, abs=0.02)}
 
 
+def test_a_stem_is_learned_from_rare_forms_but_not_from_the_forms_of_one_text(spark):
+    texts = [prose(seed, 80) + f" grumpf{prose(seed, 1)}" * (seed % 8 == 0) for seed in range(200)]
+    texts[0] += "".join(f" widget{ending}" for ending in words(0, 60))
+    labels = documents(spark, [(number, int(number % 8 == 0)) for number in range(200)], LABELS)
+    lexicon = learn_lexicon(numbered(spark, texts), labels, Lexicon({}, ()))
+    assert list(lexicon.weights) == ["grumpf*"]
+    unseen = numbered(spark, ["You grumpfhead!", "A grumpy widgetmaker."])
+    assert [row.doc_id for row in drop_toxic(unseen, lexicon).collect()] == [1]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
 def test_nothing_is_learned_without_both_kinds_of_example(spark, labels):
     assert learn_lexicon(numbered(spark, ["a b"]), documents(spark, labels, LABELS)) == Lexicon()
