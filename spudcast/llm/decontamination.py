@@ -15,6 +15,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +63,20 @@ class Matching:
         return scramble(shingles + np.uint64(width)).view(np.int64)
 
 
+class _Search(NamedTuple):
+    """Every document's number of words, the benchmark's windows, and where those were found."""
+
+    scanned: DataFrame
+    windows: DataFrame
+    found: DataFrame
+
+    def leaks(self) -> DataFrame:
+        """Name the items of each find. A template that many items share gives a row for each."""
+        owners = broadcast_if_fits(self.windows.select("phrase", "item_id"))
+        named = self.found.join(owners, "phrase").groupBy(*ROW_KEY, "item_id", "start", "width")
+        return named.agg(F.max("containment").alias("containment"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document, place and benchmark item whose window is found there.
 
@@ -69,7 +84,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     and ``width`` in the document's words, and the ``containment``. Null texts have no words, on
     either side, and repeated rows count once.
     """
-    return stage_result(docs.sparkSession, lambda: _search(docs, items, matching)[1])
+    return stage_result(docs.sparkSession, lambda: _search(docs, items, matching).leaks())
 
 
 def contamination_report(
@@ -82,14 +97,14 @@ def contamination_report(
     """
 
     def report() -> DataFrame:
-        scanned, leaks = _search(docs, items, matching)
+        search = _search(docs, items, matching)
         spans = F.collect_set(F.struct("start", "width"))
         places = F.transform(spans, lambda one: F.sequence(one.start, one.start + one.width - 1))
-        totals = leaks.groupBy(*ROW_KEY).agg(
+        totals = search.leaks().groupBy(*ROW_KEY).agg(
             F.size(F.array_distinct(F.flatten(places))).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        return join_on(scanned, broadcast_if_fits(stage(totals)), ROW_KEY, "left").select(
+        return join_on(search.scanned, broadcast_if_fits(stage(totals)), ROW_KEY, "left").select(
             "doc_id",
             "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
@@ -102,15 +117,14 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows without any leak, with their columns unchanged."""
+    """The rows without any leak, with their columns unchanged. Which items leak is not asked."""
     leaking = stage_result(
-        docs.sparkSession, lambda: _search(docs, items, matching)[1].select(*ROW_KEY).distinct()
+        docs.sparkSession, lambda: _search(docs, items, matching).found.select(*ROW_KEY).distinct()
     )
     return join_findings(docs, leaking, "left_anti")
 
 
-def _search(docs: DataFrame, items: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
-    """Every document's number of words, and the leaks."""
+def _search(docs: DataFrame, items: DataFrame, matching: Matching) -> _Search:
     windows = stage(_windows(items, matching))
     widths = [width for (width,) in windows.select("width").distinct().collect()]
     known = build_filter(windows.select(F.explode("tokens")))
@@ -124,9 +138,7 @@ def _search(docs: DataFrame, items: DataFrame, matching: Matching) -> tuple[Data
     sightings = _sightings(scanned, matching)
     prefixes = broadcast_if_fits(stage(_prefixes(windows, sightings, matching)))
     found = _verified(sightings.join(prefixes, ["token", "width"]), matching)
-    owners = broadcast_if_fits(windows.select("phrase", "item_id"))
-    leaks = found.join(owners, "phrase").groupBy(*ROW_KEY, "item_id", "start", "width")
-    return scanned.drop("stretches"), leaks.agg(F.max("containment").alias("containment"))
+    return _Search(scanned.drop("stretches"), windows, found)
 
 
 def _windows(items: DataFrame, matching: Matching) -> DataFrame:
