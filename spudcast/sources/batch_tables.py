@@ -37,15 +37,15 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known: tuple[Batch, ...] = ()
 
-    def batches(self) -> list[Batch]:
-        """The complete batches, oldest first."""
-        markers = files.matching(self.spark, files.child(self.path, "*", COMPLETE_MARKER))
-        return [
-            Batch(int(found[1]), found[2], marker.rsplit("/", 1)[0])
-            for marker in markers
-            if (found := re.search(_FOLDER, marker))
-        ]
+    def batches(self) -> Sequence[Batch]:
+        """The complete batches, oldest first. None ever changes, so only new ones are sought."""
+        known = self._known or self._complete("*")
+        while known and (following := self._complete(f"{known[-1].number + 1:010d}-*")):
+            known += following
+        self._known = known
+        return known
 
     def names(self) -> list[str]:
         """The names of the batches that have been applied, oldest first."""
@@ -73,6 +73,14 @@ class AppendTable:
         """The rows that one batch brought."""
         return self._scan([batch for batch in self.batches() if batch.name == name])
 
+    def _complete(self, folders: str) -> tuple[Batch, ...]:
+        markers = files.matching(self.spark, files.child(self.path, folders, COMPLETE_MARKER))
+        return tuple(
+            Batch(int(found[1]), found[2], marker.rsplit("/", 1)[0])
+            for marker in markers
+            if (found := re.search(_FOLDER, marker))
+        )
+
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"No such batch has been written to {self.path}")
@@ -106,7 +114,7 @@ class KeyedTable(AppendTable):
         if len(batches) > beyond:
             self.add(f"{_SNAPSHOT}{batches[-1].number}", self.read())
 
-    def _since_snapshot(self) -> list[Batch]:
+    def _since_snapshot(self) -> Sequence[Batch]:
         batches = self.batches()
         snapshots = [place for place, b in enumerate(batches) if b.name.startswith(_SNAPSHOT)]
         return batches[max(snapshots, default=0) :]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spudcast.plans.ingest import audit_export, ingest
 from spudcast.session import run_side_by_side
-from spudcast.sources import scratch, tables
+from spudcast.sources import files, scratch, tables
 from spudcast.sources.batch_tables import KeyedTable
 from spudcast.sources.csv_export import LINES_PER_FILE, open_export
 from spudcast.sources.run_store import Run, RunStore
@@ -119,6 +119,25 @@ def test_a_batch_that_was_cut_short_is_invisible(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_a_reader_finds_new_batches_without_looking_at_old_ones_again(spark, tmp_path, monkeypatch):
+    writer, reader = (KeyedTable(spark, str(tmp_path), ["id"]) for _ in range(2))
+    assert reader.names() == []
+    writer.add("one", spark.range(1))
+    assert reader.names() == ["one"]
+    writer.add("two", spark.range(2))
+    writer.add("three", spark.range(3))
+
+    seen, matching = [], files.matching
+
+    def recording(*arguments) -> list[str]:
+        seen.extend(found := matching(*arguments))
+        return found
+
+    monkeypatch.setattr(files, "matching", recording)
+    assert reader.names() == ["one", "two", "three"] and reader.read().count() == 3
+    assert len(seen) == 2
+
+
 def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope(spark):
         [uri] = scratch.stage(spark.range(1).coalesce(1)).inputFiles()
