@@ -60,9 +60,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str = "text") -> Column:
+    """The same with U+FFFD for bytes that are not UTF-8, which Spark allows but Python refuses."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def utf8(name: str = "text") -> Column:
     """The same as UTF-8 bytes, which Python need not decode."""
-    return text_or_empty(name).cast("binary")
+    return valid_text(name).cast("binary")
 
 
 def _keep_batches_small(spark: SparkSession) -> None:

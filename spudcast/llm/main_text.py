@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spudcast.llm.batches import map_values, text_or_empty
+from spudcast.llm.batches import map_values, valid_text
 from spudcast.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page
 
 # Elements, and words in a class, id or role, that mark what is not the article.
@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     clutter. Of containers with equal scores the first wins. Every row is read by itself, without a
     shuffle.
     """
-    return pages.withColumn("text", map_values(main_text, text_or_empty("html"), "string"))
+    return pages.withColumn("text", map_values(main_text, valid_text("html"), "string"))
 
 
 def main_text(html: str) -> str:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.llm.batches import map_values, text_or_empty
+from spudcast.llm.batches import map_values, valid_text
 from spudcast.llm.bins import best_fit_decreasing, improve
 from spudcast.llm.tokens import Encoder, default_tokenizer_path
 from spudcast.operators.ranking import with_rank
@@ -47,7 +47,7 @@ def pack_documents(
     the ``ids``. Every row is packed, also if its id is null or repeated; other columns are ignored.
     """
     encoder = Encoder(tokenizer_path or default_tokenizer_path())
-    cut = map_values(partial(_cut, encoder, capacity, end_id, with_ids), text_or_empty(), _PIECES)
+    cut = map_values(partial(_cut, encoder, capacity, end_id, with_ids), valid_text(), _PIECES)
     pieces = spread(docs.select("doc_id", "text")).select("doc_id", F.inline(cut))
     pieces = stage(pieces.withColumn("serial", F.monotonically_increasing_id()))
 

@@ -9,7 +9,7 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spudcast.llm.batches import map_values, text_or_empty
+from spudcast.llm.batches import map_values, valid_text
 from spudcast.llm.folding import folded_words
 from spudcast.llm.labels import labelled_texts
 from spudcast.llm.shingles import hash_shingles, hash_words
@@ -97,7 +97,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     texts score 0. Every row is scored by itself, without a shuffle.
     """
     found = map_values(
-        partial(_weigh, lexicon.automaton()), text_or_empty(), "words int, hits int, weight double"
+        partial(_weigh, lexicon.automaton()), valid_text(), "words int, hits int, weight double"
     )
     load = found["weight"] / F.sqrt(found["words"] + PADDING_WORDS)
     score = 1 - F.pow(1 - REJECT_SCORE, load / REJECT_LOAD)
@@ -129,7 +129,7 @@ def learn_lexicon(
     attested than each of them. Without examples of both kinds, nothing is added.
     """
     examples = spread(labelled_texts(docs, labels, "toxic", max_examples))
-    read = map_values(_vocabulary, F.col("text"), "resemblance bigint, words string")
+    read = map_values(_vocabulary, valid_text(), "resemblance bigint, words string")
     examples = examples.select((F.col("label").cast("int") == 1).alias("toxic"), read.alias("read"))
     copies = examples.groupBy("toxic", "read.resemblance")
     originals = copies.agg(F.min("read.words").alias("words"))
