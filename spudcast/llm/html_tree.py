@@ -29,6 +29,8 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits, and eight are already beyond the last character.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -59,6 +61,7 @@ class Page(HTMLParser):
         root.block = root
         self.elements, self.blocks = [root], [[]]
         self._current, self._open, self._after_break = root, Counter(), False
+        html = _NUMERIC_REFERENCE.sub(r"&#\1", html)
         # Browsers take a marked section for a comment, but this parser would refuse most of them.
         self.feed(html.replace("<![", "<!("))
         # They also drop a tag or comment that never ends, instead of showing it as text.

@@ -18,10 +18,11 @@ from spudcast.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page
 # Elements, and words in a class, id or role, that mark what is not the article.
 CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
 CLUTTER_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
-    " share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs"
+    " comment commentlist comments complementary consent contentinfo cookie cookies copyright"
+    " dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
+    " pager pagination popup promo related replies share sharing sidebar social sponsor sponsored"
+    " subscribe".split()
 )
 # The same for what probably is the article, and the factor by which that raises a score. It also
 # raises the points of the paragraphs that share a container with the title.
@@ -36,6 +37,7 @@ MAX_LINK_DENSITY = 0.5
 _CHARS_PER_POINT = 100
 _MAX_LENGTH_POINTS = 3
 _SENTENCE_CHARS = 25
+_MAX_FORM_CHARS = 500
 _ARTICLE_TAGS = ("article", "main")
 _PIECE_NAMES = ARTICLE_NAMES - {"main"}
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
@@ -79,7 +81,10 @@ def _name_words(element: Element) -> set[str]:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements around both the title and most of the page's running text."""
+    """The elements around both the title and most of the page's running text.
+
+    Some frameworks put each whole page in a form, so without a title a long form will do.
+    """
     prose, titled = Counter(), set()
     for element, text in (part for block in page.blocks for part in block):
         prose[element] += 0 if element.in_link else len(text.strip())
@@ -88,7 +93,8 @@ def _wrappers(page: Page) -> set[Element]:
         prose[element.parent] += 0 if element.tag in HEADINGS else prose[element]
         if element.tag in ("h1", "main") or element in titled:
             titled.add(element.parent)
-    return {element for element in titled if 2 * prose[element] > prose[root]}
+    forms = {form for form in elements if form.tag == "form" and prose[form] > _MAX_FORM_CHARS}
+    return {element for element in titled or forms if 2 * prose[element] > prose[root]}
 
 
 def _clutter(page: Page) -> set[Element]:

@@ -31,6 +31,8 @@ LAYOUTS = {
     "title outside": f"<main><h1>Title</h1><article><p>{ONE}<p>{TWO}<p>{THREE}</article></main>",
     "named parts": f"""<div><div class="post-header"><h1>Title</h1>Today</div>
         <div class="post-body"><p>{ONE}<p>{TWO}<p>{THREE}</div><div>Print</div></div>""",
+    "blog names": f"""<div><h1>Title</h1><p>{ONE}</p><ins class="adsbygoogle">Buy</ins><p>{TWO}</p>
+        <p>{THREE}</p><ol class="commentlist"><li>{CHATTER}</ol><p class="copyright">Ours</div>""",
     "clutter inside": f"""<main><h1>Title</h1><p>{ONE}<span class="sponsored">Buy</span></p>
         <!-- <p>draft</p> --><p hidden>{ONE}</p><div style="display: none">{CHATTER}</div>
         <blockquote>{TWO}</blockquote><button>Like</button><p>{THREE}</p></main>""",
@@ -48,6 +50,12 @@ def test_a_wrapper_around_the_whole_page_is_not_clutter(wrapper):
     assert main_text(page) == f"Title\n\n{ONE}"
 
 
+def test_without_a_title_only_a_long_form_is_a_wrapper():
+    page = "<form><nav>Home</nav><div><h2>News</h2>%s</div></form>"
+    assert main_text(page % f"<p>{ONE}<p>{TWO}<p>{THREE}") == "\n\n".join(["News", ONE, TWO, THREE])
+    assert main_text(page % "<p>Sign up, today, for free.") == ""
+
+
 def test_the_title_tips_the_balance_against_longer_comments_without_a_name():
     remarks = f"<div><p>{TWO}</p></div>" * 3
     page = f"<div><div><h1>Title</h1><p>{ONE}</p></div>Tags</div><div>{remarks}</div>"
@@ -70,6 +78,11 @@ def test_references_are_decoded_once_and_white_space_collapses():
     assert main_text(page) == "Fish &amp; chips €5 <b> AT&T now"
 
 
+def test_a_reference_may_have_any_number_of_digits():
+    page = f'<p title="&#{"9" * 5000};">&#{"0" * 5000}65;&#{"9" * 5000};&#0;'
+    assert main_text(page) == "A\ufffd\ufffd"
+
+
 @pytest.mark.parametrize("ending", ['<a href="cut', "<!-- <p>comment", "<a " * 50_000], ids=len)
 def test_markup_that_never_ends_is_not_text(ending):
     assert main_text(f"<p>{ONE}{ending}") == ONE
