@@ -18,8 +18,8 @@ from spudcast.llm.packing import pack_documents
 from spudcast.llm.queries import read_corpus_table, training_labels
 from spudcast.llm.toxicity import drop_toxic, learn_lexicon
 from spudcast.session import build_session
+from spudcast.sources.files import exists
 from spudcast.sources.scratch import stage_result
-from spudcast.sources.tables import write_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +71,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="where to write the packed pieces")
+    parser.add_argument("output", help="a new folder for the packed pieces")
     args = parser.parse_args()
-    write_table(run(build_session("corpus_pipeline"), args.data), args.output)
+    session = build_session("corpus_pipeline")
+    if exists(session, args.output):
+        parser.error(f"{args.output} exists already")
+    run(session, args.data).write.parquet(args.output)
