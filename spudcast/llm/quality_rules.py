@@ -3,23 +3,31 @@
 Prose shrinks under zstandard by a share that depends mostly on its length. Repetitive text shrinks
 much more, and encoded or random text much less. The ratio is taken over the whole text, which shows
 repeats that lie far apart, and over fixed chunks, which show junk that the rest would average out.
+
+How far prose shrinks is learned from the corpus: a text is held against the median and the spread
+of its peers, the texts of its script and about its length.
 """
 
 import math
+import unicodedata
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spudcast.llm.batches import map_values, utf8
+from spudcast.llm.documents import text_key
 from spudcast.llm.shingles import covered, hash_shingles, hash_words
+from spudcast.sources.scratch import scratch_scope, stage
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW_WORDS = 8
 
-# Per length in bytes, the lowest and highest ratio of compressed to raw size that passes for prose.
+# Per length in bytes, the lowest and highest ratio of compressed to raw size in prose of any corpus.
 # Between two lengths the limits are interpolated on a log scale; beyond the last they stay.
 RATIO_BANDS = {
     16: (0.00, 10.0),
@@ -35,6 +43,20 @@ RATIO_BANDS = {
 CHUNK_BYTES = 1024
 MAX_ODD_CHUNK_SHARE = 0.3
 
+MIN_PEERS = 30
+# Names and numbers make good prose compress worse, so there is more room above the median.
+SPREADS_BELOW, SPREADS_ABOVE = 3, 8
+
+# The lowest and highest ratio per group of peers.
+Limits = dict[str, tuple[float, float]]
+
+# The widths of length bands, in doublings. The narrowest band with enough peers counts.
+_BAND_WIDTHS = (0.25, 0.5, 1, 2)
+# As a share of the median, so that very uniform peers still leave some room.
+_MIN_SPREAD = 0.015
+_NORMAL_QUARTILE_RANGE = 1.349
+_MIN_SCRIPT_SHARE = 0.01
+_ASCII = bytes(range(0x80))
 _ZSTD_LEVEL = 3
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a character in UTF-8.
@@ -45,7 +67,7 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Add or replace the columns of both functions below, and ``kept``: neither rejects the text.
 
-    A null text counts as empty, and is too short. Every row is judged by itself, without a shuffle.
+    A null text counts as empty, and is too short. The texts are read twice, and never shuffled.
     """
     judged = with_compression_verdict(with_word_counts(docs))
     return judged.withColumn("kept", ~F.col("base_failed") & F.isnull("compression_fault"))
@@ -68,31 +90,117 @@ def with_compression_verdict(docs: DataFrame) -> DataFrame:
     """Add the ``compression_ratio``, the ``odd_chunk_share`` and the ``compression_fault``.
 
     The fault is ``repetitive`` or ``incompressible`` if the whole text is outside the band for its
-    length, ``odd_chunks`` if too many chunks are outside theirs, and else null. A ratio on a limit
+    length, ``odd_chunks`` if too many chunks are outside theirs, and else null. A band is that of
+    ``RATIO_BANDS``, narrowed by ``learn_limits`` where there are enough peers. A ratio on a limit
     is inside. An empty text has no ratio, and one shorter than a chunk has no odd chunks.
     """
-    sizes = map_values(_compressed_sizes, utf8(), "raw long, whole long, chunks array<int>")
-    ratio = F.try_divide(sizes["whole"], sizes["raw"])
-    lowest, highest = (_limit(sizes["raw"], side) for side in range(2))
-    odd = F.filter(sizes["chunks"], lambda n: ~(n / CHUNK_BYTES).between(*RATIO_BANDS[CHUNK_BYTES]))
-    odd_share = F.size(odd) / F.greatest(F.size(sizes["chunks"]), F.lit(1))
-    fault = (
-        F.when(ratio < lowest, "repetitive")
-        .when(ratio > highest, "incompressible")
-        .when(odd_share > MAX_ODD_CHUNK_SHARE, "odd_chunks")
+    fields = {
+        "compression_ratio": "double",
+        "odd_chunk_share": "double",
+        "compression_fault": "string",
+    }
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    verdict = map_values(partial(_verdict, learn_limits(docs)), utf8(), schema)
+    return docs.withColumns({name: verdict[name] for name in fields})
+
+
+def learn_limits(docs: DataFrame) -> Limits:
+    """The limits of every group that has ``MIN_PEERS`` different texts.
+
+    All texts count that pass the word rules and ``RATIO_BANDS``, copies only once. The spread is
+    a standard deviation estimated from the quartiles, which a minority of junk hardly moves.
+    """
+    ratios = map_values(_peer_ratios, utf8(), "array<struct<peers string, ratios array<double>>>")
+    measured = with_word_counts(docs.select("text")).select(
+        text_key(), "base_failed", ratios.alias("found")
     )
-    return docs.withColumns(
-        {"compression_ratio": ratio, "odd_chunk_share": odd_share, "compression_fault": fault}
+    with scratch_scope(docs.sparkSession):
+        groups = (
+            stage(measured)
+            .where(~F.col("base_failed"))
+            .distinct()
+            .select(F.inline("found"))
+            .select("peers", F.posexplode("ratios").alias("place", "ratio"))
+            .groupBy("peers")
+            .agg(
+                F.percentile("ratio", [0.25, 0.5, 0.75]).alias("quartiles"),
+                F.count_if(F.col("place") == 0).alias("texts"),
+            )
+            .where(F.col("texts") >= MIN_PEERS)
+            .collect()
+        )
+    return {group.peers: _around(*group.quartiles) for group in groups}
+
+
+def _around(lower: float, median: float, upper: float) -> tuple[float, float]:
+    spread = max((upper - lower) / _NORMAL_QUARTILE_RANGE, _MIN_SPREAD * median)
+    return median - SPREADS_BELOW * spread, median + SPREADS_ABOVE * spread
+
+
+def _peer_ratios(text: bytes) -> list[tuple[str, list[float]]]:
+    """Ratios are rounded, so that a group's quartiles take little memory however large it is."""
+    if not text:
+        return []
+    ratio, chunks = _ratios(text)
+    lowest, highest = _band(len(text), [], {})
+    if not lowest <= ratio <= highest:
+        return []
+    by_length, of_chunks = _peer_groups(text)
+    found = [(peers, [round(ratio, 3)]) for peers in by_length]
+    return [*found, (of_chunks, chunks)]
+
+
+def _verdict(limits: Limits, text: bytes) -> tuple[float | None, float, str | None]:
+    """A line that stands just twice, like a header and footer, sets no text apart from peers."""
+    if not text:
+        return None, 0.0, None
+    verdict = _held_against(limits, text)
+    if verdict[-1] and not _held_against(limits, _without_echoes(text))[-1]:
+        return _held_against({}, text)
+    return verdict
+
+
+def _without_echoes(text: bytes) -> bytes:
+    """The text without the second copy of each line that it has exactly twice."""
+    lines = text.split(b"\n")
+    last = {line: place for place, line in enumerate(lines)}
+    echoes = {last[line] for line, count in Counter(lines).items() if count == 2 and line.strip()}
+    return b"\n".join(line for place, line in enumerate(lines) if place not in echoes)
+
+
+def _held_against(limits: Limits, text: bytes) -> tuple[float, float, str | None]:
+    ratio, chunks = _ratios(text)
+    by_length, of_chunks = _peer_groups(text)
+    lowest, highest = _band(CHUNK_BYTES, [of_chunks], limits)
+    odd_share = sum(not lowest <= chunk <= highest for chunk in chunks) / max(len(chunks), 1)
+    lowest, highest = _band(len(text), by_length, limits)
+    if not lowest <= ratio <= highest:
+        return ratio, odd_share, "repetitive" if ratio < lowest else "incompressible"
+    return ratio, odd_share, "odd_chunks" if odd_share > MAX_ODD_CHUNK_SHARE else None
+
+
+def _band(length: int, groups: list[str], limits: Limits) -> tuple[float, float]:
+    lowest, highest = (
+        float(np.interp(math.log2(length), np.log2(list(RATIO_BANDS)), side))
+        for side in zip(*RATIO_BANDS.values())
     )
+    low, high = next((limits[peers] for peers in groups if peers in limits), (lowest, highest))
+    return max(lowest, low), min(highest, high)
+
+
+def _peer_groups(text: bytes) -> tuple[list[str], str]:
+    """The names of a text's groups, the narrowest first, and that of the group of its chunks."""
+    script, doublings = _script(text), math.log2(len(text))
+    return [f"{script} {width} {doublings // width}" for width in _BAND_WIDTHS], f"{script} chunks"
 
 
-def _limit(length: Column, side: int) -> Column:
-    points = [(size, band[side]) for size, band in RATIO_BANDS.items()]
-    limit = F.when(length <= points[0][0], points[0][1])
-    for (short, at_short), (long, at_long) in zip(points, points[1:]):
-        way = F.log2(length / short) / math.log2(long / short)
-        limit = limit.when(length <= long, at_short + (at_long - at_short) * way)
-    return limit.otherwise(points[-1][1])
+def _script(text: bytes) -> str:
+    """The script of most letters beyond ASCII, such as ``LATIN``, or ``ASCII`` if they are few."""
+    letters = Counter({"ASCII": _MIN_SCRIPT_SHARE * len(text)})
+    for character, count in Counter(text.translate(None, _ASCII).decode()).items():
+        if character.isalpha():
+            letters[unicodedata.name(character, "UNNAMED").split()[0]] += count
+    return max(letters, key=letters.get)
 
 
 def _word_counts(text: bytes) -> tuple[int, ...]:
@@ -110,10 +218,10 @@ def _word_counts(text: bytes) -> tuple[int, ...]:
     )
 
 
-def _compressed_sizes(text: bytes) -> tuple[int, int, list[int]]:
+def _ratios(text: bytes) -> tuple[float, list[float]]:
     """The last chunk overlaps the one before it, so that it is full and nothing is left out."""
     compress = zstandard.ZstdCompressor(_ZSTD_LEVEL, write_content_size=False).compress
     last = len(text) - CHUNK_BYTES
     starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
     chunks = [len(compress(text[start : start + CHUNK_BYTES])) for start in starts]
-    return len(text), len(compress(text)), chunks
+    return len(compress(text)) / len(text), [size / CHUNK_BYTES for size in chunks]

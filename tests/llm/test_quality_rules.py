@@ -6,7 +6,7 @@ from collections import Counter
 import zstandard
 
 from spudcast.llm.quality_rules import judge_quality
-from tests.llm.corpus import by_id, documents, numbered, prose, with_clashes
+from tests.llm.corpus import by_id, documents, numbered, prose, with_clashes, words
 
 # Made-up English, to show that the bands also fit a real language.
 ENGLISH = (
@@ -63,6 +63,27 @@ def test_bands_keep_prose_of_any_length_and_reject_both_extremes(spark):
     assert abs(rows[0].compression_ratio * len(ENGLISH) - len(compressed)) < 3
 
 
+def test_limits_follow_the_peers_of_a_text(spark):
+    # The junk and the Greek-lettered prose are made up for the test.
+    def junk(seed: int, count: int) -> str:
+        return "### ".join(words(seed, count))
+
+    greek = str.maketrans("bdfgkmnprstvzaeoué", "βδφγκμνπρστξζαεουη")
+    good = [prose(seed, 900 + seed) for seed in range(80)]
+    good += [prose(seed, 500).translate(greek) for seed in range(5)]
+    texts = [*good, f"{prose(90, 5000)} {junk(91, 3000)}", *[junk(92, 600)] * 200]
+    faults = [row.compression_fault for row in by_id(judge_quality(numbered(spark, texts)))]
+    assert faults == [*[None] * len(good), "odd_chunks", *["repetitive"] * 200]
+
+
+def test_a_line_may_stand_twice_but_not_throughout(spark):
+    framed = f"{prose(100, 12)}\n{prose(101, 76)}\n{prose(100, 12)}"
+    riddled = "\n".join(f"{prose(102, 5)}\n{prose(seed, 5)}" for seed in range(10))
+    texts = [framed, riddled, *(prose(seed, 100) for seed in range(60))]
+    rows = by_id(judge_quality(numbered(spark, texts)))
+    assert [(row.base_failed, row.kept) for row in rows[:2]] == [(False, True), (False, False)]
+
+
 def test_odd_rows_are_too_short(spark):
     docs = with_clashes(documents(spark, [(1, None), (1, None), (None, "")]), "kept", "n_words")
     judged = judge_quality(docs).select("n_words", "compression_ratio", "kept", "row")
