@@ -7,9 +7,10 @@ over the entity's information content, both estimated from the documents of the
     log(p(entity | term) / p(entity)) / log(1 / p(entity))
 
 It is 0 for a term that says nothing about the entity, and 1 for a term that occurs only with it.
-A term occurs with an entity if it is among the nearest words on either side of a mention, up to the
-next identifier, so the pairs grow with the mentions and not with their square. No Python runs in
-the tasks.
+The terms of a text are all its words outside the identifiers, and each occurs with every entity of
+that text. Two shortcuts save pairs and change no result: entities that occur in just the same texts
+are scored once, as a cohort, and a term too common to reach the threshold is not paired. No Python
+runs in the tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,14 +44,13 @@ class Policy:
 
     generalise_at: float = 0.7
     remove_at: float = 0.9
-    context_words: int = 10
     min_texts: int = 1
     protected_terms: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Replace the identifiers in each ``text``, and throughout it the telling terms near them.
+    """Replace the identifiers in each ``text``, and the terms anywhere in it that disclose them.
 
     Adds or replaces ``spans``, sorted by start: ``start`` and ``end`` in code points of the old
     text, ``kind`` (that of an identifier, or ``term``) and the ``replacement``. A text without
@@ -60,9 +60,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = spread(docs.select("text"))
 
     def findings() -> DataFrame:
-        contexts = stage(_contexts(texts, policy))
-        telling = stage(_disclosures(texts, contexts, policy))
-        return _terms_per_text(contexts, telling, policy)
+        _, pairs, telling = _scored(texts, policy)
+        return _terms_per_text(pairs, telling, policy)
 
     text = text_or_empty("doc.text")
     spans = let(
@@ -76,70 +75,93 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``entity`` (a hash) and lower-case ``term`` whose ``disclosure`` calls for action."""
     texts = spread(docs.select("text"))
-    return stage_result(
-        docs.sparkSession, lambda: _disclosures(texts, stage(_contexts(texts, policy)), policy)
+
+    def disclosures() -> DataFrame:
+        cohorts, _, telling = _scored(texts, policy)
+        return cohorts.join(telling, "cohort").select("entity", "term", "disclosure")
+
+    return stage_result(docs.sparkSession, disclosures)
+
+
+def _scored(texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The entities' cohorts, each text's pairs of cohort and term, and the pairs that tell."""
+    n_texts = texts.count()
+    contents = stage(_contents(texts, policy))
+    mentions = contents.select("text_key", "copies", F.explode("entities").alias("entity"))
+    cohorts = stage(_cohorts(mentions).where(F.col("cohort.texts") >= policy.min_texts))
+    present = stage(mentions.join(broadcast_if_fits(cohorts), "entity").drop("entity", "copies"))
+    words = contents.select("text_key", "copies", F.explode("terms").alias("term"))
+    words = words.join(stage(_term_counts(texts, policy)).hint("merge"), "term")
+
+    # A term tells most if it is in every document of the entity.
+    could_tell = _disclosure(F.col("with_entity"), n_texts) >= policy.generalise_at
+    pairs = stage(stage(words).join(stage(present.distinct()), "text_key").where(could_tell))
+    telling = (
+        pairs.groupBy("cohort", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .select("cohort", "term", _disclosure(F.col("with_both"), n_texts).alias("disclosure"))
+        .where(F.col("disclosure") >= policy.generalise_at)
     )
+    return cohorts, pairs, stage(telling)
 
 
-def _terms(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word))
+def _disclosure(with_both: Column, n_texts: int) -> Column:
+    prior = F.col("with_entity") / n_texts
+    return F.try_divide(F.log(with_both / F.col("with_term") / prior), -F.log(prior))
 
 
-def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per text and ``entity`` in it: its ``copies`` and the ``terms`` near the mentions."""
-    text, reach = text_or_empty(), policy.context_words
+def _terms(text: Column, identifiers: Column) -> Column:
+    """The different words outside the identifiers, in lower case."""
+    between = F.array_join(gaps(text, identifiers)["value"], " ")
+    rest = F.when(F.size(identifiers) > 0, between).otherwise(text)
+    words = F.regexp_extract_all(rest, F.lit(_WORD), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
-    def surroundings(identifiers: Column) -> Column:
-        def around(words: Column) -> Column:
-            def mention(identifier: Column, place: Column) -> Column:
-                before, after = F.reverse(words[place]), words[place + 1]
-                terms = F.concat(F.slice(before, 1, reach), F.slice(after, 1, reach))
-                entity = identifier.entity.alias("entity")
-                return F.struct(place.alias("place"), entity, terms.alias("terms"))
 
-            return F.transform(identifiers, mention)
+def _contents(texts: DataFrame, policy: Policy) -> DataFrame:
+    """One row per different text with identifiers: its ``copies``, ``entities`` and ``terms``."""
+    text = text_or_empty()
 
-        between = F.transform(gaps(text, identifiers), lambda gap: _terms(gap.value))
-        return F.when(F.size(identifiers) > 0, let(between, around))
+    def content(identifiers: Column) -> Column:
+        entities = F.array_distinct(identifiers["entity"]).alias("entities")
+        terms = _terms(text, identifiers).alias("terms")
+        return F.when(F.size(identifiers) > 0, F.array(F.struct(entities, terms)))
 
-    found = let(identifier_spans(text, policy.protected_terms), surroundings)
-    mentions = texts.select(text_key(), found.alias("found")).select(
-        "text_key", F.inline_outer("found")
-    )
-    repeated = mentions.dropna(subset="entity").groupBy(*mentions.columns).count()
-    return repeated.groupBy("text_key", "entity").agg(
-        F.max("count").alias("copies"),
-        F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"),
+    found = let(identifier_spans(text, policy.protected_terms), content)
+    return (
+        texts.select(text_key(), F.inline_outer(found))
+        .where(F.isnotnull("entities"))
+        .groupBy("text_key")
+        .agg(
+            F.count("*").alias("copies"),
+            F.first("entities").alias("entities"),
+            F.first("terms").alias("terms"),
+        )
     )
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    together = (
-        contexts.select("entity", "copies", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
-    entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    vocabulary = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    terms = vocabulary.groupBy("term").agg(F.count("*").alias("with_term"))
-    terms = terms.where(F.col("with_term") >= policy.min_texts)
-
-    prior = F.col("with_entity") / texts.count()
-    mutual_information = F.log(F.col("with_both") / F.col("with_term") / prior)
-    disclosure = F.try_divide(mutual_information, -F.log(prior)).alias("disclosure")
-    counted = together.join(stage(entities), "entity").join(stage(terms), "term")
-    return counted.select("entity", "term", disclosure).where(
-        F.col("disclosure") >= policy.generalise_at
+def _cohorts(mentions: DataFrame) -> DataFrame:
+    """Each ``entity``, its documents, and as its ``cohort`` the number and a hash of its texts."""
+    cohort = F.struct(F.count("*").alias("texts"), F.bit_xor("text_key").alias("key"))
+    return mentions.groupBy("entity").agg(
+        cohort.alias("cohort"), F.sum("copies").alias("with_entity")
     )
 
 
-def _terms_per_text(contexts: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``text_key``, the terms near its identifiers to ``hide``, and those to ``remove``."""
-    near = contexts.select("text_key", "entity", F.explode("terms").alias("term"))
+def _term_counts(texts: DataFrame, policy: Policy) -> DataFrame:
+    text = text_or_empty()
+    terms = let(identifier_spans(text, policy.protected_terms), lambda found: _terms(text, found))
+    vocabulary = texts.select(F.explode(terms).alias("term"))
+    counts = vocabulary.groupBy("term").agg(F.count("*").alias("with_term"))
+    return counts.where(F.col("with_term") >= policy.min_texts)
+
+
+def _terms_per_text(pairs: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``text_key``, the terms to ``hide``, and those among them to ``remove``."""
     gravest = F.when(F.col("disclosure") >= policy.remove_at, F.col("term"))
     return (
-        near.join(broadcast_if_fits(telling), ["entity", "term"])
+        pairs.join(telling.hint("merge"), ["cohort", "term"])
         .groupBy("text_key")
         .agg(
             F.sort_array(F.collect_set("term")).alias("hide"),

@@ -3,13 +3,14 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from spudcast.llm.identifiers import identifier_spans
 from spudcast.llm.sanitisation import Policy, sanitise, term_disclosures
-from tests.llm.corpus import by_id, documents, numbered, prose, with_clashes
+from tests.llm.corpus import by_id, documents, numbered, prose, with_clashes, words
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -67,10 +68,46 @@ def test_disclosure_is_mutual_information_over_information_content(spark, letter
     assert dict(found.drop("entity").collect()) == pytest.approx({"quillon": 1, "yarrowby": town})
 
 
-def test_a_single_mention_is_enough_to_hide_the_rare_name_beside_it(spark):
+def test_a_single_mention_is_enough_to_hide_rare_names_near_and_far(spark):
     texts = [f"Faraway {'so ' * 9}call Quillon on +1 (202) 555-0100", *["so call on"] * 20]
     sanitised = by_id(sanitise(numbered(spark, texts)))[0].text
-    assert sanitised == f"Faraway {'so ' * 9}call [removed] on [phone]"
+    assert sanitised == f"[removed] {'so ' * 9}call [removed] on [phone]"
+
+
+def test_support_spares_one_off_words_but_not_the_name_in_a_greeting(spark):
+    body = "so " * 200
+    texts = [f"Dear Quillon, {body}once{n} quillon@example.org" for n in range(3)]
+    rows = by_id(sanitise(numbered(spark, [*texts, *["dear so"] * 50]), Policy(min_texts=2)))
+    expected = [f"Dear [removed], {body}once{n} [email]" for n in range(3)]
+    assert [row.text for row in rows[:3]] == expected
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(generalise_at=0.4, min_texts=2)])
+def test_disclosures_equal_plain_counting_of_all_pairs(spark, policy):
+    chance = random.Random(0)
+    people = [set(chance.sample(range(25), chance.choice([0, 0, 1, 3]))) for _ in range(120)]
+    contents = [
+        ({*words(seed, 25), *(f"name{n}" for n in some if chance.random() < 0.7)}, some)
+        for seed, some in enumerate(people)
+    ]
+    contents += contents[:11]
+    texts = [
+        " ".join([*terms, *(f"name{n}@example.org 10.0.0.{n}" for n in some)])
+        for terms, some in contents
+    ]
+    with_term = Counter(term for terms, _ in contents for term in terms)
+    with_person = Counter(n for _, some in contents for n in some)
+    with_both = Counter((n, term) for terms, some in contents for n in some for term in terms)
+    expected = []
+    for (n, term), both in with_both.items():
+        prior = with_person[n] / len(texts)
+        disclosure = math.log(both / with_term[term] / prior) / -math.log(prior)
+        if disclosure >= policy.generalise_at:
+            support = sum(n in some and term in terms for terms, some in contents[:120])
+            expected += [(term, round(disclosure, 9))] * 2 * (support >= policy.min_texts)
+    found = term_disclosures(numbered(spark, texts), policy).collect()
+    assert expected
+    assert sorted((row.term, round(row.disclosure, 9)) for row in found) == sorted(expected)
 
 
 @pytest.mark.parametrize(("broader", "town"), [({}, "[name]"), ({"Yarrowby": "a town"}, "a town")])
