@@ -47,6 +47,11 @@ def broadcast_if_fits(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def broadcast_rows(spark: SparkSession, fields: int) -> int:
+    """How many rows of so many numeric fields fit in one broadcast."""
+    return _limit(spark, BROADCAST_LIMIT_SETTING) // (fields * _BYTES_PER_FIELD)
+
+
 def broadcast_portions(spark: SparkSession, sizes: Sequence[int]) -> list[range]:
     """Cut a list of parts, given their bytes, into runs that each fit in one broadcast."""
     limit = _limit(spark, BROADCAST_LIMIT_SETTING)

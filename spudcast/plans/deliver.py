@@ -36,7 +36,10 @@ class ProductionStore:
 
     def load(self, reports: DataFrame) -> None:
         """Start the table from a full export, unless that has been done."""
-        self.reports.add(_FIRST_LOAD, deliveries.stored_months(reports).select(self.columns))
+        if self.reports.has(_FIRST_LOAD):
+            return
+        with scratch_scope(self.spark):
+            self.reports.add(_FIRST_LOAD, deliveries.stored_months(reports).select(self.columns))
 
     def merge(self, delivery: Export) -> None:
         """Upsert a delivery's clean reports, and quarantine its malformed and rejected lines."""

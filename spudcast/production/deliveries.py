@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import MONTH, RECORD, WELL
-from spudcast.operators.reshape import first_per_key, last_per_key
+from spudcast.operators.reshape import last_per_key
+from spudcast.operators.sieve import without_repeats
 from spudcast.production import cleaning
 from spudcast.sources.csv_export import HEADER, LINE_COLUMNS, MALFORMED, REPORT, Export, open_export
 from spudcast.sources.schemas import REPORT_COLUMNS
@@ -65,7 +66,7 @@ def load_log(judged: DataFrame) -> DataFrame:
 def stored_months(reports: DataFrame) -> DataFrame:
     """One clean report per well and month out of a full export, where the first one counts."""
     clean = cleaning.clean(reports).where(F.col(WELL).isNotNull()).select(RECORD, *REPORT_COLUMNS)
-    months = first_per_key(clean, WELL_MONTH, [RECORD])
+    months = without_repeats(clean, WELL_MONTH, [RECORD])
     return months.select(*REPORT_COLUMNS, F.lit("kept").alias("change_kind"))
 
 

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spudcast.operators.joins import join_on
 from spudcast.operators.reshape import last_per_key
+from spudcast.operators.sieve import without_keys
 from spudcast.sources import files
 from spudcast.sources.tables import COMPLETE_MARKER, MARK_COMPLETE
 
@@ -101,7 +101,7 @@ class KeyedTable(AppendTable):
         if len(batches) == 1:
             return base
         changes = self._scan(batches[1:])
-        unchanged = join_on(base, changes.select(*self.keys), self.keys, "left_anti")
+        unchanged = without_keys(base, changes.select(*self.keys))
         if len(batches) > 2:
             number = F.regexp_extract("_metadata.file_path", _FOLDER, 1)
             numbered = changes.withColumn("_batch", number)

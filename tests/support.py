@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -52,6 +54,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the jobs that ``work`` starts write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {number for job in jobs for number in job.stageIds}
+    return sum(store.lastStageAttempt(number).shuffleWriteBytes() for number in stages)
+
+
 def r_squared(actual, predicted) -> float:
     actual, predicted = np.asarray(actual), np.asarray(predicted)
     return 1 - np.mean((predicted - actual) ** 2) / actual.var()

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 
 from spudcast.plans.deliver import ProductionStore
 from spudcast.sources.csv_export import Export
 from tests.oilfield import START, csv_line, numbered, report
-from tests.support import frame
+from tests.support import frame, shuffled_bytes
 
 
 def delivery(spark, *lines: str) -> Export:
@@ -50,3 +52,20 @@ def test_a_merge_that_stopped_halfway_can_be_repeated(spark, store):
     assert kinds == {"kept": 35, "inserted": 1}
     verdicts = [row.verdict for row in store.quarantine.read().collect()]
     assert sorted(verdicts) == ["api_uwi", "malformed"]
+
+
+def test_months_that_nothing_repeats_or_replaces_are_not_shuffled(spark, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Names made up for the test, too long and too random to hide in a shuffle.
+    names = [random.Random(well).randbytes(2000).hex() for well in range(300)]
+    rows = [report(f"W{well}", operator_name=name) for well, name in enumerate(names)]
+    reports = frame(spark, "monthly_production", numbered([*rows, report("W0")]))
+    store, merged = ProductionStore(spark, str(tmp_path)), {}
+
+    def merge():
+        store.load(reports)
+        store.merge(delivery(spark, csv_line(report("W1", operator_name="NEW"))))
+        merged.update((row.api_uwi, row.operator_name) for row in store.reports.read().collect())
+
+    assert shuffled_bytes(spark, merge) < sum(map(len, names)) / 10
+    assert merged == {row["api_uwi"]: row["operator_name"] for row in rows} | {"W1": "NEW"}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spudcast.operators import sampling, sizes, summaries
+from spudcast.operators import sampling, sieve, sizes, summaries
 from spudcast.operators.joins import lookup, restrict
 from spudcast.operators.quantiles import exact_quantiles, overall_quantiles
 from spudcast.operators.ranking import top_rows, with_rank
@@ -144,3 +144,15 @@ def test_histograms_match_numpy(spark):
     for name, bins in found.sort_values("bin_no").groupby("name"):
         counts, edges = np.histogram(columns[name], 4)
         assert (list(bins.n), list(bins.bin_low)) == (list(counts), list(edges[:-1]))
+
+
+def test_a_sieve_is_exact_however_full_it_is(spark, either_layout):
+    keys = [None, *range(400), None, *range(100)]
+    rows = small_table(spark, enumerate(keys), "turn int, key int")
+    first = sieve.without_repeats(rows, ["key"], ["turn"])
+    assert sorted(first.collect()) == list(enumerate(keys[:401]))
+
+    unwanted = small_table(spark, [[key] for key in (None, *range(0, 900, 2))], "key bigint")
+    odd = [(turn, key) for turn, key in enumerate(keys) if key and key % 2]
+    assert sorted(sieve.without_keys(rows, unwanted).collect()) == odd
+    assert sieve.without_keys(rows, unwanted.limit(0)).count() == len(keys)
