@@ -47,7 +47,7 @@ def audit_columns(judged: DataFrame, headers: DataFrame) -> DataFrame:
     Every row also tells how many records there are, and how many of them repeat another.
     """
     records = judged.dropna(subset="cells")
-    total, different = records.agg(F.count("*"), F.count_distinct("cells")).first()
+    total, different = records.agg(F.count("*"), F.count_distinct(_digest("cells"))).first()
     cells = records.select(F.inline("cells"))
     cells = computed_once(cells, "number", to_number(F.col(VALUE)))
     figures = cells.groupBy("column_name").agg(
@@ -73,3 +73,11 @@ def audit_columns(judged: DataFrame, headers: DataFrame) -> DataFrame:
         *("distinct_values", "number_values", "mean_value", "std_value", "min_value"),
         *(*QUARTILES, "max_value"),
     )
+
+
+def _digest(cells: str) -> Column:
+    """A record's SHA-256, so that a task holds 32 bytes for it however wide it is.
+
+    JSON keeps the cells apart, whatever characters they contain.
+    """
+    return F.unhex(F.sha2(F.to_json(cells), 256))

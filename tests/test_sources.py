@@ -1,4 +1,5 @@
 import gzip
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spudcast.plans.ingest import audit_export, ingest
+from spudcast.production import export_audit
 from spudcast.session import run_side_by_side
 from spudcast.sources import files, scratch, tables
 from spudcast.sources.batch_tables import KeyedTable
-from spudcast.sources.csv_export import LINES_PER_FILE, open_export
+from spudcast.sources.csv_export import LINES_PER_FILE, open_export, placed_lines
 from spudcast.sources.run_store import Run, RunStore
 from tests.oilfield import HEADER, csv_line, report
+from tests.support import shuffled_bytes
 
 PAIRS = "key string, x int"
 
@@ -69,6 +72,22 @@ def test_an_audit_covers_every_column_that_any_header_names(spark, tmp_path):
     assert sorted(set_aside) == [("a.csv", ""), ("a.csv", "1,2"), ("c.csv", "no,header")]
 
 
+def test_duplicates_are_counted_without_gathering_whole_records(spark, tmp_path):
+    # Records made up for the test: wide ones, and two that differ only in where a cell ends.
+    remark = random.Random(1).randbytes(40_000).hex()
+    wide = [f"{well % 90},{remark}" for well in range(100)]
+    (tmp_path / "a.csv").write_text("\n".join(["API/UWI,Remark", *wide, '"1,2",3', '1,"2,3"']))
+    lines = placed_lines(spark, str(tmp_path))
+    headers = scratch.stage(export_audit.file_headers(lines))
+    judged, audit = scratch.stage(export_audit.read_cells(lines, headers).coalesce(1)), []
+
+    def count():
+        audit.extend(export_audit.audit_columns(judged, headers).collect())
+
+    assert shuffled_bytes(spark, count) < sum(map(len, wide)) / 10
+    assert {(row.records, row.duplicate_records) for row in audit} == {(102, 10)}
+
+
 def test_ingest_accounts_for_every_line_and_a_rerun_adds_nothing(spark, tmp_path):
     good = csv_line(report(operator_name=' "Big" Oil, Inc '))
     (tmp_path / "in.csv").write_text("\n".join([HEADER, good, "", good[:30], good]))
