@@ -66,7 +66,9 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {number for job in jobs for number in job.stageIds}
-    return sum(store.lastStageAttempt(number).shuffleWriteBytes() for number in stages)
+    # A long session forgets its skipped stages first; they wrote nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(number).shuffleWriteBytes() for number in known)
 
 
 def r_squared(actual, predicted) -> float:
