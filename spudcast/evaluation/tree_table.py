@@ -120,14 +120,15 @@ def _leaf_sum(arrays: Broadcast, features: Sequence[str]) -> Column:
     @F.pandas_udf("double")
     def leaf_sum(batch: pd.DataFrame) -> pd.Series:
         roots, feature, threshold, children, value = arrays.value
-        inputs, rows = batch.to_numpy(dtype=float), np.arange(len(batch))
+        # Taking from one flat array is faster than indexing by row and column.
+        inputs, starts = batch.to_numpy(dtype=float).ravel(), np.arange(len(batch)) * len(features)
         total = np.zeros(len(batch))
         for root in roots:
             node = np.full(len(batch), root)
-            while ((asked := feature[node]) >= 0).any():
-                goes_left = inputs[rows, asked] <= threshold[node]
-                node = children[2 * node + goes_left]
-            total += value[node]
+            while ((asked := feature.take(node)) >= 0).any():
+                goes_left = inputs.take(starts + asked) <= threshold.take(node)
+                node = children.take(2 * node + goes_left)
+            total += value.take(node)
         return pd.Series(total)
 
     return leaf_sum(F.struct(*features))

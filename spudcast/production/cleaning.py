@@ -96,19 +96,20 @@ def log_removals(reports: DataFrame) -> dict[str, int]:
     return removed
 
 
-def survivor_counts() -> list[Column]:
-    """Aggregates over counted ``reports``: a well's rows at the start and after each row rule."""
-    return [
-        F.expr(f"sum(if({RULES_PASSED} >= {done}, reports, 0))").alias(_rows_after(done))
+def survivor_counts() -> dict[str, Column]:
+    """Aggregates by name: a well's reports at the start and after each row rule."""
+    return {
+        _rows_after(done): F.count_if(F.col(RULES_PASSED) >= done)
         for done in range(len(ROW_RULES) + 1)
-    ]
+    }
 
 
 def filter_report(reports: DataFrame) -> DataFrame:
     """For each rule in turn: the rows it was given, those it removed, and the wells it left."""
-    judged = reports.withColumns({RULES_PASSED: rules_passed(), "reports": F.lit(1)})
+    judged = reports.withColumn(RULES_PASSED, rules_passed())
+    counts = [count.alias(name) for name, count in survivor_counts().items()]
     last_month = F.max(clean_month()).alias("last_month")
-    return filter_report_of_wells(judged.groupBy(WELL).agg(*survivor_counts(), last_month))
+    return filter_report_of_wells(judged.groupBy(WELL).agg(*counts, last_month))
 
 
 def clean_month() -> Column:

@@ -5,7 +5,7 @@ with a state of fixed size. Each task combines its own reports before they are s
 may have any number of them, and Spark drops the aggregates that a caller does not select.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ def well_ledger(reports: DataFrame) -> DataFrame:
     """
     judged = reports.withColumn(cleaning.RULES_PASSED, cleaning.rules_passed())
     masked = cleaning.tidy(judged).withColumn(MONTH, cleaning.clean_month())
-    return _fold(masked, [cleaning.RULES_PASSED], cleaning.survivor_counts())
+    return _fold(masked, **cleaning.survivor_counts())
 
 
 def well_table_of_ledger(ledger: DataFrame) -> DataFrame:
@@ -114,15 +114,15 @@ def with_oil(wells: DataFrame) -> DataFrame:
     return wells.where(F.col(TARGET) > 0)
 
 
-def _fold(rows: DataFrame, apart: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
-    """Every well's pivot and attributes, and ``counts`` of its reports by the columns ``apart``.
+def _fold(rows: DataFrame, **counts: Column) -> DataFrame:
+    """Every well's pivot and attributes, and any named ``counts`` of its reports.
 
     Spark has to sort the rows from which it picks a text. A well repeats its attributes month
     after month, so its reports are first hashed into the few versions in which they differ, and
     only those are sorted.
     """
-    versions = rows.groupBy(WELL, *STATIC_ATTRIBUTES, *apart).agg(
-        F.count("*").alias("reports"),
+    versions = rows.groupBy(WELL, *STATIC_ATTRIBUTES).agg(
+        *[count.alias(name) for name, count in counts.items()],
         F.when(F.min(MONTH).isNotNull(), first_position()).alias("position"),
         F.min(F.when(F.col(MONTH) == 1, F.col("production_date"))).alias("first_date"),
         *_span(),
@@ -135,7 +135,7 @@ def _fold(rows: DataFrame, apart: Sequence[str] = (), counts: Sequence[Column] =
         F.max("last_month").alias("last_month"),
         *[F.expr(f"min_by({name}, record_{m}) AS {name}") for name, (_, m) in _PIVOT.items()],
         *[first_known(F.col(name), F.col("position")).alias(name) for name in STATIC_ATTRIBUTES],
-        *counts,
+        *[F.sum(name).alias(name) for name in counts],
     )
 
 

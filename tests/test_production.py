@@ -9,7 +9,7 @@ from spudcast.production import audits, cleaning, hyperbolic, wells
 from spudcast.queries import audits as audit_queries
 from spudcast.queries import study as study_queries
 from tests.oilfield import INF, NAN, numbered, report
-from tests.support import assert_near_quantile, assert_same_rows, frame
+from tests.support import assert_near_quantile, assert_same_rows, frame, shuffled_bytes
 
 
 def reports_of(spark, rows):
@@ -75,6 +75,25 @@ def test_a_rejected_report_supplies_no_attribute(spark):
     assert (well.reservoir, well.total_fluid, well.vintage_year) == (None, None, None)
 
 
+def test_a_rejected_report_does_not_move_its_attributes_forward(spark):
+    rows = [
+        report(month=1, reservoir="LATER", producing_days=0),
+        report(month=2, reservoir="FIRST"),
+        report(month=12, reservoir="LATER"),
+    ]
+    [well] = wells.well_table_of_ledger(wells.well_ledger(reports_of(spark, rows))).collect()
+    assert (well.reservoir, well.oil_month_1, well.vintage_year) == ("FIRST", None, None)
+
+
+def test_rejected_reports_are_counted_without_adding_to_the_shuffle(spark):
+    def shuffled(*faults: dict) -> int:
+        rows = [report(api_uwi=str(well), **fault) for well in range(300) for fault in faults]
+        return shuffled_bytes(spark, wells.well_ledger(reports_of(spark, rows)).collect)
+
+    faults = [{name: -1} for name in cleaning.ROW_RULES[1:]]
+    assert shuffled({}, *faults) < 1.2 * shuffled({}, *[{} for _ in faults])
+
+
 def test_sketched_percentiles_are_close_in_rank(spark, odd_folder, odd_tables):
     reports = pd.DataFrame(odd_tables["monthly_production"])
     found = audit_queries.approx_production_quantiles(spark, odd_folder).collect()
