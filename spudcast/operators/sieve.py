eda_report: hold whole only the reports that may be duplicates

Symptom: On large exports the study spilled to disk in its duplicate audit.
Evidence: The audit grouped all 4.3 million reports of a 0.07 GB export by 18 columns. Its tasks held 151 and 168 MB, against at most 51 MB in any other stage, and it wrote 314 of the 440 MB shuffled.
Fix: Count well-month hashes first, and compare in full only the reports whose well-month may be repeated. That pass also feeds the category sections, so the reports are still scanned six times; duplicate_row_audit on its own now scans them twice. All counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1612 -> 1238 s, shuffle 5.85 -> 2.10 GB, spill 1.65 -> 0.00 GB, read 3.66 -> 3.29 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 6311 -> 4672 s, shuffle 35.21 -> 12.63 GB, spill 10.22 -> 0.00 GB, read 21.74 -> 19.54 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1639 -> 1198 s, shuffle 5.89 -> 2.24 GB, spill 1.74 -> 0.00 GB, read 3.72 -> 3.37 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 885 -> 336 MB.

@@ -37,21 +37,41 @@ def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 def without_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``first_per_key`` for a stored table of wide rows, most of which have a key of their own."""
     key_hash = F.xxhash64(*keys)
-    repeated = rows.groupBy(key_hash.alias(_HASH)).count().where(F.col("count") > 1)
-    suspects, others = _split(rows, key_hash, stage(repeated.select(_HASH)))
+    suspects, others = _split(rows, key_hash, _repeated(rows, key_hash))
     return others.unionByName(first_per_key(suspects, keys, order))
 
 
+def mark_repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a flag that is true for every row that shares its key with another, and for few others.
+
+    ``rows`` is read twice, so it should be a stored table.
+    """
+    key_hash = F.xxhash64(*keys)
+    sieve, caught = _sieve(key_hash, _repeated(rows, key_hash))
+    return rows.join(sieve, caught, "left").select(*rows.columns, F.isnotnull("_word").alias(name))
+
+
+def _repeated(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The hashes that more than one row has, as a stored table."""
+    repeated = rows.groupBy(key_hash.alias(_HASH)).count().where(F.col("count") > 1)
+    return stage(repeated.select(_HASH))
+
+
 def _split(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key_hash`` may be among ``hashes``, and those whose hash is not."""
+    sieve, caught = _sieve(key_hash, hashes)
+    return rows.join(sieve, caught, "left_semi"), rows.join(sieve, caught, "left_anti")
+
+
+def _sieve(key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter of ``hashes``, and the condition on which a suspect joins one of its words."""
     needed = math.ceil(hashes.count() / _KEYS_PER_WORD)
-    words = max(1, min(needed, broadcast_rows(rows.sparkSession, fields=2)))
+    words = max(1, min(needed, broadcast_rows(hashes.sparkSession, fields=2)))
     word, bits = _place(F.col(_HASH), words)
     sieve = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
 
     word, bits = _place(key_hash, words)
-    caught = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(sieve, caught, "left_semi"), rows.join(sieve, caught, "left_anti")
+    return sieve, (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
 
 
 def _place(key_hash: Column, words: int) -> tuple[Column, Column]:

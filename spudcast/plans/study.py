@@ -48,8 +48,9 @@ _CURVE_OIL = "oil_on_curve"
 def write_report(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Write every section under ``folder``, and return the one row of headline figures.
 
-    The reports are scanned six times: for the wells, the totals, the duplicates, the categories
-    and twice for all quartiles. The sections about wells read the written table of wells.
+    The reports are scanned six times: for the wells, the totals, the repeated well-months, the
+    duplicates together with the categories, and twice for all quartiles. The sections about wells
+    read the written table of wells.
     """
     require_apart(spark, source, folder)
     reports = read_reports(spark, source, child(folder, "quarantine"))
@@ -60,8 +61,7 @@ def write_report(spark: SparkSession, source: str, folder: str) -> DataFrame:
         lambda: _write_well_sections(write_table(wells, child(folder, "wells")), folder),
         lambda: audits.in_one_pass(reports),
         lambda: stage(_quartiles(reports)),
-        lambda: _write_category_sections(stage(audits.text_combinations(reports)), folder),
-        lambda: write_table(audits.duplicate_audit(reports), child(folder, "duplicates")),
+        lambda: _write_tally_sections(stage(audits.tally(reports)), folder),
     ]
     about_wells, totals, quartiles, *_ = run_side_by_side(spark, scans)
     curve = quartiles.where(F.col("column_name") == _CURVE_OIL).drop("column_name")
@@ -79,6 +79,11 @@ def _write_well_sections(wells: DataFrame, folder: str) -> dict[str, DataFrame]:
     return write_tables(wells.sparkSession, sections, folder)
 
 
+def _write_tally_sections(tally: DataFrame, folder: str) -> None:
+    write_table(audits.duplicate_audit(tally, tallied=True), child(folder, "duplicates"))
+    _write_category_sections(stage(audits.text_combinations(tally, tallied=True)), folder)
+
+
 def _write_category_sections(combinations: DataFrame, folder: str) -> dict[str, DataFrame]:
     sections = {
         "category_summary": partial(audits.categorical_summary, combinations),

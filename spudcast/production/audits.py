@@ -10,6 +10,7 @@ from spudcast.functions.numeric import any_of, finite, percent
 from spudcast.functions.text import or_unknown
 from spudcast.operators.ranking import top_rows, with_rank
 from spudcast.operators.reshape import VALUE, aggregate_each, aggregate_table, melt, row_for_each
+from spudcast.operators.sieve import mark_repeats
 from spudcast.operators.summaries import describe, moments
 from spudcast.production import cleaning
 from spudcast.sources.schemas import REPORT_COLUMNS, REPORT_TYPES
@@ -48,14 +49,33 @@ def in_one_pass(reports: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def duplicate_audit(reports: DataFrame) -> DataFrame:
-    """One row: how many reports repeat another in full, and how many repeat a well's month."""
-    versions = reports.groupBy(*[_nan_as_null(name).alias(name) for name in REPORT_COLUMNS]).count()
-    well_months = versions.groupBy(WELL, MONTH).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("versions")
+def tally(reports: DataFrame) -> DataFrame:
+    """The reports, counted by their texts, by whether they are ``valid`` and by their ``details``.
+
+    Reports can be equal only if they share a well and month, so only those that may do so keep
+    their date and numbers as ``details``. All others fold into the few texts of their well.
+    """
+    details = [_nan_as_null(name).alias(name) for name in REPORT_TYPES if name not in TEXT_COLUMNS]
+    marked = mark_repeats(reports, [WELL, MONTH], "suspect")
+    return marked.groupBy(
+        *TEXT_COLUMNS,
+        F.coalesce(cleaning.passes(*VOLUMES, "producing_days"), F.lit(False)).alias("valid"),
+        F.when(F.col("suspect"), F.struct(*details)).alias("details"),
+    ).count()
+
+
+def duplicate_audit(reports: DataFrame, *, tallied: bool = False) -> DataFrame:
+    """One row: how many reports repeat another in full, and how many repeat a well's month.
+
+    With ``tallied``, the reports are given as their ``tally``.
+    """
+    versions = reports if tallied else tally(reports)
+    copies = F.when(F.col("details").isNotNull(), F.col("count") - 1)
+    well_months = versions.groupBy(WELL, F.col("details")[MONTH].alias(MONTH)).agg(
+        F.sum("count").alias("rows"), F.sum(copies).alias("copies")
     )
     rows = F.col("rows")
-    duplicates = _total(rows - F.col("versions"))
+    duplicates = _total(F.col("copies"))
     identified = F.col(WELL).isNotNull() & F.col(MONTH).isNotNull()
     return well_months.agg(
         _total(rows).alias("total_rows"),
@@ -80,8 +100,15 @@ def producing_days(reports: DataFrame) -> DataFrame:
     return aggregate_table(reports, _producing_days())
 
 
-def text_combinations(reports: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """The valid reports, counted by their texts. A well repeats those, so the rows are few."""
+def text_combinations(
+    reports: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, *, tallied: bool = False
+) -> DataFrame:
+    """The valid reports, counted by their texts. A well repeats those, so the rows are few.
+
+    With ``tallied``, the reports are given as their ``tally``.
+    """
+    if tallied:
+        return reports.where("valid").groupBy(*columns).agg(F.sum("count").alias("count"))
     return cleaning.valid_rows(reports).groupBy(*columns).count()
 
 

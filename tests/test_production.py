@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -94,6 +95,47 @@ def test_rejected_reports_are_counted_without_adding_to_the_shuffle(spark):
     assert shuffled({}, *faults) < 1.2 * shuffled({}, *[{} for _ in faults])
 
 
+def test_reports_with_a_month_of_their_own_are_not_gathered_to_find_duplicates(spark):
+    # Names made up for the test, too long and too random to hide in a shuffle.
+    names = [random.Random(well).randbytes(20_000).hex() for well in range(4)]
+    rows = [
+        report(f"W{well}", month, operator_name=name)
+        for month in range(1, 201)
+        for well, name in enumerate(names)
+    ]
+    reports, found = reports_of(spark, [*rows, rows[0]]).coalesce(2), []
+    moved = shuffled_bytes(spark, lambda: found.extend(audits.duplicate_audit(reports).collect()))
+    assert moved < sum(len(row["operator_name"]) for row in rows) / 10
+    assert found == [(801, 1, pytest.approx(100 / 801), 1)]
+
+
+def test_duplicates_are_exact_among_nulls_and_odd_numbers(spark, either_layout):
+    copies = [
+        *[report(None, 1)] * 2,
+        *[report("NO MONTH", None)] * 3,
+        *[dict.fromkeys(report())] * 2,
+        *[report("MISSING", oil=oil) for oil in (NAN, None)],
+        *[report("ZERO", oil=oil) for oil in (0.0, -0.0)],
+    ]
+    different = [
+        report(None, 1, oil=5.0),
+        *[report("STEADY", month) for month in range(1, 6)],
+        *[report("TEXT", reservoir=name) for name in ("", None, " ")],
+        report("SWAPPED", oil=None, monthly_gas=7.0),
+        report("SWAPPED", oil=7.0, monthly_gas=None),
+    ]
+    rows = numbered([*copies, *different])
+    reports = frame(spark, "monthly_production", [*rows, rows[-1]])
+    assert audits.duplicate_audit(reports).collect() == [(23, 7, pytest.approx(700 / 23), 6)]
+    assert audits.duplicate_audit(reports.limit(0)).collect() == [(0, 0, None, 0)]
+
+
+def test_a_tally_yields_the_same_text_combinations_as_the_reports(spark, odd_tables):
+    reports = frame(spark, "monthly_production", odd_tables["monthly_production"])
+    tallied = audits.text_combinations(audits.tally(reports), tallied=True)
+    assert Counter(tallied.collect()) == Counter(audits.text_combinations(reports).collect())
+
+
 def test_sketched_percentiles_are_close_in_rank(spark, odd_folder, odd_tables):
     reports = pd.DataFrame(odd_tables["monthly_production"])
     found = audit_queries.approx_production_quantiles(spark, odd_folder).collect()
