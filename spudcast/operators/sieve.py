@@ -9,24 +9,30 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.operators.joins import join_on
 from spudcast.operators.reshape import first_per_key
-from spudcast.operators.sizes import broadcast_rows
+from spudcast.operators.sizes import broadcast_rows, is_auto_broadcast
 from spudcast.sources.scratch import stage
 
 _HASH = "_hash"
 _KEYS_PER_WORD = 4
 
+# Roughly what a broadcast takes for a word, and for a key beside the two copies of its text.
+_WORD_BYTES, _KEY_BYTES = 64, 128
 
-def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, *, few: bool = False) -> DataFrame:
     """The rows whose key, the columns of ``unwanted``, does not occur in it; null matches null.
 
-    Both are read more than once, so they should be stored tables.
+    Both are read more than once, so they should be stored tables. With ``few`` the caller vouches
+    that the keys can be broadcast as they are. They then need no filter, and both are read once.
     """
     keys = unwanted.columns
+    if few:
+        return join_on(rows, F.broadcast(unwanted), keys, "left_anti")
     # Equal values have equal hashes only if they are of one type.
     shared = rows.select(*keys).unionByName(unwanted).schema
     key_hash = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in shared])
@@ -34,6 +40,16 @@ def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return others.unionByName(join_on(suspects, unwanted, keys, "left_anti"))
 
 
+def are_few(rows: DataFrame, keys: Sequence[str], chosen: Column) -> bool:
+    """Whether the ``chosen`` rows' keys make no larger a broadcast than sieving for all keys."""
+    if is_auto_broadcast(rows.select(*keys)):
+        return True
+    text = F.concat_ws("", *[F.col(key).cast("string") for key in keys])
+    key_bytes = F.when(chosen, _KEY_BYTES + 2 * F.octet_length(text))
+    count, needed = rows.agg(F.count("*"), F.sum(key_bytes)).first()
+    return (needed or 0) <= _WORD_BYTES * _words(rows.sparkSession, count)
+
+
 def without_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``first_per_key`` for a stored table of wide rows, most of which have a key of their own."""
     key_hash = F.xxhash64(*keys)
@@ -65,8 +81,7 @@ def _split(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> tuple[DataFr
 
 def _sieve(key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, Column]:
     """The filter of ``hashes``, and the condition on which a suspect joins one of its words."""
-    needed = math.ceil(hashes.count() / _KEYS_PER_WORD)
-    words = max(1, min(needed, broadcast_rows(hashes.sparkSession, fields=2)))
+    words = _words(hashes.sparkSession, hashes.count())
     word, bits = _place(F.col(_HASH), words)
     sieve = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
 
@@ -74,6 +89,11 @@ def _sieve(key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, Column]:
     return sieve, (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
 
 
+def _words(spark: SparkSession, keys: int) -> int:
+    """How many words the filter of so many keys has."""
+    return max(1, min(math.ceil(keys / _KEYS_PER_WORD), broadcast_rows(spark, fields=2)))
+
+
 def _place(key_hash: Column, words: int) -> tuple[Column, Column]:
     """A key's word and its bits in that word. A shift heeds only the lowest six bits of a count."""
     one = F.lit(1).cast("bigint")

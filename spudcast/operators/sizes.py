@@ -1,4 +1,4 @@
-"""The two size checks that decide where rows go. Neither changes an algorithm or a result.
+"""The size checks that decide where rows go. None of them changes a result.
 
 ``spark.spudcast.smallInputBytes`` is the size below which an input is too small for Spark to split.
 ``spark.spudcast.broadcastLimitBytes`` is the most that is ever copied to every executor at once.
@@ -32,6 +32,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows) else rows
 
 
+def is_auto_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, going by its own estimate and threshold, would broadcast a table in a join."""
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to copy to every executor."""
     row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)

@@ -30,7 +30,8 @@ class ProductionStore:
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = REPORT_COLUMNS):
         self.spark = spark
         self.columns = [*columns, "change_kind"]
-        self.reports = KeyedTable(spark, child(folder, "reports"), deliveries.WELL_MONTH)
+        updated = F.col("change_kind") == "updated"
+        self.reports = KeyedTable(spark, child(folder, "reports"), deliveries.WELL_MONTH, updated)
         self.features = KeyedTable(spark, child(folder, "features"), [WELL])
         self.quarantine = AppendTable(spark, child(folder, "quarantine"))
 

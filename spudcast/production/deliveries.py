@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spudcast.columns import MONTH, RECORD, WELL
 from spudcast.operators.reshape import last_per_key
 from spudcast.operators.sieve import without_repeats
+from spudcast.operators.sizes import is_auto_broadcast
 from spudcast.production import cleaning
 from spudcast.sources.csv_export import HEADER, LINE_COLUMNS, MALFORMED, REPORT, Export, open_export
 from spudcast.sources.schemas import REPORT_COLUMNS
@@ -73,8 +74,11 @@ def stored_months(reports: DataFrame) -> DataFrame:
 def changes(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """A delivery's last accepted report per well and month, as an update or an insertion."""
     latest = last_per_key(accepted(judged), WELL_MONTH, ["line_id"])
+    met = stored.select(*WELL_MONTH)
     # Narrowing the stored keys first lets a small delivery pass them by without a shuffle.
-    met = stored.select(*WELL_MONTH).join(latest, WELL_MONTH, "left_semi")
+    # A large one has them shuffled either way, and would only be read and sorted twice.
+    if is_auto_broadcast(latest.select(*WELL_MONTH)):
+        met = met.join(latest, WELL_MONTH, "left_semi")
     updates = met.withColumn("change_kind", F.lit("updated"))
     delivered = latest.join(updates, WELL_MONTH, "left")
     return delivered.select(*REPORT_COLUMNS, "change_kind").fillna({"change_kind": "inserted"})

@@ -11,11 +11,11 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.operators.reshape import last_per_key
-from spudcast.operators.sieve import without_keys
+from spudcast.operators.sieve import are_few, without_keys
 from spudcast.sources import files
 from spudcast.sources.tables import COMPLETE_MARKER, MARK_COMPLETE
 
@@ -88,11 +88,18 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key: a batch's rows replace those of earlier batches."""
+    """A table with one row per key: a batch's rows replace those of earlier batches.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    A table that mostly gains new keys can name a condition ``is_update``, which must hold for every
+    row whose key was in the table before. Only those keys are then sought among the oldest rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], is_update: Column | None = None
+    ):
         super().__init__(spark, path)
         self.keys = tuple(keys)
+        self.is_update = is_update
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
@@ -101,7 +108,7 @@ class KeyedTable(AppendTable):
         if len(batches) == 1:
             return base
         changes = self._scan(batches[1:])
-        unchanged = without_keys(base, changes.select(*self.keys))
+        unchanged = self._unchanged(base, changes)
         if len(batches) > 2:
             number = F.regexp_extract("_metadata.file_path", _FOLDER, 1)
             numbered = changes.withColumn("_batch", number)
@@ -114,6 +121,12 @@ class KeyedTable(AppendTable):
         if len(batches) > beyond:
             self.add(f"{_SNAPSHOT}{batches[-1].number}", self.read())
 
+    def _unchanged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.is_update is None:
+            return without_keys(base, changes.select(*self.keys))
+        updated = changes.where(self.is_update).select(*self.keys)
+        return without_keys(base, updated, few=are_few(changes, self.keys, self.is_update))
+
     def _since_snapshot(self) -> Sequence[Batch]:
         batches = self.batches()
         snapshots = [place for place, b in enumerate(batches) if b.name.startswith(_SNAPSHOT)]

@@ -56,6 +56,15 @@ def executed_plan(rows: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many bytes the jobs that ``work`` starts write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -68,7 +77,7 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     stages = {number for job in jobs for number in job.stageIds}
     # A long session forgets its skipped stages first; they wrote nothing.
     known = filter(tracker.getStageInfo, stages)
-    return sum(store.lastStageAttempt(number).shuffleWriteBytes() for number in known)
+    return [store.lastStageAttempt(number) for number in known]
 
 
 def r_squared(actual, predicted) -> float:

@@ -3,9 +3,11 @@ import random
 import pytest
 
 from spudcast.plans.deliver import ProductionStore
+from spudcast.production import deliveries
 from spudcast.sources.csv_export import Export
+from spudcast.sources.scratch import stage
 from tests.oilfield import START, csv_line, numbered, report
-from tests.support import frame, shuffled_bytes
+from tests.support import executed_plan, frame, rows_read, shuffled_bytes
 
 
 def delivery(spark, *lines: str) -> Export:
@@ -69,3 +71,45 @@ def test_months_that_nothing_repeats_or_replaces_are_not_shuffled(spark, setting
 
     assert shuffled_bytes(spark, merge) < sum(map(len, names)) / 10
     assert merged == {row["api_uwi"]: row["operator_name"] for row in rows} | {"W1": "NEW"}
+
+
+def test_a_corrected_table_is_read_in_one_scan_of_the_stored_months(spark, setting, store):
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    store.merge(delivery(spark, csv_line(report("CORRECTED", 1, 500.0)), csv_line(report("NEW"))))
+    assert executed_plan(store.reports.read()).count("-stored-") == 1
+
+
+@pytest.mark.parametrize(("months", "scans"), [(range(11, 51), 1), (range(1, 12), 2)])
+def test_updated_keys_replace_the_filter_only_if_smaller(spark, setting, store, months, scans):
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    store.merge(delivery(spark, *[csv_line(report("YOUNG", month)) for month in months]))
+    merged = store.reports.read()
+    assert executed_plan(merged).count("-stored-") == scans
+    assert merged.count() == 24 + months[-1]
+
+
+def test_a_delivery_too_large_to_broadcast_is_read_once_for_its_changes(spark, setting, store):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    export = delivery(spark, *[csv_line(report("YOUNG", month)) for month in range(11, 31)])
+    changes = deliveries.changes(stage(deliveries.judge_lines(export)), store.reports.read())
+    assert rows_read(spark, changes.collect) == 20 + 35
+    assert dict(changes.groupBy("change_kind").count().collect()) == {"updated": 1, "inserted": 19}
+
+
+def test_odd_rows_merge_to_one_row_per_month_across_a_snapshot(spark, tmp_path, either_layout):
+    rows = [report("A"), report("A", oil=2.0), report("B"), report(None), report("C", None)]
+    store = ProductionStore(spark, str(tmp_path))
+    store.load(frame(spark, "monthly_production", numbered(rows) * 2))
+
+    def merged(*reports: dict) -> list[tuple]:
+        store.merge(delivery(spark, *map(csv_line, reports)))
+        return sorted(store.reports.read().select("api_uwi", "reservoir", "change_kind").collect())
+
+    a, b = ("A", "ALDER", "kept"), ("B", None, "updated")
+    assert merged() == [a, ("B", "ALDER", "kept")]
+    first = [report("B"), report("B", reservoir=None), report(None), report("N")]
+    assert merged(*first, report("A", oil=-1.0)) == [a, b, ("N", "ALDER", "inserted")]
+    assert merged(report("N", reservoir="ELM")) == [a, b, ("N", "ELM", "updated")]
+    store.reports.compact(beyond=1)
+    assert merged(report("N", reservoir="OAK")) == [a, b, ("N", "OAK", "updated")]
