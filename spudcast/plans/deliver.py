@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spudcast.columns import RECORD, WELL
+from spudcast.operators.sizes import is_auto_broadcast
 from spudcast.production import deliveries
 from spudcast.production.wells import production_features
 from spudcast.sources.batch_tables import AppendTable, KeyedTable
@@ -69,8 +70,15 @@ class ProductionStore:
         if name == _FIRST_LOAD:
             return _features_of(brought).withColumn("refresh_kind", F.lit("untouched"))
         touched = brought.select(WELL).distinct()
-        fresh = _features_of(self.reports.read().join(touched, WELL, "left_semi"))
-        known = self.features.read().join(touched, WELL, "left_semi")
+        known = self.features.read()
+        if is_auto_broadcast(touched):
+            known = known.join(touched, WELL, "left_semi")
+        else:
+            # A task holds the names of its touched wells instead of sorting all its months.
+            touched = touched.hint("shuffle_hash")
+        # Spark would repeat a semi join for each part of the table, and shuffle the result again.
+        # An inner join runs once, and leaves the months grouped as the features need them.
+        fresh = _features_of(self.reports.read().join(touched, WELL))
         recomputed = known.select(WELL, F.lit("recomputed").alias("refresh_kind"))
         return fresh.join(recomputed, WELL, "left").fillna({"refresh_kind": "added"})
 

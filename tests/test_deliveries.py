@@ -1,13 +1,15 @@
 import random
+import re
 
 import pytest
 
 from spudcast.plans.deliver import ProductionStore
 from spudcast.production import deliveries
+from spudcast.production.wells import production_features
 from spudcast.sources.csv_export import Export
 from spudcast.sources.scratch import stage
 from tests.oilfield import START, csv_line, numbered, report
-from tests.support import executed_plan, frame, rows_read, shuffled_bytes
+from tests.support import assert_same_rows, executed_plan, frame, rows_read, shuffled_bytes
 
 
 def delivery(spark, *lines: str) -> Export:
@@ -113,3 +115,31 @@ def test_odd_rows_merge_to_one_row_per_month_across_a_snapshot(spark, tmp_path,
     assert merged(report("N", reservoir="ELM")) == [a, b, ("N", "ELM", "updated")]
     store.reports.compact(beyond=1)
     assert merged(report("N", reservoir="OAK")) == [a, b, ("N", "OAK", "updated")]
+
+
+def test_a_refresh_joins_and_shuffles_the_months_by_well_once(spark, setting, store, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    store.refresh_features()
+    store.merge(delivery(spark, *[csv_line(report("YOUNG", month)) for month in (12, 13)]))
+    plans = []
+    monkeypatch.setattr(store.features, "add", lambda _, rows: plans.append(executed_plan(rows)))
+    store.refresh_features()
+
+    [plan] = plans
+    # One each for the months, the touched wells and the wells that have features already.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
+    assert plan.count("Join ") == 2
+
+
+def test_a_refresh_after_odd_rows_equals_a_rebuild(spark, store, either_layout):
+    corrected = report("CORRECTED", 1, 0.0, oil_per_perf_ft=None)
+    rows = [corrected, corrected, report("CORRECTED", 2), report("YOUNG", 40), report("LATE", 13)]
+    store.merge(delivery(spark, *map(csv_line, [*rows, report(None), report("STEADY", None)])))
+    store.merge(delivery(spark))
+    store.refresh_features()
+
+    features = store.features.read()
+    kinds = dict(features.select("api_uwi", "refresh_kind").collect())
+    assert kinds == {"CORRECTED": "recomputed", "STEADY": "untouched", "YOUNG": "added"}
+    rebuilt = production_features(store.reports.read().selectExpr("*", "0 AS record_id"))
+    assert_same_rows(features.drop("refresh_kind"), rebuilt)
